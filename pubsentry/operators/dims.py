@@ -42,3 +42,11 @@ def targets_lowered(targets: DataFrame, column: str = "target") -> list[tuple[st
 
 def lit_array(values: list[str]) -> Column:
     return F.array(*[F.lit(v) for v in values]).cast("array<string>")
+
+
+def bounded_count(df: DataFrame, max_rows: int = 1_000_000) -> int | None:
+    """Row count of ``df`` if it has at most ``max_rows`` rows, else ``None``.
+
+    Reads at most ``max_rows + 1`` rows, so it is cheap even on a big input."""
+    n = df.limit(max_rows + 1).count()
+    return n if n <= max_rows else None

@@ -114,6 +114,14 @@ class Tables:
     base_dir: str
     _cache: dict = field(default_factory=dict, repr=False)
 
+    @classmethod
+    def from_frames(cls, spark: SparkSession, **frames: DataFrame) -> Tables:
+        """Tables given as DataFrames (missing ones read as typed empty)."""
+        t = cls(spark, "")
+        for name in SCHEMAS:
+            t._cache[name] = frames.get(name, empty_table(spark, name))
+        return t
+
     def get(self, name: str) -> DataFrame:
         if name not in self._cache:
             self._cache[name] = read_table(self.spark, self.base_dir, name)
