@@ -90,3 +90,46 @@ def ratio_udf(a: pd.Series, b: pd.Series) -> pd.Series:
     return pd.Series(
         [fuzzy.ratio(x or "", y or "") for x, y in zip(a, b)], dtype="float64"
     )
+
+
+def _trigram_counts(s: str) -> dict[str, int]:
+    padded = f" {s} "
+    counts: dict[str, int] = {}
+    for i in range(len(padded) - 2):
+        g = padded[i : i + 3]
+        counts[g] = counts.get(g, 0) + 1
+    return counts
+
+
+def trigram_cosine(a: str, b: str) -> float:
+    """Cosine similarity of the character-trigram count vectors of two
+    strings, each padded with one space at both ends (0 if either is empty)."""
+    if not a or not b:
+        return 0.0
+    ca, cb = _trigram_counts(a), _trigram_counts(b)
+    dot = sum(n * cb.get(g, 0) for g, n in ca.items())
+    na = sum(n * n for n in ca.values()) ** 0.5
+    nb = sum(n * n for n in cb.values()) ** 0.5
+    return dot / (na * nb)
+
+
+@F.pandas_udf(T.ArrayType(T.DoubleType()))
+def trigram_cosines(owner: pd.Series, pieces: pd.Series) -> pd.Series:
+    """UDF: (owner name key, piece name keys) -> trigram cosine of every
+    piece, in list order."""
+    cache: dict[tuple[str, str], float] = {}
+    out = []
+    for o, ps in zip(owner.fillna(""), pieces):
+        if ps is None:
+            out.append([])
+            continue
+        row = []
+        for p in ps:
+            key = (o, p or "")
+            v = cache.get(key)
+            if v is None:
+                v = trigram_cosine(*key)
+                cache[key] = v
+            row.append(v)
+        out.append(row)
+    return pd.Series(out)

@@ -6,10 +6,10 @@ and each piece is compared with the owner's name.
 
 * :func:`score_authors` -- token-set scores (exact, LCS based) of every
   piece, from one Arrow-batched pandas UDF per batch of papers.
-* :func:`variant_match` -- "A. Budi" for "Andi Budi": native array
-  functions on normalised name keys.
-* :func:`trigram_similarity` -- cosine similarity of character-trigram
-  vectors, computed with native higher-order functions.
+* :func:`variant_match_of_keys` -- "A. Budi" for "Andi Budi": native
+  array functions on normalised name keys.
+* :func:`trigram_similarities` -- cosine similarity of character-trigram
+  vectors of name keys, from one Arrow-batched UDF per batch.
 """
 
 from __future__ import annotations
@@ -120,64 +120,44 @@ def _is_variant(owner_tokens: Column, piece_tokens: Column) -> Column:
     )
 
 
-def variant_match(owner_name, pieces) -> Column:
+def with_name_keys(df: DataFrame, owner_name: str, pieces: str) -> DataFrame:
+    """Add ``_owner_tokens`` and ``_piece_tokens`` (key tokens of the owner
+    and of every piece) as columns, so later tests read them instead of
+    re-deriving them inside each lambda."""
+    return df.withColumn(
+        "_owner_tokens", text.name_tokens(text.person_name_key(F.col(owner_name)))
+    ).withColumn(
+        "_piece_tokens",
+        F.transform(F.col(pieces), lambda p: text.name_tokens(text.person_name_key(p))),
+    )
+
+
+def variant_match_of_keys(owner_name: str) -> Column:
     """Some piece and the owner both have two or more key tokens, equal last
     tokens, and equal first tokens or a first initial standing for the
-    other's first token.  NULL owner or no pieces gives false."""
-    owner_tokens = text.name_tokens(text.person_name_key(text.col_(owner_name)))
-    found = F.exists(
-        text.col_(pieces),
-        lambda p: _is_variant(owner_tokens, text.name_tokens(text.person_name_key(p))),
-    )
-    return F.coalesce(found & text.col_(owner_name).isNotNull(), F.lit(False))
+    other's first token.  NULL owner or no pieces gives false.  Reads the
+    columns added by :func:`with_name_keys`."""
+    owner_tokens = F.col("_owner_tokens")
+    found = F.exists(F.col("_piece_tokens"), lambda t: _is_variant(owner_tokens, t))
+    return F.coalesce(found & F.col(owner_name).isNotNull(), F.lit(False))
 
 
 def match_name_variants(current_profiles: DataFrame, current_papers: DataFrame) -> DataFrame:
-    papers = papers_with_owner(current_profiles, current_papers)
-    return papers.select(
-        "scholar_id",
-        "pub_id",
-        variant_match("owner_name", author_pieces("bib.author")).alias("variant_match"),
+    papers = papers_with_owner(current_profiles, current_papers).withColumn(
+        "pieces", author_pieces("bib.author")
     )
+    keyed = with_name_keys(papers, "owner_name", "pieces")
+    return keyed.select("scholar_id", "pub_id", variant_match_of_keys("owner_name").alias("variant_match"))
 
 
 # ---------------------------------------------------------------------------
 # Name vectors: character trigrams
 
 
-def _trigrams(s: Column) -> Column:
-    padded = F.concat(F.lit(" "), s, F.lit(" "))
-    n = F.length(padded) - 2
-    return F.when(
-        n >= 1,
-        F.transform(F.sequence(F.lit(1), n), lambda i: F.substring(padded, i, 3)),
-    ).otherwise(F.array().cast("array<string>"))
-
-
-def trigram_vector(s: Column) -> Column:
-    """Sparse count vector of a string's character trigrams, as a map."""
-    grams = _trigrams(s)
-    distinct = F.array_distinct(grams)
-    return F.map_from_arrays(
-        distinct, F.transform(distinct, lambda g: F.size(F.filter(grams, lambda x: x == g)))
-    )
-
-
-def _norm(v: Column) -> Column:
-    return F.sqrt(F.aggregate(F.map_values(v), F.lit(0.0), lambda acc, c: acc + c * c))
-
-
-def trigram_similarity(a: Column, b: Column) -> Column:
-    """Cosine similarity of the trigram vectors of two strings (0 if either
-    has none)."""
-    va, vb = trigram_vector(a), trigram_vector(b)
-    dot = F.aggregate(
-        F.map_keys(va),
-        F.lit(0.0),
-        lambda acc, g: acc + F.element_at(va, g) * F.coalesce(F.try_element_at(vb, g), F.lit(0)),
-    )
-    denom = _norm(va) * _norm(vb)
-    return F.when(denom > 0, dot / denom).otherwise(F.lit(0.0))
+def trigram_similarities(owner_key, piece_keys) -> Column:
+    """Cosine similarity of the character-trigram vectors of the owner's
+    name key and each piece's, in list order (one Arrow UDF per batch)."""
+    return udfs.trigram_cosines(text.col_(owner_key), text.col_(piece_keys))
 
 
 EMBEDDING_THRESHOLD = 0.75
@@ -195,14 +175,12 @@ def match_names_by_embedding(
     papers = papers_with_owner(current_profiles, current_papers).select(
         "scholar_id",
         "pub_id",
-        text.person_name_key(F.col("owner_name")).alias("owner_key"),
+        F.coalesce(text.person_name_key(F.col("owner_name")), F.lit("")).alias("owner_key"),
         author_pieces("bib.author").alias("pieces"),
     )
-    sims = F.transform(
-        "pieces",
-        lambda p: trigram_similarity(F.coalesce(F.col("owner_key"), F.lit("")), F.coalesce(text.person_name_key(p), F.lit(""))),
-    )
-    scored = papers.withColumn("sims", sims).withColumn("best_similarity", best_of("sims"))
+    keys = F.transform("pieces", lambda p: F.coalesce(text.person_name_key(p), F.lit("")))
+    scored = papers.withColumn("sims", trigram_similarities(F.col("owner_key"), keys))
+    scored = scored.withColumn("best_similarity", best_of("sims"))
     return scored.select(
         "scholar_id",
         "pub_id",

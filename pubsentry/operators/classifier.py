@@ -55,14 +55,10 @@ def paper_features(profiles: DataFrame, publications: DataFrame, biblio_records:
         .withColumn("pieces", authorship.author_pieces("bib.author"))
     )
     owner = F.coalesce(F.col("owner_name"), F.lit(""))
-    owner_key = F.coalesce(F.col("owner_key"), F.lit(""))
-    rows = rows.withColumn("owner_key", F.coalesce(
-        text.person_name_key(F.col("owner_name")), F.lit("")
-    ))
-    sims = F.transform(
-        "pieces",
-        lambda p: authorship.trigram_similarity(owner_key, F.coalesce(text.person_name_key(p), F.lit(""))),
+    rows = authorship.with_name_keys(rows, "owner_name", "pieces").withColumn(
+        "owner_key", F.coalesce(text.person_name_key(F.col("owner_name")), F.lit(""))
     )
+    piece_keys = F.transform("pieces", lambda p: F.coalesce(text.person_name_key(p), F.lit("")))
     rec_scores = F.when(
         F.col("record_id").isNotNull(), authorship.score_authors(owner, F.col("record_pieces"))
     )
@@ -70,8 +66,8 @@ def paper_features(profiles: DataFrame, publications: DataFrame, biblio_records:
         "scholar_id",
         "pub_id",
         (authorship.best_of(authorship.score_authors(owner, F.col("pieces"))) / 100.0).alias("author_score"),
-        authorship.variant_match(F.col("owner_name"), F.col("pieces")).cast("double").alias("variant"),
-        authorship.best_of(sims).alias("trigram"),
+        authorship.variant_match_of_keys("owner_name").cast("double").alias("variant"),
+        authorship.best_of(authorship.trigram_similarities(F.col("owner_key"), piece_keys)).alias("trigram"),
         F.log1p(F.size("pieces").cast("double")).alias("log_authors"),
         F.log1p(F.coalesce(F.col("num_citations"), F.lit(0)).cast("double")).alias("log_citations"),
         F.col("record_id").isNotNull().cast("double").alias("has_record"),

@@ -284,8 +284,9 @@ def judge(inp: AuditInputs, rows: DataFrame, opts: AuditOptions) -> DataFrame:
     rows = rows.withColumn("best_score", authorship.best_of("scores"))
     name_ok = F.col("best_score") >= F.lit(opts.author_threshold)
     if opts.accept_name_variants:
-        name_ok = name_ok | authorship.variant_match("owner_name", "pieces")
-    rows = rows.withColumn("name_ok", name_ok)
+        rows = authorship.with_name_keys(rows, "owner_name", "pieces")
+        name_ok = name_ok | authorship.variant_match_of_keys("owner_name")
+    rows = rows.withColumn("name_ok", name_ok).drop("_owner_tokens", "_piece_tokens")
     rows = venue.venue_flags(rows, inp.targets, opts.venue_threshold)
     ok = F.col("name_ok") & F.col("venue_ok") if opts.require_venue else F.col("name_ok")
     return rows.withColumn("status", F.when(ok, F.lit(VALID)).otherwise(F.lit(DOUBTFUL)))

@@ -154,14 +154,17 @@ m AS (SELECT d.scholar_id, d.domain,
 SELECT scholar_id, domain, matched_domain, matched_domain IS NOT NULL AS verified FROM m
 """
 
-NAME_KEY = (
-    "CASE WHEN {n} IS NULL THEN NULL ELSE array_to_string(list_filter("
-    "string_split_regex(" + STRIP("regexp_replace(split_part(lower({n}), ',', 1), '[^\\p{{L}}\\p{{Nd}}\\s]', ' ', 'g')") + ", '\\s+'),"
-    " x -> x <> '' AND x NOT IN ('dr', 'prof', 'h', 'hj', 'ir', 'drs', 'dra', 'kh')), ' ') END"
-)
+def NAME_KEY(n: str) -> str:
+    """Name key: text before the first comma, lower-cased, punctuation to
+    spaces, academic title tokens dropped."""
+    cleaned = f"regexp_replace(split_part(lower({n}), ',', 1), '[^\\p{{L}}\\p{{Nd}}\\s]', ' ', 'g')"
+    tokens = f"string_split_regex({STRIP(cleaned)}, '{_WS}+')"
+    kept = f"list_filter({tokens}, x -> x <> '' AND x NOT IN ('dr', 'prof', 'h', 'hj', 'ir', 'drs', 'dra', 'kh'))"
+    return f"CASE WHEN {n} IS NULL THEN NULL ELSE array_to_string({kept}, ' ') END"
+
 
 NORMALIZE_PERSON_NAMES_SQL = f"""
-SELECT scholar_id, name, {NAME_KEY.format(n='name')} AS name_key FROM {_CUR_PROF}
+SELECT scholar_id, name, {NAME_KEY('name')} AS name_key FROM {_CUR_PROF}
 """
 
 NAME_COLLISIONS_SQL = f"""

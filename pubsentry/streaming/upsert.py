@@ -111,10 +111,18 @@ def run_upsert_stream(
 
 
 def stream_source(spark: SparkSession, path: str, schema, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Parquet files under ``path`` read as a stream with a fixed schema."""
+    """Parquet files under ``path`` read as a stream with a fixed schema.
+
+    A single file is read as its folder filtered to that file name, since
+    a file stream source watches folders."""
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    jvm = spark._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark._jsc.hadoopConfiguration())
+    if fs.exists(p) and fs.getFileStatus(p).isFile():
+        return reader.option("pathGlobFilter", p.getName()).parquet(p.getParent().toString())
     return reader.parquet(path)
 
 
