@@ -159,7 +159,7 @@ def NAME_KEY(n: str) -> str:
     spaces, academic title tokens dropped."""
     cleaned = f"regexp_replace(split_part(lower({n}), ',', 1), '[^\\p{{L}}\\p{{Nd}}\\s]', ' ', 'g')"
     tokens = f"string_split_regex({STRIP(cleaned)}, '{_WS}+')"
-    kept = f"list_filter({tokens}, x -> x <> '' AND x NOT IN ('dr', 'prof', 'h', 'hj', 'ir', 'drs', 'dra', 'kh'))"
+    kept = f"list_filter({tokens}, lambda x: x <> '' AND x NOT IN ('dr', 'prof', 'h', 'hj', 'ir', 'drs', 'dra', 'kh'))"
     return f"CASE WHEN {n} IS NULL THEN NULL ELSE array_to_string({kept}, ' ') END"
 
 
