@@ -11,12 +11,20 @@ are shipped with the UDF (see :func:`pubsentry.operators.dims.small_list`).
 
 from __future__ import annotations
 
+import sys
+
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from . import fuzzy
 
+# Ship the scorers with the UDFs themselves, so executors need no copy of
+# this package on their Python path.
+cloudpickle.register_pickle_by_value(fuzzy)
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 BEST_SCHEMA = T.StructType(
     [T.StructField("best_score", T.DoubleType()), T.StructField("best_target", T.StringType())]
 )

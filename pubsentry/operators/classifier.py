@@ -108,11 +108,9 @@ def score_unreviewed(
 
     The feature table feeds both training and scoring, so it is written once
     to the checkpoint folder (the UDF scores are not computed twice)."""
-    from ..session import ensure_checkpoint_dir
+    from ..session import materialize
 
-    feats = paper_features(profiles, publications, biblio_records)
-    ensure_checkpoint_dir(feats.sparkSession)
-    feats = feats.checkpoint()
+    feats = materialize(paper_features(profiles, publications, biblio_records), "classifier-features")
     train = labelled(feats, reviews)
     assembler, model = fit(train)
     reviewed = reviews.select("scholar_id", "pub_id").distinct()

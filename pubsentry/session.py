@@ -79,3 +79,16 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     return p.getFileSystem(spark._jsc.hadoopConfiguration()).exists(p)
+
+
+def materialize(df, purpose: str):
+    """Write ``df`` once to a fresh folder under the checkpoint root and
+    return a DataFrame reading it back.
+
+    Used where one intermediate result feeds several branches of a plan (a
+    self-join, an iteration): it is computed once, its lineage is cut, and a
+    lost executor costs a re-read of the written files, not a recomputation
+    of everything before them."""
+    path = new_work_dir(df.sparkSession, purpose)
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)
