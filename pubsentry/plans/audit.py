@@ -32,8 +32,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions import text
-from ..operators import authorship, current, screening, venue
+from ..operators import authorship, current, dims, screening, venue
 from ..operators.topn import first_n_per_group
+from ..session import materialize
 from ..sources.lists import exclusion_keys
 from ..sources.tables import Tables
 
@@ -256,10 +257,30 @@ def attach_papers(listed: DataFrame, papers: DataFrame, opts: AuditOptions) -> D
     return rows.withColumn("year", year)
 
 
+# Largest id list shipped whole to every executor for a semi join.
+MAX_BROADCAST_IDS = 1_000_000
+
+
+def papers_of(inp: AuditInputs, pub_ids: DataFrame) -> DataFrame:
+    """Current papers of the given pub_ids only.
+
+    The raw publications are cut to those ids before the latest-fetch merge,
+    so only their rows are shuffled.  The id list is broadcast when it is
+    provably small (the flagship audit reads at most 100 papers of each
+    candidate); otherwise the semi join is a shuffle on pub_id, which the
+    merge that follows reuses."""
+    ids = pub_ids.select("pub_id").distinct()
+    ids = dims.broadcast_if_bounded(ids, dims.bounded_count(ids, MAX_BROADCAST_IDS), MAX_BROADCAST_IDS)
+    rows = inp.publications.join(ids, "pub_id", "left_semi")
+    return current.current_papers(rows, ("scholar_id", "pub_id", "bib"), bib_fields=AUDIT_BIB_FIELDS)
+
+
 def papers_to_judge(inp: AuditInputs, population: DataFrame, opts: AuditOptions) -> DataFrame:
     """One row per population profile and listed paper that was fetched,
-    with the owner's fields and the flat paper fields."""
-    return attach_papers(listed_rows(inp, population, opts), inp.papers, opts)
+    with the owner's fields and the flat paper fields.  The listed rows are
+    written once (they feed both the id list and the join)."""
+    listed = materialize(listed_rows(inp, population, opts), "audit-listed")
+    return attach_papers(listed, papers_of(inp, listed), opts)
 
 
 def _pieces(inp: AuditInputs, rows: DataFrame, opts: AuditOptions) -> DataFrame:

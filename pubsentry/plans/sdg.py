@@ -19,12 +19,15 @@ from pyspark.sql import functions as F
 
 from ..functions import text
 from ..operators import current, dims
+from ..session import materialize
 from ..sources.lists import load_roster
 from ..sources.tables import Tables
 
 SDG_YEAR = 2024
 NO_AFFILIATION = "Tidak tersedia"
 SDG_BIB_FIELDS = ("title", "pub_year")
+# Largest id list shipped whole to every executor for a semi join.
+MAX_BROADCAST_IDS = 1_000_000
 
 # Report headings of the SDG workbook, in column order.
 SDG_HEADINGS = {
@@ -36,22 +39,6 @@ SDG_HEADINGS = {
     "scholar_url": "Scholar URL",
 }
 
-# Default SDG keyword phrases: 15 English, then 20 Indonesian, as the
-# screening has always used them (the ``keywords`` table carries the same
-# phrases with their language).
-DEFAULT_KEYWORDS = [
-    "sustainable development", "climate change", "poverty", "gender equality",
-    "clean energy", "quality education", "zero hunger", "life on land",
-    "life below water", "partnerships", "inequality", "green economy",
-    "sustainable cities", "responsible consumption", "clean water",
-    "pembangunan berkelanjutan", "perubahan iklim", "kemiskinan", "kesetaraan gender",
-    "energi bersih", "pendidikan berkualitas", "tanpa kelaparan", "kehidupan di darat",
-    "kehidupan bawah laut", "kemitraan", "pengurangan ketimpangan",
-    "ekonomi hijau", "kota berkelanjutan", "konsumsi bertanggung jawab", "air bersih",
-    "sanitasi layak", "pertumbuhan ekonomi", "iklim", "lingkungan", "keadilan sosial",
-]
-
-
 def keyword_list(keywords: DataFrame) -> list[str]:
     rows = dims.small_list(keywords.select("keyword").where(F.col("keyword").isNotNull()).distinct())
     if rows is None:
@@ -95,8 +82,14 @@ def sdg_report(
     stubs = t.pub_stubs.select("scholar_id", "pub_id").join(
         roster.select("scholar_id").distinct(), "scholar_id", "left_semi"
     )
+    # Only the roster's listed papers are merged: cut the raw rows first.
+    stubs = materialize(stubs, "sdg-stubs")
+    ids = stubs.select("pub_id").distinct()
+    ids = dims.broadcast_if_bounded(ids, dims.bounded_count(ids, MAX_BROADCAST_IDS), MAX_BROADCAST_IDS)
     papers = current.current_papers(
-        t.publications, ("pub_id", "bib", "num_citations"), bib_fields=SDG_BIB_FIELDS
+        t.publications.join(ids, "pub_id", "left_semi"),
+        ("pub_id", "bib", "num_citations"),
+        bib_fields=SDG_BIB_FIELDS,
     )
     hits = sdg_papers(papers, kws, year_from, year_to).join(stubs, "pub_id", "inner")
     rows = roster.join(hits, "scholar_id", "inner")

@@ -83,9 +83,8 @@ class KeyedTable:
         if base is None:
             merged = new_rows
         else:
-            merged = base.join(replaced_keys.select(*key_cols).distinct(), list(key_cols), "left_anti").unionByName(
-                new_rows.select(*base.columns)
-            )
+            kept = base.join(replaced_keys.select(*key_cols).distinct(), list(key_cols), "left_anti")
+            merged = kept.select(*base.columns).unionByName(new_rows.select(*base.columns))
         self.commit(batch_id, merged)
 
 
