@@ -102,6 +102,29 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(base_dir, name))
 
 
+def read_snapshot_json(spark: SparkSession, path: str, name: str) -> tuple[DataFrame, DataFrame]:
+    """Read a snapshot saved as JSON lines with the table's schema.
+
+    Returns ``(rows, corrupt)``: lines that do not parse are kept out of
+    the rows and returned whole in ``corrupt`` (column ``_corrupt_record``),
+    so one broken capture never stops a run."""
+    schema = T.StructType([*SCHEMAS[name].fields, T.StructField("_corrupt_record", T.StringType())])
+    df = (
+        spark.read.schema(schema)
+        .option("mode", "PERMISSIVE")
+        .option("columnNameOfCorruptRecord", "_corrupt_record")
+        .json(path)
+    )
+    # Spark refuses queries that read only the corrupt-record column of a
+    # raw JSON scan; written once, both outputs are plain scans.
+    from ..session import materialize
+
+    df = materialize(df, f"json-{name}")
+    rows = df.where(df["_corrupt_record"].isNull()).drop("_corrupt_record")
+    corrupt = df.where(df["_corrupt_record"].isNotNull()).select("_corrupt_record")
+    return rows, corrupt
+
+
 def empty_table(spark: SparkSession, name: str) -> DataFrame:
     return spark.createDataFrame([], SCHEMAS[name])
 
