@@ -1,7 +1,8 @@
-"""Running the audit over time: refreshing a stored report and running a
-long audit in restartable batches.
+"""Running the audit over time: refreshing a stored report, running a long
+audit in restartable batches, merging new captures into stored current
+tables and keeping orphaned fetches apart.
 
-Both keep their state as tables in a folder the caller names (on a cluster,
+All keep their state as tables in a folder the caller names (on a cluster,
 under the shared checkpoint folder), never on a machine-local disk.
 """
 
@@ -102,3 +103,42 @@ def resume_audit(
         sinks.publish(spark, parts.select(*audit_plan.REPORT_COLUMNS), report_root)
         published = sinks.read_current(spark, report_root)
     return published
+
+
+def merge_snapshot(
+    spark: SparkSession,
+    new_rows: DataFrame,
+    table_root: str,
+    key: str,
+    order: str,
+) -> DataFrame:
+    """Merge a batch of captures (or fetches) into the stored current table
+    under ``table_root``, keyed by ``key``, the greatest ``order`` winning.
+
+    The stored table and the batch are merged with the same latest-row
+    aggregation as the batch job, written to a new folder and switched to,
+    so merging batches one after another in any order gives the table that
+    merging all rows at once gives, exact repeats collapse, and merging a
+    batch again changes nothing."""
+    from ..operators.current import latest_per_key
+
+    old = sinks.read_current(spark, table_root)
+    rows = new_rows if old is None else old.select(*new_rows.columns).unionByName(new_rows)
+    merged = latest_per_key(rows, key, order, list(new_rows.columns)).select(*new_rows.columns)
+    sinks.publish(spark, merged, table_root)
+    return sinks.read_current(spark, table_root)
+
+
+def quarantine_orphans(
+    spark: SparkSession, publications: DataFrame, pub_stubs: DataFrame, out_dir: str
+) -> tuple[DataFrame, DataFrame]:
+    """Split fetched rows into those on some profile's list and orphans,
+    writing each to its own folder under ``out_dir`` (``listed`` and
+    ``quarantine``) so orphans never reach the paper table unnoticed."""
+    out_dir = out_dir.rstrip("/")
+    ids = pub_stubs.select("pub_id").distinct()
+    listed = publications.join(ids, "pub_id", "left_semi").select(*publications.columns)
+    orphans = publications.join(ids, "pub_id", "left_anti").select(*publications.columns)
+    listed.write.mode("overwrite").parquet(f"{out_dir}/listed")
+    orphans.write.mode("overwrite").parquet(f"{out_dir}/quarantine")
+    return spark.read.parquet(f"{out_dir}/listed"), spark.read.parquet(f"{out_dir}/quarantine")

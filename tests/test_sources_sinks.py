@@ -71,3 +71,32 @@ def test_corrupt_json_capture_is_quarantined(spark):
     rows, corrupt = read_snapshot_json(spark, path, "profiles")
     assert [r.scholar_id for r in rows.collect()] == ["u1"]
     assert [r._corrupt_record for r in corrupt.collect()] == ["{not json"]
+
+
+def test_merge_snapshot_is_order_free_and_idempotent(spark, sf001):
+    from pubsentry import queries as q
+    from pubsentry.plans import maintenance
+    from pubsentry.sources.tables import Tables
+
+    pubs = Tables(spark, sf001).publications
+    parts = pubs.randomSplit([0.4, 0.3, 0.3], seed=3)
+    want = sorted(map(repr, q.current_publications(spark, sf001).collect()))
+    for order in ([0, 1, 2], [2, 0, 1]):
+        root = tempfile.mkdtemp(prefix="merge-")
+        for i in order:
+            out = maintenance.merge_snapshot(spark, parts[i], root, "pub_id", "fetched_at")
+        again = maintenance.merge_snapshot(spark, parts[order[0]], root, "pub_id", "fetched_at")
+        assert sorted(map(repr, out.select(*pubs.columns).collect())) == want
+        assert sorted(map(repr, again.select(*pubs.columns).collect())) == want
+
+
+def test_quarantine_orphans(spark, sf001):
+    from pubsentry import queries as q
+    from pubsentry.plans import maintenance
+    from pubsentry.sources.tables import Tables
+
+    t = Tables(spark, sf001)
+    listed, orphans = maintenance.quarantine_orphans(spark, t.publications, t.pub_stubs, tempfile.mkdtemp(prefix="orph-"))
+    assert listed.count() + orphans.count() == t.publications.count()
+    want = {r.pub_id for r in q.orphan_publications(spark, sf001).collect()}
+    assert {r.pub_id for r in orphans.collect()} == want
