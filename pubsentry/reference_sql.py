@@ -255,6 +255,88 @@ WHERE p.bib IS NOT NULL AND {INT_TEXT('p.bib.pub_year')} IS NOT NULL
 GROUP BY 1, 2
 """
 
+def TOKEN_SORT(expr: str) -> str:
+    """White-space tokens sorted by code point, joined by one space."""
+    return f"array_to_string(list_sort(list_filter(string_split_regex({expr}, '{_WS}+'), lambda t: t <> '')), ' ')"
+
+
+def LCS(x: str, y: str) -> str:
+    """Longest common subsequence length: with ``y'`` = y with len(x) copies
+    of U+0001 before, between and after its characters,
+    LCS(x, y) = len(y') - levenshtein(x, y').  DuckDB's levenshtein counts
+    bytes, so this holds for ASCII text (all affiliations in the tables)."""
+    pad = f"repeat(chr(1), length({x}))"
+    y2 = f"({pad} || array_to_string(list_transform(string_split({y}, ''), lambda ch: ch || {pad}), ''))"
+    return f"(length({y2}) - levenshtein({x}, {y2}))"
+
+
+def RATIO(x: str, y: str) -> str:
+    return (
+        f"(CASE WHEN length({x}) + length({y}) = 0 THEN 100.0 "
+        f"ELSE 200.0 * {LCS(x, y)} / (length({x}) + length({y})) END)"
+    )
+
+
+MATCH_AFFILIATION_SQL = f"""
+WITH a AS (SELECT coalesce(affiliation, '') AS affiliation, count(*) AS n_profiles
+           FROM {_CUR_PROF} GROUP BY 1),
+t AS (SELECT target, {TOKEN_SORT('lower(target)')} AS ty FROM targets),
+p AS (SELECT a.affiliation, a.n_profiles, t.target, {TOKEN_SORT('lower(a.affiliation)')} AS tx, t.ty
+      FROM a CROSS JOIN t),
+s AS (SELECT affiliation, n_profiles, target, {RATIO('tx', 'ty')} AS score FROM p),
+b AS (SELECT affiliation, n_profiles, max(score) AS best_score FROM s GROUP BY 1, 2)
+SELECT b.affiliation, b.best_score,
+       (SELECT min(s.target) FROM s WHERE s.affiliation = b.affiliation AND s.score = b.best_score) AS best_target,
+       b.best_score >= 75 AS passes, b.n_profiles
+FROM b
+"""
+
+_SCREENED = f"""
+h AS (SELECT query, hit_rank, scholar_id FROM (
+        SELECT *, row_number() OVER (PARTITION BY query ORDER BY hit_rank) AS rn
+        FROM search_hits WHERE query IN (SELECT target FROM targets)) WHERE rn <= 1000),
+c AS {_CUR_PROF},
+ex AS ({LOAD_EXCLUSIONS_SQL}),
+m AS ({MATCH_AFFILIATION_SQL}),
+r AS (SELECT h.query, h.hit_rank, h.scholar_id,
+        CASE WHEN c.scholar_id IS NULL THEN 'profile_not_found'
+             WHEN c.name IS NULL THEN 'missing_name'
+             WHEN {STRIP('lower(c.name)')} IN (SELECT name_key FROM ex) THEN 'excluded_name'
+             WHEN NOT coalesce(m.passes, false) THEN 'affiliation_mismatch'
+             WHEN contains(lower(coalesce(c.email, '')), 'student.uin-tirtakencana.ac.example') THEN 'student_email'
+        END AS reason
+      FROM h LEFT JOIN c ON c.scholar_id = h.scholar_id
+      LEFT JOIN m ON m.affiliation = coalesce(c.affiliation, ''))
+"""
+
+SCREEN_CANDIDATES_SQL = f"WITH {_SCREENED} SELECT DISTINCT scholar_id FROM r WHERE reason IS NULL"
+
+SCREENING_FUNNEL_SQL = f"""
+WITH {_SCREENED}
+SELECT query, coalesce(reason, 'passed') AS outcome, count(*) AS n_hits FROM r GROUP BY 1, 2
+"""
+
+CHECKED_PUBLICATION_COUNTS_SQL = f"""
+WITH {_SCREENED},
+ok AS (SELECT DISTINCT scholar_id FROM r WHERE reason IS NULL),
+n AS (SELECT scholar_id, count(*) AS n FROM pub_stubs GROUP BY 1)
+SELECT ok.scholar_id, least(coalesce(n.n, 0), 100)::BIGINT AS checked
+FROM ok LEFT JOIN n USING (scholar_id)
+"""
+
+AUDIT_REJECTS_SQL = f"""
+WITH {_SCREENED},
+ok AS (SELECT DISTINCT scholar_id FROM r WHERE reason IS NULL),
+st AS (SELECT s.* FROM (
+         SELECT *, row_number() OVER (PARTITION BY scholar_id ORDER BY pub_pos, pub_id) AS rn
+         FROM pub_stubs WHERE scholar_id IN (SELECT scholar_id FROM ok)) s WHERE rn <= 100)
+SELECT query, hit_rank, scholar_id, NULL::VARCHAR AS pub_id, reason FROM r WHERE reason IS NOT NULL
+UNION ALL
+SELECT NULL, NULL, scholar_id, pub_id, 'publication_not_found' FROM st
+WHERE pub_id NOT IN (SELECT pub_id FROM publications)
+"""
+
+
 ALL: dict[str, str] = {
     "current_profiles": CURRENT_PROFILES_SQL,
     "current_publications": CURRENT_PUBLICATIONS_SQL,
@@ -280,4 +362,9 @@ ALL: dict[str, str] = {
     "sdg_by_profile": SDG_BY_PROFILE_SQL,
     "sdg_title_keywords": SDG_TITLE_KEYWORDS_SQL,
     "sdg_keyword_counts": SDG_KEYWORD_COUNTS_SQL,
+    "match_affiliation": MATCH_AFFILIATION_SQL,
+    "screen_candidates": SCREEN_CANDIDATES_SQL,
+    "screening_funnel": SCREENING_FUNNEL_SQL,
+    "checked_publication_counts": CHECKED_PUBLICATION_COUNTS_SQL,
+    "audit_rejects": AUDIT_REJECTS_SQL,
 }
