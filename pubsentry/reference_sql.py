@@ -2,8 +2,9 @@
 
 Each query runs over views named like the snapshot tables (``profiles``,
 ``publications``, ...).  The tests run them in DuckDB and compare the rows
-with the Spark jobs'.  Jobs that depend on the fuzzy scores are checked by
-other tests (exact scorer properties and hand-computed rows).
+with the Spark jobs'.  The token-sort and partial scores are stated with
+an exact LCS identity (see :func:`LCS`); the token-set author scores, over
+names with non-ASCII letters, are checked by other tests.
 
 ``STRIP`` removes leading and trailing white space as Python's
 ``str.strip`` does (the Unicode white-space characters plus U+001C..U+001F).
@@ -337,6 +338,29 @@ WHERE pub_id NOT IN (SELECT pub_id FROM publications)
 """
 
 
+MATCH_VENUE_SQL = f"""
+WITH j AS (SELECT coalesce(bib.journal, '') AS journal, count(*) AS n_papers FROM {_CUR_PUB} GROUP BY 1),
+p AS (SELECT j.journal, j.n_papers, lower(t.target) AS a, lower(j.journal) AS b FROM j CROSS JOIN targets t),
+o AS (SELECT journal, a, b, a AS s, b AS l FROM p WHERE length(a) <= length(b) AND length(a) > 0
+      UNION ALL
+      SELECT journal, a, b, b AS s, a AS l FROM p WHERE length(b) <= length(a) AND length(b) > 0),
+w AS (SELECT journal, a, b, s, substr(l, i + 1, length(s)) AS win
+      FROM (SELECT *, unnest(range(0, length(l) - length(s) + 1)) AS i FROM o)
+      UNION ALL
+      SELECT journal, a, b, s, substr(l, 1, k) FROM (SELECT *, unnest(range(1, length(s))) AS k FROM o)
+      UNION ALL
+      SELECT journal, a, b, s, substr(l, length(l) - k + 1, k) FROM (SELECT *, unnest(range(1, length(s))) AS k FROM o)),
+ws AS (SELECT journal, a, max({RATIO('s', 'win')}) AS score FROM w GROUP BY 1, 2),
+ps AS (SELECT p.journal, p.n_papers,
+              CASE WHEN length(p.a) = 0 AND length(p.b) = 0 THEN 100.0
+                   WHEN length(p.a) = 0 OR length(p.b) = 0 THEN 0.0
+                   ELSE ws.score END AS score
+       FROM p LEFT JOIN ws ON ws.journal = p.journal AND ws.a = p.a)
+SELECT journal, max(score) AS best_score, max(score) > 75 AS venue_match, n_papers
+FROM ps GROUP BY journal, n_papers
+"""
+
+
 ALL: dict[str, str] = {
     "current_profiles": CURRENT_PROFILES_SQL,
     "current_publications": CURRENT_PUBLICATIONS_SQL,
@@ -367,4 +391,5 @@ ALL: dict[str, str] = {
     "screening_funnel": SCREENING_FUNNEL_SQL,
     "checked_publication_counts": CHECKED_PUBLICATION_COUNTS_SQL,
     "audit_rejects": AUDIT_REJECTS_SQL,
+    "match_venue": MATCH_VENUE_SQL,
 }
