@@ -361,6 +361,200 @@ FROM ps GROUP BY journal, n_papers
 """
 
 
+# ---------------------------------------------------------------------------
+# Token-set author scores.  DuckDB's levenshtein counts bytes, so every
+# non-ASCII character of the compared names is first mapped, one to one, to
+# an ASCII control code that is neither white space nor the LCS pad (codes
+# 2-8 and 14-27); tokens are sorted before the mapping, so the token order
+# stays that of code points.  More than 21 distinct non-ASCII characters
+# raise an error instead of giving wrong scores.
+
+
+def _char_map(strings_sql: str) -> str:
+    return f"""cm AS (
+  SELECT coalesce(array_to_string(list(ch ORDER BY ch), ''), '') AS src,
+         coalesce(array_to_string(list(chr(CAST(CASE WHEN rn <= 7 THEN rn + 1 ELSE rn + 6 END AS INTEGER)) ORDER BY ch), ''), '') AS dst,
+         CASE WHEN count(*) > 21 THEN error('too many distinct non-ASCII characters') END AS guard
+  FROM (SELECT ch, row_number() OVER (ORDER BY ch) AS rn
+        FROM (SELECT DISTINCT unnest(string_split(x, '')) AS ch FROM ({strings_sql}))
+        WHERE ord(ch) > 127))"""
+
+
+def _token_set_ctes(pairs: str) -> str:
+    """CTEs scoring every row of ``pairs`` (columns k, a, b: a key, the
+    lower-cased owner and piece) into ``ts(k, score)``."""
+    def toks(v: str) -> str:
+        return f"list_distinct(list_filter(string_split_regex({v}, '{_WS}+'), lambda t: t <> ''))"
+
+    return f"""
+tk AS (SELECT k, {toks('a')} AS ta, {toks('b')} AS tb FROM ({pairs})),
+tl AS (SELECT k, ta, tb,
+              list_sort(list_intersect(ta, tb)) AS sh,
+              list_sort(list_filter(ta, lambda e: NOT list_contains(tb, e))) AS oa,
+              list_sort(list_filter(tb, lambda e: NOT list_contains(ta, e))) AS ob FROM tk),
+tj AS (SELECT k, len(ta) = 0 OR len(tb) = 0 AS empty,
+              translate(array_to_string(sh, ' '), cm.src, cm.dst) AS s,
+              translate(array_to_string(list_concat(sh, oa), ' '), cm.src, cm.dst) AS x,
+              translate(array_to_string(list_concat(sh, ob), ' '), cm.src, cm.dst) AS y
+       FROM tl CROSS JOIN cm),
+ts AS (SELECT k, CASE WHEN empty THEN 0.0
+                      ELSE greatest({RATIO('x', 'y')}, {RATIO('s', 'x')}, {RATIO('s', 'y')}) END AS score
+       FROM tj)"""
+
+
+_OWNER_PAPERS = f"""
+SELECT p.scholar_id, p.pub_id, lower(coalesce(c.name, '')) AS owner, {PIECES('p.bib.author')} AS pieces
+FROM {_CUR_PUB} p JOIN {_CUR_PROF} c ON c.scholar_id = p.scholar_id
+"""
+
+
+def _scored_papers(papers_sql: str) -> str:
+    """CTEs giving ``sp(pub_id, best_score, closest)`` for papers with
+    columns pub_id, owner (lower-cased) and pieces."""
+    pieces = f"SELECT pub_id, owner, unnest(pieces) AS piece, unnest(generate_series(1, len(pieces))) AS pos FROM ({papers_sql})"
+    names = f"SELECT owner AS x FROM ({papers_sql}) UNION ALL SELECT lower(piece) FROM ({pieces})"
+    pairs = f"SELECT pub_id || chr(0) || pos AS k, owner AS a, lower(piece) AS b FROM ({pieces})"
+    return f"""{_char_map(names)},
+{_token_set_ctes(pairs)},
+pc AS (SELECT pe.pub_id, pe.pos, pe.piece, ts.score FROM ({pieces}) pe JOIN ts ON ts.k = pe.pub_id || chr(0) || pe.pos),
+sp AS (SELECT pub_id, max(score) AS best_score, arg_min(piece, (-score, pos)) AS closest FROM pc GROUP BY pub_id)"""
+
+
+VERIFY_AUTHORSHIP_SQL = f"""
+WITH op AS ({_OWNER_PAPERS}),
+{_scored_papers('SELECT * FROM op')}
+SELECT op.scholar_id, op.pub_id, len(op.pieces)::INTEGER AS n_authors,
+       coalesce(sp.best_score, 0.0) AS best_score, coalesce(sp.best_score, 0.0) >= 80 AS name_match
+FROM op LEFT JOIN sp USING (pub_id)
+"""
+
+
+def _venue_flags() -> str:
+    """``vf(journal, venue_ok)``: partial score of each journal > 75."""
+    return f"vf AS (SELECT journal, venue_match AS venue_ok FROM ({MATCH_VENUE_SQL}))"
+
+
+def _audit_sql(population: str, cap: int | None, name_only: bool = False) -> str:
+    """Report rows of an audit over ``population`` (a CTE body giving
+    scholar_id, name, affiliation, email), the first ``cap`` stubs each."""
+    rn = "row_number() OVER (PARTITION BY s.scholar_id ORDER BY s.pub_pos, s.pub_id)"
+    capped = f"WHERE rn <= {cap}" if cap is not None else ""
+    ok = "name_ok" if name_only else "name_ok AND venue_ok"
+    return f"""
+pop AS ({population}),
+st AS (SELECT * FROM (SELECT s.*, {rn} AS rn FROM pub_stubs s WHERE s.scholar_id IN (SELECT scholar_id FROM pop)) {capped}),
+pr AS (SELECT st.scholar_id, st.pub_pos, st.pub_id, pop.name AS owner_name, pop.affiliation, pop.email, p.bib,
+              lower(coalesce(pop.name, '')) AS owner, {PIECES('p.bib.author')} AS pieces
+       FROM st JOIN pop ON pop.scholar_id = st.scholar_id JOIN {_CUR_PUB} p ON p.pub_id = st.pub_id),
+{_scored_papers('SELECT * FROM pr')},
+{_venue_flags()},
+jr AS (SELECT pr.*, coalesce(sp.best_score, 0.0) >= 80 AS name_ok, coalesce(vf.venue_ok, false) AS venue_ok,
+              coalesce(sp.best_score, 0.0) AS best_score, sp.closest
+       FROM pr LEFT JOIN sp ON sp.pub_id = pr.pub_id
+       LEFT JOIN vf ON vf.journal = coalesce(pr.bib.journal, '')),
+rep AS (SELECT scholar_id, pub_pos, pub_id, coalesce(owner_name, '') AS name, coalesce(affiliation, '') AS affiliation,
+               coalesce(email, '') AS email, coalesce(bib.title, 'No Title') AS title,
+               array_to_string(pieces, ', ') AS authors, coalesce(bib.year, '') AS year,
+               coalesce(bib.journal, '') AS journal,
+               CASE WHEN name_ok THEN 'YA' ELSE 'TIDAK' END AS name_match,
+               CASE WHEN venue_ok THEN 'YA' ELSE 'TIDAK' END AS venue_match,
+               CASE WHEN {ok} THEN 'VALID' ELSE 'MERAGUKAN' END AS status,
+               best_score, closest
+        FROM jr)"""
+
+
+_REPORT_COLS = "scholar_id, pub_pos, pub_id, name, affiliation, email, title, authors, year, journal, name_match, venue_match, status"
+
+_SEARCHED_POP = f"""SELECT c.scholar_id, c.name, c.affiliation, c.email FROM c
+  WHERE c.scholar_id IN (SELECT scholar_id FROM r WHERE reason IS NULL)"""
+
+_FULL_POP = f"""SELECT c.scholar_id, c.name, c.affiliation, c.email FROM c
+  LEFT JOIN m ON m.affiliation = coalesce(c.affiliation, '')
+  WHERE c.name IS NOT NULL
+    AND {STRIP('lower(c.name)')} NOT IN (SELECT name_key FROM ex)
+    AND coalesce(m.passes, false)
+    AND NOT contains(lower(coalesce(c.email, '')), 'student.uin-tirtakencana.ac.example')"""
+
+AUDIT_WITH_EXCLUSIONS_SQL = f"WITH {_SCREENED}, {_audit_sql(_SEARCHED_POP, 100)} SELECT {_REPORT_COLS} FROM rep"
+AUDIT_NAME_ONLY_SQL = f"WITH {_SCREENED}, {_audit_sql(_SEARCHED_POP, 100, name_only=True)} SELECT {_REPORT_COLS} FROM rep"
+AUDIT_ALL_PROFILES_SQL = f"WITH {_SCREENED}, {_audit_sql(_FULL_POP, None)} SELECT {_REPORT_COLS} FROM rep"
+
+ANOMALY_REPORT_SQL = f"""
+WITH {_SCREENED}, {_audit_sql(_SEARCHED_POP, 100)}
+SELECT scholar_id, pub_id, name, title, year, journal, best_score, closest AS closest_author
+FROM rep WHERE name_match = 'TIDAK'
+"""
+
+AUDIT_SUMMARY_SQL = f"""
+WITH {_SCREENED}, {_audit_sql(_SEARCHED_POP, 100)}
+SELECT count(*) AS total, count(*) FILTER (WHERE status = 'VALID') AS valid,
+       count(*) FILTER (WHERE status = 'MERAGUKAN') AS doubtful,
+       (SELECT count(DISTINCT scholar_id) FROM r WHERE reason IS NULL) AS profiles
+FROM rep
+"""
+
+PROFILE_MATCH_RATES_SQL = f"""
+WITH {_SCREENED}, {_audit_sql(_SEARCHED_POP, 100)}
+SELECT scholar_id, count(*) AS total, count(*) FILTER (WHERE name_match = 'YA') AS matched,
+       count(*) - count(*) FILTER (WHERE name_match = 'YA') AS unmatched,
+       100.0 * count(*) FILTER (WHERE name_match = 'YA') / count(*) AS matched_pct
+FROM rep GROUP BY scholar_id
+"""
+
+DOUBTFUL_BY_YEAR_SQL = f"""
+WITH {_SCREENED}, {_audit_sql(_FULL_POP, None)}
+SELECT {INT_TEXT('year')} AS year_int, count(*) AS total,
+       count(*) FILTER (WHERE status = 'VALID') AS valid,
+       count(*) FILTER (WHERE status = 'MERAGUKAN') AS doubtful,
+       100.0 * count(*) FILTER (WHERE status = 'MERAGUKAN') / count(*) AS doubtful_pct
+FROM rep GROUP BY 1
+"""
+
+DOUBTFUL_BY_VENUE_SQL = f"""
+WITH {_SCREENED}, {_audit_sql(_FULL_POP, None)},
+v AS (SELECT {STRIP('lower(journal)')} AS venue, count(*) AS papers,
+             count(*) FILTER (WHERE status = 'MERAGUKAN') AS doubtful FROM rep GROUP BY 1)
+SELECT CAST(row_number() OVER (ORDER BY doubtful DESC, venue) AS INTEGER) AS rank, venue, papers, doubtful,
+       100.0 * doubtful / papers AS doubtful_pct
+FROM v ORDER BY doubtful DESC, venue LIMIT 50
+"""
+
+TOP_DOUBTFUL_PROFILES_SQL = f"""
+WITH {_SCREENED}, {_audit_sql(_FULL_POP, None)},
+v AS (SELECT scholar_id, any_value(name) AS name, count(*) FILTER (WHERE status = 'MERAGUKAN') AS doubtful,
+             count(*) AS total FROM rep GROUP BY 1)
+SELECT CAST(row_number() OVER (ORDER BY doubtful DESC, doubtful / total DESC, scholar_id) AS INTEGER) AS rank,
+       scholar_id, name, doubtful, total
+FROM v ORDER BY doubtful DESC, doubtful / total DESC, scholar_id LIMIT 20
+"""
+
+_LATEST_REVIEW = f"""lr AS (SELECT scholar_id, pub_id, {STRIP('lower(arg_max(verdict, (reviewed_at, review_id)))')} AS verdict,
+               max(reviewed_at) AS reviewed_at FROM reviews GROUP BY 1, 2)"""
+
+MERGE_REVIEW_VERDICTS_SQL = f"""
+WITH {_SCREENED}, {_audit_sql(_FULL_POP, None)}, {_LATEST_REVIEW}
+SELECT rep.scholar_id, rep.pub_id, rep.status, rep.name_match, rep.venue_match, lr.verdict, lr.reviewed_at,
+       CASE WHEN lr.verdict = 'own' THEN rep.status = 'VALID'
+            WHEN lr.verdict = 'foreign' THEN rep.status = 'MERAGUKAN' END AS agrees
+FROM rep LEFT JOIN lr ON lr.scholar_id = rep.scholar_id AND lr.pub_id = rep.pub_id
+"""
+
+FLAG_PRECISION_SQL = f"""
+SELECT name_match, venue_match, count(*) AS reviewed, count(*) FILTER (WHERE verdict = 'foreign') AS "foreign",
+       100.0 * count(*) FILTER (WHERE verdict = 'foreign') / count(*) AS foreign_pct
+FROM ({MERGE_REVIEW_VERDICTS_SQL}) WHERE verdict IN ('own', 'foreign') GROUP BY 1, 2
+"""
+
+REVIEW_QUEUE_SQL = f"""
+WITH {_SCREENED}, {_audit_sql(_FULL_POP, None)}
+SELECT rep.scholar_id, rep.pub_id, rep.title, rep.name_match, rep.venue_match,
+       coalesce(p.num_citations, 0) AS priority
+FROM rep LEFT JOIN {_CUR_PUB} p ON p.pub_id = rep.pub_id
+WHERE rep.status = 'MERAGUKAN'
+  AND NOT EXISTS (SELECT 1 FROM reviews v WHERE v.scholar_id = rep.scholar_id AND v.pub_id = rep.pub_id)
+"""
+
+
 ALL: dict[str, str] = {
     "current_profiles": CURRENT_PROFILES_SQL,
     "current_publications": CURRENT_PUBLICATIONS_SQL,
@@ -392,4 +586,17 @@ ALL: dict[str, str] = {
     "checked_publication_counts": CHECKED_PUBLICATION_COUNTS_SQL,
     "audit_rejects": AUDIT_REJECTS_SQL,
     "match_venue": MATCH_VENUE_SQL,
+    "verify_authorship": VERIFY_AUTHORSHIP_SQL,
+    "audit_with_exclusions": AUDIT_WITH_EXCLUSIONS_SQL,
+    "audit_name_only": AUDIT_NAME_ONLY_SQL,
+    "audit_all_profiles": AUDIT_ALL_PROFILES_SQL,
+    "anomaly_report": ANOMALY_REPORT_SQL,
+    "audit_summary": AUDIT_SUMMARY_SQL,
+    "profile_match_rates": PROFILE_MATCH_RATES_SQL,
+    "doubtful_by_year": DOUBTFUL_BY_YEAR_SQL,
+    "doubtful_by_venue": DOUBTFUL_BY_VENUE_SQL,
+    "top_doubtful_profiles": TOP_DOUBTFUL_PROFILES_SQL,
+    "merge_review_verdicts": MERGE_REVIEW_VERDICTS_SQL,
+    "flag_precision": FLAG_PRECISION_SQL,
+    "review_queue": REVIEW_QUEUE_SQL,
 }
