@@ -555,6 +555,104 @@ WHERE rep.status = 'MERAGUKAN'
 """
 
 
+def _digits_int(expr: str) -> str:
+    s = STRIP(expr)
+    return f"(CASE WHEN regexp_matches({s}, '^[0-9]+$') THEN TRY_CAST({s} AS INTEGER) END)"
+
+
+def _title_key(expr: str) -> str:
+    return f"regexp_replace({STRIP(f'lower({expr})')}, '{_WS}+', ' ', 'g')"
+
+
+_ENRICHED = f"""
+rec AS (SELECT tk, yk, arg_max(struct_pack(record_id := record_id, authors := authors),
+                              struct_pack(n := len(authors), r := -record_id)) AS r
+        FROM (SELECT {_title_key('title')} AS tk, year AS yk, record_id, authors FROM biblio_records)
+        GROUP BY tk, yk),
+en AS (SELECT p.scholar_id, p.pub_id, r.r.record_id AS record_id,
+              CAST(len(r.r.authors) AS INTEGER) AS n_record_authors,
+              CASE WHEN r.r IS NOT NULL AND len(r.r.authors) > len({PIECES('p.bib.author')})
+                   THEN r.r.authors ELSE {PIECES('p.bib.author')} END AS pieces
+       FROM {_CUR_PUB} p
+       LEFT JOIN rec r ON r.tk = {_title_key('p.bib.title')} AND r.yk = {_digits_int('p.bib.year')})"""
+
+ENRICH_AUTHOR_LISTS_SQL = f"""
+WITH {_ENRICHED}
+SELECT scholar_id, pub_id, record_id, n_record_authors, array_to_string(pieces, ', ') AS authors FROM en
+"""
+
+
+def _name_tokens(expr: str) -> str:
+    key = NAME_KEY(expr)
+    return f"(CASE WHEN {key} = '' THEN []::VARCHAR[] ELSE string_split({key}, ' ') END)"
+
+
+def _variant(o: str, p: str) -> str:
+    """Both key token lists have two or more tokens, equal last tokens, and
+    equal first tokens or a single-letter initial of the other's first."""
+    return (
+        f"(len({o}) >= 2 AND len({p}) >= 2 AND {o}[-1] = {p}[-1] AND "
+        f"({o}[1] = {p}[1] OR (length({p}[1]) = 1 AND {p}[1] = left({o}[1], 1)) "
+        f"OR (length({o}[1]) = 1 AND {o}[1] = left({p}[1], 1))))"
+    )
+
+
+MATCH_NAME_VARIANTS_SQL = f"""
+WITH op AS (SELECT p.scholar_id, p.pub_id, c.name, {PIECES('p.bib.author')} AS pieces
+            FROM {_CUR_PUB} p JOIN {_CUR_PROF} c ON c.scholar_id = p.scholar_id),
+ot AS (SELECT *, {_name_tokens('name')} AS o FROM op),
+pv AS (SELECT pub_id, bool_or({_variant('o', 'pt')}) AS v
+       FROM (SELECT pub_id, o, {_name_tokens('unnest(pieces)')} AS pt FROM ot WHERE name IS NOT NULL)
+       GROUP BY pub_id)
+SELECT ot.scholar_id, ot.pub_id, coalesce(pv.v, false) AS variant_match FROM ot LEFT JOIN pv USING (pub_id)
+"""
+
+LEARN_AUTHOR_THRESHOLD_SQL = f"""
+WITH va AS ({VERIFY_AUTHORSHIP_SQL}), {_LATEST_REVIEW},
+lab AS (SELECT va.best_score, lr.verdict FROM va JOIN lr ON lr.scholar_id = va.scholar_id AND lr.pub_id = va.pub_id
+        WHERE lr.verdict IN ('own', 'foreign')),
+acc AS (SELECT t.t AS threshold,
+               avg(CASE WHEN (lab.best_score >= t.t) = (lab.verdict = 'own') THEN 1.0 ELSE 0.0 END) AS accuracy,
+               count(*) AS n_labelled
+        FROM range(0, 101) t(t) CROSS JOIN lab GROUP BY t.t)
+SELECT CAST(threshold AS INTEGER) AS threshold, accuracy, n_labelled FROM acc
+ORDER BY accuracy DESC, threshold LIMIT 1
+"""
+
+
+def _audit_recent_sql() -> str:
+    """The 2022-2025 audit: first 5 hits per target, no exclusion list,
+    normalised year labels."""
+    screened = _SCREENED.replace("WHERE rn <= 1000", "WHERE rn <= 5").replace(
+        "             WHEN c.name IS NULL THEN 'missing_name'\n", ""
+    ).replace(
+        f"             WHEN {STRIP('lower(c.name)')} IN (SELECT name_key FROM ex) THEN 'excluded_name'\n", ""
+    )
+    body = _audit_sql(_SEARCHED_POP, 100)
+    y = INT_TEXT("bib.year")
+    label = (
+        f"CASE WHEN bib.year IS NULL OR bib.year = '' THEN 'Tidak Diketahui' "
+        f"WHEN {y} IS NOT NULL THEN CAST({y} AS VARCHAR) ELSE {STRIP('bib.year')} END"
+    )
+    body = body.replace("coalesce(bib.year, '') AS year", f"{label} AS year")
+    body = body.replace(
+        "JOIN {cur} p ON p.pub_id = st.pub_id)".format(cur=_CUR_PUB),
+        "JOIN {cur} p ON p.pub_id = st.pub_id\n       WHERE {y} IS NULL OR {y} BETWEEN 2022 AND 2025)".format(
+            cur=_CUR_PUB, y=INT_TEXT("p.bib.year")
+        ),
+    )
+    return f"WITH {screened}, {body} SELECT {_REPORT_COLS} FROM rep"
+
+
+AUDIT_RECENT_YEARS_SQL = _audit_recent_sql()
+
+STREAM_DOUBTFUL_BY_DAY_SQL = f"""
+WITH {_SCREENED}, {_audit_sql(_FULL_POP, None)}
+SELECT CAST(timezone('UTC', p.fetched_at) AS DATE) AS day, rep.status, count(*) AS n_papers
+FROM rep JOIN {_CUR_PUB} p ON p.pub_id = rep.pub_id GROUP BY 1, 2
+"""
+
+
 ALL: dict[str, str] = {
     "current_profiles": CURRENT_PROFILES_SQL,
     "current_publications": CURRENT_PUBLICATIONS_SQL,
@@ -599,4 +697,15 @@ ALL: dict[str, str] = {
     "merge_review_verdicts": MERGE_REVIEW_VERDICTS_SQL,
     "flag_precision": FLAG_PRECISION_SQL,
     "review_queue": REVIEW_QUEUE_SQL,
+    "enrich_author_lists": ENRICH_AUTHOR_LISTS_SQL,
+    "match_name_variants": MATCH_NAME_VARIANTS_SQL,
+    "learn_author_threshold": LEARN_AUTHOR_THRESHOLD_SQL,
+    "audit_recent_years": AUDIT_RECENT_YEARS_SQL,
+    # Jobs whose result equals a batch job's by construction.
+    "stream_current_profiles": CURRENT_PROFILES_SQL,
+    "stream_audit_new_papers": AUDIT_WITH_EXCLUSIONS_SQL,
+    "stream_sdg_screening": SDG_PUBLICATIONS_SQL,
+    "stream_doubtful_by_day": STREAM_DOUBTFUL_BY_DAY_SQL,
+    "resume_audit": AUDIT_WITH_EXCLUSIONS_SQL,
+    "refresh_audit_report": AUDIT_ALL_PROFILES_SQL,
 }
