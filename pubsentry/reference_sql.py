@@ -434,27 +434,100 @@ def _venue_flags() -> str:
     return f"vf AS (SELECT journal, venue_match AS venue_ok FROM ({MATCH_VENUE_SQL}))"
 
 
-def _audit_sql(population: str, cap: int | None, name_only: bool = False) -> str:
+def _digits_int(expr: str) -> str:
+    s = STRIP(expr)
+    return f"(CASE WHEN regexp_matches({s}, '^[0-9]+$') THEN TRY_CAST({s} AS INTEGER) END)"
+
+
+def _title_key(expr: str) -> str:
+    return f"regexp_replace({STRIP(f'lower({expr})')}, '{_WS}+', ' ', 'g')"
+
+
+_ENRICHED = f"""
+rec AS (SELECT tk, yk, arg_max(struct_pack(record_id := record_id, authors := authors),
+                              struct_pack(n := len(authors), r := -record_id)) AS r
+        FROM (SELECT {_title_key('title')} AS tk, year AS yk, record_id, authors FROM biblio_records)
+        GROUP BY tk, yk),
+en AS (SELECT p.scholar_id, p.pub_id, r.r.record_id AS record_id,
+              CAST(len(r.r.authors) AS INTEGER) AS n_record_authors,
+              CASE WHEN r.r IS NOT NULL AND len(r.r.authors) > len({PIECES('p.bib.author')})
+                   THEN r.r.authors ELSE {PIECES('p.bib.author')} END AS pieces
+       FROM {_CUR_PUB} p
+       LEFT JOIN rec r ON r.tk = {_title_key('p.bib.title')} AND r.yk = {_digits_int('p.bib.year')})"""
+
+def _name_tokens(expr: str) -> str:
+    key = NAME_KEY(expr)
+    return f"(CASE WHEN {key} = '' THEN []::VARCHAR[] ELSE string_split({key}, ' ') END)"
+
+
+def _variant(o: str, p: str) -> str:
+    """Both key token lists have two or more tokens, equal last tokens, and
+    equal first tokens or a single-letter initial of the other's first."""
+    return (
+        f"(len({o}) >= 2 AND len({p}) >= 2 AND {o}[-1] = {p}[-1] AND "
+        f"({o}[1] = {p}[1] OR (length({p}[1]) = 1 AND {p}[1] = left({o}[1], 1)) "
+        f"OR (length({o}[1]) = 1 AND {o}[1] = left({p}[1], 1))))"
+    )
+
+
+def _audit_sql(
+    population: str,
+    cap: int | None,
+    name_only: bool = False,
+    variants: bool = False,
+    enriched: bool = False,
+    year_range: tuple[int, int] | None = None,
+) -> str:
     """Report rows of an audit over ``population`` (a CTE body giving
-    scholar_id, name, affiliation, email), the first ``cap`` stubs each."""
+    scholar_id, name, affiliation, email), the first ``cap`` stubs each.
+    ``variants`` also accepts an initial-and-surname variant of the owner;
+    ``enriched`` takes the fuller author list of the second source;
+    ``year_range`` keeps papers whose year is in it or not a number, and
+    labels years as normalised text."""
     rn = "row_number() OVER (PARTITION BY s.scholar_id ORDER BY s.pub_pos, s.pub_id)"
     capped = f"WHERE rn <= {cap}" if cap is not None else ""
     ok = "name_ok" if name_only else "name_ok AND venue_ok"
+    pieces = "en.pieces" if enriched else PIECES("p.bib.author")
+    en_join = "JOIN en ON en.pub_id = st.pub_id" if enriched else ""
+    en_cte = f"{_ENRICHED}," if enriched else ""
+    name_ok = "coalesce(sp.best_score, 0.0) >= 80"
+    var_cte = ""
+    var_join = ""
+    if variants:
+        var_cte = f"""pv AS (SELECT pub_id, bool_or({_variant('o', 'pt')}) AS v
+       FROM (SELECT pub_id, {_name_tokens('owner_name')} AS o, {_name_tokens('unnest(pieces)')} AS pt
+             FROM pr WHERE owner_name IS NOT NULL)
+       GROUP BY pub_id),"""
+        var_join = "LEFT JOIN pv ON pv.pub_id = pr.pub_id"
+        name_ok = f"({name_ok} OR coalesce(pv.v, false))"
+    year_filter = ""
+    year = "coalesce(bib.year, '')"
+    if year_range is not None:
+        y = INT_TEXT("p.bib.year")
+        year_filter = f"WHERE {y} IS NULL OR {y} BETWEEN {year_range[0]} AND {year_range[1]}"
+        yy = INT_TEXT("bib.year")
+        year = (
+            f"CASE WHEN bib.year IS NULL OR bib.year = '' THEN 'Tidak Diketahui' "
+            f"WHEN {yy} IS NOT NULL THEN CAST({yy} AS VARCHAR) ELSE {STRIP('bib.year')} END"
+        )
     return f"""
+{en_cte}
 pop AS ({population}),
 st AS (SELECT * FROM (SELECT s.*, {rn} AS rn FROM pub_stubs s WHERE s.scholar_id IN (SELECT scholar_id FROM pop)) {capped}),
 pr AS (SELECT st.scholar_id, st.pub_pos, st.pub_id, pop.name AS owner_name, pop.affiliation, pop.email, p.bib,
-              lower(coalesce(pop.name, '')) AS owner, {PIECES('p.bib.author')} AS pieces
-       FROM st JOIN pop ON pop.scholar_id = st.scholar_id JOIN {_CUR_PUB} p ON p.pub_id = st.pub_id),
+              lower(coalesce(pop.name, '')) AS owner, {pieces} AS pieces
+       FROM st JOIN pop ON pop.scholar_id = st.scholar_id JOIN {_CUR_PUB} p ON p.pub_id = st.pub_id {en_join}
+       {year_filter}),
 {_scored_papers('SELECT * FROM pr')},
 {_venue_flags()},
-jr AS (SELECT pr.*, coalesce(sp.best_score, 0.0) >= 80 AS name_ok, coalesce(vf.venue_ok, false) AS venue_ok,
+{var_cte}
+jr AS (SELECT pr.*, {name_ok} AS name_ok, coalesce(vf.venue_ok, false) AS venue_ok,
               coalesce(sp.best_score, 0.0) AS best_score, sp.closest
        FROM pr LEFT JOIN sp ON sp.pub_id = pr.pub_id
-       LEFT JOIN vf ON vf.journal = coalesce(pr.bib.journal, '')),
+       LEFT JOIN vf ON vf.journal = coalesce(pr.bib.journal, '') {var_join}),
 rep AS (SELECT scholar_id, pub_pos, pub_id, coalesce(owner_name, '') AS name, coalesce(affiliation, '') AS affiliation,
                coalesce(email, '') AS email, coalesce(bib.title, 'No Title') AS title,
-               array_to_string(pieces, ', ') AS authors, coalesce(bib.year, '') AS year,
+               array_to_string(pieces, ', ') AS authors, {year} AS year,
                coalesce(bib.journal, '') AS journal,
                CASE WHEN name_ok THEN 'YA' ELSE 'TIDAK' END AS name_match,
                CASE WHEN venue_ok THEN 'YA' ELSE 'TIDAK' END AS venue_match,
@@ -555,48 +628,12 @@ WHERE rep.status = 'MERAGUKAN'
 """
 
 
-def _digits_int(expr: str) -> str:
-    s = STRIP(expr)
-    return f"(CASE WHEN regexp_matches({s}, '^[0-9]+$') THEN TRY_CAST({s} AS INTEGER) END)"
-
-
-def _title_key(expr: str) -> str:
-    return f"regexp_replace({STRIP(f'lower({expr})')}, '{_WS}+', ' ', 'g')"
-
-
-_ENRICHED = f"""
-rec AS (SELECT tk, yk, arg_max(struct_pack(record_id := record_id, authors := authors),
-                              struct_pack(n := len(authors), r := -record_id)) AS r
-        FROM (SELECT {_title_key('title')} AS tk, year AS yk, record_id, authors FROM biblio_records)
-        GROUP BY tk, yk),
-en AS (SELECT p.scholar_id, p.pub_id, r.r.record_id AS record_id,
-              CAST(len(r.r.authors) AS INTEGER) AS n_record_authors,
-              CASE WHEN r.r IS NOT NULL AND len(r.r.authors) > len({PIECES('p.bib.author')})
-                   THEN r.r.authors ELSE {PIECES('p.bib.author')} END AS pieces
-       FROM {_CUR_PUB} p
-       LEFT JOIN rec r ON r.tk = {_title_key('p.bib.title')} AND r.yk = {_digits_int('p.bib.year')})"""
-
 ENRICH_AUTHOR_LISTS_SQL = f"""
 WITH {_ENRICHED}
 SELECT scholar_id, pub_id, record_id, n_record_authors, array_to_string(pieces, ', ') AS authors FROM en
 """
 
 
-def _name_tokens(expr: str) -> str:
-    key = NAME_KEY(expr)
-    return f"(CASE WHEN {key} = '' THEN []::VARCHAR[] ELSE string_split({key}, ' ') END)"
-
-
-def _variant(o: str, p: str) -> str:
-    """Both key token lists have two or more tokens, equal last tokens, and
-    equal first tokens or a single-letter initial of the other's first."""
-    return (
-        f"(len({o}) >= 2 AND len({p}) >= 2 AND {o}[-1] = {p}[-1] AND "
-        f"({o}[1] = {p}[1] OR (length({p}[1]) = 1 AND {p}[1] = left({o}[1], 1)) "
-        f"OR (length({o}[1]) = 1 AND {o}[1] = left({p}[1], 1))))"
-    )
-
-
 MATCH_NAME_VARIANTS_SQL = f"""
 WITH op AS (SELECT p.scholar_id, p.pub_id, c.name, {PIECES('p.bib.author')} AS pieces
             FROM {_CUR_PUB} p JOIN {_CUR_PROF} c ON c.scholar_id = p.scholar_id),
@@ -628,19 +665,7 @@ def _audit_recent_sql() -> str:
     ).replace(
         f"             WHEN {STRIP('lower(c.name)')} IN (SELECT name_key FROM ex) THEN 'excluded_name'\n", ""
     )
-    body = _audit_sql(_SEARCHED_POP, 100)
-    y = INT_TEXT("bib.year")
-    label = (
-        f"CASE WHEN bib.year IS NULL OR bib.year = '' THEN 'Tidak Diketahui' "
-        f"WHEN {y} IS NOT NULL THEN CAST({y} AS VARCHAR) ELSE {STRIP('bib.year')} END"
-    )
-    body = body.replace("coalesce(bib.year, '') AS year", f"{label} AS year")
-    body = body.replace(
-        "JOIN {cur} p ON p.pub_id = st.pub_id)".format(cur=_CUR_PUB),
-        "JOIN {cur} p ON p.pub_id = st.pub_id\n       WHERE {y} IS NULL OR {y} BETWEEN 2022 AND 2025)".format(
-            cur=_CUR_PUB, y=INT_TEXT("p.bib.year")
-        ),
-    )
+    body = _audit_sql(_SEARCHED_POP, 100, year_range=(2022, 2025))
     return f"WITH {screened}, {body} SELECT {_REPORT_COLS} FROM rep"
 
 
@@ -653,6 +678,10 @@ FROM rep JOIN {_CUR_PUB} p ON p.pub_id = rep.pub_id GROUP BY 1, 2
 """
 
 
+AUDIT_WITH_NAME_VARIANTS_SQL = f"WITH {_SCREENED}, {_audit_sql(_SEARCHED_POP, 100, variants=True)} SELECT {_REPORT_COLS} FROM rep"
+AUDIT_WITH_ENRICHED_AUTHORS_SQL = f"WITH {_SCREENED}, {_audit_sql(_SEARCHED_POP, 100, enriched=True)} SELECT {_REPORT_COLS} FROM rep"
+
+
 ALL: dict[str, str] = {
     "current_profiles": CURRENT_PROFILES_SQL,
     "current_publications": CURRENT_PUBLICATIONS_SQL,
@@ -701,6 +730,8 @@ ALL: dict[str, str] = {
     "match_name_variants": MATCH_NAME_VARIANTS_SQL,
     "learn_author_threshold": LEARN_AUTHOR_THRESHOLD_SQL,
     "audit_recent_years": AUDIT_RECENT_YEARS_SQL,
+    "audit_with_name_variants": AUDIT_WITH_NAME_VARIANTS_SQL,
+    "audit_with_enriched_authors": AUDIT_WITH_ENRICHED_AUTHORS_SQL,
     # Jobs whose result equals a batch job's by construction.
     "stream_current_profiles": CURRENT_PROFILES_SQL,
     "stream_audit_new_papers": AUDIT_WITH_EXCLUSIONS_SQL,
