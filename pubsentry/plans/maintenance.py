@@ -9,11 +9,11 @@ under the shared checkpoint folder), never on a machine-local disk.
 from __future__ import annotations
 
 import logging
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..session import path_exists
 from ..sources import sinks
 from . import audit as audit_plan
 
@@ -78,33 +78,51 @@ def resume_audit(
     batch that stopped half-way is rewritten whole, so no (scholar_id,
     pub_id) is lost or repeated."""
     work_dir = work_dir.rstrip("/")
-    staged = f"{work_dir}/to_judge"
-    if not path_exists(spark, f"{staged}/_SUCCESS"):
+    staged_root = f"{work_dir}/to_judge"
+    staged = sinks.current_location(spark, staged_root)
+    if staged is None:
         population = audit_plan.searched_population(inp, opts)
         rows = audit_plan.papers_to_judge(inp, population, opts)
         rows = rows.withColumn("batch", F.pmod(F.xxhash64("scholar_id"), F.lit(n_batches)).cast("int"))
-        rows.repartition("batch").write.mode("overwrite").partitionBy("batch").parquet(staged)
+        staged = f"{staged_root}/rows-{uuid.uuid4().hex}"
+        rows.repartition("batch").write.partitionBy("batch").parquet(staged)
+        sinks.switch_to(spark, staged_root, staged)
     done = 0
     for b in range(n_batches):
-        record = f"{work_dir}/finished/batch={b}"
-        if path_exists(spark, f"{record}/_SUCCESS"):
+        record_root = f"{work_dir}/finished/batch={b}"
+        if sinks.current_location(spark, record_root) is not None:
             continue
         if stop_after is not None and done >= stop_after:
             raise AuditStopped(f"stopped after {done} batches")
         rows = spark.read.parquet(staged).where(F.col("batch") == b).drop("batch")
-        part = f"{work_dir}/parts/batch={b}"
-        audit_plan.report(audit_plan.judge(inp, rows, opts)).write.mode("overwrite").parquet(part)
-        spark.read.parquet(part).select("scholar_id").distinct().write.mode("overwrite").parquet(record)
+        # Each attempt writes its own folder; the record names the one that
+        # finished, so an interrupted attempt is simply never read.
+        part = f"{work_dir}/parts/batch={b}-{uuid.uuid4().hex}"
+        audit_plan.report(audit_plan.judge(inp, rows, opts)).write.parquet(part)
+        ids = spark.read.parquet(part).select("scholar_id").distinct().withColumn("part", F.lit(part))
+        sinks.publish(spark, ids, record_root)
         done += 1
     report_root = f"{work_dir}/report"
     published = sinks.read_current(spark, report_root)
     if published is None:
-        parts = spark.read.parquet(f"{work_dir}/parts").drop("batch")
-        sinks.publish(spark, parts.select(*audit_plan.REPORT_COLUMNS), report_root)
+        parts = [sinks.current_location(spark, f"{work_dir}/finished/batch={b}") for b in range(n_batches)]
+        part_paths = sorted({r.part for p in parts for r in spark.read.parquet(p).select("part").distinct().collect()})
+        report = spark.read.schema(_report_schema()).parquet(*part_paths) if part_paths else None
+        if report is None:
+            report = spark.createDataFrame([], _report_schema())
+        sinks.publish(spark, report.select(*audit_plan.REPORT_COLUMNS), report_root)
         published = sinks.read_current(spark, report_root)
     return published
 
 
+def _report_schema():
+    from pyspark.sql import types as T
+
+    return T.StructType(
+        [T.StructField(c, T.IntegerType() if c == "pub_pos" else T.StringType()) for c in audit_plan.REPORT_COLUMNS]
+    )
+
+
 def merge_snapshot(
     spark: SparkSession,
     new_rows: DataFrame,
@@ -133,12 +151,12 @@ def quarantine_orphans(
     spark: SparkSession, publications: DataFrame, pub_stubs: DataFrame, out_dir: str
 ) -> tuple[DataFrame, DataFrame]:
     """Split fetched rows into those on some profile's list and orphans,
-    writing each to its own folder under ``out_dir`` (``listed`` and
+    publishing each under its own folder of ``out_dir`` (``listed`` and
     ``quarantine``) so orphans never reach the paper table unnoticed."""
     out_dir = out_dir.rstrip("/")
     ids = pub_stubs.select("pub_id").distinct()
     listed = publications.join(ids, "pub_id", "left_semi").select(*publications.columns)
     orphans = publications.join(ids, "pub_id", "left_anti").select(*publications.columns)
-    listed.write.mode("overwrite").parquet(f"{out_dir}/listed")
-    orphans.write.mode("overwrite").parquet(f"{out_dir}/quarantine")
-    return spark.read.parquet(f"{out_dir}/listed"), spark.read.parquet(f"{out_dir}/quarantine")
+    sinks.publish(spark, listed, f"{out_dir}/listed")
+    sinks.publish(spark, orphans, f"{out_dir}/quarantine")
+    return sinks.read_current(spark, f"{out_dir}/listed"), sinks.read_current(spark, f"{out_dir}/quarantine")

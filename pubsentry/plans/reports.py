@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import screening
+from ..session import materialize
 from ..sources import sinks
 from ..sources.tables import Tables
 from . import audit as audit_plan
@@ -28,9 +29,11 @@ class AuditRun:
     summary: dict
 
 
-def write_audit_report(report: DataFrame, path: str, fmt: str = "parquet") -> None:
-    """Sorted report with the workbook headings, overwriting ``path``."""
-    sinks.write_report(sinks.with_headings(audit_plan.sort_report(report), audit_plan.REPORT_HEADINGS), path, fmt)
+def write_audit_report(spark: SparkSession, report: DataFrame, root: str, fmt: str = "parquet") -> str:
+    """Sorted report with the workbook headings, published under ``root``
+    (replacing the current report there); returns its folder."""
+    headed = sinks.with_headings(audit_plan.sort_report(report), audit_plan.REPORT_HEADINGS)
+    return sinks.publish(spark, headed, root, fmt)
 
 
 def run_audit(
@@ -40,17 +43,17 @@ def run_audit(
     opts: audit_plan.AuditOptions = audit_plan.FLAGSHIP,
     fmt: str = "parquet",
 ) -> AuditRun:
-    """Run an audit and write ``report``, ``rejects`` and the counts."""
+    """Run an audit and publish ``report`` and ``rejects`` under
+    ``out_dir`` (each replacing the current one there); return their
+    folders and the counts."""
     out_dir = out_dir.rstrip("/")
     inp = audit_plan.AuditInputs.from_tables(tables)
-    full = f"{out_dir}/report_rows"
-    audit_plan.audit(inp, opts).write.mode("overwrite").parquet(full)
-    rows = spark.read.parquet(full)
-    write_audit_report(rows, f"{out_dir}/report", fmt)
-    sinks.write_report(audit_plan.audit_rejects(inp, opts), f"{out_dir}/rejects", fmt)
+    rows = materialize(audit_plan.audit(inp, opts), "audit-rows")
+    report = write_audit_report(spark, rows, f"{out_dir}/report", fmt)
+    rejects = sinks.publish(spark, audit_plan.audit_rejects(inp, opts), f"{out_dir}/rejects", fmt)
     passing = screening.passing_ids(audit_plan.screened_hits(inp, opts))
     summary = audit_plan.audit_summary(rows, passing).collect()[0].asDict()
-    return AuditRun(f"{out_dir}/report", f"{out_dir}/rejects", summary)
+    return AuditRun(report, rejects, summary)
 
 
 def run_sdg(
@@ -61,11 +64,12 @@ def run_sdg(
     year_to: int | None = None,
     fmt: str = "parquet",
 ) -> int:
-    """Write the SDG report with its headings and the rejects; return the
-    number of report rows."""
+    """Publish the SDG report with its headings and the rejects under
+    ``out_dir`` (each replacing the current one there); return the number
+    of report rows."""
     out_dir = out_dir.rstrip("/")
     report = sdg_plan.sdg_report(tables, year_from, year_to)
-    sinks.write_report(sinks.with_headings(report, sdg_plan.SDG_HEADINGS), f"{out_dir}/report", fmt)
-    sinks.write_report(sdg_plan.sdg_rejects(tables), f"{out_dir}/rejects", fmt)
-    written = sinks.read_report(spark, f"{out_dir}/report", fmt)
+    sinks.publish(spark, sinks.with_headings(report, sdg_plan.SDG_HEADINGS), f"{out_dir}/report", fmt)
+    sinks.publish(spark, sdg_plan.sdg_rejects(tables), f"{out_dir}/rejects", fmt)
+    written = sinks.read_current(spark, f"{out_dir}/report", fmt)
     return written.agg(F.count("*")).collect()[0][0]

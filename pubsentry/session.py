@@ -90,5 +90,5 @@ def materialize(df, purpose: str):
     lost executor costs a re-read of the written files, not a recomputation
     of everything before them."""
     path = new_work_dir(df.sparkSession, purpose)
-    df.write.mode("overwrite").parquet(path)
+    df.write.parquet(path)
     return df.sparkSession.read.parquet(path)

@@ -1,8 +1,9 @@
 """Report sinks: Parquet (default) or CSV tables with the reports' headings.
 
-Reports are written whole, with ``overwrite``; a report that replaces an
-older one is written to a new folder first and then made current by
-writing a small pointer file, so readers never see a half-written report.
+Reports are written whole to folders this library names.  A report that
+replaces an older one is written to a new folder first and then made
+current by adding a small pointer file, so readers never see a
+half-written report and nothing already written is deleted.
 """
 
 from __future__ import annotations
@@ -21,9 +22,10 @@ def with_headings(df: DataFrame, headings: Mapping[str, str]) -> DataFrame:
 
 
 def write_report(df: DataFrame, path: str, fmt: str = "parquet") -> None:
-    """Overwrite ``path`` with ``df``.  CSV keeps leading and trailing
-    spaces and writes a header row."""
-    writer = df.write.mode("overwrite")
+    """Write ``df`` to the new folder ``path`` (an existing one is an
+    error, never replaced).  CSV keeps leading and trailing spaces and
+    writes a header row."""
+    writer = df.write
     if fmt == "csv":
         writer = (
             writer.option("header", "true")
@@ -77,13 +79,20 @@ def publish(spark: SparkSession, df: DataFrame, root: str, fmt: str = "parquet")
     adding a pointer file (an atomic create).  Returns the new folder.
     Older folders and pointers are left in place."""
     root = root.rstrip("/")
-    name = f"report-{uuid.uuid4().hex}"
-    target = f"{root}/{name}"
+    target = f"{root}/report-{uuid.uuid4().hex}"
     write_report(df, target, fmt)
+    switch_to(spark, root, target)
+    return target
+
+
+def switch_to(spark: SparkSession, root: str, folder: str) -> None:
+    """Make ``folder`` (directly under ``root``) the current one by adding
+    a pointer file; creating a file is atomic, and older pointers stay."""
+    root = root.rstrip("/")
+    name = folder.rstrip("/").rsplit("/", 1)[1]
     stamp = f"{time.time_ns():020d}"
     p, fs = _fs(spark, f"{root}/{POINTER_PREFIX}{stamp}__{name}")
     fs.create(p, False).close()
-    return target
 
 
 def read_current(spark: SparkSession, root: str, fmt: str = "parquet") -> DataFrame | None:

@@ -20,7 +20,7 @@ from ..functions import text
 from ..operators import current
 from ..plans import audit as audit_plan
 from ..plans import sdg as sdg_plan
-from ..session import path_exists
+from ..sources import sinks
 from ..sources.lists import load_roster
 from ..sources.tables import SCHEMAS, Tables, table_path
 from .upsert import KeyedTable, latest_changes, run_upsert_stream, stream_source
@@ -28,9 +28,11 @@ from .upsert import KeyedTable, latest_changes, run_upsert_stream, stream_source
 
 def _static(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
     """Write the static side once (kept across restarts) and read it back."""
-    if not path_exists(spark, f"{path}/_SUCCESS"):
-        df.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    written = sinks.read_current(spark, path)
+    if written is None:
+        sinks.publish(spark, df, path)
+        written = sinks.read_current(spark, path)
+    return written
 
 
 def stream_current_profiles(spark: SparkSession, source: str, work_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:

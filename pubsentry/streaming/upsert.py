@@ -9,9 +9,11 @@ Two pieces:
   could have changed.  Older and repeated rows never displace a newer one.
 * :class:`KeyedTable` -- a Parquet table kept as one folder per committed
   micro-batch.  A batch reads the last version committed *before* it,
-  replaces the changed keys and writes its own version; a replayed batch
-  (after a crash) rewrites the same version from the same base, so restarts
-  neither lose nor duplicate rows.  Readers always see a complete version.
+  replaces the changed keys and writes its own version to a fresh folder,
+  committed by Spark's ``_SUCCESS`` marker; a replayed batch (after a
+  crash) writes the same content from the same base, so restarts neither
+  lose nor duplicate rows.  Readers always see a complete version, and a
+  half-written attempt is ignored, never deleted.
 
 The stream's checkpoint (offsets and state) and the table live under the
 shared checkpoint folder, which every executor and the driver can reach.
@@ -19,6 +21,7 @@ shared checkpoint folder, which every executor and the driver can reach.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -40,10 +43,8 @@ class KeyedTable:
         self.spark = spark
         self.root = root.rstrip("/")
 
-    def _version_path(self, version: int) -> str:
-        return f"{self.root}/v={version:012d}"
-
-    def _committed(self) -> list[int]:
+    def _committed(self) -> list[tuple[int, str]]:
+        """(batch, folder) of every committed attempt, in batch order."""
         jvm = self.spark._jvm
         path = jvm.org.apache.hadoop.fs.Path(self.root)
         fs = path.getFileSystem(self.spark._jsc.hadoopConfiguration())
@@ -53,19 +54,20 @@ class KeyedTable:
         for st in fs.listStatus(path):
             name = st.getPath().getName()
             if name.startswith("v=") and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
-                out.append(int(name[2:]))
+                out.append((int(name[2:].split("-", 1)[0]), f"{self.root}/{name}"))
         return sorted(out)
 
     def read(self, version: int | None = None, schema=None) -> DataFrame | None:
+        """The newest committed version (before ``version`` if given)."""
         versions = self._committed()
         if version is not None:
-            versions = [v for v in versions if v < version]
+            versions = [v for v in versions if v[0] < version]
         if not versions:
             return None if schema is None else self.spark.createDataFrame([], schema)
-        return self.spark.read.parquet(self._version_path(versions[-1]))
+        return self.spark.read.parquet(versions[-1][1])
 
     def commit(self, batch_id: int, df: DataFrame) -> None:
-        df.write.mode("overwrite").parquet(self._version_path(batch_id))
+        df.write.parquet(f"{self.root}/v={batch_id:012d}-{uuid.uuid4().hex}")
 
     def upsert(
         self,

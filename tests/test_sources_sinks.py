@@ -32,7 +32,7 @@ def test_sdg_run_counts_rows(spark):
     out = tempfile.mkdtemp(prefix="sdg-run-")
     n = reports.run_sdg(spark, fx.tables(spark), out)
     assert n == 2
-    back = sinks.read_report(spark, f"{out}/report")
+    back = sinks.read_current(spark, f"{out}/report")
     assert back.columns == ["Author", "Title", "Year", "Citations", "Affiliation", "Scholar URL"]
 
 
