@@ -262,3 +262,12 @@ def test_classifier_held_out_accuracy(spark, sf001):
     acc = sum((r.p_foreign >= 0.5) == (r.label == 1.0) for r in rows) / len(rows)
     majority = max(sum(r.label == 1.0 for r in rows), sum(r.label == 0.0 for r in rows)) / len(rows)
     assert acc >= majority - 0.05
+
+
+def test_near_duplicate_fallback_order_gives_same_pairs(spark, sf001, monkeypatch):
+    from pubsentry.operators import duplicates
+
+    default = {(r.pub_id_a, r.pub_id_b) for r in q.near_duplicate_titles(spark, sf001).collect()}
+    monkeypatch.setattr(duplicates, "MAX_SHIPPED_QGRAMS", 0)
+    exact = {(r.pub_id_a, r.pub_id_b) for r in q.near_duplicate_titles(spark, sf001).collect()}
+    assert exact == default
