@@ -143,18 +143,18 @@ def trigram_cosines(owner: pd.Series, pieces: pd.Series) -> pd.Series:
     return pd.Series(out)
 
 
-def qgram_prefix_udf(freq: dict[str, int], q: int, factor: float):
+def qgram_prefix_udf(freq, q: int, factor: float):
     """UDF: title key -> its prefix q-grams for similarity joins.
 
     The distinct q-grams of a title (or ``'=' + title`` when it has none)
-    are ordered by (frequency, q-gram), q-grams missing from ``freq``
+    are ordered by (frequency, q-gram), q-grams missing from the table
     counting 0, and the first ``q * floor(factor * len) + 1`` are kept.
-    ``freq`` is a size-checked table shipped with the function."""
+    ``freq`` is a broadcast variable holding a size-checked dict."""
 
     @F.pandas_udf(T.ArrayType(T.StringType()))
     def prefix(titles: pd.Series) -> pd.Series:
         out = []
-        get = freq.get
+        get = freq.value.get
         for t in titles:
             if t is None:
                 out.append(None)
