@@ -79,18 +79,6 @@ def current_papers(
     return out.select(*[c for c in PAPER_COLUMNS if c in columns or c in ("pub_id", "fetched_at")])
 
 
-def paper_fields(papers: DataFrame) -> DataFrame:
-    """Flat report fields of a paper: title (``No Title`` if missing), the
-    author string, journal and year (``''`` if missing)."""
-    return papers.select(
-        "*",
-        F.coalesce(F.col("bib.title"), F.lit("No Title")).alias("title"),
-        F.col("bib.author").alias("author_raw"),
-        F.coalesce(F.col("bib.journal"), F.lit("")).alias("journal"),
-        F.coalesce(F.col("bib.year"), F.lit("")).alias("year"),
-    )
-
-
 # ---------------------------------------------------------------------------
 # Change history of the snapshots
 

@@ -124,6 +124,11 @@ FROM roster
 WHERE scholar_id IS NOT NULL AND {STRIP('scholar_id')} <> ''
 """
 
+ROSTER_REJECTS_SQL = f"""
+SELECT scholar_id AS roster_id, NULL::VARCHAR AS scholar_id, NULL::VARCHAR AS pub_id, 'blank_id' AS reason
+FROM roster WHERE scholar_id IS NULL OR {STRIP('scholar_id')} = ''
+"""
+
 ROSTER_FROM_URLS_SQL = f"""
 WITH r AS (SELECT scholar_id AS raw_id, {STRIP('scholar_id')} AS sid,
                   coalesce({STRIP('name')}, '') AS name FROM roster)
@@ -693,6 +698,7 @@ ALL: dict[str, str] = {
     "orphan_publications": ORPHAN_PUBLICATIONS_SQL,
     "fetch_coverage": FETCH_COVERAGE_SQL,
     "load_roster": LOAD_ROSTER_SQL,
+    "roster_rejects": ROSTER_REJECTS_SQL,
     "roster_from_urls": ROSTER_FROM_URLS_SQL,
     "load_exclusions": LOAD_EXCLUSIONS_SQL,
     "unused_exclusions": UNUSED_EXCLUSIONS_SQL,

@@ -58,12 +58,6 @@ def new_work_dir(spark: SparkSession, purpose: str) -> str:
     return f"{root}/{purpose}-{uuid.uuid4().hex}"
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> None:
-    """Make ``DataFrame.checkpoint()`` usable: point it at the shared root."""
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(checkpoint_root(spark))
-
-
 def local_path(path: str) -> str:
     """Strip a ``file:`` scheme so Python file APIs can read small markers."""
     return path[len("file:"):] if path.startswith("file:") else path

@@ -22,7 +22,7 @@ from ..plans import audit as audit_plan
 from ..plans import sdg as sdg_plan
 from ..sources import sinks
 from ..sources.lists import load_roster
-from ..sources.tables import SCHEMAS, Tables, table_path
+from ..sources.tables import SCHEMAS, Tables
 from .upsert import KeyedTable, latest_changes, run_upsert_stream, stream_source
 
 
@@ -190,7 +190,3 @@ def stream_sdg_screening(
 
     run_upsert_stream(_paper_changes(spark, source, max_files_per_trigger), apply, f"{work_dir}/checkpoint")
     return table.read(schema=SDG_SCHEMA)
-
-
-def source_path(base_dir: str, name: str) -> str:
-    return table_path(base_dir, name)

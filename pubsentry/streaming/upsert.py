@@ -25,10 +25,8 @@ import uuid
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ..operators.current import latest_per_key
-from ..session import path_exists
 
 
 def latest_changes(stream: DataFrame, key: str, order: str, columns: Sequence[str]) -> DataFrame:
@@ -125,11 +123,3 @@ def stream_source(spark: SparkSession, path: str, schema, max_files_per_trigger:
     if fs.exists(p) and fs.getFileStatus(p).isFile():
         return reader.option("pathGlobFilter", p.getName()).parquet(p.getParent().toString())
     return reader.parquet(path)
-
-
-def exists(spark: SparkSession, path: str) -> bool:
-    return path_exists(spark, path)
-
-
-def empty_like(df: DataFrame) -> DataFrame:
-    return df.limit(0).select(*[F.col(c) for c in df.columns])
