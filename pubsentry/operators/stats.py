@@ -20,10 +20,11 @@ QUANTILE_ACCURACY = 10_000
 
 
 def approx_distinct_coauthors(mentions: DataFrame, rsd: float = COAUTHOR_RSD) -> DataFrame:
-    """Estimated distinct author names per profile (lower-cased, stripped,
-    ``''`` excluded)."""
+    """Estimated distinct author names per profile with at least one
+    listed author (lower-cased, stripped; ``''`` is not a name, so a
+    profile whose pieces are all empty counts 0)."""
     key = text.strip(F.lower(F.col("author")))
-    named = mentions.select("scholar_id", key.alias("k")).where(F.col("k") != "")
+    named = mentions.select("scholar_id", F.when(key != "", key).alias("k"))
     return named.groupBy("scholar_id").agg(
         F.approx_count_distinct("k", rsd=rsd).cast("double").alias("distinct_authors")
     )

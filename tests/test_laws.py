@@ -176,11 +176,13 @@ def test_approx_distinct_coauthors_within_tolerance(spark, sf001):
     exact = defaultdict(set)
     for r in q.author_mentions(spark, sf001).collect():
         k = r.author.lower().strip()
+        exact[r.scholar_id]
         if k:
             exact[r.scholar_id].add(k)
     got = {r.scholar_id: r.distinct_authors for r in q.approx_distinct_coauthors(spark, sf001).collect()}
     assert set(got) == set(exact)
-    errs = [abs(got[s] - len(v)) / len(v) for s, v in exact.items()]
+    assert all(got[s] == 0 for s, v in exact.items() if not v)
+    errs = [abs(got[s] - len(v)) / len(v) for s, v in exact.items() if v]
     assert max(errs) <= 0.15
     assert sum(e <= 0.05 for e in errs) >= 0.95 * len(errs)
 
