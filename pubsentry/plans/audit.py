@@ -213,7 +213,7 @@ def checked_counts(population: DataFrame, pub_stubs: DataFrame, pub_cap: int = D
     )
 
 
-def _year_label(raw: Column) -> Column:
+def year_label(raw: Column) -> Column:
     """Integer text if the year parses, else the stripped text; a missing or
     empty year is ``Tidak Diketahui``."""
     parsed = text.parse_int(raw)
@@ -253,7 +253,7 @@ def attach_papers(listed: DataFrame, papers: DataFrame, opts: AuditOptions) -> D
         lo, hi = opts.year_range
         y = text.parse_int(F.col("year_raw"))
         rows = rows.where(y.isNull() | y.between(lo, hi))
-    year = _year_label(F.col("year_raw")) if opts.normalise_year else F.coalesce(F.col("year_raw"), F.lit(""))
+    year = year_label(F.col("year_raw")) if opts.normalise_year else F.coalesce(F.col("year_raw"), F.lit(""))
     return rows.withColumn("year", year)
 
 

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from .functions import text
 from .operators import authorship, current, duplicates, reviews, screening, stats, venue
 from .plans import audit as audit_plan
 from .plans import maintenance, sdg
@@ -406,3 +407,258 @@ def stream_sdg_screening(spark: SparkSession, base_dir: str) -> DataFrame:
     return stream_jobs.stream_sdg_screening(
         spark, _t(spark, base_dir), table_path(base_dir, "publications"), new_work_dir(spark, "stream-sdg")
     )
+
+
+# ---------------------------------------------------------------------------
+# Single steps of the audit and SDG jobs, each run over the whole tables, so
+# a step can be inspected (and reused) on its own.
+
+
+def scan_roster(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Roster rows with both fields stripped (blank ids set aside)."""
+    return load_roster(spark, base_dir)
+
+
+def scan_exclusions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Normalised exclusion keys; a missing list excludes nobody."""
+    return load_exclusions(spark, base_dir)
+
+
+def search_candidates(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The first 1000 hits of each target's search with the hit profile's
+    basics (scholar_id, name, affiliation, email); hits without a profile
+    are left out here and reported by the rejects."""
+    inp = _inputs(spark, base_dir)
+    hits = screening.searched_hits(inp.search_hits, inp.targets, screening.DEFAULT_CANDIDATE_LIMIT)
+    return hits.join(inp.profiles, "scholar_id", "inner").select(
+        "query", "hit_rank", "scholar_id", "name", "affiliation", "email"
+    )
+
+
+def scan_profiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Profile captures as stored."""
+    return _t(spark, base_dir).profiles
+
+
+def scan_publications(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Fetched paper rows as stored."""
+    return _t(spark, base_dir).publications
+
+
+def write_audit_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Runs the flagship audit, publishes the sorted report with its
+    workbook headings, rejects and counts under a fresh folder, and returns
+    the published report."""
+    from .plans import reports
+    from .sources import sinks
+
+    run = reports.run_audit(spark, _t(spark, base_dir), new_work_dir(spark, "audit-run"))
+    return sinks.read_report(spark, run.report_path)
+
+
+def write_sdg_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Runs the SDG screening, publishes the report with its headings and
+    the rejects, and returns the published report."""
+    from .plans import reports
+    from .sources import sinks
+
+    out = new_work_dir(spark, "sdg-run")
+    reports.run_sdg(spark, _t(spark, base_dir), out)
+    return sinks.read_current(spark, f"{out}/report")
+
+
+def project_candidates(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Searched candidates with affiliation and e-mail lower-cased (NULL as
+    ``''``); id and name unchanged."""
+    return search_candidates(spark, base_dir).select(
+        "query",
+        "hit_rank",
+        "scholar_id",
+        "name",
+        F.lower(F.coalesce(F.col("affiliation"), F.lit(""))).alias("affiliation"),
+        F.lower(F.coalesce(F.col("email"), F.lit(""))).alias("email"),
+    )
+
+
+def drop_student_emails(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Searched candidates whose lower-cased e-mail lacks the student marker."""
+    return project_candidates(spark, base_dir).where(~F.col("email").contains(screening.STUDENT_MARKER))
+
+
+def exclude_names(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Searched candidates with a name that is not on the exclusion list."""
+    t = _t(spark, base_dir)
+    keys = lists.exclusion_keys(t.exclusions)
+    cands = search_candidates(spark, base_dir).where(F.col("name").isNotNull())
+    return cands.withColumn("name_key", text.strip(F.lower(F.col("name")))).join(
+        keys, "name_key", "left_anti"
+    ).drop("name_key")
+
+
+def union_candidates(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Hits of every target's query, all of them (UNION ALL), before caps."""
+    inp = _inputs(spark, base_dir)
+    queries_ = [t for t, _ in screening.require_targets(inp.targets)]
+    return inp.search_hits.where(F.col("query").isin(queries_)).select("query", "hit_rank", "scholar_id")
+
+
+def cap_candidates(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The first 1000 hits by rank of each target's query."""
+    inp = _inputs(spark, base_dir)
+    return screening.searched_hits(inp.search_hits, inp.targets, screening.DEFAULT_CANDIDATE_LIMIT)
+
+
+def cap_publications(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The first 100 listed papers (by position) of each passing profile."""
+    inp = _inputs(spark, base_dir)
+    return audit_plan.listed_stubs(audit_plan.searched_population(inp), inp.pub_stubs, audit_plan.DEFAULT_PUB_CAP)
+
+
+def distinct_profile_ids(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Distinct ids of the profiles that passed screening."""
+    return screen_candidates(spark, base_dir)
+
+
+def distinct_exclusion_keys(spark: SparkSession, base_dir: str) -> DataFrame:
+    return load_exclusions(spark, base_dir)
+
+
+def best_affiliation_score(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Highest token-sort score of each distinct affiliation over targets."""
+    return match_affiliation(spark, base_dir).select("affiliation", "best_score")
+
+
+def count_valid_profiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    return screen_candidates(spark, base_dir).agg(F.count("*").alias("profiles"))
+
+
+def count_checked_publications(spark: SparkSession, base_dir: str) -> DataFrame:
+    return checked_publication_counts(spark, base_dir)
+
+
+def count_sdg_publications(spark: SparkSession, base_dir: str) -> DataFrame:
+    return sdg_publication_count(spark, base_dir)
+
+
+def lookup_profiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Roster ids joined to their current profiles (unknown ids left out)."""
+    t = _t(spark, base_dir)
+    rows, _ = lists.load_roster(t.roster)
+    prof = current.current_profiles(t.profiles, ("scholar_id", "name", "affiliation", "email"))
+    return rows.select("scholar_id").join(prof, "scholar_id", "inner").select(
+        "scholar_id", "name", "affiliation", "email"
+    )
+
+
+def attach_publications(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every listed paper joined to its current fetched details (stubs that
+    never loaded are left out)."""
+    t = _t(spark, base_dir)
+    papers = current.current_papers(t.publications, ("pub_id", "bib", "num_citations"))
+    return t.pub_stubs.select("scholar_id", "pub_pos", "pub_id").join(papers, "pub_id", "inner").select(
+        "pub_id", "scholar_id", "pub_pos", "bib", "num_citations"
+    )
+
+
+def project_publications(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Flat fields of every current paper: title (``No Title`` if missing),
+    author, year and journal (``''`` if missing)."""
+    papers = current.current_papers(
+        _t(spark, base_dir).publications, ("scholar_id", "pub_id", "bib"), bib_fields=("title", "author", "journal", "year")
+    )
+    return papers.select(
+        "scholar_id",
+        "pub_id",
+        F.coalesce(F.col("bib.title"), F.lit("No Title")).alias("title"),
+        F.coalesce(F.col("bib.author"), F.lit("")).alias("author"),
+        F.coalesce(F.col("bib.year"), F.lit("")).alias("year"),
+        F.coalesce(F.col("bib.journal"), F.lit("")).alias("journal"),
+    )
+
+
+def filter_year_range(spark: SparkSession, base_dir: str, lo: int = 2022, hi: int = 2025) -> DataFrame:
+    """Current papers whose year is in range, or missing or not a number."""
+    papers = current.current_papers(_t(spark, base_dir).publications, ("scholar_id", "pub_id", "bib"), bib_fields=("year",))
+    y = text.parse_int(F.col("bib.year"))
+    return papers.where(y.isNull() | y.between(lo, hi)).select("scholar_id", "pub_id", F.col("bib.year").alias("year"))
+
+
+def filter_year_equals(spark: SparkSession, base_dir: str, year: int = sdg.SDG_YEAR) -> DataFrame:
+    """Current papers whose pub_year reads as the given year."""
+    papers = current.current_papers(_t(spark, base_dir).publications, ("scholar_id", "pub_id", "bib"), bib_fields=("pub_year",))
+    return papers.where(text.parse_int(F.col("bib.pub_year")) == year).select(
+        "scholar_id", "pub_id", F.col("bib.pub_year").alias("pub_year")
+    )
+
+
+def filter_sdg_titles(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Current papers (any year) whose title contains an SDG keyword, once each."""
+    t = _t(spark, base_dir)
+    papers = current.current_papers(t.publications, ("scholar_id", "pub_id", "bib"), bib_fields=("title",))
+    kws = sdg.keyword_list(t.keywords)
+    return papers.where(sdg.title_matches(F.col("bib.title"), kws)).select(
+        "scholar_id", "pub_id", F.col("bib.title").alias("title")
+    )
+
+
+def normalize_year(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Year label of every current paper: integer text if it parses, else
+    the stripped text; missing or empty is ``Tidak Diketahui``."""
+    papers = current.current_papers(_t(spark, base_dir).publications, ("scholar_id", "pub_id", "bib"), bib_fields=("year",))
+    return papers.select(
+        "scholar_id", "pub_id", F.col("bib.year").alias("year"), audit_plan.year_label(F.col("bib.year")).alias("year_label")
+    )
+
+
+def split_authors(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Author pieces of every current paper, one row per piece."""
+    return author_mentions(spark, base_dir)
+
+
+def join_authors(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every current paper's author pieces joined with ``', '``."""
+    papers = current.current_papers(_t(spark, base_dir).publications, ("scholar_id", "pub_id", "bib"), bib_fields=("author",))
+    return papers.select("scholar_id", "pub_id", text.join_authors(text.split_authors(F.col("bib.author"))).alias("authors"))
+
+
+def normalize_text(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Profile names and affiliations lower-cased and stripped."""
+    prof = current.current_profiles(_t(spark, base_dir).profiles, ("scholar_id", "name", "affiliation"))
+    return prof.select(
+        "scholar_id",
+        text.strip(F.lower(F.col("name"))).alias("name_norm"),
+        text.strip(F.lower(F.col("affiliation"))).alias("affiliation_norm"),
+    )
+
+
+def build_search_url(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Search link of every current paper's title (spaces as ``+``)."""
+    papers = current.current_papers(_t(spark, base_dir).publications, ("scholar_id", "pub_id", "bib"), bib_fields=("title",))
+    return papers.where(F.col("bib.title").isNotNull()).select(
+        "scholar_id", "pub_id", text.scholar_search_url(F.col("bib.title")).alias("scholar_url")
+    )
+
+
+def classify_status(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Flag labels and status of every flagship audit row."""
+    return audit_with_exclusions(spark, base_dir).select("scholar_id", "pub_id", "name_match", "venue_match", "status")
+
+
+def flatten_publications(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One row per passing profile and judged paper, profile fields repeated."""
+    return audit_with_exclusions(spark, base_dir)
+
+
+def project_sdg_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    return sdg_publications(spark, base_dir)
+
+
+def quarantine_records(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Everything the flagship audit set aside, with the reason."""
+    return audit_rejects(spark, base_dir)
+
+
+def sort_audit_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The flagship report in review order: status, then name and venue
+    labels descending, ties by profile and list position."""
+    return audit_plan.sort_report(audit_with_exclusions(spark, base_dir))

@@ -687,6 +687,113 @@ AUDIT_WITH_NAME_VARIANTS_SQL = f"WITH {_SCREENED}, {_audit_sql(_SEARCHED_POP, 10
 AUDIT_WITH_ENRICHED_AUTHORS_SQL = f"WITH {_SCREENED}, {_audit_sql(_SEARCHED_POP, 100, enriched=True)} SELECT {_REPORT_COLS} FROM rep"
 
 
+_CANDIDATES = f"""
+h AS (SELECT query, hit_rank, scholar_id FROM (
+        SELECT *, row_number() OVER (PARTITION BY query ORDER BY hit_rank) AS rn
+        FROM search_hits WHERE query IN (SELECT target FROM targets)) WHERE rn <= 1000),
+sc AS (SELECT h.query, h.hit_rank, h.scholar_id, c.name, c.affiliation, c.email
+       FROM h JOIN {_CUR_PROF} c ON c.scholar_id = h.scholar_id)"""
+
+SEARCH_CANDIDATES_SQL = f"WITH {_CANDIDATES} SELECT * FROM sc"
+
+PROJECT_CANDIDATES_SQL = f"""
+WITH {_CANDIDATES}
+SELECT query, hit_rank, scholar_id, name, lower(coalesce(affiliation, '')) AS affiliation,
+       lower(coalesce(email, '')) AS email FROM sc
+"""
+
+DROP_STUDENT_EMAILS_SQL = f"""
+SELECT * FROM ({PROJECT_CANDIDATES_SQL}) WHERE NOT contains(email, 'student.uin-tirtakencana.ac.example')
+"""
+
+EXCLUDE_NAMES_SQL = f"""
+WITH {_CANDIDATES}
+SELECT * FROM sc WHERE name IS NOT NULL AND {STRIP('lower(name)')} NOT IN (SELECT name_key FROM ({LOAD_EXCLUSIONS_SQL}))
+"""
+
+UNION_CANDIDATES_SQL = "SELECT query, hit_rank, scholar_id FROM search_hits WHERE query IN (SELECT target FROM targets)"
+
+CAP_CANDIDATES_SQL = """
+SELECT query, hit_rank, scholar_id FROM (
+  SELECT *, row_number() OVER (PARTITION BY query ORDER BY hit_rank) AS rn
+  FROM search_hits WHERE query IN (SELECT target FROM targets)) WHERE rn <= 1000
+"""
+
+CAP_PUBLICATIONS_SQL = f"""
+WITH {_SCREENED}
+SELECT scholar_id, pub_pos, pub_id FROM (
+  SELECT s.*, row_number() OVER (PARTITION BY s.scholar_id ORDER BY s.pub_pos, s.pub_id) AS rn
+  FROM pub_stubs s WHERE s.scholar_id IN (SELECT scholar_id FROM r WHERE reason IS NULL)) WHERE rn <= 100
+"""
+
+BEST_AFFILIATION_SCORE_SQL = f"SELECT affiliation, best_score FROM ({MATCH_AFFILIATION_SQL})"
+COUNT_VALID_PROFILES_SQL = f"SELECT count(*) AS profiles FROM ({SCREEN_CANDIDATES_SQL})"
+
+LOOKUP_PROFILES_SQL = f"""
+SELECT c.scholar_id, c.name, c.affiliation, c.email
+FROM ({LOAD_ROSTER_SQL}) r JOIN {_CUR_PROF} c ON c.scholar_id = r.scholar_id
+"""
+
+ATTACH_PUBLICATIONS_SQL = f"""
+SELECT s.pub_id, s.scholar_id, s.pub_pos, p.bib, p.num_citations
+FROM pub_stubs s JOIN {_CUR_PUB} p ON p.pub_id = s.pub_id
+"""
+
+PROJECT_PUBLICATIONS_SQL = f"""
+SELECT scholar_id, pub_id, coalesce(bib.title, 'No Title') AS title, coalesce(bib.author, '') AS author,
+       coalesce(bib.year, '') AS year, coalesce(bib.journal, '') AS journal
+FROM {_CUR_PUB}
+"""
+
+FILTER_YEAR_RANGE_SQL = f"""
+SELECT scholar_id, pub_id, bib.year AS year FROM {_CUR_PUB}
+WHERE {INT_TEXT('bib.year')} IS NULL OR {INT_TEXT('bib.year')} BETWEEN 2022 AND 2025
+"""
+
+FILTER_YEAR_EQUALS_SQL = f"""
+SELECT scholar_id, pub_id, bib.pub_year AS pub_year FROM {_CUR_PUB} WHERE {INT_TEXT('bib.pub_year')} = 2024
+"""
+
+FILTER_SDG_TITLES_SQL = f"""
+SELECT p.scholar_id, p.pub_id, p.bib.title AS title FROM {_CUR_PUB} p
+WHERE EXISTS (SELECT 1 FROM keywords k WHERE position(k.keyword IN lower(p.bib.title)) > 0)
+"""
+
+NORMALIZE_YEAR_SQL = f"""
+SELECT scholar_id, pub_id, bib.year AS year,
+       CASE WHEN bib.year IS NULL OR bib.year = '' THEN 'Tidak Diketahui'
+            WHEN {INT_TEXT('bib.year')} IS NOT NULL THEN CAST({INT_TEXT('bib.year')} AS VARCHAR)
+            ELSE {STRIP('bib.year')} END AS year_label
+FROM {_CUR_PUB}
+"""
+
+JOIN_AUTHORS_SQL = f"SELECT scholar_id, pub_id, array_to_string({PIECES('bib.author')}, ', ') AS authors FROM {_CUR_PUB}"
+
+NORMALIZE_TEXT_SQL = f"""
+SELECT scholar_id, {STRIP('lower(name)')} AS name_norm, {STRIP('lower(affiliation)')} AS affiliation_norm FROM {_CUR_PROF}
+"""
+
+BUILD_SEARCH_URL_SQL = f"""
+SELECT scholar_id, pub_id, 'https://scholar.google.com/scholar?oi=bibs&hl=en&q=' || replace(bib.title, ' ', '+') AS scholar_url
+FROM {_CUR_PUB} WHERE bib.title IS NOT NULL
+"""
+
+CLASSIFY_STATUS_SQL = f"SELECT scholar_id, pub_id, name_match, venue_match, status FROM ({AUDIT_WITH_EXCLUSIONS_SQL})"
+
+WRITE_AUDIT_REPORT_SQL = f"""
+SELECT scholar_id AS "ID Scholar", name AS "Nama", affiliation AS "Afiliasi Profil", email AS "Email",
+       title AS "Judul Publikasi", authors AS "Penulis", year AS "Tahun", journal AS "Journal/Conference",
+       name_match AS "Kesesuaian Nama", venue_match AS "Kesesuaian Afiliasi", status AS "Status"
+FROM ({AUDIT_WITH_EXCLUSIONS_SQL})
+"""
+
+WRITE_SDG_REPORT_SQL = f"""
+SELECT author AS "Author", title AS "Title", year AS "Year", citations AS "Citations",
+       affiliation AS "Affiliation", scholar_url AS "Scholar URL"
+FROM ({SDG_PUBLICATIONS_SQL})
+"""
+
+
 ALL: dict[str, str] = {
     "current_profiles": CURRENT_PROFILES_SQL,
     "current_publications": CURRENT_PUBLICATIONS_SQL,
@@ -745,4 +852,40 @@ ALL: dict[str, str] = {
     "stream_doubtful_by_day": STREAM_DOUBTFUL_BY_DAY_SQL,
     "resume_audit": AUDIT_WITH_EXCLUSIONS_SQL,
     "refresh_audit_report": AUDIT_ALL_PROFILES_SQL,
+    # Single steps of the jobs.
+    "scan_roster": LOAD_ROSTER_SQL,
+    "scan_exclusions": LOAD_EXCLUSIONS_SQL,
+    "search_candidates": SEARCH_CANDIDATES_SQL,
+    "scan_profiles": "SELECT * FROM profiles",
+    "scan_publications": "SELECT * FROM publications",
+    "write_audit_report": WRITE_AUDIT_REPORT_SQL,
+    "write_sdg_report": WRITE_SDG_REPORT_SQL,
+    "project_candidates": PROJECT_CANDIDATES_SQL,
+    "drop_student_emails": DROP_STUDENT_EMAILS_SQL,
+    "filter_year_range": FILTER_YEAR_RANGE_SQL,
+    "filter_year_equals": FILTER_YEAR_EQUALS_SQL,
+    "filter_sdg_titles": FILTER_SDG_TITLES_SQL,
+    "project_publications": PROJECT_PUBLICATIONS_SQL,
+    "classify_status": CLASSIFY_STATUS_SQL,
+    "flatten_publications": AUDIT_WITH_EXCLUSIONS_SQL,
+    "project_sdg_report": SDG_PUBLICATIONS_SQL,
+    "quarantine_records": AUDIT_REJECTS_SQL,
+    "exclude_names": EXCLUDE_NAMES_SQL,
+    "lookup_profiles": LOOKUP_PROFILES_SQL,
+    "attach_publications": ATTACH_PUBLICATIONS_SQL,
+    "distinct_profile_ids": SCREEN_CANDIDATES_SQL,
+    "distinct_exclusion_keys": LOAD_EXCLUSIONS_SQL,
+    "best_affiliation_score": BEST_AFFILIATION_SCORE_SQL,
+    "count_valid_profiles": COUNT_VALID_PROFILES_SQL,
+    "count_checked_publications": CHECKED_PUBLICATION_COUNTS_SQL,
+    "count_sdg_publications": SDG_PUBLICATION_COUNT_SQL,
+    "cap_candidates": CAP_CANDIDATES_SQL,
+    "cap_publications": CAP_PUBLICATIONS_SQL,
+    "sort_audit_report": AUDIT_WITH_EXCLUSIONS_SQL,
+    "union_candidates": UNION_CANDIDATES_SQL,
+    "normalize_text": NORMALIZE_TEXT_SQL,
+    "split_authors": AUTHOR_MENTIONS_SQL,
+    "join_authors": JOIN_AUTHORS_SQL,
+    "normalize_year": NORMALIZE_YEAR_SQL,
+    "build_search_url": BUILD_SEARCH_URL_SQL,
 }

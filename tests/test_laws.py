@@ -175,10 +175,10 @@ def test_clusters_match_union_find(spark, sf001):
 def test_approx_distinct_coauthors_within_tolerance(spark, sf001):
     exact = defaultdict(set)
     for r in q.author_mentions(spark, sf001).collect():
+        names = exact[r.scholar_id]
         k = r.author.lower().strip()
-        exact[r.scholar_id]
         if k:
-            exact[r.scholar_id].add(k)
+            names.add(k)
     got = {r.scholar_id: r.distinct_authors for r in q.approx_distinct_coauthors(spark, sf001).collect()}
     assert set(got) == set(exact)
     assert all(got[s] == 0 for s, v in exact.items() if not v)

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from pubsentry.functions import text
-from pubsentry.plans.audit import _year_label
+from pubsentry.plans.audit import year_label
 
 
 def _eval(spark, values, fn, typ="string"):
@@ -31,7 +31,7 @@ def test_split_authors(spark):
 
 def test_year_labels_and_parsing(spark):
     values = [None, "", "  ", "0", "2021", "2022", " 2024 ", "02024", "2024.0", "2025", "2026", " n.d. ", "+7", "2_023"]
-    labels = _eval(spark, values, _year_label)
+    labels = _eval(spark, values, year_label)
     assert labels == [
         "Tidak Diketahui", "Tidak Diketahui", "", "0", "2021", "2022", "2024", "2024",
         "2024.0", "2025", "2026", "n.d.", "7", "2_023",
