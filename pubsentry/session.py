@@ -14,12 +14,17 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings every job relies on: UTC time, adaptive execution with skew-join
-# splitting, and Arrow batches for the pandas UDFs.
+# splitting and partition coalescing (so the shuffle partition count set
+# for the cluster is an upper bound, merged down to ~128 MB partitions),
+# 256 MB scan splits for the large snapshot tables, and Arrow batches for
+# the pandas UDFs.
 SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.files.maxPartitionBytes": "256m",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
