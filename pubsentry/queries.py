@@ -48,28 +48,40 @@ def current_publications(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def citation_growth(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Citation change of every paper fetched at two or more distinct times,
+    first fetch to latest."""
     return current.citation_growth(_t(spark, base_dir).publications)
 
 
 def profile_change_log(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each change of name, affiliation or e-mail between consecutive
+    captures of a profile."""
     return current.profile_change_log(_t(spark, base_dir).profiles)
 
 
 def detect_new_profiles(spark: SparkSession, base_dir: str, as_of: str = NEW_PROFILE_CUT) -> DataFrame:
+    """Profiles first captured at or after ``as_of``, so a periodic run
+    audits only newcomers."""
     return current.detect_new_profiles(_t(spark, base_dir).profiles, as_of)
 
 
 def orphan_publications(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Fetched papers that are on no profile's publication list, with their
+    row counts."""
     t = _t(spark, base_dir)
     return current.orphan_publications(t.publications, t.pub_stubs)
 
 
 def fetch_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per profile with a list: listed, fetched, missing and fetched-with-bib
+    paper counts."""
     t = _t(spark, base_dir)
     return current.fetch_coverage(t.pub_stubs, t.publications)
 
 
 def year_field_conflicts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Current papers whose ``year`` and ``pub_year`` disagree after
+    stripping."""
     papers = current.current_papers(
         _t(spark, base_dir).publications, ("scholar_id", "pub_id", "bib"), bib_fields=("year", "pub_year")
     )
@@ -81,24 +93,31 @@ def year_field_conflicts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def load_roster(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Roster rows with both fields stripped; rows without a usable id are
+    set aside."""
     rows, _ = lists.load_roster(_t(spark, base_dir).roster)
     return rows
 
 
 def roster_rejects(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Roster rows set aside for a NULL or blank id (reason ``blank_id``)."""
     _, rejects = lists.load_roster(_t(spark, base_dir).roster)
     return rejects
 
 
 def roster_from_urls(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Roster entries given as profile URLs turned into plain profile ids."""
     return lists.roster_from_urls(_t(spark, base_dir).roster)
 
 
 def load_exclusions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Distinct normalised names the audit excludes; a missing list excludes
+    nobody."""
     return lists.load_exclusions(spark, table_path(base_dir, "exclusions"))
 
 
 def unused_exclusions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Exclusion keys that match no current profile, to keep the list tidy."""
     t = _t(spark, base_dir)
     profiles = current.current_profiles(t.profiles, ("scholar_id", "name"))
     return screening.unused_exclusions(lists.exclusion_keys(t.exclusions), profiles)
@@ -109,28 +128,37 @@ def unused_exclusions(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def match_affiliation(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every distinct affiliation scored (token-sort) against the targets,
+    flagged at 75."""
     t = _t(spark, base_dir)
     profiles = current.current_profiles(t.profiles, ("scholar_id", "affiliation"))
     return screening.match_affiliation(profiles, t.targets)
 
 
 def screen_candidates(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Ids of the searched candidates that pass every screening test."""
     inp = _inputs(spark, base_dir)
     return screening.passing_ids(audit_plan.screened_hits(inp))
 
 
 def screening_funnel(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per search query, hits per screening outcome, to show where candidates
+    are lost."""
     inp = _inputs(spark, base_dir)
     return screening.screening_funnel(audit_plan.screened_hits(inp))
 
 
 def verify_email_domain(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Whether each profile's mail domain is a target institution's domain or
+    a subdomain."""
     t = _t(spark, base_dir)
     profiles = current.current_profiles(t.profiles, ("scholar_id", "email"))
     return screening.verify_email_domain(profiles, t.targets)
 
 
 def checked_publication_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per passing profile, the papers the audit checks: listed papers up to
+    100."""
     inp = _inputs(spark, base_dir)
     return audit_plan.checked_counts(audit_plan.searched_population(inp), inp.pub_stubs)
 
@@ -147,10 +175,13 @@ def _owner_papers(spark: SparkSession, base_dir: str, bib_fields=("author",)):
 
 
 def verify_authorship(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per current paper, the best token-set score of its authors against the
+    owner, flagged at 80."""
     return authorship.verify_authorship(*_owner_papers(spark, base_dir))
 
 
 def author_mentions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One row per listed author of every current paper, in list order."""
     papers = current.current_papers(
         _t(spark, base_dir).publications, ("scholar_id", "pub_id", "bib"), bib_fields=("author",)
     )
@@ -158,30 +189,42 @@ def author_mentions(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def match_venue(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every distinct journal scored (partial) against the targets, flagged
+    above 75."""
     t = _t(spark, base_dir)
     papers = current.current_papers(t.publications, ("pub_id", "bib"), bib_fields=("journal",))
     return venue.match_venue(papers, t.targets)
 
 
 def normalize_person_names(spark: SparkSession, base_dir: str) -> DataFrame:
+    """A comparable name key per profile: no titles, punctuation, case or
+    padding."""
     profiles = current.current_profiles(_t(spark, base_dir).profiles, ("scholar_id", "name"))
     return authorship.normalize_person_names(profiles)
 
 
 def name_collisions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Name keys shared by several profiles, whose papers author matching
+    cannot tell apart."""
     profiles = current.current_profiles(_t(spark, base_dir).profiles, ("scholar_id", "name"))
     return authorship.name_collisions(profiles)
 
 
 def match_name_variants(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per paper, whether an author is an initial-and-surname variant of the
+    owner."""
     return authorship.match_name_variants(*_owner_papers(spark, base_dir))
 
 
 def match_names_by_embedding(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Alternative matcher: best character-trigram cosine of an author to the
+    owner."""
     return authorship.match_names_by_embedding(*_owner_papers(spark, base_dir))
 
 
 def enrich_author_lists(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Fuller author lists from the second bibliographic source, matched on
+    title and year."""
     t = _t(spark, base_dir)
     papers = current.current_papers(
         t.publications, ("scholar_id", "pub_id", "bib"), bib_fields=("title", "author", "year")
@@ -206,29 +249,40 @@ def audit_recent_years(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def audit_all_profiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Audit of every screened current profile, without the search step or
+    paper cap."""
     return audit_plan.audit_all(_inputs(spark, base_dir))
 
 
 def audit_name_only(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Flagship audit judged on the author test alone (venue still reported)."""
     opts = audit_plan.AuditOptions(require_venue=False)
     return audit_plan.audit(_inputs(spark, base_dir), opts)
 
 
 def audit_with_name_variants(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Flagship audit that also accepts initial-and-surname variants of the
+    owner."""
     opts = audit_plan.AuditOptions(accept_name_variants=True)
     return audit_plan.audit(_inputs(spark, base_dir), opts)
 
 
 def audit_with_enriched_authors(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Flagship audit using the second source's author list where it is
+    longer."""
     opts = audit_plan.AuditOptions(enrich_authors=True)
     return audit_plan.audit(_inputs(spark, base_dir, with_biblio=True), opts)
 
 
 def audit_rejects(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Hits that failed screening and listed papers never fetched, with the
+    reason."""
     return audit_plan.audit_rejects(_inputs(spark, base_dir))
 
 
 def audit_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Total, valid and doubtful rows of the flagship audit and the passing
+    profiles."""
     inp = _inputs(spark, base_dir)
     rep = audit_plan.audit(inp)
     passing = screening.passing_ids(audit_plan.screened_hits(inp))
@@ -236,22 +290,29 @@ def audit_summary(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def anomaly_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Flagship rows failing the author test, with the best score and closest
+    author."""
     return audit_plan.anomaly_report(_inputs(spark, base_dir))
 
 
 def profile_match_rates(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per audited profile, the share of papers whose authors match the
+    owner."""
     return audit_plan.profile_match_rates(audit_with_exclusions(spark, base_dir))
 
 
 def doubtful_by_year(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Valid and doubtful audited papers per publication year."""
     return audit_plan.doubtful_by_year(audit_all_profiles(spark, base_dir))
 
 
 def doubtful_by_venue(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The 50 journals with the most doubtful audited papers."""
     return audit_plan.doubtful_by_venue(audit_all_profiles(spark, base_dir))
 
 
 def top_doubtful_profiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The 20 profiles with the most doubtful audited papers."""
     return audit_plan.top_doubtful_profiles(audit_all_profiles(spark, base_dir))
 
 
@@ -275,6 +336,8 @@ def refresh_audit_report(spark: SparkSession, base_dir: str, cut: str = REFRESH_
 
 
 def resume_audit(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The flagship audit in restartable batches of profiles (fresh work
+    folder)."""
     return maintenance.resume_audit(spark, _inputs(spark, base_dir), new_work_dir(spark, "resume-audit"))
 
 
@@ -287,29 +350,40 @@ def _report_and_reviews(spark: SparkSession, base_dir: str):
 
 
 def merge_review_verdicts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each audited paper's latest committee verdict and whether the audit
+    agreed."""
     return reviews.merge_review_verdicts(*_report_and_reviews(spark, base_dir))
 
 
 def flag_precision(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How often reviewers confirmed each combination of audit flags as
+    foreign."""
     return reviews.flag_precision(merge_review_verdicts(spark, base_dir))
 
 
 def review_queue(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Doubtful audit rows not yet reviewed, most-cited first."""
     rep, revs = _report_and_reviews(spark, base_dir)
     papers = current.current_papers(_t(spark, base_dir).publications, ("pub_id", "num_citations"))
     return reviews.review_queue(rep, revs, papers)
 
 
 def review_sample(spark: SparkSession, base_dir: str, k: int = 5, seed: int = 17) -> DataFrame:
+    """A seeded random sample of up to ``k`` doubtful rows per profile for
+    spot checks."""
     return reviews.review_sample(audit_all_profiles(spark, base_dir), k=k, seed=seed)
 
 
 def learn_author_threshold(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The whole-number author-score threshold that best separates own from
+    foreign."""
     scores = verify_authorship(spark, base_dir)
     return reviews.learn_author_threshold(scores, _t(spark, base_dir).reviews)
 
 
 def train_foreign_paper_classifier(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Chance that each unreviewed paper is foreign, from a model trained on
+    verdicts."""
     from .operators import classifier
 
     t = _t(spark, base_dir)
@@ -327,22 +401,29 @@ def _keyed_papers(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def shared_papers(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Papers (normalised title and year) held by several profiles."""
     return duplicates.shared_papers(_keyed_papers(spark, base_dir))
 
 
 def shared_paper_clusters(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Profiles grouped into connected clusters through shared papers."""
     return duplicates.shared_paper_clusters(_keyed_papers(spark, base_dir))
 
 
 def near_duplicate_titles(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Pairs of one profile's papers whose titles are near copies (ratio >=
+    95)."""
     return duplicates.near_duplicate_titles(_keyed_papers(spark, base_dir))
 
 
 def approx_distinct_coauthors(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Estimated distinct author names per profile (HyperLogLog)."""
     return stats.approx_distinct_coauthors(author_mentions(spark, base_dir))
 
 
 def citation_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Approximate median, 90th and 99th citation percentiles per publication
+    year."""
     papers = current.current_papers(
         _t(spark, base_dir).publications, ("pub_id", "bib", "num_citations"), bib_fields=("pub_year",)
     )
@@ -354,30 +435,38 @@ def citation_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def sdg_publications(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The roster's 2024 papers whose title contains an SDG keyword."""
     return sdg.sdg_report(_t(spark, base_dir))
 
 
 def sdg_rejects(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Roster rows, listed papers and fetched papers the SDG job set aside,
+    with the reason."""
     return sdg.sdg_rejects(_t(spark, base_dir))
 
 
 def sdg_publication_count(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Number of SDG report rows (repeated roster rows count each time)."""
     return sdg_publications(spark, base_dir).agg(F.count("*").alias("n"))
 
 
 def sdg_by_profile(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per profile, 2024 SDG papers and their summed citations."""
     return sdg.sdg_by_profile(_t(spark, base_dir))
 
 
 def sdg_keyword_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Papers per SDG keyword and publication year."""
     return sdg.sdg_keyword_counts(_t(spark, base_dir))
 
 
 def sdg_title_keywords(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every current paper and the SDG keywords its title contains, any year."""
     return sdg.sdg_title_keywords(_t(spark, base_dir))
 
 
 def sdg_by_year_range(spark: SparkSession, base_dir: str, year_from: int = 2020, year_to: int = 2025) -> DataFrame:
+    """The roster's SDG papers over 2020-2025 instead of one year."""
     return sdg.sdg_report(_t(spark, base_dir), year_from, year_to)
 
 
@@ -386,24 +475,29 @@ def sdg_by_year_range(spark: SparkSession, base_dir: str, year_from: int = 2020,
 
 
 def stream_current_profiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Current profiles kept up to date from captures read as a stream."""
     return stream_jobs.stream_current_profiles(
         spark, table_path(base_dir, "profiles"), new_work_dir(spark, "stream-profiles")
     )
 
 
 def stream_audit_new_papers(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Flagship audit rows kept up to date as paper fetches arrive on a
+    stream."""
     return stream_jobs.stream_audit_new_papers(
         spark, _t(spark, base_dir), table_path(base_dir, "publications"), new_work_dir(spark, "stream-audit")
     )
 
 
 def stream_doubtful_by_day(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Audited papers per fetch day and status, updated as fetches arrive."""
     return stream_jobs.stream_doubtful_by_day(
         spark, _t(spark, base_dir), table_path(base_dir, "publications"), new_work_dir(spark, "stream-days")
     )
 
 
 def stream_sdg_screening(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The SDG report kept current as paper fetches arrive on a stream."""
     return stream_jobs.stream_sdg_screening(
         spark, _t(spark, base_dir), table_path(base_dir, "publications"), new_work_dir(spark, "stream-sdg")
     )
@@ -520,6 +614,7 @@ def distinct_profile_ids(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def distinct_exclusion_keys(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Distinct normalised exclusion names."""
     return load_exclusions(spark, base_dir)
 
 
@@ -529,14 +624,17 @@ def best_affiliation_score(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def count_valid_profiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Number of profiles that passed screening."""
     return screen_candidates(spark, base_dir).agg(F.count("*").alias("profiles"))
 
 
 def count_checked_publications(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Papers checked per passing profile (listed papers up to the cap)."""
     return checked_publication_counts(spark, base_dir)
 
 
 def count_sdg_publications(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Number of SDG report rows."""
     return sdg_publication_count(spark, base_dir)
 
 
@@ -650,6 +748,7 @@ def flatten_publications(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def project_sdg_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The six report fields of the SDG job (with ids)."""
     return sdg_publications(spark, base_dir)
 
 
