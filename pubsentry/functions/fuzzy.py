@@ -40,6 +40,8 @@ def _lcs_with_masks(masks: dict[str, int], m: int, text: str) -> int:
 
 
 def lcs_length(a: str, b: str) -> int:
+    """Length of the longest common subsequence of two strings, in code
+    points."""
     if not a or not b:
         return 0
     # The loop runs once per text character; use the shorter as the text.
@@ -49,6 +51,7 @@ def lcs_length(a: str, b: str) -> int:
 
 
 def ratio(a: str, b: str) -> float:
+    """``200 * LCS / (len(a) + len(b))``; 100 when both are empty."""
     total = len(a) + len(b)
     if total == 0:
         return 100.0

@@ -29,6 +29,7 @@ _INT_TEXT_RE = r"^[+-]?[0-9]+$"
 
 
 def col_(c) -> Column:
+    """A column from a name or a column."""
     return F.col(c) if isinstance(c, str) else c
 
 
@@ -56,6 +57,7 @@ def parse_int(c) -> Column:
 
 
 def is_int_text(c) -> Column:
+    """Whether the stripped text is an optional sign and ASCII digits."""
     return strip(c).rlike(_INT_TEXT_RE)
 
 
@@ -70,6 +72,7 @@ def split_authors(c) -> Column:
 
 
 def join_authors(c) -> Column:
+    """Author pieces joined with ``', '``."""
     return F.array_join(col_(c), ", ")
 
 
@@ -96,6 +99,7 @@ def name_tokens(key) -> Column:
 
 
 def yes_no(c) -> Column:
+    """Boolean flag as the report label ``YA`` / ``TIDAK``."""
     return F.when(col_(c), F.lit("YA")).otherwise(F.lit("TIDAK"))
 
 

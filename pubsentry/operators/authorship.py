@@ -23,6 +23,7 @@ AUTHOR_THRESHOLD = 80.0
 
 
 def author_pieces(author) -> Column:
+    """Author pieces of an author string (see ``text.split_authors``)."""
     return text.split_authors(author)
 
 
@@ -143,6 +144,8 @@ def variant_match_of_keys(owner_name: str) -> Column:
 
 
 def match_name_variants(current_profiles: DataFrame, current_papers: DataFrame) -> DataFrame:
+    """Per current paper with a current profile: does an author piece name a
+    variant of the owner?"""
     papers = papers_with_owner(current_profiles, current_papers).withColumn(
         "pieces", author_pieces("bib.author")
     )

@@ -84,6 +84,8 @@ def labelled(features: DataFrame, reviews: DataFrame) -> DataFrame:
 
 
 def fit(train: DataFrame, reg: float = 0.01):
+    """Fit the logistic regression on labelled feature rows; returns
+    (assembler, model)."""
     assembler = VectorAssembler(inputCols=list(FEATURES), outputCol="features")
     model = LogisticRegression(featuresCol="features", labelCol="label", regParam=reg, maxIter=50).fit(
         assembler.transform(train)
@@ -92,6 +94,7 @@ def fit(train: DataFrame, reg: float = 0.01):
 
 
 def predict(assembler, model, rows: DataFrame) -> DataFrame:
+    """Foreign-paper probability and predicted flag for feature rows."""
     scored = model.transform(assembler.transform(rows))
     return scored.select(
         "scholar_id",

@@ -41,6 +41,7 @@ def targets_lowered(targets: DataFrame, column: str = "target") -> list[tuple[st
 
 
 def lit_array(values: list[str]) -> Column:
+    """A literal array<string> column of a short, size-checked list."""
     return F.array(*[F.lit(v) for v in values]).cast("array<string>")
 
 

@@ -25,6 +25,7 @@ VENUE_THRESHOLD = 75.0
 
 
 def journal_of(papers: DataFrame):
+    """The journal of a paper, ``''`` when missing."""
     return F.coalesce(F.col("bib.journal"), F.lit(""))
 
 

@@ -314,6 +314,7 @@ def judge(inp: AuditInputs, rows: DataFrame, opts: AuditOptions) -> DataFrame:
 
 
 def report(judged: DataFrame) -> DataFrame:
+    """The report columns of judged rows, flags labelled YA / TIDAK."""
     return judged.select(
         "scholar_id",
         "pub_pos",
@@ -418,6 +419,7 @@ def anomaly_report(inp: AuditInputs, opts: AuditOptions = FLAGSHIP) -> DataFrame
 
 
 def profile_match_rates(rep: DataFrame) -> DataFrame:
+    """Per profile: rows, author matches, non-matches and the match share."""
     agg = rep.groupBy("scholar_id").agg(
         F.count("*").alias("total"), F.count_if(F.col("name_match") == "YA").alias("matched")
     )
@@ -431,6 +433,8 @@ def profile_match_rates(rep: DataFrame) -> DataFrame:
 
 
 def doubtful_by_year(rep: DataFrame) -> DataFrame:
+    """Valid and doubtful rows per parsed publication year (NULL as one
+    group)."""
     agg = rep.groupBy(text.parse_int(F.col("year")).alias("year_int")).agg(
         F.count("*").alias("total"),
         F.count_if(F.col("status") == VALID).alias("valid"),
@@ -462,6 +466,7 @@ def doubtful_by_venue(rep: DataFrame, top: int = 50) -> DataFrame:
 
 
 def top_doubtful_profiles(rep: DataFrame, top: int = 20) -> DataFrame:
+    """The ``top`` profiles with most doubtful rows, ties by share then id."""
     from pyspark.sql import Window
 
     agg = rep.groupBy("scholar_id").agg(

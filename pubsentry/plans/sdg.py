@@ -40,6 +40,8 @@ SDG_HEADINGS = {
 }
 
 def keyword_list(keywords: DataFrame) -> list[str]:
+    """The keyword phrases, size-checked before they are shipped to the
+    executors."""
     rows = dims.small_list(keywords.select("keyword").where(F.col("keyword").isNotNull()).distinct())
     if rows is None:
         raise ValueError(f"more than {dims.MAX_SHIPPED_ROWS} keywords; split the list")
@@ -54,6 +56,8 @@ def title_matches(title: Column, keywords: list[str]) -> Column:
 
 
 def pub_year_int(c) -> Column:
+    """Integer publication year of a stripped sign-and-digits text, else
+    NULL."""
     return text.parse_int(c)
 
 

@@ -37,6 +37,7 @@ def write_report(df: DataFrame, path: str, fmt: str = "parquet") -> None:
 
 
 def read_report(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
+    """Read a report folder written by :func:`write_report`."""
     reader = spark.read
     if fmt == "csv":
         reader = (
@@ -96,5 +97,7 @@ def switch_to(spark: SparkSession, root: str, folder: str) -> None:
 
 
 def read_current(spark: SparkSession, root: str, fmt: str = "parquet") -> DataFrame | None:
+    """The current report under ``root``, or ``None`` before the first
+    publication."""
     loc = current_location(spark, root)
     return None if loc is None else read_report(spark, loc, fmt)

@@ -95,10 +95,12 @@ SCHEMAS: dict[str, T.StructType] = {
 
 
 def table_path(base_dir: str, name: str) -> str:
+    """Path of table ``name`` under ``base_dir``."""
     return f"{base_dir.rstrip('/')}/{name}.parquet"
 
 
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
+    """A lazy DataFrame over table ``name`` under ``base_dir``."""
     return spark.read.parquet(table_path(base_dir, name))
 
 
@@ -126,6 +128,7 @@ def read_snapshot_json(spark: SparkSession, path: str, name: str) -> tuple[DataF
 
 
 def empty_table(spark: SparkSession, name: str) -> DataFrame:
+    """A typed empty frame standing in for a missing optional table."""
     return spark.createDataFrame([], SCHEMAS[name])
 
 
