@@ -106,42 +106,103 @@ def citation_growth(publications: DataFrame) -> DataFrame:
     )
 
 
-def profile_change_log(profiles: DataFrame) -> DataFrame:
+# A profile with more captures than this is split into time chunks before
+# its captures are paired, so it is never sorted whole in one task.
+HOT_PROFILE_CAPTURES = 1_000_000
+CHUNKS_PER_HOT_PROFILE = 64
+CHANGE_FIELDS = ("name", "affiliation", "email")
+
+
+def _capture_chunks(caps: DataFrame, hot_rows: int, chunks: int) -> DataFrame:
+    """``caps`` plus a ``chunk`` column: 0 for ordinary profiles; for a
+    profile with more than ``hot_rows`` captures, the index of its capture
+    time among approximate quantile boundaries (equal times share a chunk).
+    The boundaries are written once, so a recomputed task sees the same."""
+    from ..session import materialize
+    from . import dims
+
+    t = F.unix_micros("captured_at")
+    hot = caps.groupBy("scholar_id").agg(F.count("*").alias("n")).where(F.col("n") > hot_rows)
+    qs = [i / chunks for i in range(1, chunks)]
+    bounds = (
+        caps.join(hot.select("scholar_id"), "scholar_id", "left_semi")
+        .groupBy("scholar_id")
+        .agg(F.percentile_approx(t, qs, 10_000).alias("bounds"))
+    )
+    bounds = materialize(bounds, "capture-chunks")
+    # One row per hot profile; there are at most (all rows / hot_rows) of them.
+    bounds = dims.broadcast_if_bounded(bounds, dims.bounded_count(bounds))
+    joined = caps.join(bounds, "scholar_id", "left")
+    chunk = F.coalesce(F.size(F.filter("bounds", lambda b: b <= t)), F.lit(0))
+    return joined.withColumn("chunk", F.when(F.col("bounds").isNull(), F.lit(0)).otherwise(chunk)).drop("bounds")
+
+
+def profile_change_log(
+    profiles: DataFrame,
+    hot_rows: int = HOT_PROFILE_CAPTURES,
+    chunks: int = CHUNKS_PER_HOT_PROFILE,
+) -> DataFrame:
     """One row per field that differs between consecutive captures.
 
-    Captures of one profile are few, so a window per ``scholar_id`` is cheap;
-    ``lag`` pairs each capture with the one before it.  NULL equals only
-    NULL (``<=>``)."""
+    Captures are paired by ``lag`` within (profile, time chunk); ordinary
+    profiles are one chunk.  The first capture of a later chunk is paired
+    with the last capture of the nearest earlier chunk of its profile.
+    NULL equals only NULL (``<=>``)."""
     from pyspark.sql import Window
 
-    caps = profiles.select("scholar_id", "captured_at", "name", "affiliation", "email").distinct()
-    w = Window.partitionBy("scholar_id").orderBy("captured_at")
-    fields = ("name", "affiliation", "email")
+    caps = profiles.select("scholar_id", "captured_at", *CHANGE_FIELDS).distinct()
+    caps = _capture_chunks(caps, hot_rows, chunks)
+    w = Window.partitionBy("scholar_id", "chunk").orderBy("captured_at")
     paired = caps.select(
         "scholar_id",
+        "chunk",
         "captured_at",
         F.row_number().over(w).alias("_n"),
-        *[F.lag(f).over(w).alias(f"_old_{f}") for f in fields],
-        *fields,
-    ).where(F.col("_n") > 1)
+        *[F.lag(f).over(w).alias(f"_old_{f}") for f in CHANGE_FIELDS],
+        *CHANGE_FIELDS,
+    )
+    # Last capture of every later chunk's predecessor chunk (hot profiles only).
+    last = (
+        caps.where(F.col("chunk") > 0)
+        .select("scholar_id")
+        .distinct()
+        .join(caps, "scholar_id")
+        .groupBy("scholar_id", "chunk")
+        .agg(F.max_by(F.struct(*CHANGE_FIELDS), "captured_at").alias("last"))
+    )
+    a, b = last.alias("a"), last.alias("b")
+    prev = (
+        a.join(b, (F.col("a.scholar_id") == F.col("b.scholar_id")) & (F.col("b.chunk") < F.col("a.chunk")))
+        .groupBy(F.col("a.scholar_id").alias("scholar_id"), F.col("a.chunk").alias("chunk"))
+        .agg(F.max_by(F.col("b.last"), F.col("b.chunk")).alias("prev"))
+    )
+    firsts = paired.where(F.col("_n") == 1).join(prev, ["scholar_id", "chunk"], "inner").select(
+        "scholar_id",
+        "captured_at",
+        *[F.col(f"prev.{f}").alias(f"_old_{f}") for f in CHANGE_FIELDS],
+        *CHANGE_FIELDS,
+    )
+    inner = paired.where(F.col("_n") > 1).select(
+        "scholar_id", "captured_at", *[f"_old_{f}" for f in CHANGE_FIELDS], *CHANGE_FIELDS
+    )
+    pairs = inner.unionByName(firsts)
     changes = F.array(
         *[
             F.when(
                 ~F.col(f"_old_{f}").eqNullSafe(F.col(f)),
                 F.struct(F.lit(f).alias("field"), F.col(f"_old_{f}").alias("old_value"), F.col(f).alias("new_value")),
             )
-            for f in fields
+            for f in CHANGE_FIELDS
         ]
     )
-    return (
-        paired.select("scholar_id", "captured_at", F.explode(F.filter(changes, lambda c: c.isNotNull())).alias("c"))
-        .select(
-            "scholar_id",
-            F.col("c.field").alias("field"),
-            F.col("c.old_value").alias("old_value"),
-            F.col("c.new_value").alias("new_value"),
-            F.col("captured_at").alias("changed_at"),
-        )
+    return pairs.select(
+        "scholar_id", "captured_at", F.explode(F.filter(changes, lambda c: c.isNotNull())).alias("c")
+    ).select(
+        "scholar_id",
+        F.col("c.field").alias("field"),
+        F.col("c.old_value").alias("old_value"),
+        F.col("c.new_value").alias("new_value"),
+        F.col("captured_at").alias("changed_at"),
     )
 
 

@@ -273,3 +273,25 @@ def test_near_duplicate_fallback_order_gives_same_pairs(spark, sf001, monkeypatc
     monkeypatch.setattr(duplicates, "MAX_SHIPPED_QGRAMS", 0)
     exact = {(r.pub_id_a, r.pub_id_b) for r in q.near_duplicate_titles(spark, sf001).collect()}
     assert exact == default
+
+
+def test_change_log_split_path_equals_plain(spark, sf001):
+    from pubsentry.operators import current
+
+    profiles = Tables(spark, sf001).profiles
+    # Made-up extra captures so that one profile has many consecutive
+    # changes; a threshold of 3 sends it (and any profile with more than 3
+    # captures) through the chunked path.
+    one = profiles.limit(1).collect()[0]
+    from datetime import timedelta
+
+    extra = [
+        (one.scholar_id, f"{one.name} {i % 3}", one.affiliation, one.email, one.interests, one.citedby,
+         one.captured_at + timedelta(days=i + 1))
+        for i in range(40)
+    ]
+    more = profiles.unionByName(spark.createDataFrame(extra, profiles.schema))
+    plain = sorted(map(tuple, current.profile_change_log(more).collect()), key=repr)
+    split = sorted(map(tuple, current.profile_change_log(more, hot_rows=3, chunks=5).collect()), key=repr)
+    assert split == plain
+    assert sum(1 for r in plain if r[0] == one.scholar_id and r[1] == "name") >= 26
