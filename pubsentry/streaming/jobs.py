@@ -3,8 +3,9 @@ captures and fetched papers arrive, in any order and with repeats.
 
 Every job has the same shape: a stateful latest-row-per-key aggregation over
 the stream (``update`` output), then a ``foreachBatch`` that turns the
-changed keys into report rows with the batch operators and upserts them into
-a versioned table (:class:`~pubsentry.streaming.upsert.KeyedTable`).  The
+changed keys into report rows with the batch operators and records them in
+an append-only keyed change log (:class:`~pubsentry.streaming.upsert.KeyedTable`),
+whose current rows are derived when the table is read.  The
 static side (screened population, listed stubs, roster) is computed once and
 written to the job's folder before the stream starts, so every micro-batch
 joins against the same fixed rows and a restart reuses them.
@@ -41,13 +42,13 @@ def stream_current_profiles(spark: SparkSession, source: str, work_dir: str, max
     cols = current.PROFILE_COLUMNS
     stream = stream_source(spark, source, SCHEMAS["profiles"], max_files_per_trigger)
     changes = latest_changes(stream, "scholar_id", "captured_at", cols)
-    table = KeyedTable(spark, f"{work_dir}/table")
+    table = KeyedTable(spark, f"{work_dir}/table", ["scholar_id"], SCHEMAS["profiles"])
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        table.upsert(batch_id, batch.select(*cols), ["scholar_id"])
+        table.upsert(batch_id, batch.select(*cols))
 
     run_upsert_stream(changes, apply, f"{work_dir}/checkpoint")
-    return table.read(schema=SCHEMAS["profiles"])
+    return table.read()
 
 
 def _paper_changes(spark: SparkSession, source: str, max_files_per_trigger: int | None) -> DataFrame:
@@ -73,22 +74,17 @@ def stream_audit_new_papers(
     inp = audit_plan.AuditInputs.from_tables(tables)
     population = audit_plan.searched_population(inp, opts)
     listed = _static(spark, audit_plan.listed_rows(inp, population, opts), f"{work_dir}/listed")
-    table = KeyedTable(spark, f"{work_dir}/table")
+    table = KeyedTable(spark, f"{work_dir}/table", ["scholar_id", "pub_id"], REPORT_SCHEMA)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         rows = audit_plan.attach_papers(listed, batch, opts)
         rep = audit_plan.report(audit_plan.judge(inp, rows, opts))
         # A paper now outside the year range loses its row too.
         keys = listed.join(batch.select("pub_id"), "pub_id", "left_semi").select("scholar_id", "pub_id")
-        table.upsert(batch_id, rep, ["scholar_id", "pub_id"], replaced_keys=keys)
+        table.upsert(batch_id, rep, replaced_keys=keys)
 
     run_upsert_stream(_paper_changes(spark, source, max_files_per_trigger), apply, f"{work_dir}/checkpoint")
-    return table.read(schema=REPORT_SCHEMA)
-
-
-COUNT_SCHEMA = T.StructType(
-    [T.StructField("day", T.DateType()), T.StructField("status", T.StringType()), T.StructField("n_papers", T.LongType())]
-)
+    return table.read()
 
 
 def stream_doubtful_by_day(
@@ -98,19 +94,19 @@ def stream_doubtful_by_day(
     work_dir: str,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """Audited papers per UTC fetch day and status, kept by delta updates:
-    each micro-batch subtracts the changed papers' previous (day, status)
-    and adds their new one, so a late or repeated fetch moves a paper
-    between days instead of counting it twice."""
+    """Audited papers per UTC fetch day and status.  Each micro-batch
+    records, per changed paper, its status and the day of its latest fetch
+    (or its removal); the counts are taken over the current rows, so a late
+    or repeated fetch moves a paper between days instead of counting it
+    twice."""
     opts = audit_plan.AuditOptions(pub_cap=None)
     inp = audit_plan.AuditInputs.from_tables(tables)
     population = audit_plan.full_population(inp, opts)
     listed = _static(spark, audit_plan.listed_rows(inp, population, opts), f"{work_dir}/listed")
-    papers_table = KeyedTable(spark, f"{work_dir}/papers")
-    counts_table = KeyedTable(spark, f"{work_dir}/counts")
     paper_schema = T.StructType(
         [T.StructField("pub_id", T.StringType()), T.StructField("day", T.DateType()), T.StructField("status", T.StringType())]
     )
+    papers_table = KeyedTable(spark, f"{work_dir}/papers", ["pub_id"], paper_schema)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         rows = audit_plan.attach_papers(listed, batch.select("pub_id", "bib"), opts)
@@ -118,28 +114,15 @@ def stream_doubtful_by_day(
         new = judged.join(batch.select("pub_id", text.utc_day("fetched_at").alias("day")), "pub_id").select(
             "pub_id", "day", "status"
         )
-        # Used twice below (paper table and count deltas): score it once.
-        new = new.persist()
-        old = papers_table.read(version=batch_id, schema=paper_schema).join(
-            batch.select("pub_id"), "pub_id", "left_semi"
-        )
-        delta = new.select("day", "status", F.lit(1).alias("d")).unionByName(
-            old.select("day", "status", F.lit(-1).alias("d"))
-        )
-        base = counts_table.read(version=batch_id, schema=COUNT_SCHEMA)
-        counts = (
-            base.select("day", "status", F.col("n_papers").alias("d"))
-            .unionByName(delta)
-            .groupBy("day", "status")
-            .agg(F.sum("d").cast("long").alias("n_papers"))
-            .where(F.col("n_papers") > 0)
-        )
-        papers_table.upsert(batch_id, new, ["pub_id"], replaced_keys=batch.select("pub_id"))
-        counts_table.commit(batch_id, counts)
-        new.unpersist()
+        papers_table.upsert(batch_id, new, replaced_keys=batch.select("pub_id"))
 
     run_upsert_stream(_paper_changes(spark, source, max_files_per_trigger), apply, f"{work_dir}/checkpoint")
-    return counts_table.read(schema=COUNT_SCHEMA)
+    return (
+        papers_table.read()
+        .groupBy("day", "status")
+        .agg(F.count("*").alias("n_papers"))
+        .select("day", "status", "n_papers")
+    )
 
 
 SDG_SCHEMA = T.StructType(
@@ -172,7 +155,7 @@ def stream_sdg_screening(
     roster = roster.join(profiles, "scholar_id", "inner")
     listed = tables.pub_stubs.select("scholar_id", "pub_id").join(roster, "scholar_id", "inner")
     listed = _static(spark, listed, f"{work_dir}/listed")
-    table = KeyedTable(spark, f"{work_dir}/table")
+    table = KeyedTable(spark, f"{work_dir}/table", ["pub_id"], SDG_SCHEMA)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         hits = sdg_plan.sdg_papers(batch, kws, year, year).select("pub_id", "bib", "num_citations")
@@ -186,7 +169,7 @@ def stream_sdg_screening(
             F.coalesce(F.col("affiliation"), F.lit(sdg_plan.NO_AFFILIATION)).alias("affiliation"),
             text.scholar_search_url(F.col("bib.title")).alias("scholar_url"),
         )
-        table.upsert(batch_id, rows, ["pub_id"], replaced_keys=batch.select("pub_id"))
+        table.upsert(batch_id, rows, replaced_keys=batch.select("pub_id"))
 
     run_upsert_stream(_paper_changes(spark, source, max_files_per_trigger), apply, f"{work_dir}/checkpoint")
-    return table.read(schema=SDG_SCHEMA)
+    return table.read()

@@ -7,13 +7,15 @@ Two pieces:
   key; no watermark, so late rows of any age are still merged).  In
   ``update`` mode each micro-batch emits only the keys whose latest row
   could have changed.  Older and repeated rows never displace a newer one.
-* :class:`KeyedTable` -- a Parquet table kept as one folder per committed
-  micro-batch.  A batch reads the last version committed *before* it,
-  replaces the changed keys and writes its own version to a fresh folder,
-  committed by Spark's ``_SUCCESS`` marker; a replayed batch (after a
-  crash) writes the same content from the same base, so restarts neither
-  lose nor duplicate rows.  Readers always see a complete version, and a
-  half-written attempt is ignored, never deleted.
+* :class:`KeyedTable` -- a keyed table kept as an append-only log of
+  micro-batch changes.  Each batch writes only the rows of the keys it
+  changed, plus tombstones for keys that lost their rows, to a fresh folder
+  committed by Spark's ``_SUCCESS`` marker: the write costs the size of the
+  batch, not of the table.  The current table is derived when read: for
+  every key, the rows of the latest batch that touched it, tombstones
+  dropped.  A replayed batch (after a crash) writes the same content again;
+  readers take one committed attempt per batch, so restarts neither lose
+  nor duplicate rows, and nothing is ever deleted.
 
 The stream's checkpoint (offsets and state) and the table live under the
 shared checkpoint folder, which every executor and the driver can reach.
@@ -24,10 +26,15 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ..operators.current import latest_per_key
 
+BATCH = "_batch"
+DELETED = "_deleted"
+
 
 def latest_changes(stream: DataFrame, key: str, order: str, columns: Sequence[str]) -> DataFrame:
     """Streaming latest-row-per-key aggregation (use ``update`` output)."""
@@ -35,57 +42,68 @@ def latest_changes(stream: DataFrame, key: str, order: str, columns: Sequence[st
 
 
 class KeyedTable:
-    """A versioned Parquet table under ``root`` (``v=<batch>`` folders)."""
+    """A keyed table under ``root``: one ``b=<batch>-<attempt>`` folder of
+    changes per committed micro-batch."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, key_cols: Sequence[str], schema: T.StructType):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.key_cols = list(key_cols)
+        self.schema = schema
 
-    def _committed(self) -> list[tuple[int, str]]:
-        """(batch, folder) of every committed attempt, in batch order."""
+    def _committed(self) -> list[str]:
+        """One committed attempt folder per batch, in batch order."""
         jvm = self.spark._jvm
         path = jvm.org.apache.hadoop.fs.Path(self.root)
         fs = path.getFileSystem(self.spark._jsc.hadoopConfiguration())
         if not fs.exists(path):
             return []
-        out = []
+        chosen: dict[int, str] = {}
         for st in fs.listStatus(path):
             name = st.getPath().getName()
-            if name.startswith("v=") and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
-                out.append((int(name[2:].split("-", 1)[0]), f"{self.root}/{name}"))
-        return sorted(out)
-
-    def read(self, version: int | None = None, schema=None) -> DataFrame | None:
-        """The newest committed version (before ``version`` if given)."""
-        versions = self._committed()
-        if version is not None:
-            versions = [v for v in versions if v[0] < version]
-        if not versions:
-            return None if schema is None else self.spark.createDataFrame([], schema)
-        return self.spark.read.parquet(versions[-1][1])
-
-    def commit(self, batch_id: int, df: DataFrame) -> None:
-        df.write.parquet(f"{self.root}/v={batch_id:012d}-{uuid.uuid4().hex}")
-
-    def upsert(
-        self,
-        batch_id: int,
-        new_rows: DataFrame,
-        key_cols: Sequence[str],
-        replaced_keys: DataFrame | None = None,
-    ) -> None:
-        """Version ``batch_id`` = previous version without the replaced keys,
-        plus ``new_rows``.  ``replaced_keys`` defaults to the keys of
-        ``new_rows``; pass it to also delete keys that now have no row."""
-        base = self.read(version=batch_id)
-        if replaced_keys is None:
-            replaced_keys = new_rows.select(*key_cols)
-        if base is None:
-            merged = new_rows
-        else:
-            kept = base.join(replaced_keys.select(*key_cols).distinct(), list(key_cols), "left_anti")
-            merged = kept.select(*base.columns).unionByName(new_rows.select(*base.columns))
-        self.commit(batch_id, merged)
+            if name.startswith("b=") and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
+                batch = int(name[2:].split("-", 1)[0])
+                if batch not in chosen or name < chosen[batch].rsplit("/", 1)[1]:
+                    chosen[batch] = f"{self.root}/{name}"
+        return [chosen[b] for b in sorted(chosen)]
+
+    def _log_schema(self) -> T.StructType:
+        return T.StructType(
+            [*self.schema.fields, T.StructField(BATCH, T.LongType()), T.StructField(DELETED, T.BooleanType())]
+        )
+
+    def upsert(self, batch_id: int, new_rows: DataFrame, replaced_keys: DataFrame | None = None) -> None:
+        """Record that the keys of ``new_rows`` (and ``replaced_keys``) now
+        hold exactly ``new_rows``; replaced keys without new rows are
+        deleted."""
+        cols = [f.name for f in self.schema.fields]
+        rows = new_rows.select(*cols).withColumn(DELETED, F.lit(False))
+        if replaced_keys is not None:
+            gone = replaced_keys.select(*self.key_cols).distinct().join(
+                new_rows.select(*self.key_cols), self.key_cols, "left_anti"
+            )
+            tombs = gone.select(
+                *[
+                    F.col(f.name) if f.name in self.key_cols else F.lit(None).cast(f.dataType).alias(f.name)
+                    for f in self.schema.fields
+                ],
+                F.lit(True).alias(DELETED),
+            )
+            rows = rows.unionByName(tombs)
+        rows.withColumn(BATCH, F.lit(batch_id).cast("long")).write.parquet(
+            f"{self.root}/b={batch_id:012d}-{uuid.uuid4().hex}"
+        )
+
+    def read(self) -> DataFrame:
+        """The current table: per key, the rows of the latest batch that
+        touched it, without tombstones."""
+        paths = self._committed()
+        if not paths:
+            return self.spark.createDataFrame([], self.schema)
+        log = self.spark.read.schema(self._log_schema()).parquet(*paths)
+        latest = F.max(BATCH).over(Window.partitionBy(*self.key_cols))
+        current = log.withColumn("_latest", latest).where((F.col(BATCH) == F.col("_latest")) & ~F.col(DELETED))
+        return current.select(*[f.name for f in self.schema.fields])
 
 
 def run_upsert_stream(
