@@ -15,7 +15,9 @@ Two pieces:
   every key, the rows of the latest batch that touched it, tombstones
   dropped.  A replayed batch (after a crash) writes the same content again;
   readers take one committed attempt per batch, so restarts neither lose
-  nor duplicate rows, and nothing is ever deleted.
+  nor duplicate rows, and nothing is ever deleted.  Every ``compact_every``
+  batches the current rows are written as a new base, and reads start
+  from the newest base.
 
 The stream's checkpoint (offsets and state) and the table live under the
 shared checkpoint folder, which every executor and the driver can reach.
@@ -45,27 +47,51 @@ class KeyedTable:
     """A keyed table under ``root``: one ``b=<batch>-<attempt>`` folder of
     changes per committed micro-batch."""
 
-    def __init__(self, spark: SparkSession, root: str, key_cols: Sequence[str], schema: T.StructType):
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        key_cols: Sequence[str],
+        schema: T.StructType,
+        compact_every: int | None = 50,
+    ):
         self.spark = spark
         self.root = root.rstrip("/")
         self.key_cols = list(key_cols)
         self.schema = schema
+        self.compact_every = compact_every
 
-    def _committed(self) -> list[str]:
-        """One committed attempt folder per batch, in batch order."""
+    def _committed(self, prefix: str) -> dict[int, str]:
+        """One committed attempt folder per batch for ``prefix`` folders."""
         jvm = self.spark._jvm
         path = jvm.org.apache.hadoop.fs.Path(self.root)
         fs = path.getFileSystem(self.spark._jsc.hadoopConfiguration())
         if not fs.exists(path):
-            return []
+            return {}
         chosen: dict[int, str] = {}
         for st in fs.listStatus(path):
             name = st.getPath().getName()
-            if name.startswith("b=") and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
-                batch = int(name[2:].split("-", 1)[0])
+            if name.startswith(prefix) and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
+                batch = int(name[len(prefix):].split("-", 1)[0])
                 if batch not in chosen or name < chosen[batch].rsplit("/", 1)[1]:
                     chosen[batch] = f"{self.root}/{name}"
-        return [chosen[b] for b in sorted(chosen)]
+        return chosen
+
+    def _sources(self, upto: int | None = None) -> list[str]:
+        """The newest compacted base (if any) and the batches after it."""
+        bases = {b: p for b, p in self._committed("base=").items() if upto is None or b <= upto}
+        logs = {b: p for b, p in self._committed("b=").items() if upto is None or b <= upto}
+        start = max(bases) if bases else -1
+        paths = [bases[start]] if bases else []
+        return paths + [logs[b] for b in sorted(logs) if b > start]
+
+    def compact(self, batch_id: int) -> None:
+        """Write the current rows as of ``batch_id`` as a new base, so later
+        reads skip the log before it (nothing is deleted)."""
+        rows = self._current(self._sources(upto=batch_id))
+        rows.withColumn(DELETED, F.lit(False)).withColumn(BATCH, F.lit(batch_id).cast("long")).write.parquet(
+            f"{self.root}/base={batch_id:012d}-{uuid.uuid4().hex}"
+        )
 
     def _log_schema(self) -> T.StructType:
         return T.StructType(
@@ -93,11 +119,10 @@ class KeyedTable:
         rows.withColumn(BATCH, F.lit(batch_id).cast("long")).write.parquet(
             f"{self.root}/b={batch_id:012d}-{uuid.uuid4().hex}"
         )
+        if self.compact_every and (batch_id + 1) % self.compact_every == 0:
+            self.compact(batch_id)
 
-    def read(self) -> DataFrame:
-        """The current table: per key, the rows of the latest batch that
-        touched it, without tombstones."""
-        paths = self._committed()
+    def _current(self, paths: list[str]) -> DataFrame:
         if not paths:
             return self.spark.createDataFrame([], self.schema)
         log = self.spark.read.schema(self._log_schema()).parquet(*paths)
@@ -105,6 +130,11 @@ class KeyedTable:
         current = log.withColumn("_latest", latest).where((F.col(BATCH) == F.col("_latest")) & ~F.col(DELETED))
         return current.select(*[f.name for f in self.schema.fields])
 
+    def read(self) -> DataFrame:
+        """The current table: per key, the rows of the latest batch that
+        touched it, without tombstones (from the newest base onwards)."""
+        return self._current(self._sources())
+
 
 def run_upsert_stream(
     changes: DataFrame,

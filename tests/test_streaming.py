@@ -73,3 +73,29 @@ def test_stream_sdg_and_days(spark, sf001, tables):
         .agg(F.count("*").alias("n_papers"))
     )
     assert _rows(days, None) == _rows(want.select("day", "status", "n_papers"), None)
+
+
+def test_keyed_table_compaction_keeps_current_rows(spark):
+    from pyspark.sql import types as T
+
+    from pubsentry.streaming.upsert import KeyedTable
+
+    schema = T.StructType([T.StructField("k", T.StringType()), T.StructField("v", T.LongType())])
+    table = KeyedTable(spark, new_work_dir(spark, "keyed"), ["k"], schema, compact_every=2)
+    want = {}
+    batches = [
+        ({"a": 1, "b": 1}, []),
+        ({"a": 2}, ["c"]),
+        ({"c": 3}, []),
+        ({}, ["a"]),
+        ({"b": 5, "d": 5}, []),
+    ]
+    for i, (rows, deleted) in enumerate(batches):
+        df = spark.createDataFrame(list(rows.items()), schema)
+        keys = spark.createDataFrame([(k,) for k in list(rows) + deleted], "k string")
+        table.upsert(i, df, replaced_keys=keys)
+        want.update(rows)
+        for k in deleted:
+            want.pop(k, None)
+        got = {r.k: r.v for r in table.read().collect()}
+        assert got == want
