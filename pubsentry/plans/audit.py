@@ -18,8 +18,7 @@ Pipeline (all lazy DataFrame transformations; Spark plans and runs it):
 4. **Report.**  One row per profile and paper, flags labelled ``YA`` /
    ``TIDAK``.
 
-Both audits of the original scripts are this one function with other
-arguments: ``audit_with_exclusions`` (exclusion list, 1000 candidates, all
+The two standing audits are this one function with other arguments: ``audit_with_exclusions`` (exclusion list, 1000 candidates, all
 years, raw year) and ``audit_recent_years`` (no exclusion list, 5
 candidates, years 2022-2025 with normalised year labels).
 """
