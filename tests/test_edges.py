@@ -57,3 +57,21 @@ def test_roster_urls(spark):
     assert got == [("AbC123", "A"), ("XyZ", "B"), ("plainid", "")]
     _, rejects = lists.load_roster(roster)
     assert sorted(r.roster_id or "<null>" for r in rejects.collect()) == ["   ", "<null>"]
+
+
+def test_exclusion_list_without_name_column(spark, tmp_path):
+    path = str(tmp_path / "excl.parquet")
+    spark.createDataFrame([("x",)], "other string").write.parquet(path)
+    keys = lists.load_exclusions(spark, path)
+    assert keys.columns == ["name_key"] and keys.count() == 0
+
+
+def test_year_range_contains_single_year(spark, sf001):
+    from collections import Counter
+
+    from pubsentry import queries as q
+
+    one = Counter(map(tuple, q.sdg_publications(spark, sf001).collect()))
+    many = Counter(map(tuple, q.sdg_by_year_range(spark, sf001).collect()))
+    assert all(many[k] >= n for k, n in one.items())
+    assert sum(many.values()) >= sum(one.values())
