@@ -75,3 +75,17 @@ def test_year_range_contains_single_year(spark, sf001):
     many = Counter(map(tuple, q.sdg_by_year_range(spark, sf001).collect()))
     assert all(many[k] >= n for k, n in one.items())
     assert sum(many.values()) >= sum(one.values())
+
+
+def test_classifier_scores_exactly_the_unreviewed_papers(spark, sf001):
+    from pubsentry import queries as q
+    from pubsentry.sources.tables import Tables
+
+    scored = q.train_foreign_paper_classifier(spark, sf001).collect()
+    reviewed = {(r.scholar_id, r.pub_id) for r in Tables(spark, sf001).reviews.collect()}
+    papers = {(r.scholar_id, r.pub_id) for r in q.verify_authorship(spark, sf001).collect()}
+    keys = [(r.scholar_id, r.pub_id) for r in scored]
+    assert len(keys) == len(set(keys))
+    assert set(keys) == papers - reviewed
+    assert all(0.0 <= r.p_foreign <= 1.0 for r in scored)
+    assert all(r.predicted_foreign == (r.p_foreign > 0.5) for r in scored if abs(r.p_foreign - 0.5) > 1e-9)
