@@ -90,4 +90,4 @@ def materialize(df, purpose: str):
     of everything before them."""
     path = new_work_dir(df.sparkSession, purpose)
     df.write.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
