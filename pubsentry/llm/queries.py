@@ -18,9 +18,11 @@ from ..sources.tables import read_table
 from .bpe import decode_ids, encode_texts
 from .contamination import find_contamination
 from .lines import dedup_lines
+from .passages import drop_repeated_passages
 from .quality import score_quality
 from .sharding import assign_shards
 from .simhash import near_duplicates
+from .substrings import drop_repeated_substrings
 from .warc import read_archive, write_archive
 
 TOKENIZER = "byte_bpe_50k.json"
@@ -37,6 +39,20 @@ def _texts(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "documents").select("doc_id", "text")
 
 
+def drop_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents without passages of 20 words that start earlier."""
+    return drop_repeated_passages(_texts(spark, folder)).select(
+        "doc_id", "n_words", "n_removed", _sha256("text").alias("kept_sha256")
+    )
+
+
+def drop_substrings(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents without 50-byte strings that smaller ids also hold."""
+    return drop_repeated_substrings(_texts(spark, folder)).select(
+        "doc_id", "n_bytes", "n_removed", "n_spans", _sha256("text").alias("kept_sha256")
+    )
+
+
 def encode_corpus(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
     """Encode every text to token ids and decode them again.
 
