@@ -18,6 +18,7 @@ from ..sources.tables import read_table
 from .bpe import decode_ids, encode_texts
 from .contamination import find_contamination
 from .lines import dedup_lines
+from .main_text import extract_main_text
 from .passages import drop_repeated_passages
 from .quality import score_quality
 from .sharding import assign_shards
@@ -39,6 +40,11 @@ def _texts(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "documents").select("doc_id", "text")
 
 
+def extract_articles(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every page."""
+    return extract_main_text(read_table(spark, folder, "pages")).select("page_id", "url", "text", "n_chars")
+
+
 def drop_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Documents without passages of 20 words that start earlier."""
     return drop_repeated_passages(_texts(spark, folder)).select(
