@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from ..session import materialize
 from . import repeats
-from .repeats import SPANS, HashFilter
+from .repeats import HashFilter
 from .rows import text_blocks, unboxed
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -128,23 +128,15 @@ def drop_repeated_passages(
             later = judge(found)
             yield repeats.sent(found.filter(pa.array(~later)), first[~later], removed(found, later), slices)
 
-    spans = repeats.settle(source, send, lambda t: removed(t, judge(t)))
-
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block, texts in text_blocks(batches, "text"):
-            kept, sizes, gone = [], [], []
-            for text, found in zip(texts, block.column("spans").to_pylist(), strict=True):
-                words = text.split()
-                size = len(words)
-                for start, stop in reversed(repeats.merged(found)):
-                    del words[start:stop]
-                kept.append(b" ".join(words).decode())
-                sizes.append(size)
-                gone.append(size - len(words))
-            yield pa.record_batch([block.column("row"), pa.array(kept, pa.string()), pa.array(sizes, pa.int64()), pa.array(gone, pa.int64())], ["row", "text", "n_words", "n_removed"])
-
-    joined = repeats.with_spans(source, materialize(spans, "repeated-passages"))
-    number = F.lit(0).cast("long")
-    schema = joined.select("row", F.lit("").alias("text"), number.alias("n_words"), number.alias("n_removed")).schema
-    new = {c: F.col(c) for c in ("n_words", "n_removed")}
-    return unboxed(joined.mapInArrow(cut, schema), docs.columns, **{text_col: F.col("text")}, **new)
+    spans = repeats.settle(source, send, lambda t: removed(t, judge(t)), slices)
+
+    def cut(text: bytes, found: list[tuple[int, int]]) -> tuple[str, int, int]:
+        words = text.split()
+        before = len(words)
+        for start, stop in reversed(found):
+            del words[start:stop]
+        return b" ".join(words).decode(), before, before - len(words)
+
+    names = ["n_words", "n_removed"]
+    kept = repeats.cut_out(source, materialize(spans, "repeated-passages"), cut, slices, "string", names)
+    return unboxed(kept, docs.columns, **{text_col: F.col("text")}, **{c: F.col(c) for c in names})

@@ -30,7 +30,6 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 BLOCK_BYTES = 12 << 20
 SENT_TYPES = (pa.int64(), pa.binary(), pa.binary())
-SPANS = "doc long, version long, start long, stop long"
 
 
 def mix(values: np.ndarray) -> np.ndarray:
@@ -53,6 +52,10 @@ def window_hashes(hashes: np.ndarray, size: int, seed: int = 0) -> np.ndarray:
         power, width = mix(left * np.uint64(0xC2B2AE3D27D4EB4F) + power[width:]), 2 * width
 
 
+def short(hashes: np.ndarray) -> np.ndarray:
+    return hashes & np.uint64((1 << 48) - 1)
+
+
 def scaled(values: np.ndarray, n: int) -> np.ndarray:
     """Map the upper half of each hash evenly to 0 .. n-1."""
     return ((values >> np.uint64(32)) * np.uint64(n) >> np.uint64(32)).astype(np.int64)
@@ -76,6 +79,7 @@ class HashFilter:
     def has(self, data: np.ndarray, hashes: np.ndarray) -> np.ndarray:
         """Whether each hash may be in the filter whose slices ``data`` holds
         one after another (never wrongly False)."""
+        hashes = short(hashes)
         found = np.arange(len(hashes))
         for probe in self.PROBES:
             left = hashes[found]
@@ -97,9 +101,8 @@ def unpacked(parts: Iterable[pa.BinaryScalar]) -> pa.Table:
     return pa.concat_tables([pa.ipc.open_stream(p.as_buffer()).read_all() for p in parts])
 
 
-def dealt(table: pa.Table, hashes: np.ndarray, slices: int) -> pa.RecordBatch:
+def dealt(table: pa.Table, slice_: np.ndarray) -> pa.RecordBatch:
     """The rows of ``table`` in one packed row for each slice."""
-    slice_ = scaled(mix(hashes), slices)
     order = np.argsort(slice_, kind="stable")
     present, first = np.unique(slice_[order], return_index=True)
     table, ends = table.take(pa.array(order)), np.append(first, len(order))[1:].tolist()
@@ -110,17 +113,30 @@ def dealt(table: pa.Table, hashes: np.ndarray, slices: int) -> pa.RecordBatch:
 def sources(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """Rows as ``(row, doc, version, text)``; rows that repeat an id and
     text have the same ``doc`` and ``version`` and the same repeats."""
-    text = F.coalesce(F.col(text_col), F.lit(""))
+    version = F.xxhash64(F.coalesce(F.col(text_col), F.lit("")))
     return docs.select(
-        boxed(docs), doc_key(id_col).alias("doc"), F.xxhash64(text).alias("version"), F.col(text_col).alias("text")
+        boxed(docs.drop(text_col)), doc_key(id_col).alias("doc"), version.alias("version"), F.col(text_col).alias("text")
     )
 
 
-def slice_count(docs: DataFrame, bytes_each: int = 16 << 20) -> int:
+def slice_count(docs: DataFrame, bytes_each: int = 8 << 20) -> int:
     """Slices in proportion to the text, so that each fits a task."""
     return (docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // bytes_each + 1
 
 
+def squeezed(hashes: np.ndarray) -> bytes:
+    """Sorted hashes in few bytes: their steps, by bytes of equal weight."""
+    steps = np.diff(hashes, prepend=np.uint64(0)).astype("<u8")
+    planes = steps.view(np.uint8).reshape(-1, 8).T.tobytes()
+    return len(planes).to_bytes(8, "little") + pa.compress(planes, "zstd", asbytes=True)
+
+
+def unsqueezed(data: bytes) -> np.ndarray:
+    planes = pa.decompress(data[8:], int.from_bytes(data[:8], "little"), "zstd", asbytes=True)
+    steps = np.frombuffer(planes, np.uint8).reshape(8, -1).T
+    return np.cumsum(np.ascontiguousarray(steps).view("<u8")[:, 0], dtype=np.uint64)
+
+
 def anchor_filters(
     docs: DataFrame,
     anchors: Callable[[list[bytes]], np.ndarray],
@@ -135,13 +151,19 @@ def anchor_filters(
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, texts in text_blocks(batches, "text", block_bytes):
-            hashes, times = np.unique(anchors(texts), return_counts=True)
+            # 48 bits tell anchors apart well enough for a filter.
+            hashes, times = np.unique(short(anchors(texts)), return_counts=True)
             # Two of a kind are enough to tell that a hash repeats.
             hashes = np.sort(np.concatenate([hashes, hashes[times > 1]]))
-            yield dealt(pa.table({"hash": hashes}), hashes, shape.slices)
+            slice_ = scaled(mix(hashes), shape.slices)
+            order = np.argsort(slice_, kind="stable")
+            present, first = np.unique(slice_[order], return_index=True)
+            blobs = [squeezed(part) for part in np.split(hashes[order], first[1:])] if len(present) else []
+            yield pa.record_batch([pa.array(present, pa.int64()), pa.array(blobs, pa.binary())], ["slice", "blob"])
 
     def gather(key: tuple, parts: pa.Table) -> pa.Table:
-        hashes, times = np.unique(unpacked(parts.column("blob")).column("hash").to_numpy(), return_counts=True)
+        hashes = np.concatenate([unsqueezed(p.as_py()) for p in parts.column("blob")])
+        hashes, times = np.unique(hashes, return_counts=True)
         bits = [shape.slice_of(hashes[times >= n]) for n in least]
         return pa.table({"slice": [key[0].as_py()], "bits": pa.array([bits], pa.list_(pa.binary()))})
 
@@ -170,7 +192,7 @@ def runs(doc: np.ndarray, version: np.ndarray, start: np.ndarray, stop: np.ndarr
 def sent(entries: pa.Table, hashes: np.ndarray, local: pa.RecordBatch, slices: int) -> pa.RecordBatch:
     """What a block of documents sends: its entries dealt into slices, and
     the spans it has already settled, in any slice."""
-    out = dealt(entries, hashes, slices)
+    out = dealt(entries, scaled(mix(hashes), slices))
     settled = packed(pa.Table.from_batches([local]))
     columns = {
         "slice": [*out.column("slice").to_pylist(), crc32(settled) % slices],
@@ -184,25 +206,31 @@ def settle(
     docs: DataFrame,
     send: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]],
     judge: Callable[[pa.Table], pa.RecordBatch],
+    slices: int,
 ) -> DataFrame:
     """Spans to remove: those each block has settled, and those that
-    ``judge`` finds among the entries that all blocks sent to a slice."""
+    ``judge`` finds among the entries that all blocks sent to a slice.
+
+    The spans come packed, in one row for each slice and bucket of
+    documents, for :func:`cut_out`."""
 
     def gather(parts: pa.Table) -> pa.Table:
-        found = [pa.ipc.open_stream(p.as_buffer()).read_all() for p in parts.column("spans") if p.is_valid]
+        found = [unpacked([p]) for p in parts.column("spans") if p.is_valid]
         entries = [p for p in parts.column("blob") if p.is_valid]
         if entries:
             found.append(pa.Table.from_batches([judge(unpacked(entries))]))
-        return pa.concat_tables(found)
+        spans = pa.concat_tables(found)
+        bucket = np.mod(spans.column("version").to_numpy() ^ spans.column("doc").to_numpy(), slices)
+        return pa.Table.from_batches([dealt(spans, bucket).rename_columns(["bucket", "blob"])])
 
     exchanged = docs.select("doc", "version", "text").mapInArrow(send, "slice long, blob binary, spans binary")
-    return exchanged.groupBy("slice").applyInArrow(gather, SPANS)
+    return exchanged.groupBy("slice").applyInArrow(gather, "bucket long, blob binary")
 
 
-def merged(spans: list[dict]) -> list[tuple[int, int]]:
+def merged(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
     """Disjoint spans with gaps between them, in order."""
     out: list[tuple[int, int]] = []
-    for start, stop in sorted((s["start"], s["stop"]) for s in spans or ()):
+    for start, stop in sorted(spans):
         if out and start <= out[-1][1]:
             out[-1] = (out[-1][0], max(stop, out[-1][1]))
         else:
@@ -210,7 +238,34 @@ def merged(spans: list[dict]) -> list[tuple[int, int]]:
     return out
 
 
-def with_spans(source: DataFrame, spans: DataFrame) -> DataFrame:
-    """``source`` with the list of spans to remove from each row."""
-    lists = spans.groupBy("doc", "version").agg(F.collect_list(F.struct("start", "stop")).alias("spans"))
-    return source.join(lists, ["doc", "version"], "left").select("row", "text", "spans")
+def cut_out(
+    source: DataFrame,
+    spans: DataFrame,
+    cut: Callable[[bytes, list[tuple[int, int]]], tuple],
+    slices: int,
+    text_type: str,
+    counts: list[str],
+) -> DataFrame:
+    """Cut the spans out of the texts.
+
+    ``cut`` takes a text and its disjoint spans and returns the new text and
+    the values of ``counts``.  Texts and spans meet by bucket, a few MB of
+    text each, so a third of all documents being copies fills no bucket."""
+
+    def run(docs: pa.Table, parts: pa.Table) -> pa.Table:
+        found: dict[tuple[int, int], list[tuple[int, int]]] = {}
+        if len(parts):
+            for doc, version, start, stop in zip(*(c.to_pylist() for c in unpacked(parts.column("blob")).columns), strict=True):
+                found.setdefault((doc, version), []).append((start, stop))
+        keys = zip(docs.column("doc").to_pylist(), docs.column("version").to_pylist(), strict=True)
+        texts = docs.column("text").cast(pa.large_binary()).to_pylist()
+        rows = [cut(t or b"", merged(found.get(k, []))) for t, k in zip(texts, keys, strict=True)]
+        text, *numbers = zip(*rows, strict=True) if rows else [()] * (len(counts) + 1)
+        new = [pa.array(text, getattr(pa, text_type)()), *(pa.array(n, pa.int64()) for n in numbers)]
+        return pa.table([docs.column("row"), *new], ["row", "text", *counts])
+
+    bucket = F.pmod(F.col("version").bitwiseXOR(F.col("doc")), F.lit(slices)).alias("bucket")
+    keyed = source.select("row", "doc", "version", "text", bucket)
+    kinds = [F.lit(None).cast(text_type).alias("text"), *(F.lit(0).cast("long").alias(c) for c in counts)]
+    schema = source.select("row", *kinds).schema
+    return keyed.groupBy("bucket").cogroup(spans.groupBy("bucket")).applyInArrow(run, schema)

@@ -26,10 +26,11 @@ from .suffixes import suffix_array
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # Working arrays take some 60 times a block's bytes.
-BLOCK_BYTES = 3 << 20
+BLOCK_BYTES = 2 << 20
 
-# Suffixes sorted at a time; whole groups stay together.
-SORTED_BYTES = 1 << 18
+# Bytes sorted at a time, few enough for the processor's cache; pieces that
+# share an anchor stay together.
+SORTED_BYTES = 1 << 13
 
 
 def least_of(values: np.ndarray, size: int) -> np.ndarray:
@@ -182,19 +183,13 @@ def drop_repeated_substrings(
                 held, size = [], 0
         return pa.Table.from_batches(settled).combine_chunks().to_batches()[0] if any(map(len, settled)) else settled[0]
 
-    found = materialize(repeats.settle(source, send, judge), "repeated-substrings")
+    found = materialize(repeats.settle(source, send, judge, slices), "repeated-substrings")
 
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block, texts in text_blocks(batches, "text"):
-            kept, counts = [], []
-            for text, removed in zip(texts, map(repeats.merged, block.column("spans").to_pylist()), strict=True):
-                edges = [0, *(x for span in removed for x in span), len(text)]
-                kept.append(b"".join(text[a:b] for a, b in zip(edges[::2], edges[1::2], strict=True)))
-                counts.append((len(text), len(text) - len(kept[-1]), len(removed)))
-            columns = [pa.array(c, pa.int64()) for c in zip(*counts, strict=True)]
-            yield pa.record_batch([block.column("row"), pa.array(kept, pa.binary()), *columns], ["row", "text", *names])
+    def cut(text: bytes, removed: list[tuple[int, int]]) -> tuple[bytes, int, int, int]:
+        edges = [0, *(x for span in removed for x in span), len(text)]
+        kept = b"".join(text[a:b] for a, b in zip(edges[::2], edges[1::2], strict=True))
+        return kept, len(text), len(text) - len(kept), len(removed)
 
     names = ["n_bytes", "n_removed", "n_spans"]
-    joined = repeats.with_spans(source, found)
-    schema = joined.select("row", F.lit(b"").alias("text"), *[F.lit(0).cast("long").alias(c) for c in names]).schema
-    return unboxed(joined.mapInArrow(cut, schema), docs.columns, **{text_col: F.col("text")}, **{c: F.col(c) for c in names})
+    kept = repeats.cut_out(source, found, cut, slices, "binary", names)
+    return unboxed(kept, docs.columns, **{text_col: F.col("text")}, **{c: F.col(c) for c in names})

@@ -39,52 +39,53 @@ def suffix_array(symbols: np.ndarray) -> np.ndarray:
     size_ = np.zeros(n + 2, np.int64)
     size_[starts] = sizes_
     # A group is named by its first position in ``order``, so names compare
-    # like groups.
+    # like groups.  Index -1 is the end of the text, whose group is lowest:
+    # it also stands before the first suffix, where pointers end.
     order, group, place, size = order_.tolist(), group_.tolist(), place_.tolist(), size_.tolist()
     lower = [-1] * (n + 1)
 
     end = n + 1
     while end > 1:
-        name = group[order[end - 1]]
-        members = order[name:end]
+        i = order[end - 1]
+        name = group[i]
+        if name == end - 1:
+            end = name
+            j = i - 1
+            while group[j] >= name:
+                j = lower[j]
+            lower[i] = j
+            if j >= 0:
+                g = group[j]
+                if size[g] > 1:
+                    # What _raise does, for one suffix.
+                    size[g] = last = size[g] - 1
+                    last += g
+                    at, other = place[j], order[last]
+                    order[at], order[last] = other, j
+                    place[other], place[j] = at, last
+                    group[j], size[last] = last, 1
+            continue
+        members = sorted(order[name:end])
         end = name
-        if len(members) > 1:
-            members.sort()
         pointed = []
         for i in members:
             j = i - 1
-            while j >= 0 and group[j] >= name:
+            while group[j] >= name:
                 j = lower[j]
             lower[i] = j
             if j >= 0:
                 pointed.append(j)
-        if not pointed:
-            continue
-        if len(pointed) == 1:
-            waves = [pointed]
+        # Suffixes with more pointers are followed by more repetitions of
+        # what the group has in common, and rise higher.
+        times = Counter(pointed)
+        if len(times) == len(pointed):
+            _raise(pointed, order, group, place, size)
         else:
-            times = Counter(pointed)
-            most = max(times.values())
-            waves = [list(times)] if most == 1 else []
-            if most > 1:
-                by_times: dict[int, list[int]] = {}
-                for j, count in times.items():
-                    by_times.setdefault(count, []).append(j)
-                waves = [by_times[c] for c in sorted(by_times, reverse=True)]
-        for wave in waves:
-            # Move the wave's suffixes to the end of their groups ...
-            old = [group[j] for j in wave]
-            for j, g in zip(wave, old, strict=True):
-                size[g] -= 1
-                last, at = g + size[g], place[j]
-                other = order[last]
-                order[at], order[last] = other, j
-                place[other], place[j] = at, last
-            # ... and make those from one group a group of their own.
-            new = [g + size[g] for g in old]
-            for j, g in zip(wave, new, strict=True):
-                group[j] = g
-                size[g] += 1
+            waves: dict[int, list[int]] = {}
+            for j, count in times.items():
+                waves.setdefault(count, []).append(j)
+            for count in sorted(waves, reverse=True):
+                _raise(waves[count], order, group, place, size)
 
     head = list(range(n + 2))
     result = [-1] * (n + 1)
@@ -93,10 +94,27 @@ def suffix_array(symbols: np.ndarray) -> np.ndarray:
     placed[n] = 1
     for i in range(n + 1):
         j = result[i] - 1
-        while j >= 0 and not placed[j]:
+        while not placed[j]:
             g = group[j]
             result[head[g]] = j
             head[g] += 1
             placed[j] = 1
             j = lower[j]
     return np.array(result[1:], np.int64)
+
+
+def _raise(wave: list[int], order: list[int], group: list[int], place: list[int], size: list[int]) -> None:
+    """Put the suffixes of ``wave`` that share a group into a new group of
+    their own, just above the rest of the old one."""
+    old = [group[j] for j in wave]
+    for j, g in zip(wave, old, strict=True):
+        size[g] = left = size[g] - 1
+        last, at = g + left, place[j]
+        if at != last:
+            other = order[last]
+            order[at], order[last] = other, j
+            place[other], place[j] = at, last
+    new = [g + size[g] for g in old]
+    for j, g in zip(wave, new, strict=True):
+        group[j] = g
+        size[g] += 1
