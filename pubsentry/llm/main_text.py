@@ -273,10 +273,13 @@ def extract_main_text(
     text.  Practice pages borrow their words from the ``practice_texts``
     pages with the lowest hashes of id and html (of each its first 20,000
     characters), so the model is the same on every run.  A null or empty page has an empty text."""
-    lowest = F.xxhash64(id_col, F.col(html_col))
-    some = pages.where(F.length(html_col) > 0).select(lowest.alias("at"), F.substring(html_col, 1, 20_000).alias("html"))
-    borrowed = [r[1] for r in some.orderBy("at", "html").limit(practice_texts).collect()]
-    texts = [b.text.split() for source in borrowed for b in page_blocks(source)]
+    full = pages.where(F.length(html_col) > 0).select(
+        F.xxhash64(id_col, html_col).alias("at"), F.substring(html_col, 1, 20_000).alias("html")
+    )
+    # First the hashes alone, so that no task sends pages that are not used.
+    lowest = F.broadcast(full.select("at").distinct().orderBy("at").limit(practice_texts))
+    borrowed = full.join(lowest, "at").groupBy("at").agg(F.min("html")).orderBy("at").collect()
+    texts = [b.text.split() for _, source in borrowed for b in page_blocks(source)]
     labeller = practised(texts or [["text"]])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
