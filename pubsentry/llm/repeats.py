@@ -38,18 +38,25 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(32))
 
 
+# Odd bases of the window hashes, by seed.
+BASES = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0xD6E8FEB86659FD93)
+
+
 def window_hashes(hashes: np.ndarray, size: int, seed: int = 0) -> np.ndarray:
-    """Hash of every run of ``size`` consecutive values, by doubling."""
-    out, done, power, width = None, 0, mix(hashes + np.uint64(seed)), 1
+    """Hash of every run of ``size`` consecutive values.
+
+    The values are the digits of a number to a large base, put together by
+    doubling the length of the runs."""
+    base, out, done, power, width = BASES[seed], None, 0, hashes, 1
     while True:
+        shift = np.uint64(pow(base, width, 1 << 64))
         if size & width:
-            part = power[done:] if done else power
-            out = part if out is None else mix(out[: len(part)] * np.uint64(0x9E3779B97F4A7C15) + part)
+            part = power[done:]
+            out = part if out is None else out[: len(part)] * shift + part
             done += width
         if done == size:
-            return out[: max(0, len(hashes) - size + 1)]
-        left = power[: max(0, len(power) - width)]
-        power, width = mix(left * np.uint64(0xC2B2AE3D27D4EB4F) + power[width:]), 2 * width
+            return mix(out[: max(0, len(hashes) - size + 1)])
+        power, width = power[: max(0, len(power) - width)] * shift + power[width:], 2 * width
 
 
 def short(hashes: np.ndarray) -> np.ndarray:

@@ -103,7 +103,7 @@ def drop_repeated_substrings(
     docs: DataFrame,
     *,
     window: int = 50,
-    anchor: int = 20,
+    anchor: int = 24,
     filter_bits: int = 1 << 28,
     id_col: str = "doc_id",
     text_col: str = "text",
