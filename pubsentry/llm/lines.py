@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..session import materialize
-from .rows import ASCII_SPACE, ASCII_UPPER, boxed, doc_key, unboxed
+from .rows import ASCII_SPACE, ASCII_UPPER, boxed, doc_key, text_version, unboxed
 
 
 def dedup_lines(
@@ -39,7 +39,7 @@ def dedup_lines(
     source = docs.select(
         boxed(docs.drop(text_col)),
         doc_key(id_col).alias("doc"),
-        F.xxhash64(text).alias("version"),
+        text_version(text_col).alias("version"),
         F.split(text, "\n", -1).alias("lines"),
     )
     key = F.translate(F.btrim("line", F.lit(ASCII_SPACE)), ASCII_UPPER, ASCII_UPPER.lower())

@@ -24,7 +24,7 @@ from pyspark import Broadcast, cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .rows import boxed, doc_key, text_blocks
+from .rows import boxed, doc_key, text_blocks, text_version
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -120,9 +120,8 @@ def dealt(table: pa.Table, slice_: np.ndarray) -> pa.RecordBatch:
 def sources(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """Rows as ``(row, doc, version, text)``; rows that repeat an id and
     text have the same ``doc`` and ``version`` and the same repeats."""
-    version = F.xxhash64(F.coalesce(F.col(text_col), F.lit("")))
     return docs.select(
-        boxed(docs.drop(text_col)), doc_key(id_col).alias("doc"), version.alias("version"), F.col(text_col).alias("text")
+        boxed(docs.drop(text_col)), doc_key(id_col).alias("doc"), text_version(text_col).alias("version"), F.col(text_col).alias("text")
     )
 
 

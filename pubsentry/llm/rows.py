@@ -38,6 +38,11 @@ def doc_key(id_col: str) -> Column:
     return F.coalesce(F.col(id_col).cast("long"), F.lit(NO_ID))
 
 
+def text_version(text_col: str) -> Column:
+    """Tells texts of rows that repeat an id apart (null like empty)."""
+    return F.xxhash64(F.coalesce(F.col(text_col), F.lit("")))
+
+
 def id_or_null(key: str) -> Column:
     """Undo :func:`doc_key`."""
     return F.when(F.col(key) != NO_ID, F.col(key))

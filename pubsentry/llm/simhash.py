@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from ..operators.components import connected_components
 from ..session import materialize
-from .rows import doc_key, id_or_null, text_blocks
+from .rows import NO_ID, boxed, doc_key, id_or_null, text_blocks, text_version, unboxed
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -185,15 +185,16 @@ def chunk_masks(n: int, radius: int, bucket: int = 256) -> list[int]:
 
 
 def fingerprints(docs: DataFrame, shingle: int, id_col: str, text_col: str) -> DataFrame:
-    """``(doc, fingerprint)`` of every row."""
+    """``(doc, version, fingerprint)`` of every row; ``version`` hashes the
+    text, to tell rows that repeat an id apart."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block, texts in text_blocks(batches, "text"):
             prints = np.array([fingerprint(t, shingle) for t in texts], np.uint64).view(np.int64)
-            yield pa.record_batch([block.column("doc"), pa.array(prints)], ["doc", "fingerprint"])
+            yield pa.record_batch([*block.columns[:2], pa.array(prints)], ["doc", "version", "fingerprint"])
 
-    narrow = docs.select(doc_key(id_col).alias("doc"), F.col(text_col).alias("text"))
-    return narrow.mapInArrow(run, "doc long, fingerprint long")
+    narrow = docs.select(doc_key(id_col).alias("doc"), text_version(text_col).alias("version"), F.col(text_col).alias("text"))
+    return narrow.mapInArrow(run, "doc long, version long, fingerprint long")
 
 
 def fingerprint_links(prints: DataFrame, max_bits: int, max_bucket: int = 4096) -> DataFrame:
@@ -256,6 +257,27 @@ def fingerprint_links(prints: DataFrame, max_bits: int, max_bucket: int = 4096)
     return together.select("bucket", "fingerprint").mapInArrow(compare, "a long, b long")
 
 
+def fingerprint_groups(
+    docs: DataFrame, shingle: int, max_bits: int, id_col: str, text_col: str
+) -> tuple[DataFrame, DataFrame]:
+    """The fingerprint of every row, and for each fingerprint its group's
+    ``first`` row: that with the smallest id, one without an id coming last."""
+    prints = materialize(fingerprints(docs, shingle, id_col, text_col), "simhash-prints")
+    row = F.struct((F.col("doc") == NO_ID).alias("nameless"), "doc", "version")
+    # Exact copies are one row from here on, however many there are.
+    distinct = materialize(prints.groupBy("fingerprint").agg(F.min(row).alias("first")), "simhash-distinct")
+    links = fingerprint_links(distinct.select("fingerprint"), max_bits)
+    sets = connected_components(links, "a", "b").withColumnRenamed("node", "fingerprint")
+    member = materialize(
+        distinct.join(sets, "fingerprint", "left").select(
+            "fingerprint", "first", F.coalesce("component", "fingerprint").alias("set")
+        ),
+        "simhash-sets",
+    )
+    least = materialize(member.groupBy("set").agg(F.min("first").alias("first")), "simhash-least")
+    return prints, materialize(member.select("fingerprint", "set").join(least, "set").drop("set"), "simhash-groups")
+
+
 def near_duplicates(
     docs: DataFrame,
     *,
@@ -273,21 +295,30 @@ def near_duplicates(
     other.  Null ids are ignored when the smallest id is sought; a group of
     only null ids has a null ``component_id``.  An empty table gives an
     empty result."""
-    prints = materialize(fingerprints(docs, shingle, id_col, text_col), "simhash-prints")
-    first = F.min(id_or_null("doc"))
-    distinct = materialize(prints.groupBy("fingerprint").agg(first.alias("first")), "simhash-distinct")
-    links = fingerprint_links(distinct.select("fingerprint"), max_bits)
-    sets = connected_components(links, "a", "b").withColumnRenamed("node", "fingerprint")
-    member = materialize(
-        distinct.join(sets, "fingerprint", "left").select(
-            "fingerprint", "first", F.coalesce("component", "fingerprint").alias("set")
-        ),
-        "simhash-sets",
-    )
-    least = materialize(member.groupBy("set").agg(F.min("first").alias("component_id")), "simhash-least")
-    named = materialize(member.join(least, "set").select("fingerprint", "component_id"), "simhash-groups")
-    return prints.join(named, "fingerprint").select(
+    prints, groups = fingerprint_groups(docs, shingle, max_bits, id_col, text_col)
+    return prints.join(groups, "fingerprint").select(
         id_or_null("doc").alias(id_col),
         F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"),
-        "component_id",
+        id_or_null("first.doc").alias("component_id"),
+    )
+
+
+def drop_near_duplicates(
+    docs: DataFrame,
+    *,
+    shingle: int = 4,
+    max_bits: int = 4,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+) -> DataFrame:
+    """One row of each group of :func:`near_duplicates`, with all columns:
+    that with the smallest id, or any one where no row of a group has an id.
+    Of rows that repeat both id and text one stays."""
+    _, groups = fingerprint_groups(docs, shingle, max_bits, id_col, text_col)
+    first = materialize(groups.select("first.doc", "first.version").distinct(), "simhash-first")
+    rows = docs.select(
+        boxed(docs.drop(text_col)), F.col(text_col).alias("text"), doc_key(id_col).alias("doc"), text_version(text_col).alias("version")
     )
+    # The join deals rows by the same columns that single out repeated rows.
+    kept = rows.join(first, ["doc", "version"], "left_semi").dropDuplicates(["doc", "version"])
+    return unboxed(kept, docs.columns, **{text_col: F.col("text")})

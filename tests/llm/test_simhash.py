@@ -88,3 +88,13 @@ def test_null_and_repeated_ids_and_no_rows(spark):
     got = sorted((str(r.doc_id), str(r.component_id)) for r in simhash.near_duplicates(docs).collect())
     assert got == [("7", "7"), ("7", "7"), ("None", "7"), ("None", "None")]
     assert simhash.near_duplicates(docs.limit(0)).count() == 0
+
+
+def test_one_row_of_each_group_stays(spark):
+    a, b, c = "a b c d e f", "q r s t u v w", "k l m n o p"
+    rows = [(5, a), (3, a), (3, a), (None, a), (None, b), (None, b), (9, c), (9, "other words that stay here")]
+    got = simhash.drop_near_duplicates(frame(spark, rows).withColumnRenamed("lang", "doc"))
+    assert got.columns == ["doc_id", "text", "doc", "source", "n_chars"]
+    assert sorted((str(r.doc_id), r.text) for r in got.collect()) == [
+        ("3", a), ("9", c), ("9", "other words that stay here"), ("None", b)
+    ]
