@@ -18,7 +18,7 @@ from pubsentry.llm.contamination import find_contamination
 from pubsentry.llm.lines import dedup_lines
 from pubsentry.llm.quality import score_quality
 from pubsentry.llm.queries import TOKENIZER
-from pubsentry.llm.simhash import near_duplicates
+from pubsentry.llm.simhash import drop_near_duplicates
 from pubsentry.session import materialize
 from pubsentry.sources.tables import read_table
 
@@ -37,9 +37,7 @@ def without_common_lines(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The document with the smallest id of each near-duplicate group."""
-    groups = near_duplicates(docs)
-    first = materialize(groups.where("doc_id <=> component_id").select("doc_id").distinct(), "first-copies")
-    return docs.join(first, docs["doc_id"].eqNullSafe(first["doc_id"]), "left_semi").dropDuplicates(["doc_id"])
+    return drop_near_duplicates(docs)
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
