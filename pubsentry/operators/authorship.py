@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions import text, udfs
+from ..session import materialize
 
 AUTHOR_THRESHOLD = 80.0
 
@@ -48,8 +49,11 @@ def closest_piece(pieces, scores, best) -> Column:
 
 
 def papers_with_owner(current_profiles: DataFrame, current_papers: DataFrame) -> DataFrame:
-    """Current papers that have a current profile, with the owner's name."""
-    owners = current_profiles.select("scholar_id", F.col("name").alias("owner_name"))
+    """Current papers that have a current profile, with the owner's name.
+
+    The owners are written first, so both sides of the join are plain
+    exchanges and Spark can split the papers of a very large account."""
+    owners = materialize(current_profiles.select("scholar_id", F.col("name").alias("owner_name")), "owners")
     return current_papers.join(owners, "scholar_id", "inner")
 
 

@@ -75,14 +75,17 @@ def match_affiliation(
     )
 
 
-def searched_hits(hits: DataFrame, targets: DataFrame, limit: int) -> DataFrame:
-    """The first ``limit`` hits (by hit_rank) of the query of each target.
+def searched_hits(hits: DataFrame, targets: DataFrame, limit: int | None) -> DataFrame:
+    """The first ``limit`` hits (by hit_rank) of the query of each target,
+    or all of them without a limit.
 
     Queries that are not a target text are ignored.  Targets are a short,
     size-checked list, so the filter is an ``isin`` on a literal list."""
     tl = require_targets(targets)
     queries = [t for t, _ in tl]
     wanted = hits.where(F.col("query").isin(queries)).select("query", "hit_rank", "scholar_id")
+    if limit is None:
+        return wanted
     return first_n_per_group(wanted, ["query"], [F.col("hit_rank")], limit)
 
 
@@ -91,7 +94,7 @@ def screen_hits(
     targets: DataFrame,
     current_profiles: DataFrame,
     exclusion_keys: DataFrame | None,
-    limit: int = DEFAULT_CANDIDATE_LIMIT,
+    limit: int | None = DEFAULT_CANDIDATE_LIMIT,
     threshold: float = AFFILIATION_THRESHOLD,
     student_marker: str = STUDENT_MARKER,
 ) -> DataFrame:

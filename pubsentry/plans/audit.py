@@ -1,6 +1,8 @@
 """The authorship audit: which papers on a staff profile look foreign?
 
-Pipeline (all lazy DataFrame transformations; Spark plans and runs it):
+Pipeline (DataFrame transformations; short lists and bounded counts are
+fetched while it is built, and rows that feed several steps are written
+once):
 
 1. **Population.**  Either the first N hits of each target's search,
    screened (:func:`pubsentry.operators.screening.screen_hits`), or every
@@ -19,8 +21,8 @@ Pipeline (all lazy DataFrame transformations; Spark plans and runs it):
    ``TIDAK``.
 
 The two standing audits are this one function with other arguments: ``audit_with_exclusions`` (exclusion list, 1000 candidates, all
-years, raw year) and ``audit_recent_years`` (no exclusion list, 5
-candidates, years 2022-2025 with normalised year labels).
+years, raw year) and ``audit_recent_years`` (no exclusion list, all
+candidates and listed papers, years 2022-2025 with normalised year labels).
 """
 
 from __future__ import annotations
@@ -79,7 +81,7 @@ AUDIT_BIB_FIELDS = ("title", "author", "journal", "year")
 
 @dataclass
 class AuditOptions:
-    limit: int = screening.DEFAULT_CANDIDATE_LIMIT
+    limit: int | None = screening.DEFAULT_CANDIDATE_LIMIT
     pub_cap: int | None = DEFAULT_PUB_CAP
     use_exclusions: bool = True
     year_range: tuple[int, int] | None = None
@@ -94,7 +96,9 @@ class AuditOptions:
 
 
 FLAGSHIP = AuditOptions()
-RECENT_YEARS = AuditOptions(limit=5, use_exclusions=False, year_range=(2022, 2025), normalise_year=True)
+RECENT_YEARS = AuditOptions(
+    limit=None, pub_cap=None, use_exclusions=False, year_range=(2022, 2025), normalise_year=True
+)
 
 
 @dataclass
@@ -224,8 +228,16 @@ def year_label(raw: Column) -> Column:
 
 
 def listed_rows(inp: AuditInputs, population: DataFrame, opts: AuditOptions) -> DataFrame:
-    """Listed stubs (capped) of the population with the owner's fields."""
-    stubs = listed_stubs(population, inp.pub_stubs, opts.pub_cap)
+    """Listed stubs (capped) of the population with the owner's fields.
+
+    Without a cap the population is written first and joined once: both
+    sides are then plain exchanges, and Spark splits the rows of an account
+    that lists a large part of all papers over many tasks."""
+    if opts.pub_cap is None:
+        population = materialize(population, "audit-population")
+        stubs = inp.pub_stubs.select("scholar_id", "pub_pos", "pub_id")
+    else:
+        stubs = listed_stubs(population, inp.pub_stubs, opts.pub_cap)
     return stubs.join(population, "scholar_id", "inner").select(
         "scholar_id",
         "pub_pos",

@@ -14,6 +14,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..session import materialize
 from ..sources import sinks
 from . import audit as audit_plan
 
@@ -68,10 +69,13 @@ def resume_audit(
 ) -> DataFrame:
     """The flagship audit in restartable batches of profiles.
 
-    1. The papers to judge (screened population x capped stubs x current
-       papers) are written once, partitioned by a hash batch of scholar_id.
+    1. The passing profiles are dealt into ``n_batches`` batches, and the
+       papers to judge (their capped stubs x current papers) are written
+       once, partitioned by batch.  The dealing is stored with them: a
+       restart keeps it, whatever ``n_batches`` it is given.
     2. Each batch reads only its partition, is judged, written to its own
-       part folder and then recorded as finished, with its scholar_ids.
+       part folder and then recorded as finished, with all its scholar_ids,
+       also of profiles without papers.
     3. When every batch is finished, the parts are published as the report.
 
     A restart on the same inputs and folder skips finished batches, and a
@@ -79,14 +83,20 @@ def resume_audit(
     pub_id) is lost or repeated."""
     work_dir = work_dir.rstrip("/")
     staged_root = f"{work_dir}/to_judge"
+    profiles_root = f"{work_dir}/profiles"
     staged = sinks.current_location(spark, staged_root)
     if staged is None:
-        population = audit_plan.searched_population(inp, opts)
-        rows = audit_plan.papers_to_judge(inp, population, opts)
-        rows = rows.withColumn("batch", F.pmod(F.xxhash64("scholar_id"), F.lit(n_batches)).cast("int"))
+        batch = F.pmod(F.xxhash64("scholar_id"), F.lit(n_batches)).cast("int")
+        population = materialize(audit_plan.searched_population(inp, opts), "audit-population")
+        dealt = population.select("scholar_id", batch.alias("batch"), F.lit(n_batches).alias("n_batches"))
+        sinks.publish(spark, dealt, profiles_root)
+        rows = audit_plan.papers_to_judge(inp, population, opts).withColumn("batch", batch)
         staged = f"{staged_root}/rows-{uuid.uuid4().hex}"
-        rows.repartition("batch").write.partitionBy("batch").parquet(staged)
+        rows.write.partitionBy("batch").parquet(staged)
         sinks.switch_to(spark, staged_root, staged)
+    profiles = sinks.read_current(spark, profiles_root)
+    first = profiles.select("n_batches").first()
+    n_batches = first.n_batches if first else 0
     done = 0
     for b in range(n_batches):
         record_root = f"{work_dir}/finished/batch={b}"
@@ -99,7 +109,7 @@ def resume_audit(
         # finished, so an interrupted attempt is simply never read.
         part = f"{work_dir}/parts/batch={b}-{uuid.uuid4().hex}"
         audit_plan.report(audit_plan.judge(inp, rows, opts)).write.parquet(part)
-        ids = spark.read.parquet(part).select("scholar_id").distinct().withColumn("part", F.lit(part))
+        ids = profiles.where(F.col("batch") == b).select("scholar_id", F.lit(part).alias("part"))
         sinks.publish(spark, ids, record_root)
         done += 1
     report_root = f"{work_dir}/report"

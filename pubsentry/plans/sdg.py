@@ -188,4 +188,4 @@ def sdg_keyword_counts(t: Tables) -> DataFrame:
     per = papers.select(
         "pub_id", pub_year_int(F.col("bib.pub_year")).alias("year"), F.explode(found).alias("keyword")
     ).where(F.col("year").isNotNull())
-    return per.groupBy("keyword", "year").agg(F.count_distinct("pub_id").alias("n_papers"))
+    return per.groupBy("keyword", "year").agg(F.count("*").alias("n_papers"))

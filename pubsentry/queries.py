@@ -1,8 +1,8 @@
 """Ready-to-run jobs over a folder of snapshot tables.
 
 Every function takes a Spark session and the folder holding the tables
-(``<name>.parquet`` each) and returns a DataFrame; nothing is collected to
-the driver.  Parameters default to the audit office's standing settings.
+(``<name>.parquet`` each) and returns a DataFrame.  Only short lists of
+checked size are fetched while a plan is built.  Parameters default to the audit office's standing settings.
 Jobs that keep state (streams, restartable and refreshed reports) work in a
 fresh folder under the session's checkpoint folder.
 """
@@ -21,8 +21,8 @@ from .sources import lists
 from .sources.tables import Tables, table_path
 from .streaming import jobs as stream_jobs
 
-REFRESH_CUT = "2025-07-01 00:00:00"
-NEW_PROFILE_CUT = "2025-01-01 00:00:00"
+REFRESH_CUT = "2025-07-01 00:00:00+00:00"
+NEW_PROFILE_CUT = "2025-01-01 00:00:00+00:00"
 
 
 def _t(spark: SparkSession, base_dir: str) -> Tables:
@@ -243,7 +243,7 @@ def audit_with_exclusions(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def audit_recent_years(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The audit of papers from 2022 to 2025: first 5 hits per target, no
+    """The audit of papers from 2022 to 2025: all hits and listed papers, no
     exclusion list, normalised year labels."""
     return audit_plan.audit(_inputs(spark, base_dir), audit_plan.RECENT_YEARS)
 

@@ -665,12 +665,12 @@ ORDER BY accuracy DESC, threshold LIMIT 1
 def _audit_recent_sql() -> str:
     """The 2022-2025 audit: first 5 hits per target, no exclusion list,
     normalised year labels."""
-    screened = _SCREENED.replace("WHERE rn <= 1000", "WHERE rn <= 5").replace(
+    screened = _SCREENED.replace("WHERE rn <= 1000", "WHERE true").replace(
         "             WHEN c.name IS NULL THEN 'missing_name'\n", ""
     ).replace(
         f"             WHEN {STRIP('lower(c.name)')} IN (SELECT name_key FROM ex) THEN 'excluded_name'\n", ""
     )
-    body = _audit_sql(_SEARCHED_POP, 100, year_range=(2022, 2025))
+    body = _audit_sql(_SEARCHED_POP, None, year_range=(2022, 2025))
     return f"WITH {screened}, {body} SELECT {_REPORT_COLS} FROM rep"
 
 

@@ -10,7 +10,6 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from ..functions import text
 from ..session import path_exists
@@ -18,8 +17,6 @@ from .tables import empty_table
 
 log = logging.getLogger(__name__)
 
-EXCLUSION_KEY_SCHEMA = T.StructType([T.StructField("name_key", T.StringType())])
-
 
 def exclusion_keys(exclusions: DataFrame) -> DataFrame:
     """Distinct lower-cased, stripped names to exclude.  NULL and ``''`` are
@@ -32,19 +29,24 @@ def exclusion_keys(exclusions: DataFrame) -> DataFrame:
     )
 
 
-def load_exclusions(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
-    """Read an exclusion list (column ``nama``) and return its keys.
+def read_exclusions(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
+    """Read an exclusion list (column ``nama``) as typed.
 
     A missing file or a file without ``nama`` excludes nobody: the result is
     empty and a warning is logged, so the audit still runs."""
     if not path_exists(spark, path):
         log.warning("exclusion list %s not found; excluding nobody", path)
-        return spark.createDataFrame([], EXCLUSION_KEY_SCHEMA)
+        return empty_table(spark, "exclusions")
     df = spark.read.format(fmt).option("header", "true").load(path)
     if "nama" not in df.columns:
         log.warning("exclusion list %s has no column 'nama'; excluding nobody", path)
-        return spark.createDataFrame([], EXCLUSION_KEY_SCHEMA)
-    return exclusion_keys(df.select(F.col("nama").cast("string")))
+        return empty_table(spark, "exclusions")
+    return df.select(F.col("nama").cast("string"))
+
+
+def load_exclusions(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
+    """The keys of an exclusion list; a missing list has none."""
+    return exclusion_keys(read_exclusions(spark, path, fmt))
 
 
 def read_roster_csv(spark: SparkSession, path: str) -> DataFrame:
@@ -97,7 +99,8 @@ def load_roster(roster: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def profile_id_from_entry(entry) -> F.Column:
     """The ``user`` query parameter of a profile URL, else the value itself."""
-    return F.coalesce(F.try_parse_url(entry, F.lit("QUERY"), F.lit("user")), entry)
+    user = F.regexp_extract(entry, r"[?&]user=([^&#]*)", 1)
+    return F.when(entry.rlike(r"^[A-Za-z][A-Za-z0-9+.-]*://") & (user != ""), user).otherwise(entry)
 
 
 def roster_from_urls(roster: DataFrame) -> DataFrame:

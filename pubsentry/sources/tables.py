@@ -150,7 +150,13 @@ class Tables:
 
     def get(self, name: str) -> DataFrame:
         if name not in self._cache:
-            self._cache[name] = read_table(self.spark, self.base_dir, name)
+            if name == "exclusions":
+                from .lists import read_exclusions
+
+                # The one list an audit can do without.
+                self._cache[name] = read_exclusions(self.spark, table_path(self.base_dir, name))
+            else:
+                self._cache[name] = read_table(self.spark, self.base_dir, name)
         return self._cache[name]
 
     def __getattr__(self, name: str) -> DataFrame:

@@ -33,6 +33,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..operators.current import latest_per_key
+from ..session import materialize
 
 BATCH = "_batch"
 DELETED = "_deleted"
@@ -61,8 +62,8 @@ class KeyedTable:
         self.schema = schema
         self.compact_every = compact_every
 
-    def _committed(self, prefix: str) -> dict[int, str]:
-        """One committed attempt folder per batch for ``prefix`` folders."""
+    def _committed(self, prefix: str, after: int = -1) -> dict[int, str]:
+        """One committed attempt folder for each batch above ``after``."""
         jvm = self.spark._jvm
         path = jvm.org.apache.hadoop.fs.Path(self.root)
         fs = path.getFileSystem(self.spark._jsc.hadoopConfiguration())
@@ -71,8 +72,8 @@ class KeyedTable:
         chosen: dict[int, str] = {}
         for st in fs.listStatus(path):
             name = st.getPath().getName()
-            if name.startswith(prefix) and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
-                batch = int(name[len(prefix):].split("-", 1)[0])
+            batch = int(name[len(prefix):].split("-", 1)[0]) if name.startswith(prefix) else -1
+            if batch > after and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
                 if batch not in chosen or name < chosen[batch].rsplit("/", 1)[1]:
                     chosen[batch] = f"{self.root}/{name}"
         return chosen
@@ -80,10 +81,10 @@ class KeyedTable:
     def _sources(self, upto: int | None = None) -> list[str]:
         """The newest compacted base (if any) and the batches after it."""
         bases = {b: p for b, p in self._committed("base=").items() if upto is None or b <= upto}
-        logs = {b: p for b, p in self._committed("b=").items() if upto is None or b <= upto}
         start = max(bases) if bases else -1
+        logs = {b: p for b, p in self._committed("b=", after=start).items() if upto is None or b <= upto}
         paths = [bases[start]] if bases else []
-        return paths + [logs[b] for b in sorted(logs) if b > start]
+        return paths + [logs[b] for b in sorted(logs)]
 
     def compact(self, batch_id: int) -> None:
         """Write the current rows as of ``batch_id`` as a new base, so later
@@ -143,11 +144,18 @@ def run_upsert_stream(
     trigger_available_now: bool = True,
 ) -> None:
     """Run ``changes`` (an ``update``-mode aggregation) through
-    ``apply_batch`` until the available input is consumed."""
+    ``apply_batch`` until the available input is consumed.
+
+    A batch is written before it is applied, as every use of it would
+    otherwise update the state again."""
+
+    def apply_once(batch: DataFrame, batch_id: int) -> None:
+        apply_batch(materialize(batch, "stream-batch"), batch_id)
+
     writer = (
         changes.writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint_dir)
-        .foreachBatch(lambda df, batch_id: apply_batch(df, batch_id))
+        .foreachBatch(apply_once)
     )
     if trigger_available_now:
         writer = writer.trigger(availableNow=True)

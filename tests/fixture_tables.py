@@ -13,8 +13,8 @@ from datetime import datetime
 
 from pubsentry.sources.tables import SCHEMAS, Tables
 
-T = "Universitas Islam Negeri Sunan Kalijaga"
-STUDENT_MARKER = "student.uin-suka.ac.id"
+T = "Universitas Islam Negeri Sunan Kalitaga"
+STUDENT_MARKER = "student.uin-tirta.example"
 TS = datetime(2025, 1, 1)
 
 
@@ -23,12 +23,12 @@ def _bib(title, author, journal, year):
 
 
 PROFILES = [
-    ("u1", "Andi Budi", T, "@uin-suka.ac.id", None, 10, TS),
+    ("u1", "Andi Budi", T, "@uin-tirta.example", None, 10, TS),
     ("u2", "Siti Aminah", f"Fakultas Sains {T} Yogyakarta", None, None, 5, TS),
-    ("u3", "Dewi Lestari", T, "@Student.UIN-Suka.ac.id", None, 1, TS),
-    ("u4", "Rahmat Hidayat", "UIN Sunan Kalijaga", "@uin-suka.ac.id", None, 1, TS),
-    ("u5", "Nur Hasanah", T, "@uin-suka.ac.id", None, 1, TS),
-    ("u6", None, T, "@uin-suka.ac.id", None, 1, TS),
+    ("u3", "Dewi Lestari", T, "@Student.UIN-Tirta.example", None, 1, TS),
+    ("u4", "Rahmat Hidayat", "UIN Sunan Kalitaga", "@uin-tirta.example", None, 1, TS),
+    ("u5", "Nur Hasanah", T, "@uin-tirta.example", None, 1, TS),
+    ("u6", None, T, "@uin-tirta.example", None, 1, TS),
 ]
 
 STUBS = {
@@ -38,14 +38,14 @@ STUBS = {
 }
 
 PAPERS = [
-    ("u1", "a1", _bib("Climate Change & Poverty", "Andi Budi and Siti Aminah", "Jurnal Sunan Kalijaga", "2024"), 12),
+    ("u1", "a1", _bib("Climate Change & Poverty", "Andi Budi and Siti Aminah", "Jurnal Sunan Kalitaga", "2024"), 12),
     ("u1", "a2", _bib("Graph Colouring", "A Budi, John Smith", "Nature", "2022"), 3),
     ("u1", "a3", _bib("Iklim Organisasi Sekolah", "A. Budi & John Smith", "Islam", "2024"), None),
     ("u1", "a4", _bib("Poverty Lines", "John Smith", "Bali", "2021"), 0),
     ("u1", "a5", None, None),
-    ("u2", "b1", _bib("Air Bersih Desa", "Aminah, Siti", "Jurnal Sunan Kalijaga", "n.d."), 1),
+    ("u2", "b1", _bib("Air Bersih Desa", "Aminah, Siti", "Jurnal Sunan Kalitaga", "n.d."), 1),
     ("u2", "b2", _bib("A Partnership Model", "S Aminah", "IEEE Access", "2024"), 7),
-    ("u2", "b3", _bib("Clean Energy", "Siti Aminah", "Sunan Kalijaga", "2026"), 0),
+    ("u2", "b3", _bib("Clean Energy", "Siti Aminah", "Sunan Kalitaga", "2026"), 0),
     ("u5", "c1", _bib("Ekonomi Hijau", "Nur Hasanah", None, "2025"), 2),
 ]
 
@@ -55,24 +55,13 @@ EXCLUSIONS = ["  NUR HASANAH ", "nur hasanah", None]
 
 ROSTER = [(" u1 ", " Dr. Andi Budi "), ("u2", "Siti Aminah"), ("u9", "Nobody")]
 
-KEYWORDS_EN = [
-    "sustainable development", "climate change", "poverty", "gender equality",
-    "clean energy", "quality education", "zero hunger", "life on land",
-    "life below water", "partnerships", "inequality", "green economy",
-    "sustainable cities", "responsible consumption", "clean water",
-]
-KEYWORDS_ID = [
-    "pembangunan berkelanjutan", "perubahan iklim", "kemiskinan", "kesetaraan gender",
-    "energi bersih", "pendidikan berkualitas", "tanpa kelaparan", "kehidupan di darat",
-    "kehidupan bawah laut", "kemitraan", "pengurangan ketimpangan",
-    "ekonomi hijau", "kota berkelanjutan", "konsumsi bertanggung jawab", "air bersih",
-    "sanitasi layak", "pertumbuhan ekonomi", "iklim", "lingkungan", "keadilan sosial",
-]
+KEYWORDS_EN = ["climate change", "poverty", "clean energy", "partnerships"]
+KEYWORDS_ID = ["air bersih", "ekonomi hijau", "iklim"]
 
 
 def tables(spark) -> Tables:
     frames = {
-        "targets": spark.createDataFrame([(T, "uin-suka.ac.id")], SCHEMAS["targets"]),
+        "targets": spark.createDataFrame([(T, "uin-tirta.example")], SCHEMAS["targets"]),
         "keywords": spark.createDataFrame(
             [(k, "en") for k in KEYWORDS_EN] + [(k, "id") for k in KEYWORDS_ID], SCHEMAS["keywords"]
         ),

@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 
 from pubsentry.functions import fuzzy
 
-T = "universitas islam negeri sunan kalijaga"
+T = "universitas islam negeri sunan kalitaga"
 
 
 def naive_lcs(a: str, b: str) -> int:
@@ -47,12 +47,12 @@ def naive_partial(a: str, b: str) -> float:
 @pytest.mark.parametrize(
     "scorer,a,b,value",
     [
-        ("token_sort", T, "sunan kalijaga universitas islam negeri", 100.0),
+        ("token_sort", T, "sunan kalitaga universitas islam negeri", 100.0),
         ("token_sort", T, T + " yogyakarta", 87.64),
         ("token_sort", T, "universitas islam negeri sunan ampel", 80.0),
         ("token_sort", T, "fakultas sains " + T + " yogyakarta", 75.0),
         ("token_sort", T, "dosen fakultas sains dan teknologi " + T, 69.03),
-        ("token_sort", T, "uin sunan kalijaga", 59.65),
+        ("token_sort", T, "uin sunan kalitaga", 59.65),
         ("token_sort", T, "", 0.0),
         ("token_set", "andi budi", "budi andi", 100.0),
         ("token_set", "andi budi", "budi", 100.0),
@@ -64,7 +64,7 @@ def naive_partial(a: str, b: str) -> float:
         ("token_set", "", "", 0.0),
         ("partial", T, "jurnal " + T, 100.0),
         ("partial", T, "islam", 100.0),
-        ("partial", T, "jurnal sunan kalijaga", 84.21),
+        ("partial", T, "jurnal sunan kalitaga", 84.21),
         ("partial", T, "bali", 75.0),
         ("partial", T, "nature", 36.36),
         ("partial", T, "", 0.0),

@@ -109,7 +109,8 @@ def test_resume_after_stop_equals_one_run(spark, sf001, flagship):
     work = new_work_dir(spark, "resume-test")
     with pytest.raises(maintenance.AuditStopped):
         maintenance.resume_audit(spark, inp, work, n_batches=5, stop_after=2)
-    rows = maintenance.resume_audit(spark, inp, work, n_batches=5).collect()
+    # The restart asks for another number of batches; the stored one holds.
+    rows = maintenance.resume_audit(spark, inp, work, n_batches=3).collect()
     keys = [(r.scholar_id, r.pub_id) for r in rows]
     assert len(keys) == len(set(keys))
     assert {k: r for k, r in zip(keys, rows)} == flagship
@@ -263,7 +264,7 @@ def test_classifier_held_out_accuracy(spark, sf001):
     assert rows
     acc = sum((r.p_foreign >= 0.5) == (r.label == 1.0) for r in rows) / len(rows)
     majority = max(sum(r.label == 1.0 for r in rows), sum(r.label == 0.0 for r in rows)) / len(rows)
-    assert acc >= majority - 0.05
+    assert acc >= majority + 0.03
 
 
 def test_near_duplicate_fallback_order_gives_same_pairs(spark, sf001, monkeypatch):
