@@ -28,7 +28,7 @@ from .rows import boxed, doc_key, text_blocks, text_version
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-BLOCK_BYTES = 12 << 20
+BLOCK_BYTES = 6 << 20
 SENT_TYPES = (pa.int64(), pa.binary(), pa.binary())
 
 
