@@ -30,7 +30,10 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 MAGIC, END = "WARC/1.1\r\n", "\r\n\r\n"
 IDENTICAL = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
-PIECE = "file string, block long, offset long, size long, successor long, page_id long, url string, record_type string, refers_to long, digest string, payload_bytes long"
+PIECE = (
+    "file string, block long, offset long, size long, successor long, page_id long, url string, "
+    "record_type string, refers_to long, digest string, payload_bytes long"
+)
 
 
 def sha1_base32(payload: Column) -> Column:
