@@ -141,28 +141,3 @@ def trigram_cosines(owner: pd.Series, pieces: pd.Series) -> pd.Series:
             row.append(v)
         out.append(row)
     return pd.Series(out)
-
-
-def qgram_prefix_udf(freq, q: int, factor: float):
-    """UDF: title key -> its prefix q-grams for similarity joins.
-
-    The distinct q-grams of a title (or ``'=' + title`` when it has none)
-    are ordered by (frequency, q-gram), q-grams missing from the table
-    counting 0, and the first ``q * floor(factor * len) + 1`` are kept.
-    ``freq`` is a broadcast variable holding a size-checked dict."""
-
-    @F.pandas_udf(T.ArrayType(T.StringType()))
-    def prefix(titles: pd.Series) -> pd.Series:
-        out = []
-        get = freq.value.get
-        for t in titles:
-            if t is None:
-                out.append(None)
-                continue
-            n = len(t) - q + 1
-            grams = {t[i : i + q] for i in range(n)} if n > 0 else {"=" + t}
-            k = q * int(factor * len(t)) + 1
-            out.append(sorted(grams, key=lambda g: (get(g, 0), g))[:k])
-        return pd.Series(out)
-
-    return prefix

@@ -4,6 +4,7 @@ by held-out accuracy on the sf0.01 tables."""
 from __future__ import annotations
 
 import math
+import os
 from collections import defaultdict
 
 import pytest
@@ -267,13 +268,57 @@ def test_classifier_held_out_accuracy(spark, sf001):
     assert acc >= majority + 0.03
 
 
-def test_near_duplicate_fallback_order_gives_same_pairs(spark, sf001, monkeypatch):
+def test_title_segments_outnumber_edits():
+    from pubsentry.operators import duplicates as d
+
+    for length in range(10, 2000):
+        edits = int(2 * 0.05 / 0.95 * length + 1e-9)
+        size = d.SEGMENT if length >= d.LONG_TITLE else d.SHORT_SEGMENT
+        assert length // (edits + 1) >= size
+
+
+def test_near_duplicates_of_made_up_titles(spark):
+    """Edits at every place of made-up titles of many lengths, and repeats."""
+    import random
+
     from pubsentry.operators import duplicates
 
-    default = {(r.pub_id_a, r.pub_id_b) for r in q.near_duplicate_titles(spark, sf001).collect()}
-    monkeypatch.setattr(duplicates, "MAX_SHIPPED_QGRAMS", 0)
-    exact = {(r.pub_id_a, r.pub_id_b) for r in q.near_duplicate_titles(spark, sf001).collect()}
-    assert exact == default
+    rng = random.Random(5)
+    titles = ["", "", "same", "same", None]
+    for length in (9, 10, 11, 19, 20, 45, 47, 48, 50, 52, 76, 200):
+        base = "".join(rng.choice("abcdefg ") for _ in range(length - 2)).strip().ljust(length, "x")
+        titles += [base, base]
+        for _ in range(12):
+            t = list(base)
+            for _ in range(rng.randint(1, max(1, length // 15))):
+                at = rng.randrange(len(t))
+                t[at : at + rng.randint(0, 1)] = rng.choice(["", "z"])
+            titles.append("".join(t))
+    rows = [("p", f"{i:04d}", (t, None)) for i, t in enumerate(titles)]
+    papers = spark.createDataFrame(rows, "scholar_id string, pub_id string, bib struct<title: string, year: string>")
+    keys = {r.pub_id: r.title_key for r in duplicates.paper_keys(papers).collect()}
+    want = {
+        (a, b): fuzzy.ratio(keys[a], keys[b]) for a in keys for b in keys if a < b and fuzzy.ratio(keys[a], keys[b]) >= 95
+    }
+    got = duplicates.near_duplicate_titles(papers).collect()
+    assert {(r.pub_id_a, r.pub_id_b): r.score for r in got} == pytest.approx(want)
+    assert len(got) == len(want)
+
+
+def test_few_titles_are_compared(spark, sf001):
+    from pubsentry.operators import current, duplicates
+
+    counts = []
+    for folder in (sf001, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")):
+        keys = duplicates.paper_keys(current.current_papers(Tables(spark, folder).publications))
+        titles = keys.groupBy("scholar_id", "title_key").agg(F.min("pub_id").alias("id"))
+        titles = titles.withColumn("len", F.length("title_key")).cache()
+        counts.append((titles.count(), duplicates.title_candidates(titles, 95.0).count()))
+        titles.unpersist()
+    # A tenth of all papers sits on one profile, so pairs grow a hundredfold;
+    # the titles compared stay within a few per title.
+    for n_titles, n_pairs in counts:
+        assert n_pairs <= 4 * n_titles
 
 
 def test_change_log_split_path_equals_plain(spark, sf001):
