@@ -56,6 +56,12 @@ def parse_int(c) -> Column:
     return F.when(s.rlike(_INT_TEXT_RE), s.try_cast("int"))
 
 
+def digits_int(c) -> Column:
+    """Integer value of a stripped text of ASCII digits only, else NULL."""
+    s = strip(c)
+    return F.when(s.rlike(r"^[0-9]+$"), s.try_cast("int"))
+
+
 def is_int_text(c) -> Column:
     """Whether the stripped text is an optional sign and ASCII digits."""
     return strip(c).rlike(_INT_TEXT_RE)

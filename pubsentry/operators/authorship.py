@@ -201,11 +201,6 @@ def match_names_by_embedding(
 # Fuller author lists from the second bibliographic source
 
 
-def _digits_year(c) -> Column:
-    s = text.strip(c)
-    return F.when(s.rlike(r"^[0-9]+$"), s.try_cast("int"))
-
-
 def enrich_author_lists(current_papers: DataFrame, biblio_records: DataFrame) -> DataFrame:
     """Attach the fullest matching record of the second source to each paper.
 
@@ -228,7 +223,7 @@ def enrich_author_lists(current_papers: DataFrame, biblio_records: DataFrame) ->
         "pub_id",
         author_pieces("bib.author").alias("pieces"),
         text.title_key(F.col("bib.title")).alias("tk"),
-        _digits_year(F.col("bib.year")).alias("yk"),
+        text.digits_int("bib.year").alias("yk"),
     )
     joined = papers.join(best, ["tk", "yk"], "left")
     n_rec = F.size("rec.authors")

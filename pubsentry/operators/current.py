@@ -225,12 +225,15 @@ def detect_new_profiles(profiles: DataFrame, as_of) -> DataFrame:
 def orphan_publications(publications: DataFrame, pub_stubs: DataFrame) -> DataFrame:
     """Fetched papers whose pub_id is on no profile's list, aggregated per
     pub_id before the anti join so the join carries one row per paper."""
-    per_paper = publications.groupBy("pub_id").agg(
+    return fetched_rows(publications).join(pub_stubs.select("pub_id"), "pub_id", "left_anti")
+
+
+def fetched_rows(publications: DataFrame) -> DataFrame:
+    """Per paper: the profile of its latest fetch and its number of rows."""
+    return publications.groupBy("pub_id").agg(
         F.max_by("scholar_id", "fetched_at").alias("scholar_id"),
         F.count("*").alias("n_rows"),
     )
-    listed = pub_stubs.select("pub_id")
-    return per_paper.join(listed, "pub_id", "left_anti").select("pub_id", "scholar_id", "n_rows")
 
 
 def fetch_coverage(pub_stubs: DataFrame, publications: DataFrame) -> DataFrame:

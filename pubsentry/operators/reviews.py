@@ -18,11 +18,11 @@ DOUBTFUL = "MERAGUKAN"
 
 
 def latest_reviews(reviews: DataFrame) -> DataFrame:
-    """One row per (scholar_id, pub_id): verdict and reviewed_at of the
-    latest review."""
+    """One row per (scholar_id, pub_id): verdict, reviewed_at and review_id of
+    the latest review."""
     agg = reviews.groupBy("scholar_id", "pub_id").agg(
         F.max_by(
-            F.struct("verdict", "reviewed_at"), F.struct("reviewed_at", "review_id")
+            F.struct("verdict", "reviewed_at", "review_id"), F.struct("reviewed_at", "review_id")
         ).alias("r")
     )
     return agg.select(
@@ -30,20 +30,76 @@ def latest_reviews(reviews: DataFrame) -> DataFrame:
         "pub_id",
         text.strip(F.lower(F.col("r.verdict"))).alias("verdict"),
         F.col("r.reviewed_at").alias("reviewed_at"),
+        F.col("r.review_id").alias("review_id"),
     )
 
 
-def merge_review_verdicts(report: DataFrame, reviews: DataFrame) -> DataFrame:
-    """Each audit row with its latest verdict and whether the audit agreed."""
-    latest = latest_reviews(reviews)
-    rows = report.select("scholar_id", "pub_id", "status", "name_match", "venue_match").join(
-        latest, ["scholar_id", "pub_id"], "left"
+VERDICT_COLUMNS = {"verdict": "string", "reviewed_at": "timestamp", "review_id": "long"}
+
+
+def reviewable(report: DataFrame) -> DataFrame:
+    """An audit report as the committee's table: the audit's findings, and
+    empty columns for the latest verdict on each paper."""
+    return report.select(
+        "scholar_id",
+        "pub_id",
+        "title",
+        "name_match",
+        "venue_match",
+        F.col("status").alias("audit_status"),
+        *[F.lit(None).cast(t).alias(c) for c, t in VERDICT_COLUMNS.items()],
+    )
+
+
+def upsert_verdicts(stored: DataFrame, reviews: DataFrame) -> DataFrame:
+    """The committee's table with a batch of reviews written in.
+
+    A review replaces an older one of the same paper and never a newer one,
+    so batches can come in any order and more than once.  Reviews of papers
+    outside the report add no row."""
+    latest = latest_reviews(reviews).select(
+        "scholar_id", "pub_id", F.struct("reviewed_at", "review_id", "verdict").alias("new")
+    )
+    old = F.struct("reviewed_at", "review_id")
+    newer = F.col("new").isNotNull() & (
+        F.col("reviewed_at").isNull() | (F.struct("new.reviewed_at", "new.review_id") > old)
     )
+    kept = [c for c in stored.columns if c not in VERDICT_COLUMNS]
+    return stored.join(latest, ["scholar_id", "pub_id"], "left").select(
+        *kept, *[F.when(newer, F.col(f"new.{c}")).otherwise(F.col(c)).alias(c) for c in VERDICT_COLUMNS]
+    )
+
+
+def agreement(stored: DataFrame) -> DataFrame:
+    """Each row of the committee's table and whether the audit agreed with
+    the verdict (NULL for ``unsure`` or no review)."""
     agrees = (
-        F.when(F.col("verdict") == "own", F.col("status") == VALID)
-        .when(F.col("verdict") == "foreign", F.col("status") == DOUBTFUL)
+        F.when(F.col("verdict") == "own", F.col("audit_status") == VALID)
+        .when(F.col("verdict") == "foreign", F.col("audit_status") == DOUBTFUL)
+    )
+    return stored.select(
+        "scholar_id",
+        "pub_id",
+        F.col("audit_status").alias("status"),
+        "name_match",
+        "venue_match",
+        "verdict",
+        "reviewed_at",
+        agrees.alias("agrees"),
+    )
+
+
+def final_status(stored: DataFrame) -> DataFrame:
+    """The final report: the committee's decision where there is one, else
+    the audit's status."""
+    decided = (
+        F.when(F.col("verdict") == "own", F.lit(VALID))
+        .when(F.col("verdict") == "foreign", F.lit(DOUBTFUL))
+        .otherwise(F.col("audit_status"))
+    )
+    return stored.select(
+        "scholar_id", "pub_id", "title", "audit_status", "verdict", "reviewed_at", decided.alias("status")
     )
-    return rows.withColumn("agrees", agrees)
 
 
 def flag_precision(merged: DataFrame) -> DataFrame:
@@ -55,16 +111,15 @@ def flag_precision(merged: DataFrame) -> DataFrame:
     return agg.withColumn("foreign_pct", F.lit(100.0) * F.col("foreign") / F.col("reviewed"))
 
 
-def review_queue(report: DataFrame, reviews: DataFrame, current_papers: DataFrame) -> DataFrame:
+def review_queue(report: DataFrame, reviews: DataFrame) -> DataFrame:
     """Doubtful rows never reviewed, most-cited first (a global sort: Spark
-    range-partitions it, so no task holds the whole queue)."""
+    range-partitions it, so no task holds the whole queue).  The report
+    carries ``num_citations``."""
     reviewed = reviews.select("scholar_id", "pub_id").distinct()
-    cites = current_papers.select("pub_id", "num_citations")
     rows = (
         report.where(F.col("status") == DOUBTFUL)
-        .select("scholar_id", "pub_id", "title", "name_match", "venue_match")
+        .select("scholar_id", "pub_id", "title", "name_match", "venue_match", "num_citations")
         .join(reviewed, ["scholar_id", "pub_id"], "left_anti")
-        .join(cites, "pub_id", "left")
     )
     return rows.select(
         "scholar_id",

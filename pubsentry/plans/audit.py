@@ -252,8 +252,11 @@ def listed_rows(inp: AuditInputs, population: DataFrame, opts: AuditOptions) ->
 def attach_papers(listed: DataFrame, papers: DataFrame, opts: AuditOptions) -> DataFrame:
     """Join listed rows to their current paper (inner: unfetched stubs drop
     out here and are reported as rejects) and flatten the paper fields."""
-    rows = listed.join(papers.select("pub_id", "bib"), "pub_id", "inner").select(
+    cited = [c for c in papers.columns if c == "num_citations"]
+    rows = listed.join(papers.select("pub_id", "bib", *cited), "pub_id", "inner").select(
         *listed.columns,
+        *cited,
+        F.col("bib.title").alias("title_raw"),
         F.coalesce(F.col("bib.title"), F.lit("No Title")).alias("title"),
         F.col("bib.author").alias("author_raw"),
         F.col("bib.year").alias("year_raw"),
@@ -283,7 +286,9 @@ def papers_of(inp: AuditInputs, pub_ids: DataFrame) -> DataFrame:
     ids = pub_ids.select("pub_id").distinct()
     ids = dims.broadcast_if_bounded(ids, dims.bounded_count(ids, MAX_BROADCAST_IDS), MAX_BROADCAST_IDS)
     rows = inp.publications.join(ids, "pub_id", "left_semi")
-    return current.current_papers(rows, ("scholar_id", "pub_id", "bib"), bib_fields=AUDIT_BIB_FIELDS)
+    return current.current_papers(
+        rows, ("scholar_id", "pub_id", "bib", "num_citations"), bib_fields=AUDIT_BIB_FIELDS
+    )
 
 
 def papers_to_judge(inp: AuditInputs, population: DataFrame, opts: AuditOptions) -> DataFrame:
@@ -324,8 +329,10 @@ def judge(inp: AuditInputs, rows: DataFrame, opts: AuditOptions) -> DataFrame:
     return rows.withColumn("status", F.when(ok, F.lit(VALID)).otherwise(F.lit(DOUBTFUL)))
 
 
-def report(judged: DataFrame) -> DataFrame:
-    """The report columns of judged rows, flags labelled YA / TIDAK."""
+def report(judged: DataFrame, *extra: str) -> DataFrame:
+    """The report columns of judged rows, flags labelled YA / TIDAK, and the
+    ``extra`` columns: ``title_raw`` and ``year_raw`` as fetched, or
+    ``num_citations``."""
     return judged.select(
         "scholar_id",
         "pub_pos",
@@ -340,25 +347,33 @@ def report(judged: DataFrame) -> DataFrame:
         text.yes_no("name_ok").alias("name_match"),
         text.yes_no("venue_ok").alias("venue_match"),
         "status",
+        *extra,
     )
 
 
-def audit(inp: AuditInputs, opts: AuditOptions = FLAGSHIP, population: DataFrame | None = None) -> DataFrame:
-    """The audit report (columns :data:`REPORT_COLUMNS`) of the searched
-    population, or of ``population`` when given."""
+def audit(
+    inp: AuditInputs, opts: AuditOptions = FLAGSHIP, population: DataFrame | None = None, extra: tuple[str, ...] = ()
+) -> DataFrame:
+    """The audit report (columns :data:`REPORT_COLUMNS`, then ``extra``) of
+    the searched population, or of ``population`` when given."""
     if population is None:
         population = searched_population(inp, opts)
-    return report(judge(inp, papers_to_judge(inp, population, opts), opts))
+    return report(judge(inp, papers_to_judge(inp, population, opts), opts), *extra)
 
 
-def audit_all(inp: AuditInputs, opts: AuditOptions | None = None, only_ids: DataFrame | None = None) -> DataFrame:
+def audit_all(
+    inp: AuditInputs,
+    opts: AuditOptions | None = None,
+    only_ids: DataFrame | None = None,
+    extra: tuple[str, ...] = (),
+) -> DataFrame:
     """Audit every screened current profile: no search step, no paper cap.
     ``only_ids`` restricts the work to some profiles (a refresh)."""
     opts = opts or AuditOptions(pub_cap=None)
     population = full_population(inp, opts)
     if only_ids is not None:
         population = population.join(only_ids, "scholar_id", "left_semi")
-    return audit(inp, opts, population)
+    return audit(inp, opts, population, extra)
 
 
 def sort_report(rep: DataFrame) -> DataFrame:

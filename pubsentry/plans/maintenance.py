@@ -14,6 +14,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..operators.reviews import upsert_verdicts
 from ..session import materialize
 from ..sources import sinks
 from . import audit as audit_plan
@@ -133,6 +134,14 @@ def _report_schema():
     )
 
 
+def write_verdicts(spark: SparkSession, reviews: DataFrame, report_root: str) -> DataFrame:
+    """Write a batch of committee reviews into the stored report under
+    ``report_root`` (see :func:`..operators.reviews.upsert_verdicts`)."""
+    stored = sinks.read_current(spark, report_root)
+    sinks.publish(spark, upsert_verdicts(stored, reviews), report_root)
+    return sinks.read_current(spark, report_root)
+
+
 def merge_snapshot(
     spark: SparkSession,
     new_rows: DataFrame,

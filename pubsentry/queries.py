@@ -13,11 +13,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .functions import text
-from .operators import authorship, current, duplicates, reviews, screening, stats, venue
+from .operators import authorship, current, duplicates, reviews, roster, screening, stats, venue, works
 from .plans import audit as audit_plan
 from .plans import maintenance, sdg
 from .session import new_work_dir
-from .sources import lists
+from .sources import lists, sinks
 from .sources.tables import Tables, table_path
 from .streaming import jobs as stream_jobs
 
@@ -38,13 +38,17 @@ def _inputs(spark: SparkSession, base_dir: str, with_biblio: bool = False) -> au
 
 
 def current_profiles(spark: SparkSession, base_dir: str) -> DataFrame:
-    """One current row per profile, the latest capture winning."""
-    return current.current_profiles(_t(spark, base_dir).profiles)
+    """The stored table of current profiles (a new one here) with all
+    captures merged in: one row per profile, the latest capture winning."""
+    captures = _t(spark, base_dir).profiles.select(*current.PROFILE_COLUMNS)
+    return maintenance.merge_snapshot(spark, captures, new_work_dir(spark, "profiles"), "scholar_id", "captured_at")
 
 
 def current_publications(spark: SparkSession, base_dir: str) -> DataFrame:
-    """One current row per paper, the latest fetch winning."""
-    return current.current_papers(_t(spark, base_dir).publications)
+    """The stored table of current papers (a new one here) with all fetches
+    merged in: one row per paper, the latest fetch winning."""
+    fetches = _t(spark, base_dir).publications.select(*current.PAPER_COLUMNS)
+    return maintenance.merge_snapshot(spark, fetches, new_work_dir(spark, "papers"), "pub_id", "fetched_at")
 
 
 def citation_growth(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -67,9 +71,10 @@ def detect_new_profiles(spark: SparkSession, base_dir: str, as_of: str = NEW_PRO
 
 def orphan_publications(spark: SparkSession, base_dir: str) -> DataFrame:
     """Fetched papers that are on no profile's publication list, with their
-    row counts."""
+    row counts.  Their rows are stored apart from the listed papers'."""
     t = _t(spark, base_dir)
-    return current.orphan_publications(t.publications, t.pub_stubs)
+    _, orphans = maintenance.quarantine_orphans(spark, t.publications, t.pub_stubs, new_work_dir(spark, "fetched"))
+    return current.fetched_rows(orphans)
 
 
 def fetch_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -329,8 +334,6 @@ def refresh_audit_report(spark: SparkSession, base_dir: str, cut: str = REFRESH_
         exclusions=t.exclusions,
     )
     root = new_work_dir(spark, "audit-report")
-    from .sources import sinks
-
     sinks.publish(spark, audit_plan.audit_all(before), root)
     return maintenance.refresh_audit_report(spark, _inputs(spark, base_dir), t.profiles, root, cut)
 
@@ -345,14 +348,28 @@ def resume_audit(spark: SparkSession, base_dir: str) -> DataFrame:
 # Committee review
 
 
-def _report_and_reviews(spark: SparkSession, base_dir: str):
-    return audit_all_profiles(spark, base_dir), _t(spark, base_dir).reviews
+def _reviewed_report(spark: SparkSession, base_dir: str, *batches: DataFrame) -> DataFrame:
+    """Stores the full audit as the committee's table and writes the batches
+    of reviews into it."""
+    root = new_work_dir(spark, "reviewed-report")
+    sinks.publish(spark, reviews.reviewable(audit_all_profiles(spark, base_dir)), root)
+    for batch in batches:
+        stored = maintenance.write_verdicts(spark, batch, root)
+    return stored
 
 
 def merge_review_verdicts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each audited paper's latest committee verdict and whether the audit
     agreed."""
-    return reviews.merge_review_verdicts(*_report_and_reviews(spark, base_dir))
+    return reviews.agreement(_reviewed_report(spark, base_dir, _t(spark, base_dir).reviews))
+
+
+def finalize_audit_report(spark: SparkSession, base_dir: str, cut: str = REFRESH_CUT) -> DataFrame:
+    """The audit report with the committee's decisions as final status.  The
+    reviews before ``cut`` are in the stored report; this run adds the rest."""
+    revs, ts = _t(spark, base_dir).reviews, F.lit(cut).cast("timestamp")
+    before, after = revs.where(F.col("reviewed_at") < ts), revs.where(F.col("reviewed_at") >= ts)
+    return reviews.final_status(_reviewed_report(spark, base_dir, before, after))
 
 
 def flag_precision(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -363,9 +380,8 @@ def flag_precision(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def review_queue(spark: SparkSession, base_dir: str) -> DataFrame:
     """Doubtful audit rows not yet reviewed, most-cited first."""
-    rep, revs = _report_and_reviews(spark, base_dir)
-    papers = current.current_papers(_t(spark, base_dir).publications, ("pub_id", "num_citations"))
-    return reviews.review_queue(rep, revs, papers)
+    report = audit_plan.audit_all(_inputs(spark, base_dir), extra=("num_citations",))
+    return reviews.review_queue(report, _t(spark, base_dir).reviews)
 
 
 def review_sample(spark: SparkSession, base_dir: str, k: int = 5, seed: int = 17) -> DataFrame:
@@ -390,6 +406,48 @@ def train_foreign_paper_classifier(spark: SparkSession, base_dir: str) -> DataFr
     return classifier.score_unreviewed(t.profiles, t.publications, t.biblio_records, t.reviews)
 
 
+# ---------------------------------------------------------------------------
+# Works and their owners
+
+
+def build_work_register(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The institutions' works, each once, with the staff who list it,
+    citations, DOI and whether it concerns an SDG."""
+    t = _t(spark, base_dir)
+    report = audit_plan.audit_all(_inputs(spark, base_dir), extra=("title_raw", "year_raw", "num_citations"))
+    own = report.where("name_match = 'YA'").select(
+        "scholar_id", F.col("title_raw").alias("title"), F.col("year_raw").alias("year"), "num_citations"
+    )
+    on_topic = sdg.title_matches(F.col("title"), sdg.keyword_list(t.keywords))
+    return works.work_register(own, t.biblio_records, on_topic)
+
+
+def corrected_profile_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per profile, paper count, citations and h-index before and after
+    foreign papers and repeated titles are taken off."""
+    t = _t(spark, base_dir)
+    profiles = current.current_profiles(t.profiles, ("scholar_id", "name"))
+    papers = current.current_papers(
+        t.publications, ("pub_id", "bib", "num_citations"), bib_fields=("title", "author")
+    )
+    return works.corrected_metrics(profiles, t.pub_stubs, papers, t.reviews)
+
+
+def find_paper_owners(spark: SparkSession, base_dir: str) -> DataFrame:
+    """For papers that do not name their profile's owner, the profiles of
+    people who are among the authors."""
+    return works.find_paper_owners(*_owner_papers(spark, base_dir, ("title", "author", "year")))
+
+
+def reconcile_roster(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The staff roster checked against the profiles: unknown ids, wrong
+    people, other institutions, and staff whom the roster lacks."""
+    t = _t(spark, base_dir)
+    profiles = current.current_profiles(t.profiles, ("scholar_id", "name", "affiliation", "email"))
+    findings, _ = roster.reconcile_roster(t.roster, profiles, t.targets)
+    return findings
+
+
 # ---------------------------------------------------------------------------
 # Duplicates and statistics
 

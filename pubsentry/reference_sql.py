@@ -617,6 +617,87 @@ SELECT rep.scholar_id, rep.pub_id, rep.status, rep.name_match, rep.venue_match,
 FROM rep LEFT JOIN lr ON lr.scholar_id = rep.scholar_id AND lr.pub_id = rep.pub_id
 """
 
+FINALIZE_AUDIT_REPORT_SQL = f"""
+WITH {_SCREENED}, {_audit_sql(_FULL_POP, None)}, {_LATEST_REVIEW}
+SELECT rep.scholar_id, rep.pub_id, rep.title, rep.status AS audit_status, lr.verdict, lr.reviewed_at,
+       CASE lr.verdict WHEN 'own' THEN 'VALID' WHEN 'foreign' THEN 'MERAGUKAN' ELSE rep.status END AS status
+FROM rep LEFT JOIN lr ON lr.scholar_id = rep.scholar_id AND lr.pub_id = rep.pub_id
+"""
+
+BUILD_WORK_REGISTER_SQL = f"""
+WITH {_SCREENED}, {_audit_sql(_FULL_POP, None)},
+own AS (SELECT rep.scholar_id, p.bib.title AS title, {_title_key('p.bib.title')} AS title_key,
+               coalesce({STRIP('p.bib.year')}, '') AS year_key, p.num_citations,
+               EXISTS (SELECT 1 FROM keywords k WHERE contains(lower(p.bib.title), k.keyword)) AS sdg
+        FROM rep JOIN {_CUR_PUB} p ON p.pub_id = rep.pub_id
+        WHERE rep.name_match = 'YA' AND {STRIP('p.bib.title')} <> ''),
+w AS (SELECT title_key, year_key, min(title) AS title, list_sort(list(DISTINCT scholar_id)) AS scholar_ids,
+             count(*) AS n_papers, max(num_citations) AS citations, bool_or(sdg) AS sdg
+      FROM own GROUP BY 1, 2),
+b AS (SELECT {_title_key('title')} AS tk, year AS yk, min(doi) AS doi FROM biblio_records GROUP BY 1, 2)
+SELECT title_key, year_key, title, scholar_ids, n_papers, citations, b.doi, sdg
+FROM w LEFT JOIN b ON b.tk = w.title_key AND b.yk = {_digits_int('w.year_key')}
+"""
+
+CORRECTED_PROFILE_METRICS_SQL = f"""
+WITH l AS (SELECT s.scholar_id, p.pub_id, lower(coalesce(c.name, '')) AS owner, {PIECES('p.bib.author')} AS pieces,
+                  nullif({_title_key('p.bib.title')}, '') AS tk, coalesce(p.num_citations, 0) AS cites
+           FROM pub_stubs s JOIN {_CUR_PUB} p ON p.pub_id = s.pub_id JOIN {_CUR_PROF} c ON c.scholar_id = s.scholar_id),
+{_LATEST_REVIEW},
+{_scored_papers('SELECT pub_id, owner, pieces FROM l')},
+o AS (SELECT l.*, CASE lr.verdict WHEN 'own' THEN true WHEN 'foreign' THEN false
+                  ELSE coalesce(sp.best_score, 0.0) >= 80 END AS own
+      FROM l LEFT JOIN lr ON lr.scholar_id = l.scholar_id AND lr.pub_id = l.pub_id LEFT JOIN sp ON sp.pub_id = l.pub_id),
+k AS (SELECT scholar_id, max(cites) AS cites FROM o WHERE own GROUP BY scholar_id, coalesce('t' || tk, 'p' || pub_id)),
+a1 AS (SELECT *, row_number() OVER (PARTITION BY scholar_id ORDER BY cites DESC) AS rn FROM o),
+k1 AS (SELECT *, row_number() OVER (PARTITION BY scholar_id ORDER BY cites DESC) AS rn FROM k),
+a2 AS (SELECT scholar_id, count(*) AS papers, sum(cites)::BIGINT AS citations,
+              count(*) FILTER (WHERE cites >= rn) AS h_index FROM a1 GROUP BY 1),
+k2 AS (SELECT scholar_id, count(*) AS papers, sum(cites)::BIGINT AS citations,
+              count(*) FILTER (WHERE cites >= rn) AS h_index FROM k1 GROUP BY 1)
+SELECT a2.scholar_id, a2.papers, a2.citations, a2.h_index, coalesce(k2.papers, 0) AS own_papers,
+       coalesce(k2.citations, 0) AS own_citations, coalesce(k2.h_index, 0) AS own_h_index
+FROM a2 LEFT JOIN k2 ON k2.scholar_id = a2.scholar_id
+"""
+
+FIND_PAPER_OWNERS_SQL = f"""
+WITH v AS ({VERIFY_AUTHORSHIP_SQL}),
+n AS ({NORMALIZE_PERSON_NAMES_SQL}),
+p AS (SELECT pub_id, scholar_id, {_title_key('bib.title')} AS tk, coalesce({STRIP('bib.year')}, '') AS yk,
+             {PIECES('bib.author')} AS pieces FROM {_CUR_PUB}),
+u AS (SELECT pub_id, scholar_id, tk, yk, unnest(pieces) AS piece FROM p
+      WHERE pub_id IN (SELECT pub_id FROM v WHERE NOT name_match)),
+m AS (SELECT DISTINCT pub_id, scholar_id, tk, yk, {NAME_KEY('piece')} AS name_key FROM u)
+SELECT m.pub_id, m.scholar_id, n.scholar_id AS owner_id,
+       (SELECT count(*) FROM n x WHERE x.name_key = m.name_key) AS n_namesakes,
+       coalesce(m.tk <> '', false)
+         AND (n.scholar_id, m.tk, m.yk) IN (SELECT (scholar_id, tk, yk) FROM p WHERE tk IS NOT NULL) AS already_listed
+FROM m JOIN n ON n.name_key = m.name_key AND n.scholar_id <> m.scholar_id
+WHERE contains(m.name_key, ' ')
+"""
+
+_ROSTER_NAMES = f"""
+SELECT DISTINCT e.scholar_id || chr(0) || e.name AS k, coalesce({NAME_KEY('c.name')}, '') AS a, {NAME_KEY('e.name')} AS b
+FROM ({ROSTER_FROM_URLS_SQL}) e JOIN {_CUR_PROF} c ON c.scholar_id = e.scholar_id WHERE e.name <> ''
+"""
+
+RECONCILE_ROSTER_SQL = f"""
+WITH e AS (SELECT scholar_id, count(*) AS roster_rows FROM ({ROSTER_FROM_URLS_SQL}) WHERE scholar_id <> '' GROUP BY 1),
+pn AS ({_ROSTER_NAMES}),
+{_char_map('SELECT a AS x FROM pn UNION ALL SELECT b FROM pn')},
+{_token_set_ctes('SELECT * FROM pn')},
+best AS (SELECT split_part(k, chr(0), 1) AS scholar_id, max(score) AS score FROM ts GROUP BY 1),
+c AS (SELECT p.scholar_id, m.passes,
+             contains(lower(coalesce(p.email, '')), 'student.uin-tirtakencana.ac.example') AS student
+      FROM {_CUR_PROF} p JOIN ({MATCH_AFFILIATION_SQL}) m ON m.affiliation = coalesce(p.affiliation, ''))
+SELECT coalesce(e.scholar_id, c.scholar_id) AS scholar_id, coalesce(e.roster_rows, 0) AS roster_rows,
+       CASE WHEN e.scholar_id IS NULL THEN 'not_on_roster' WHEN c.scholar_id IS NULL THEN 'profile_not_found'
+            WHEN NOT c.passes THEN 'affiliation_mismatch' WHEN c.student THEN 'student_email'
+            WHEN best.score < 80 THEN 'name_mismatch' ELSE 'ok' END AS finding
+FROM e FULL JOIN c ON c.scholar_id = e.scholar_id LEFT JOIN best ON best.scholar_id = e.scholar_id
+WHERE e.scholar_id IS NOT NULL OR (c.passes AND NOT c.student)
+"""
+
 FLAG_PRECISION_SQL = f"""
 SELECT name_match, venue_match, count(*) AS reviewed, count(*) FILTER (WHERE verdict = 'foreign') AS "foreign",
        100.0 * count(*) FILTER (WHERE verdict = 'foreign') / count(*) AS foreign_pct
@@ -837,6 +918,11 @@ ALL: dict[str, str] = {
     "doubtful_by_venue": DOUBTFUL_BY_VENUE_SQL,
     "top_doubtful_profiles": TOP_DOUBTFUL_PROFILES_SQL,
     "merge_review_verdicts": MERGE_REVIEW_VERDICTS_SQL,
+    "finalize_audit_report": FINALIZE_AUDIT_REPORT_SQL,
+    "build_work_register": BUILD_WORK_REGISTER_SQL,
+    "corrected_profile_metrics": CORRECTED_PROFILE_METRICS_SQL,
+    "find_paper_owners": FIND_PAPER_OWNERS_SQL,
+    "reconcile_roster": RECONCILE_ROSTER_SQL,
     "flag_precision": FLAG_PRECISION_SQL,
     "review_queue": REVIEW_QUEUE_SQL,
     "enrich_author_lists": ENRICH_AUTHOR_LISTS_SQL,

@@ -98,9 +98,10 @@ def load_roster(roster: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def profile_id_from_entry(entry) -> F.Column:
-    """The ``user`` query parameter of a profile URL, else the value itself."""
-    user = F.regexp_extract(entry, r"[?&]user=([^&#]*)", 1)
-    return F.when(entry.rlike(r"^[A-Za-z][A-Za-z0-9+.-]*://") & (user != ""), user).otherwise(entry)
+    """The ``user`` query parameter of a profile URL (``''`` if it is empty),
+    else the value itself."""
+    has_user = entry.rlike(r"^[A-Za-z][A-Za-z0-9+.-]*://[^?#]*[?]([^#]*&)?user=")
+    return F.when(has_user, F.regexp_extract(entry, r"[?&]user=([^&#]*)", 1)).otherwise(entry)
 
 
 def roster_from_urls(roster: DataFrame) -> DataFrame:
