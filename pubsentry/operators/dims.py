@@ -1,13 +1,14 @@
 """Size-checked access to small dimension lists and bounded broadcasts.
 
 Target institutions and keyword lists are short lists that every executor
-needs in full.  They are fetched with a hard row bound: a list that exceeds
-it is never shipped whole, and the callers switch to a join-based path.
+needs in full.  They are fetched with a hard row bound and never shipped
+whole beyond it: keywords are then joined, and too long a target list is
+refused, as every affiliation is scored against all of it.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # Largest list shipped whole to the executors (rows).
@@ -40,11 +41,6 @@ def targets_lowered(targets: DataFrame, column: str = "target") -> list[tuple[st
     return sorted((r["t"], r["l"]) for r in rows)
 
 
-def lit_array(values: list[str]) -> Column:
-    """A literal array<string> column of a short, size-checked list."""
-    return F.array(*[F.lit(v) for v in values]).cast("array<string>")
-
-
 def bounded_count(df: DataFrame, max_rows: int = 1_000_000) -> int | None:
     """Row count of ``df`` if it has at most ``max_rows`` rows, else ``None``.
 

@@ -184,24 +184,28 @@ def verify_email_domain(current_profiles: DataFrame, targets: DataFrame) -> Data
     """Is the profile's verified mail domain a target domain or a subdomain?
 
     The domain is the text after the last ``@`` of the lower-cased, stripped
-    e-mail.  Target domains are a short, size-checked list, so the longest
-    matching one is picked with higher-order functions on a literal array."""
-    rows = dims.small_list(
-        targets.select(F.lower(F.col("email_domain")).alias("d")).where(F.col("d").isNotNull()).distinct()
-    )
-    if rows is None:
-        raise ValueError("too many target domains to ship to the executors")
-    domains = sorted({r["d"] for r in rows}, key=lambda d: (-len(d), d))
+    e-mail.  Each distinct domain is looked up with all its parent domains;
+    the longest that is a target's counts."""
     e = text.strip(F.lower(F.col("email")))
     domain = F.when(e.isNotNull() & (e != ""), F.substring_index(e, "@", -1))
-    arr = dims.lit_array(domains)
-    matches = F.filter(arr, lambda d: (domain == d) | domain.endswith(F.concat(F.lit("."), d)))
-    matched = F.try_element_at(matches, F.lit(1))
-    return current_profiles.select(
-        "scholar_id",
-        domain.alias("domain"),
-        matched.alias("matched_domain"),
-    ).withColumn("verified", F.col("matched_domain").isNotNull())
+    profiles = current_profiles.select("scholar_id", domain.alias("domain"))
+    labels = F.split("domain", r"\.")
+    parents = F.transform(
+        F.sequence(F.lit(1), F.size(labels)), lambda i: F.array_join(F.slice(labels, i, F.size(labels)), ".")
+    )
+    wanted = targets.select(F.lower("email_domain").alias("parent")).distinct()
+    matched = (
+        profiles.where(F.col("domain").isNotNull())
+        .select("domain")
+        .distinct()
+        .select("domain", F.posexplode(parents).alias("pos", "parent"))
+        .join(wanted, "parent")
+        .groupBy("domain")
+        .agg(F.min_by("parent", "pos").alias("matched_domain"))
+    )
+    return profiles.join(matched, "domain", "left").select(
+        "scholar_id", "domain", "matched_domain", F.col("matched_domain").isNotNull().alias("verified")
+    )
 
 
 def unused_exclusions(exclusion_keys: DataFrame, current_profiles: DataFrame) -> DataFrame:

@@ -14,13 +14,13 @@ from .duplicates import paper_keys
 from .reviews import latest_reviews
 
 
-def work_register(own_papers: DataFrame, biblio_records: DataFrame, on_topic: Column) -> DataFrame:
+def work_register(own_papers: DataFrame, biblio_records: DataFrame) -> DataFrame:
     """Each work once, however many profiles list it.
 
     ``own_papers`` has one row per profile and paper: scholar_id, title and
-    year as stored, num_citations.  Papers with equal title and year keys are
-    one work; papers without a title are left out.  ``on_topic`` tests a
-    paper's title and holds for a work if it holds for any of its papers.
+    year as stored, num_citations, and whether it is on topic.  Papers with
+    equal title and year keys are one work, on topic if any of them is;
+    papers without a title are left out.
     The DOI is the smallest one of the second source's records with the same
     title key and year."""
     papers = own_papers.where(text.strip("title") != "").select(
@@ -29,7 +29,7 @@ def work_register(own_papers: DataFrame, biblio_records: DataFrame, on_topic: Co
         "scholar_id",
         "title",
         "num_citations",
-        on_topic.alias("on_topic"),
+        "on_topic",
     )
     works = papers.groupBy("title_key", "year_key").agg(
         F.min("title").alias("title"),

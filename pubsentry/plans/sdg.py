@@ -4,8 +4,8 @@ Development Goal?
 A paper qualifies when its ``pub_year`` (stripped: an optional sign and
 ASCII digits) equals the year asked for, or lies in a range, and its
 lower-cased title contains one of the keyword phrases as a plain substring.
-Everything is native Spark: the keyword list is a short, size-checked
-literal array tested with ``exists``; no Python runs on the executors.
+Everything is native Spark: a short keyword list is a size-checked literal,
+a long one is joined; no Python runs on the executors.
 
 Join order follows the data sizes: the roster (a faculty list) restricts
 profiles, profiles restrict stubs, and only then are the stubs joined to
@@ -39,20 +39,50 @@ SDG_HEADINGS = {
     "scholar_url": "Scholar URL",
 }
 
-def keyword_list(keywords: DataFrame) -> list[str]:
-    """The keyword phrases, size-checked before they are shipped to the
-    executors."""
-    rows = dims.small_list(keywords.select("keyword").where(F.col("keyword").isNotNull()).distinct())
-    if rows is None:
-        raise ValueError(f"more than {dims.MAX_SHIPPED_ROWS} keywords; split the list")
-    return sorted(r["keyword"] for r in rows)
-
-
-def title_matches(title: Column, keywords: list[str]) -> Column:
-    """The lower-cased title contains some keyword (NULL title: false)."""
-    lowered = F.lower(title)
-    found = F.exists(dims.lit_array(keywords), lambda k: F.instr(lowered, k) > 0)
-    return F.coalesce(found, F.lit(False))
+FOUND_TYPE = "array<struct<keyword:string,lang:string>>"
+
+
+def keyword_list(keywords: DataFrame) -> list | DataFrame:
+    """The (keyword, lang) rows if they are few enough to ship to the
+    executors, else the table itself."""
+    pairs = keywords.select("keyword", "lang").where(F.col("keyword").isNotNull())
+    rows = dims.small_list(pairs)
+    return pairs if rows is None else rows
+
+
+def with_keywords(papers: DataFrame, title: str, keywords: list | DataFrame) -> DataFrame:
+    """``papers`` and ``found``: the (keyword, lang) pairs that the lower-cased
+    title contains, none for a NULL title.
+
+    A short list is tested as a literal.  A long one is joined to the pieces
+    of each distinct title that are as long as some keyword."""
+    none = F.array().cast(FOUND_TYPE)
+    lowered = F.lower(F.col(title))
+    if isinstance(keywords, list):
+        pairs = [F.struct(F.lit(r.keyword).alias("keyword"), F.lit(r.lang).alias("lang")) for r in keywords]
+        found = F.filter(F.array(*pairs).cast(FOUND_TYPE), lambda k: F.instr(lowered, k["keyword"]) > 0)
+        return papers.withColumn("found", F.when(lowered.isNotNull(), found).otherwise(none))
+    # As many lengths as the longest keyword has characters, at most.
+    lengths = [r.n for r in keywords.select(F.length("keyword").alias("n")).distinct().collect()]
+    titles = papers.select(lowered.alias("_title")).where(F.col("_title").isNotNull()).distinct()
+    pieces = (
+        titles.withColumn("n", F.explode(F.array(*[F.lit(n) for n in lengths])))
+        .where(F.col("n") <= F.length("_title"))
+        .withColumn("at", F.explode(F.sequence(F.lit(1), F.length("_title") - F.col("n") + 1)))
+        .select("_title", F.substring(F.col("_title"), F.col("at"), F.col("n")).alias("keyword"))
+        .distinct()
+    )
+    found = (
+        pieces.join(keywords.hint("merge"), "keyword")
+        .groupBy("_title")
+        .agg(F.collect_list(F.struct("keyword", "lang")).alias("found"))
+    )
+    return (
+        papers.withColumn("_title", lowered)
+        .join(found, "_title", "left")
+        .drop("_title")
+        .withColumn("found", F.coalesce("found", none))
+    )
 
 
 def pub_year_int(c) -> Column:
@@ -61,12 +91,13 @@ def pub_year_int(c) -> Column:
     return text.parse_int(c)
 
 
-def sdg_papers(current_papers: DataFrame, keywords: list[str], year_from: int, year_to: int) -> DataFrame:
+def sdg_papers(
+    current_papers: DataFrame, keywords: list | DataFrame, year_from: int, year_to: int
+) -> DataFrame:
     """Current papers whose pub_year is in range and whose title matches."""
     y = pub_year_int(F.col("bib.pub_year"))
-    return current_papers.where(
-        F.col("bib").isNotNull() & y.between(year_from, year_to) & title_matches(F.col("bib.title"), keywords)
-    )
+    papers = current_papers.where(F.col("bib").isNotNull() & y.between(year_from, year_to))
+    return with_keywords(papers, "bib.title", keywords).where(F.size("found") > 0).drop("found")
 
 
 def sdg_report(
@@ -162,30 +193,18 @@ def sdg_by_profile(t: Tables, year: int = SDG_YEAR) -> DataFrame:
 
 
 def sdg_title_keywords(t: Tables) -> DataFrame:
-    """Every current paper and keyword contained in its lower-cased title.
-
-    The keyword table is small and size-checked, so it is shipped with the
-    stage as a literal array of (keyword, lang) pairs and matched with
-    ``filter``; no cross join is formed."""
-    rows = dims.small_list(t.keywords.select("keyword", "lang").where(F.col("keyword").isNotNull()))
-    if rows is None:
-        raise ValueError("too many keywords to ship to the executors")
-    pairs = F.array(*[F.struct(F.lit(r["keyword"]).alias("keyword"), F.lit(r["lang"]).alias("lang")) for r in rows])
+    """Every current paper and keyword contained in its lower-cased title."""
     papers = current.current_papers(t.publications, ("scholar_id", "pub_id", "bib"), bib_fields=("title",))
-    lowered = F.lower(F.col("bib.title"))
-    found = F.filter(pairs, lambda kw: F.instr(lowered, kw["keyword"]) > 0)
-    return papers.where(F.col("bib.title").isNotNull()).select(
-        "scholar_id", "pub_id", F.explode(found).alias("k")
-    ).select("scholar_id", "pub_id", F.col("k.keyword").alias("keyword"), F.col("k.lang").alias("lang"))
+    return with_keywords(papers, "bib.title", keyword_list(t.keywords)).select(
+        "scholar_id", "pub_id", F.explode("found").alias("k")
+    ).select("scholar_id", "pub_id", "k.keyword", "k.lang")
 
 
 def sdg_keyword_counts(t: Tables) -> DataFrame:
-    """Distinct papers per keyword and publication year (counts above 0)."""
-    kws = keyword_list(t.keywords)
+    """Papers per keyword and publication year (counts above 0)."""
     papers = current.current_papers(t.publications, ("pub_id", "bib"), bib_fields=SDG_BIB_FIELDS)
-    lowered = F.lower(F.col("bib.title"))
-    found = F.filter(dims.lit_array(kws), lambda k: F.instr(lowered, k) > 0)
-    per = papers.select(
-        "pub_id", pub_year_int(F.col("bib.pub_year")).alias("year"), F.explode(found).alias("keyword")
-    ).where(F.col("year").isNotNull())
-    return per.groupBy("keyword", "year").agg(F.count("*").alias("n_papers"))
+    year = pub_year_int(F.col("bib.pub_year"))
+    per = with_keywords(papers, "bib.title", keyword_list(t.keywords)).select(
+        year.alias("year"), F.explode(F.array_distinct("found.keyword")).alias("keyword")
+    )
+    return per.where(F.col("year").isNotNull()).groupBy("keyword", "year").agg(F.count("*").alias("n_papers"))

@@ -418,8 +418,8 @@ def build_work_register(spark: SparkSession, base_dir: str) -> DataFrame:
     own = report.where("name_match = 'YA'").select(
         "scholar_id", F.col("title_raw").alias("title"), F.col("year_raw").alias("year"), "num_citations"
     )
-    on_topic = sdg.title_matches(F.col("title"), sdg.keyword_list(t.keywords))
-    return works.work_register(own, t.biblio_records, on_topic)
+    own = sdg.with_keywords(own, "title", sdg.keyword_list(t.keywords))
+    return works.work_register(own.withColumn("on_topic", F.size("found") > 0), t.biblio_records)
 
 
 def corrected_profile_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -751,8 +751,8 @@ def filter_sdg_titles(spark: SparkSession, base_dir: str) -> DataFrame:
     """Current papers (any year) whose title contains an SDG keyword, once each."""
     t = _t(spark, base_dir)
     papers = current.current_papers(t.publications, ("scholar_id", "pub_id", "bib"), bib_fields=("title",))
-    kws = sdg.keyword_list(t.keywords)
-    return papers.where(sdg.title_matches(F.col("bib.title"), kws)).select(
+    papers = sdg.with_keywords(papers, "bib.title", sdg.keyword_list(t.keywords))
+    return papers.where(F.size("found") > 0).select(
         "scholar_id", "pub_id", F.col("bib.title").alias("title")
     )
 

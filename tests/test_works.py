@@ -128,3 +128,22 @@ def test_register_counts_every_paper_once(spark, sf001):
     report = audit.audit_all(audit.AuditInputs.from_tables(q.Tables(spark, sf001)), extra=("title_raw",))
     own = report.where("name_match = 'YA' and trim(title_raw) <> ''").count()
     assert rows and sum(r.n_papers for r in rows) == own
+
+
+def test_long_keyword_list_gives_the_same_matches(spark, sf0001):
+    """The real keywords among 10,001 made-up ones that no title holds."""
+    from pubsentry.operators import current, dims
+    from pubsentry.plans import sdg
+
+    t = q.Tables(spark, sf0001)
+    filler = spark.range(dims.MAX_SHIPPED_ROWS + 1).selectExpr("concat('~', id) keyword", "'en' lang")
+    long = sdg.keyword_list(t.keywords.select("keyword", "lang").unionByName(filler))
+    assert not isinstance(long, list)
+    papers = current.current_papers(t.publications, ("pub_id", "bib"), bib_fields=("title",))
+
+    def found(keywords):
+        rows = sdg.with_keywords(papers, "bib.title", keywords).collect()
+        return {r.pub_id: sorted((k.keyword, k.lang) for k in r.found) for r in rows}
+
+    short = found(sdg.keyword_list(t.keywords))
+    assert any(short.values()) and found(long) == short
