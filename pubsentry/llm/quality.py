@@ -1,23 +1,24 @@
-"""Document quality: plain counts, and a classifier learnt from labels.
+"""Document quality: plain counts, and classifiers learnt from labels.
 
-The classifier is a logistic regression over hashed word and character
-n-grams.  It is trained on the driver from a bounded sample of labelled
-documents, calibrated on the part of the sample it has not seen, and then
-scores every document in Arrow batches against a fixed threshold.
+The classifiers, one for quality and one for toxicity, are logistic
+regressions over hashed word and character n-grams.  They are trained on the
+driver from a bounded sample of labelled documents, calibrated on the part of
+the sample they have not seen, and then score every document in Arrow batches
+against fixed thresholds.
 """
 
 from __future__ import annotations
 
 import sys
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from .rows import ASCII_SPACE, boxed, doc_key, text_blocks, unboxed
@@ -33,7 +34,13 @@ NOT_COUNTED = ASCII_SPACE.encode() + bytes(range(0x80, 0xC0))
 SLOTS = 1 << 18
 CHARS = 4
 
+# A few words make a text toxic.  They show in longer character n-grams, and
+# only in those much commoner (in standard deviations) with one label.
+TOXIC_CHARS = 7
+TELLING = 4
+
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+CHANCES = ("probability", "toxicity")
 
 
 def repeated_words(words: list[bytes], size: int = 3) -> int:
@@ -78,17 +85,33 @@ def features(text: bytes, words: list[bytes]) -> list[np.ndarray]:
     return [f for f in found if len(f)]
 
 
+def toxic_features(text: bytes, words: list[bytes]) -> list[np.ndarray]:
+    """Slots of the text's words, and of its characters, in lower case."""
+    single = np.fromiter((crc32(w.lower()) for w in words), np.uint32, len(words))
+    half = 33 - SLOTS.bit_length() + 1
+    found = [(single * np.uint32(2654435761)) >> np.uint32(half)]
+    octets = np.frombuffer(b" " + text.lower(), np.uint8)
+    if len(octets) >= TOXIC_CHARS:
+        grams = np.zeros(len(octets) - TOXIC_CHARS + 1, np.uint64)
+        for i in range(TOXIC_CHARS):
+            grams |= octets[i : i + len(grams)].astype(np.uint64) << np.uint64(8 * i)
+        spread = (grams * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(half + 32)
+        found.append(spread.astype(np.uint32) + np.uint32(SLOTS // 2))
+    return [f for f in found if len(f)]
+
+
 @dataclass
-class QualityModel:
+class TextModel:
     """Weights per slot, and the line that turns scores into log odds."""
 
     weights: np.ndarray
     slope: float
     offset: float
+    slots: Callable[[bytes, list[bytes]], list[np.ndarray]] = features
 
     def probability(self, text: bytes, words: list[bytes]) -> float:
-        """Calibrated probability that a text is of good quality."""
-        score = sum(float(self.weights[f].mean(dtype=np.float64)) for f in features(text, words))
+        """Calibrated probability that a text has the label."""
+        score = sum(float(self.weights[f].mean(dtype=np.float64)) for f in self.slots(text, words))
         return float(1 / (1 + np.exp(-np.clip(self.slope * score + self.offset, -30, 30))))
 
 
@@ -109,55 +132,129 @@ def _fit_line(x: np.ndarray, y: np.ndarray) -> tuple[float, float]:
     return float(line[0]), float(line[1])
 
 
-def train(texts: list[bytes], good: np.ndarray, epochs: int = 80) -> QualityModel | None:
-    """Fit on three quarters of the rows and calibrate on the rest.
-
-    Returns None when either part lacks good or bad rows."""
-    held = np.arange(len(good)) % 4 == 3
-    if any(len(set(good[part].tolist())) < 2 for part in (held, ~held)):
-        return None
-    rows, slots, shares = [], [], []
+def _shares(
+    texts: list[bytes], slots: Callable[[bytes, list[bytes]], list[np.ndarray]], used: np.ndarray | None = None
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Text number, slot and share of the text, for the ``used`` slots."""
+    rows, found, shares = [np.empty(0, np.int32)], [np.empty(0, np.uint32)], [np.empty(0, np.float32)]
     for i, text in enumerate(texts):
-        for found in features(text, text.split()):
-            slot, times = np.unique(found, return_counts=True)
+        for all_slots in slots(text, text.split()):
+            slot, times = np.unique(all_slots, return_counts=True)
+            if used is not None:
+                slot, times = slot[used[slot]], times[used[slot]]
             rows.append(np.full(len(slot), i, np.int32))
-            slots.append(slot)
-            shares.append((times / len(found)).astype(np.float32))
-    row, slot, share = (np.concatenate(x) for x in (rows, slots, shares))
+            found.append(slot)
+            shares.append((times / len(all_slots)).astype(np.float32))
+    return tuple(np.concatenate(x) for x in (rows, found, shares))
+
+
+def _fit(
+    row: np.ndarray, slot: np.ndarray, share: np.ndarray, label: np.ndarray, held: np.ndarray, epochs: int = 80
+) -> tuple[np.ndarray, float, float]:
+    """Weights from the rows not ``held`` back, and the line from those."""
     # Both classes weigh the same, however rare one is in the sample.
-    weight = np.where(good > 0, 0.5 / good[~held].mean(), 0.5 / (1 - good[~held].mean()))
+    weight = np.where(label > 0, 0.5 / label[~held].mean(), 0.5 / (1 - label[~held].mean()))
     weight[held] = 0
     weights, offset = np.zeros(SLOTS, np.float32), 0.0
     speed, spread = np.zeros(SLOTS), np.zeros(SLOTS)
     for step in range(1, epochs + 1):
-        score = np.bincount(row, share * weights[slot], len(good))
-        error = weight * (1 / (1 + np.exp(-np.clip(score + offset, -30, 30))) - good)
-        slope = np.bincount(slot, share * error[row], SLOTS) / len(good) + 1e-7 * weights
+        score = np.bincount(row, share * weights[slot], len(label))
+        error = weight * (1 / (1 + np.exp(-np.clip(score + offset, -30, 30))) - label)
+        slope = np.bincount(slot, share * error[row], SLOTS) / len(label) + 1e-7 * weights
         # Adam: rare n-grams get steps as large as common ones.
         speed += 0.1 * (slope - speed)
         spread += 0.01 * (slope**2 - spread)
         weights -= (2.0 * speed / (1 - 0.9**step) / (np.sqrt(spread / (1 - 0.99**step)) + 1e-9)).astype(np.float32)
         offset -= 0.5 * error.mean()
-    score = np.bincount(row, share * weights[slot], len(good))
-    return QualityModel(weights, *_fit_line(score[held], good[held]))
+    score = np.bincount(row, share * weights[slot], len(label))
+    return weights, *_fit_line(score[held], label[held])
+
+
+def _held_back(label: np.ndarray) -> np.ndarray | None:
+    """Every fourth row, or None when either part lacks one of the labels."""
+    held = np.arange(len(label)) % 4 == 3
+    return None if any(len(set(label[part].tolist())) < 2 for part in (held, ~held)) else held
+
+
+def train(texts: list[bytes], good: np.ndarray) -> TextModel | None:
+    """Fit quality on three quarters of the rows and calibrate on the rest.
+
+    Returns None when either part lacks good or bad rows."""
+    held = _held_back(good)
+    return None if held is None else TextModel(*_fit(*_shares(texts, features), good, held))
+
+
+def train_toxic(texts: list[bytes], toxic: np.ndarray, share: float) -> TextModel | None:
+    """Fit toxicity like :func:`train`, on the telling n-grams alone.
+
+    ``share`` is the part of all labelled documents that is toxic: the
+    sample may hold more of them, which the probability makes up for."""
+    held = _held_back(toxic)
+    if held is None:
+        return None
+    seen, hits = np.zeros(SLOTS), np.zeros(SLOTS)
+    for i in np.flatnonzero(~held):
+        for found in toxic_features(texts[i], texts[i].split()):
+            slot = np.unique(found)
+            seen[slot] += 1
+            hits[slot] += toxic[i]
+    usual = toxic[~held].mean()
+    telling = np.abs(hits - seen * usual) > TELLING * np.sqrt(seen * usual * (1 - usual))
+    weights, slope, offset = _fit(*_shares(texts, toxic_features, telling), toxic, held)
+    sampled = toxic[held].mean()
+    offset += float(np.log(share / (1 - share)) - np.log(sampled / (1 - sampled)))
+    return TextModel(weights, slope, offset, toxic_features)
+
+
+@dataclass
+class Sample:
+    """Texts with their labels (nan: not to be used), and the part of all
+    labelled documents that is toxic."""
+
+    texts: list[bytes]
+    good: np.ndarray
+    toxic: np.ndarray
+    toxic_share: float | None
+
+    def models(self) -> tuple[TextModel | None, TextModel | None]:
+        """The classifiers of quality and of toxicity."""
+        rated, judged = (np.flatnonzero(~np.isnan(x)) for x in (self.good, self.toxic))
+        return (
+            train([self.texts[i] for i in rated], self.good[rated]),
+            train_toxic([self.texts[i] for i in judged], self.toxic[judged], self.toxic_share),
+        )
 
 
 def labelled_sample(
     docs: DataFrame, labels: DataFrame, max_rows: int, *, id_col: str = "doc_id", text_col: str = "text"
-) -> tuple[list[bytes], np.ndarray]:
-    """Texts and labels of at most ``max_rows`` labelled documents.
+) -> Sample:
+    """Texts and labels of at most ``max_rows`` documents with a quality
+    label, and as many toxic and as many harmless ones.
 
     The rows are those of the lowest hashes of the id, so the sample is the
     same on every run and spread over all documents."""
-    usable = labels.where("doc_id is not null and quality is not null")
-    picked = usable.groupBy(F.col("doc_id").alias("doc")).agg(F.max("quality").alias("quality"))
-    picked = picked.orderBy(F.xxhash64("doc"), "doc").limit(max_rows)
+    toxic = F.col("toxic") if "toxic" in labels.columns else F.lit(None).cast("int")
+    known = (
+        labels.where("doc_id is not null")
+        .groupBy(F.col("doc_id").alias("doc"))
+        .agg((F.max("quality") > 0).cast("double").alias("good"), (F.max(toxic) > 0).cast("double").alias("toxic"))
+    )
+
+    def lowest(rows: DataFrame, good: Column) -> DataFrame:
+        return rows.select("doc", good.alias("good"), "toxic").orderBy(F.xxhash64("doc"), "doc").limit(max_rows)
+
+    unrated = F.lit(None).cast("double")
+    picked = lowest(known.where("good is not null"), F.col("good"))
+    for value in (0, 1):
+        picked = picked.unionAll(lowest(known.where(F.col("toxic") == value), unrated))
+    picked = picked.groupBy("doc").agg(F.max("good").alias("good"), F.max("toxic").alias("toxic"))
     texts = docs.select(doc_key(id_col).alias("doc"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
-    # At most max_rows pairs of numbers: small enough to send everywhere.
+    # At most 3 * max_rows short rows: small enough to send everywhere.
     # An id that rows repeat gives one text.
-    rows = texts.join(F.broadcast(picked), "doc").groupBy("doc").agg(F.min("text"), F.max("quality"))
+    rows = texts.join(F.broadcast(picked), "doc").groupBy("doc").agg(F.min("text"), F.max("good"), F.max("toxic"))
     found = rows.orderBy(F.xxhash64("doc"), "doc").collect()
-    return [r[1].encode() for r in found], np.array([float(r[2] > 0) for r in found])
+    good, bad = (np.array([r[i] for r in found], float) for i in (2, 3))
+    return Sample([r[1].encode() for r in found], good, bad, known.agg(F.avg("toxic")).first()[0])
 
 
 def score_quality(
@@ -167,6 +264,7 @@ def score_quality(
     min_words: int = 50,
     max_repeat_percent: int = 50,
     min_probability: float = 0.5,
+    max_toxicity: float = 0.5,
     max_labelled: int = 2500,
     id_col: str = "doc_id",
     text_col: str = "text",
@@ -179,32 +277,38 @@ def score_quality(
     earlier line), ``n_repeat_words`` (words in three-word windows the text
     holds twice or more), ``base_failed`` (fewer than ``min_words`` words, or
     more than ``max_repeat_percent`` of them repeated), ``probability`` (of
-    good quality, by the classifier) and ``kept``.
-
-    A document is kept if it passes the base rules and its probability is at
-    least ``min_probability``.  ``labels`` holds ``doc_id`` and ``quality``
-    (1 good, 0 bad); the classifier learns from at most ``max_labelled`` of
-    them.  Without both good and bad labelled documents there is no
-    classifier: ``probability`` is null and the base rules decide.  A null
-    text is read as empty."""
-    model = train(*labelled_sample(docs, labels, max_labelled, id_col=id_col, text_col=text_col))
+    good quality, by the classifier), ``toxicity`` (probability of being
+    toxic, likewise) and ``kept``.
+
+    A document is kept if it passes the base rules, its probability is at
+    least ``min_probability`` and its toxicity below ``max_toxicity``.
+    ``labels`` holds ``doc_id``, ``quality`` (1 good, 0 bad) and, if known,
+    ``toxic`` (1 toxic, 0 harmless); the classifiers learn from at most
+    ``max_labelled`` documents rated for quality, as many toxic and as many
+    harmless ones.  Where one of the two values of a label is missing there is
+    no classifier for it: its column is null and the other rules decide.  A
+    null text is read as empty."""
+    quality, toxicity = labelled_sample(docs, labels, max_labelled, id_col=id_col, text_col=text_col).models()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block, texts in text_blocks(batches, "text"):
             split = [t.split() for t in texts]
             counts = zip(*map(base_counts, texts, split), strict=True)
-            good = [model and model.probability(t, w) for t, w in zip(texts, split, strict=True)]
-            columns = [block.column("row"), *(pa.array(c, pa.int64()) for c in counts), pa.array(good, pa.float64())]
-            yield pa.record_batch(columns, ["row", *COUNTS, "probability"])
+            chances = [
+                pa.array([model and model.probability(t, w) for t, w in zip(texts, split, strict=True)], pa.float64())
+                for model in (quality, toxicity)
+            ]
+            columns = [block.column("row"), *(pa.array(c, pa.int64()) for c in counts), *chances]
+            yield pa.record_batch(columns, ["row", *COUNTS, *CHANCES])
 
     boxes = docs.select(boxed(docs), F.col(text_col).alias("text"))
-    schema = boxes.select("row", *[F.lit(0).cast("long").alias(c) for c in COUNTS], F.lit(None).cast("double").alias("probability")).schema
+    counted = [F.lit(0).cast("long").alias(c) for c in COUNTS]
+    schema = boxes.select("row", *counted, *[F.lit(None).cast("double").alias(c) for c in CHANCES]).schema
     scored = boxes.mapInArrow(run, schema)
     failed = (F.col("n_words") < min_words) | (
         100 * F.col("n_repeat_words") > max_repeat_percent * F.col("n_words")
     )
     trusted = F.col("probability").isNull() | (F.col("probability") >= min_probability)
-    new = {c: F.col(c) for c in COUNTS}
-    return unboxed(
-        scored, docs.columns, **new, base_failed=failed, probability=F.col("probability"), kept=~failed & trusted
-    )
+    harmless = F.col("toxicity").isNull() | (F.col("toxicity") < max_toxicity)
+    counts, chances = ({c: F.col(c) for c in names} for names in (COUNTS, CHANCES))
+    return unboxed(scored, docs.columns, **counts, base_failed=failed, **chances, kept=~failed & trusted & harmless)

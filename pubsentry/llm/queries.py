@@ -72,7 +72,7 @@ def encode_corpus(spark: SparkSession, folder: str, tokenizers: str | None = Non
 
 
 def judge_quality(spark: SparkSession, folder: str) -> DataFrame:
-    """Quality counts, the classifier's probability and the verdict."""
+    """Quality counts, the classifiers' probabilities and the verdict."""
     return score_quality(_texts(spark, folder), read_table(spark, folder, "labels")).drop("text")
 
 

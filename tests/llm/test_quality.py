@@ -54,6 +54,24 @@ def test_classifier_on_rows_it_has_not_seen(spark):
     assert abs(np.mean([r.probability for r in rows]) - 0.8) < 0.08
 
 
+def test_toxic_documents_of_good_quality_are_not_kept(spark):
+    # Made up for the test: a few rude words in otherwise plain texts.
+    rng = random.Random(10)
+    texts, labels = [], []
+    for i in range(600):
+        w = words(rng, 100, 300)
+        if i % 6 == 1:
+            w[5::40] = rng.choices(["Rudeword", "nastyword"], k=3)
+        if i % 6 == 2:
+            w = [x + "%%$$" for x in w]
+        texts.append(" ".join(w))
+        labels.append((i, int(i % 6 != 2), int(i % 6 == 1)))
+    labels = spark.createDataFrame(labels, "doc_id long, quality int, toxic int")
+    rows = quality.score_quality(frame(spark, texts), labels.where("doc_id < 300")).where("doc_id >= 300").collect()
+    assert np.mean([r.kept for r in rows if r.doc_id % 6 == 1]) < 0.05
+    assert np.mean([r.kept for r in rows if r.doc_id % 6 not in (1, 2)]) > 0.95
+
+
 def test_odd_rows_and_base_rules(spark):
     texts, labels = labelled(spark, 100)
     rows = [*enumerate(texts), *((1000 + i, t) for i, t in enumerate(ODD)), (None, "x"), (3, "again")]
