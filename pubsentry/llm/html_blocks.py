@@ -11,9 +11,11 @@ from pyspark import cloudpickle
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# Comments, elements whose content is not text, tags, and other markup.
+# Comments, elements whose content is not text, tags, and other markup.  Of the
+# elements without text only svg may end at its own tag.
 MARKUP = re.compile(
     r"""<!--.*?(?:-->|\Z)
+    |<svg(?=[\s/])(?:[^>"']++|"[^"]*+"|'[^']*+')*+(?<=/)>
     |<(script|style|template|noscript|svg|iframe|object|textarea|title)\b(?:[^>"']++|"[^"]*+"|'[^']*+')*+>.*?(?:</\1\s*>|\Z)
     |<(/?)([a-z][^\s/>]*+)((?:[^>"']++|"[^"]*+"|'[^']*+')*+)>
     |<[!?/a-z][^>]*+(?:>|\Z)""",

@@ -30,6 +30,11 @@ def test_blocks_of_broken_and_odd_markup():
     assert blocks[2].linked == 4
 
 
+def test_text_after_a_self_closing_icon():
+    source = """<p>one <svg class="a>b" href='#i'/>two</p><svg/><p>three<svg><path d="m"/><text>no</text></svg> four</p>"""
+    assert [b.text for b in page_blocks(source)] == ["one two", "three four"]
+
+
 def test_slopes_match_finite_differences():
     rng = np.random.default_rng(2)
     model = main_text.Labeller(3)
