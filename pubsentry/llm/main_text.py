@@ -271,10 +271,10 @@ def extract_main_text(
     Menus, headers, footers, sidebars, notices, adverts, forms and reader
     comments are left out by the labeller; scripts, styles and markup are no
     text.  Practice pages borrow their words from the ``practice_texts``
-    pages with the lowest hashes of id and html (of each its first 20,000
-    characters), so the model is the same on every run.  A null or empty page has an empty text."""
+    pages with the lowest hashes of id and html, so the model is the same on
+    every run.  A null or empty page has an empty text."""
     full = pages.where(F.length(html_col) > 0).select(
-        F.xxhash64(id_col, html_col).alias("at"), F.substring(html_col, 1, 20_000).alias("html")
+        F.xxhash64(id_col, html_col).alias("at"), F.col(html_col).alias("html")
     )
     # First the hashes alone, so that no task sends pages that are not used.
     lowest = F.broadcast(full.select("at").distinct().orderBy("at").limit(practice_texts))

@@ -85,6 +85,14 @@ def test_article_of_a_page(labeller):
     assert main_text.main_texts(labeller, [page, ""]) == ["\n\n".join(["The heading", *body[:3]]), ""]
 
 
+def test_practice_pages_borrow_words_of_whole_pages(spark, labeller, monkeypatch):
+    borrowed = []
+    monkeypatch.setattr(main_text, "practised", lambda texts: borrowed.extend(texts) or labeller)
+    source = "<p>start</p>" + "<p>more words</p>" * 3000 + "<p>end</p>"
+    main_text.extract_main_text(spark.createDataFrame([(1, "u", source)], SCHEMA))
+    assert (borrowed[0], borrowed[-1], len(borrowed)) == (["start"], ["end"], 3002)
+
+
 def test_odd_rows(spark):
     pages = [(1, "u", None), (2, None, ""), (None, "u", "<article><h1>a b</h1><p>" + "long " * 40_000 + "</p></article>"), (3, "u", "<<p"), (3, "u", "<<p")]
     df = spark.createDataFrame(pages, SCHEMA).withColumnRenamed("url", "text")
