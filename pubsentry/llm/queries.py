@@ -21,7 +21,7 @@ from .lines import dedup_lines
 from .main_text import extract_main_text
 from .passages import drop_repeated_passages
 from .quality import score_quality
-from .sharding import assign_shards
+from .sharding import assign_shards, read_shards, write_shards
 from .simhash import near_duplicates
 from .substrings import drop_repeated_substrings
 from .warc import read_archive, write_archive
@@ -77,10 +77,13 @@ def judge_quality(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def shard_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """The shard of every document, none over 64 MB of text."""
-    docs = _texts(spark, folder).select("doc_id", F.octet_length("text").alias("n_bytes"), F.xxhash64("text").alias("version"))
-    placed = assign_shards(docs, key=["doc_id", "version"], n_bytes=F.col("n_bytes"), max_bytes=SHARD_BYTES)
-    return placed.drop("version")
+    """Write all documents to shards of at most 64 MB of text and read those back."""
+    docs = read_table(spark, folder, "documents").withColumn("version", F.xxhash64("text"))
+    size = F.octet_length("text")
+    placed = assign_shards(docs, key=["doc_id", "version"], n_bytes=size, max_bytes=SHARD_BYTES).drop("version")
+    path = new_work_dir(spark, "shards")
+    write_shards(placed, path)
+    return read_shards(spark, path, placed.schema, n_bytes=size).select("doc_id", "n_bytes", "shard", "shard_bytes")
 
 
 def decontaminate(spark: SparkSession, folder: str) -> DataFrame:

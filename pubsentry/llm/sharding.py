@@ -8,8 +8,9 @@ SQL; the driver only counts how many shards are still too large.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from ..session import materialize
 from .rows import boxed, unboxed
@@ -81,6 +82,20 @@ def assign_shards(
 
 
 def write_shards(sharded: DataFrame, path: str) -> None:
-    """Write each shard to a folder ``shard=<bits>`` of its own under ``path``."""
+    """Write each shard to a folder ``shard=<bits>`` of its own under ``path``.
+
+    Shards are kept and sent on, so they are packed more tightly than usual."""
     together = sharded.drop("shard_bytes").repartition("shard")
-    together.write.partitionBy("shard").parquet(path)
+    together.write.partitionBy("shard").parquet(path, compression="zstd")
+
+
+def read_shards(spark: SparkSession, path: str, schema: StructType, *, n_bytes: Column) -> DataFrame:
+    """All rows that :func:`write_shards` has written to ``path``.
+
+    ``schema`` is that of the sharded rows.  ``n_bytes`` (a row's size, null:
+    0) and ``shard_bytes`` are taken anew from the rows as they were read."""
+    stored = StructType([f for f in schema if f.name != "shard_bytes"])
+    # The folder of an empty prefix reads as null.
+    rows = spark.read.schema(stored).parquet(path).fillna("", "shard")
+    rows = rows.withColumn("n_bytes", F.coalesce(n_bytes, F.lit(0)).cast("long"))
+    return rows.join(rows.groupBy("shard").agg(F.sum("n_bytes").alias("shard_bytes")), "shard").select(schema.names)

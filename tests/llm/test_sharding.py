@@ -3,6 +3,7 @@ from collections import Counter, defaultdict
 
 from pyspark.sql import functions as F
 
+from pubsentry.llm import queries
 from pubsentry.llm.sharding import assign_shards, write_shards
 from pubsentry.session import new_work_dir
 
@@ -49,3 +50,22 @@ def test_written_shards_hold_all_rows(spark):
     path = new_work_dir(spark, "shards")
     write_shards(shards(spark, rows, 500).drop("row"), path)
     assert spark.read.parquet(path).count() == 60
+
+
+def test_query_returns_what_its_shards_hold(spark, tmp_path, monkeypatch):
+    texts = [None, "", *("é" * i for i in range(60))]
+    docs = spark.createDataFrame([*enumerate(texts), (None, "x")], "doc_id long, text string")
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    paths = []
+    monkeypatch.setattr(queries, "new_work_dir", lambda s, purpose: paths.append(new_work_dir(s, purpose)) or paths[-1])
+    for limit in (500, 1 << 20):
+        monkeypatch.setattr(queries, "SHARD_BYTES", limit)
+        got = queries.shard_documents(spark, str(tmp_path)).collect()
+        written = spark.read.parquet(paths[-1]).select("doc_id", "text").collect()
+        assert Counter(map(tuple, written)) == Counter(map(tuple, docs.collect()))
+        assert Counter((r.doc_id, r.n_bytes) for r in got) == Counter((i, len((t or "").encode())) for i, t in written)
+        held = Counter()
+        for r in got:
+            held[r.shard] += r.n_bytes
+        assert all(r.shard_bytes == held[r.shard] <= limit for r in got)
+        assert (len(held) > 1) == (limit == 500)
