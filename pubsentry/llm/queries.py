@@ -17,8 +17,10 @@ from ..session import new_work_dir
 from ..sources.tables import read_table
 from .bpe import decode_ids, encode_texts
 from .contamination import find_contamination
+from .divergence import compare_sources
 from .lines import dedup_lines
 from .main_text import extract_main_text
+from .minhash import group_by_overlap
 from .passages import drop_repeated_passages
 from .quality import score_quality
 from .sharding import assign_shards, read_shards, write_shards
@@ -117,3 +119,13 @@ def archive_pages(spark: SparkSession, folder: str) -> DataFrame:
     path = new_work_dir(spark, "archive")
     write_archive(read_table(spark, folder, "pages"), path)
     return read_archive(spark, path).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def audit_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """How the sources of each language differ in their words."""
+    return compare_sources(read_table(spark, folder, "documents"))
+
+
+def group_overlapping(spark: SparkSession, folder: str) -> DataFrame:
+    """Near-duplicate group of every document by shared word shingles."""
+    return group_by_overlap(_texts(spark, folder))

@@ -10,7 +10,7 @@ from pubsentry.sources.tables import read_table
 PER_PAGE = ["extract_articles", "archive_pages"]
 PER_DOCUMENT = [
     "drop_passages", "encode_corpus", "judge_quality", "drop_substrings", "shard_documents",
-    "decontaminate", "group_near_copies", "drop_common_lines",
+    "decontaminate", "group_near_copies", "drop_common_lines", "group_overlapping",
 ]
 
 
