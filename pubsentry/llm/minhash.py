@@ -223,8 +223,9 @@ def confirmed_links(texts: DataFrame, groups: DataFrame, shingle: int, percent:
             columns = [block["node"], block["component"], block["parts"], pa.array(packed, pa.binary())]
             yield pa.record_batch(columns, ["node", "component", "parts", "shingles"])
 
+    # Members grow with the corpus: never a broadcast, whatever their size here.
     sets = (
-        texts.join(members, ["doc", "version"])
+        texts.join(members.hint("merge"), ["doc", "version"])
         .select("node", "component", "parts", "text")
         .mapInArrow(run, "node long, component long, parts long, shingles binary")
     )
