@@ -83,15 +83,41 @@ def token_set(a: str, b: str) -> float:
     return max(ratio(x, y), ratio(s, x), ratio(s, y))
 
 
+def _shared_in_windows(short: str, long: str) -> list[int]:
+    """For each window of ``long`` as long as ``short``, how many characters
+    the two have in common in any order.  The count is carried from window to
+    window: one character enters, one leaves."""
+    m = len(short)
+    spare: dict[str, int] = {}
+    for ch in short:
+        spare[ch] = spare.get(ch, 0) + 1
+    shared, out = 0, []
+    for i, ch in enumerate(long):
+        if ch in spare:
+            shared += spare[ch] > 0
+            spare[ch] -= 1
+        if i >= m:
+            left = long[i - m]
+            if left in spare:
+                spare[left] += 1
+                shared -= spare[left] > 0
+        if i >= m - 1:
+            out.append(shared)
+    return out
+
+
 def _partial_one_way(short: str, long: str, best: float) -> float:
     """Best ratio of ``short`` against every window of ``long`` as long as
     ``short``, and every prefix and suffix of ``long`` shorter than that."""
     m, n = len(short), len(long)
     masks = _masks(short)
-    # Full windows can reach 100; try them first so pruning bites early.
-    for i in range(n - m + 1):
-        lcs = _lcs_with_masks(masks, m, long[i : i + m])
-        score = 200.0 * lcs / (m + m)
+    # A window is scored only if the characters it shares could win; those
+    # that share most come first, so that the others are soon ruled out.
+    shared = _shared_in_windows(short, long)
+    for i in sorted(range(n - m + 1), key=shared.__getitem__, reverse=True):
+        if 200.0 * shared[i] / (m + m) <= best:
+            break
+        score = 200.0 * _lcs_with_masks(masks, m, long[i : i + m]) / (m + m)
         if score > best:
             best = score
             if best >= 100.0:
@@ -122,17 +148,3 @@ def partial(a: str, b: str) -> float:
     if lb <= la and best < 100.0:
         best = _partial_one_way(b, a, best)
     return best
-
-
-def best_over(value: str, targets: list[tuple[str, str]], scorer) -> tuple[float, str | None]:
-    """Highest score of ``value`` against lower-cased targets, and the lowest
-    original target text reaching it.  ``targets`` holds (original, lowered)
-    pairs sorted by original text."""
-    best, best_target = -1.0, None
-    for original, lowered in targets:
-        score = scorer(lowered, value)
-        if score > best:
-            best, best_target = score, original
-    if best_target is None:
-        return 0.0, None
-    return best, best_target

@@ -5,24 +5,28 @@ one edit where these scores count two), so the scores run in Python.  Every
 UDF de-duplicates its batch before scoring, and callers apply the target
 scores to distinct values, so repeated strings are scored once per batch.
 
-Target lists are small dimension tables whose size is checked before they
-are shipped with the UDF (see :func:`pubsentry.operators.dims.small_list`).
+Short target lists are shipped with the UDF after a check of their size; long
+ones meet the values in blocks (see :mod:`pubsentry.operators.dims`).
 """
 
 from __future__ import annotations
 
 import sys
+from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from . import fuzzy
+from . import fuzzy, nearest
 
 # Ship the scorers with the UDFs themselves, so executors need no copy of
 # this package on their Python path.
 cloudpickle.register_pickle_by_value(fuzzy)
+cloudpickle.register_pickle_by_value(nearest)
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 BEST_SCHEMA = T.StructType(
@@ -30,44 +34,63 @@ BEST_SCHEMA = T.StructType(
 )
 
 
-def _prepared(targets: list[str]) -> list[tuple[str, str]]:
-    # (original, lower-cased) pairs; lower-casing is done by Spark upstream
-    # when the caller passes lowered values, so only sort here.
-    return sorted(targets, key=lambda t: t[0])
+def best_target_udf(targets: list[tuple[str, str]], scorer: str, above: float = -1.0):
+    """UDF: lower-cased value -> struct(best_score, best_target) over the
+    (original, lower-cased) ``targets`` (see :meth:`.nearest.Targets.best`)."""
 
+    @F.pandas_udf(BEST_SCHEMA)
+    def best(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        known = nearest.Targets(targets, scorer)
+        for values in batches:
+            values = values.fillna("")
+            found = {v: known.best(v, above) for v in values.unique()}
+            yield pd.DataFrame([found[v] for v in values], columns=["best_score", "best_target"])
 
-def best_target_udf(targets: list[tuple[str, str]], scorer_name: str):
-    """UDF: lower-cased value -> struct(best_score, best_target) over targets.
+    return best
 
-    ``targets`` holds (original, lower-cased) pairs.  ``best_target`` is the
-    lowest original text reaching the best score."""
-    scorer = getattr(fuzzy, scorer_name)
-    prepared = _prepared(targets)
 
-    @F.pandas_udf(BEST_SCHEMA)
-    def best(values: pd.Series) -> pd.DataFrame:
-        values = values.fillna("")
-        uniq = {v: fuzzy.best_over(v, prepared, scorer) for v in values.unique()}
-        pairs = [uniq[v] for v in values]
-        return pd.DataFrame(
-            {"best_score": [p[0] for p in pairs], "best_target": [p[1] for p in pairs]}
+def best_targets_of(scorer: str, above: float = -1.0):
+    """The same for a table of values (``value``, ``lowered``) and one of
+    targets (``target``, ``lowered``), as :func:`..operators.dims.in_blocks`
+    hands them over."""
+
+    def best(values: pa.Table, targets: pa.Table) -> pa.Table:
+        pairs = list(zip(targets["target"].to_pylist(), targets["lowered"].to_pylist(), strict=True))
+        known = nearest.Targets(pairs, scorer)
+        found = [known.best(v, above) if pairs else (0.0, None) for v in values["lowered"].to_pylist()]
+        return pa.table(
+            {
+                "value": values["value"],
+                "best_score": pa.array([f[0] for f in found], pa.float64()),
+                "best_target": pa.array([f[1] for f in found], pa.string()),
+            }
         )
 
     return best
 
 
-def best_score_udf(targets: list[tuple[str, str]], scorer_name: str):
-    """UDF: lower-cased value -> highest score over the targets."""
-    scorer = getattr(fuzzy, scorer_name)
-    prepared = _prepared(targets)
+def keywords_in_titles(titles: pa.Table, keywords: pa.Table) -> pa.Table:
+    """Every (keyword, lang) of ``keywords`` that a lower-cased title contains.
 
-    @F.pandas_udf(T.DoubleType())
-    def best(values: pd.Series) -> pd.Series:
-        values = values.fillna("")
-        uniq = {v: fuzzy.best_over(v, prepared, scorer)[0] for v in values.unique()}
-        return values.map(uniq).astype("float64")
+    All keywords form one automaton, which reads each title once, however
+    many keywords there are."""
+    import ahocorasick
 
-    return best
+    langs: dict[str, list] = {}
+    for keyword, lang in zip(keywords["keyword"].to_pylist(), keywords["lang"].to_pylist(), strict=True):
+        langs.setdefault(keyword, []).append(lang)
+    automaton = ahocorasick.Automaton()
+    for keyword in langs:
+        if keyword:
+            automaton.add_word(keyword, keyword)
+    automaton.make_automaton()
+    everywhere = {""} & langs.keys()
+    rows = []
+    for title in titles["title"].to_pylist():
+        found = {k for _, k in automaton.iter(title)} if len(automaton) else set()
+        rows += [(title, k, lang) for k in found | everywhere for lang in langs[k]]
+    columns = zip(*rows, strict=True) if rows else ([], [], [])
+    return pa.table([pa.array(c, pa.string()) for c in columns], ["title", "keyword", "lang"])
 
 
 @F.pandas_udf(T.ArrayType(T.DoubleType()))
@@ -100,44 +123,50 @@ def ratio_udf(a: pd.Series, b: pd.Series) -> pd.Series:
     )
 
 
-def _trigram_counts(s: str) -> dict[str, int]:
-    padded = f" {s} "
-    counts: dict[str, int] = {}
-    for i in range(len(padded) - 2):
-        g = padded[i : i + 3]
-        counts[g] = counts.get(g, 0) + 1
-    return counts
-
-
-def trigram_cosine(a: str, b: str) -> float:
-    """Cosine similarity of the character-trigram count vectors of two
-    strings, each padded with one space at both ends (0 if either is empty)."""
-    if not a or not b:
-        return 0.0
-    ca, cb = _trigram_counts(a), _trigram_counts(b)
-    dot = sum(n * cb.get(g, 0) for g, n in ca.items())
-    na = sum(n * n for n in ca.values()) ** 0.5
-    nb = sum(n * n for n in cb.values()) ** 0.5
-    return dot / (na * nb)
+VECTOR_SCHEMA = T.StructType(
+    [
+        T.StructField("grams", T.ArrayType(T.LongType())),
+        T.StructField("counts", T.ArrayType(T.LongType())),
+        T.StructField("length", T.DoubleType()),
+    ]
+)
 
 
-@F.pandas_udf(T.ArrayType(T.DoubleType()))
-def trigram_cosines(owner: pd.Series, pieces: pd.Series) -> pd.Series:
-    """UDF: (owner name key, piece name keys) -> trigram cosine of every
-    piece, in list order."""
-    cache: dict[tuple[str, str], float] = {}
-    out = []
-    for o, ps in zip(owner.fillna(""), pieces):
-        if ps is None:
-            out.append([])
-            continue
-        row = []
-        for p in ps:
-            key = (o, p or "")
-            v = cache.get(key)
-            if v is None:
-                v = trigram_cosine(*key)
-                cache[key] = v
-            row.append(v)
-        out.append(row)
-    return pd.Series(out)
+@F.pandas_udf(VECTOR_SCHEMA)
+def trigram_vector(names: pd.Series) -> pd.DataFrame:
+    """UDF: name -> its character trigrams in ascending order (each packed in
+    one number), how often it has them, and the length of that vector.  Names
+    are padded with one space at both ends; ``''`` has no trigrams."""
+    rows = []
+    for name in names:
+        codes = np.array([32, *map(ord, name), 32], np.int64) if name else np.empty(0, np.int64)
+        grams, counts = np.unique((codes[:-2] << 42) | (codes[1:-1] << 21) | codes[2:], return_counts=True)
+        rows.append((grams, counts, float(int((counts * counts).sum()) ** 0.5)))
+    return pd.DataFrame(rows, columns=["grams", "counts", "length"])
+
+
+def _flat(vectors: pa.StructArray, field: str) -> tuple[np.ndarray, np.ndarray]:
+    """The elements of a list field, and the row of each."""
+    lists = vectors.field(field)
+    sizes = np.diff(lists.offsets.to_numpy())
+    return lists.flatten().to_numpy(), np.repeat(np.arange(len(lists)), sizes)
+
+
+def vector_cosines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Cosine similarity of the vectors ``a`` and ``b`` of every row.
+
+    A batch is one sparse matrix product: trigrams are numbered within it, and
+    the elements that both vectors of a row have are multiplied and summed."""
+    for batch in batches:
+        n = batch.num_rows
+        (grams_a, row_a), (grams_b, row_b) = (_flat(batch[c], "grams") for c in "ab")
+        numbers = np.unique(np.concatenate((grams_a, grams_b)), return_inverse=True)[1]
+        width = int(numbers.max(initial=0)) + 1
+        place_a, place_b = row_a * width + numbers[: len(grams_a)], row_b * width + numbers[len(grams_a) :]
+        _, at_a, at_b = np.intersect1d(place_a, place_b, assume_unique=True, return_indices=True)
+        products = _flat(batch["a"], "counts")[0][at_a] * _flat(batch["b"], "counts")[0][at_b]
+        dots = np.bincount(row_a[at_a], weights=products, minlength=n)
+        lengths = [batch[c].field("length").to_numpy() for c in "ab"]
+        both = lengths[0] * lengths[1]
+        cosines = np.divide(dots, both, out=np.zeros(n), where=both > 0)
+        yield pa.record_batch([batch["owner_key"], batch["piece_key"], pa.array(cosines)], ["owner_key", "piece_key", "similarity"])

@@ -8,8 +8,8 @@ and each piece is compared with the owner's name.
   piece, from one Arrow-batched pandas UDF per batch of papers.
 * :func:`variant_match_of_keys` -- "A. Budi" for "Andi Budi": native
   array functions on normalised name keys.
-* :func:`trigram_similarities` -- cosine similarity of character-trigram
-  vectors of name keys, from one Arrow-batched UDF per batch.
+* :func:`match_names_by_embedding` -- cosine similarity of character-trigram
+  vectors, from a table with one vector per distinct name.
 """
 
 from __future__ import annotations
@@ -161,10 +161,11 @@ def match_name_variants(current_profiles: DataFrame, current_papers: DataFrame)
 # Name vectors: character trigrams
 
 
-def trigram_similarities(owner_key, piece_keys) -> Column:
-    """Cosine similarity of the character-trigram vectors of the owner's
-    name key and each piece's, in list order (one Arrow UDF per batch)."""
-    return udfs.trigram_cosines(text.col_(owner_key), text.col_(piece_keys))
+def name_vectors(keys: DataFrame) -> DataFrame:
+    """The table of name vectors: one row for each distinct ``name_key`` with
+    its character-trigram ``vector``.  It is written, so that every comparison
+    reads the same vectors."""
+    return materialize(keys.distinct().select("name_key", udfs.trigram_vector("name_key").alias("vector")), "name-vectors")
 
 
 EMBEDDING_THRESHOLD = 0.75
@@ -179,21 +180,41 @@ def match_names_by_embedding(
     the owner's and each author's name key (titles, punctuation and case
     removed).  Per paper: the best similarity, the closest author and the
     flag ``best_similarity >= threshold``."""
-    papers = papers_with_owner(current_profiles, current_papers).select(
-        "scholar_id",
-        "pub_id",
-        F.coalesce(text.person_name_key(F.col("owner_name")), F.lit("")).alias("owner_key"),
-        author_pieces("bib.author").alias("pieces"),
+    owner = F.coalesce(text.person_name_key(F.col("owner_name")), F.lit("")).alias("owner_key")
+    papers = materialize(
+        papers_with_owner(current_profiles, current_papers).select(
+            "scholar_id", "pub_id", owner, author_pieces("bib.author").alias("pieces")
+        ),
+        "embedding-papers",
     )
-    keys = F.transform("pieces", lambda p: F.coalesce(text.person_name_key(p), F.lit("")))
-    scored = papers.withColumn("sims", trigram_similarities(F.col("owner_key"), keys))
-    scored = scored.withColumn("best_similarity", best_of("sims"))
-    return scored.select(
+    authors = papers.select("pub_id", "owner_key", F.posexplode("pieces").alias("pos", "piece")).withColumn(
+        "piece_key", F.coalesce(text.person_name_key(F.col("piece")), F.lit(""))
+    )
+    authors = materialize(authors, "embedding-authors")
+    # Each pair of names is compared once, however many papers have it.
+    pairs = materialize(authors.select("owner_key", "piece_key").distinct(), "embedding-pairs")
+    names = pairs.select(F.explode(F.array("owner_key", "piece_key")).alias("name_key"))
+    vectors = name_vectors(names)
+    sides = [vectors.select(F.col("name_key").alias(key), F.col("vector").alias(side)) for key, side in (("owner_key", "a"), ("piece_key", "b"))]
+    similar = (
+        pairs.join(sides[0], "owner_key")
+        .join(sides[1], "piece_key")
+        .select("owner_key", "piece_key", "a", "b")
+        .mapInArrow(udfs.vector_cosines, "owner_key string, piece_key string, similarity double")
+    )
+    closest = F.struct("similarity", -F.col("pos"))
+    best = (
+        authors.join(materialize(similar, "embedding-similarities"), ["owner_key", "piece_key"])
+        .groupBy("pub_id")
+        .agg(F.max("similarity").alias("best_similarity"), F.max_by("piece", closest).alias("closest_author"))
+    )
+    score = F.coalesce("best_similarity", F.lit(0.0))
+    return papers.join(best, "pub_id", "left").select(
         "scholar_id",
         "pub_id",
-        "best_similarity",
-        closest_piece("pieces", "sims", "best_similarity").alias("closest_author"),
-        (F.col("best_similarity") >= F.lit(threshold)).alias("embedding_match"),
+        score.alias("best_similarity"),
+        "closest_author",
+        (score >= F.lit(threshold)).alias("embedding_match"),
     )
 
 

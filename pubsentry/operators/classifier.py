@@ -22,7 +22,6 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions import text
 from . import authorship, current
 from .reviews import latest_reviews
 
@@ -55,10 +54,8 @@ def paper_features(profiles: DataFrame, publications: DataFrame, biblio_records:
         .withColumn("pieces", authorship.author_pieces("bib.author"))
     )
     owner = F.coalesce(F.col("owner_name"), F.lit(""))
-    rows = authorship.with_name_keys(rows, "owner_name", "pieces").withColumn(
-        "owner_key", F.coalesce(text.person_name_key(F.col("owner_name")), F.lit(""))
-    )
-    piece_keys = F.transform("pieces", lambda p: F.coalesce(text.person_name_key(p), F.lit("")))
+    similar = authorship.match_names_by_embedding(prof, papers).select("pub_id", "best_similarity")
+    rows = authorship.with_name_keys(rows, "owner_name", "pieces").join(similar, "pub_id", "left")
     rec_scores = F.when(
         F.col("record_id").isNotNull(), authorship.score_authors(owner, F.col("record_pieces"))
     )
@@ -67,7 +64,7 @@ def paper_features(profiles: DataFrame, publications: DataFrame, biblio_records:
         "pub_id",
         (authorship.best_of(authorship.score_authors(owner, F.col("pieces"))) / 100.0).alias("author_score"),
         authorship.variant_match_of_keys("owner_name").cast("double").alias("variant"),
-        authorship.best_of(authorship.trigram_similarities(F.col("owner_key"), piece_keys)).alias("trigram"),
+        F.col("best_similarity").alias("trigram"),
         F.log1p(F.size("pieces").cast("double")).alias("log_authors"),
         F.log1p(F.coalesce(F.col("num_citations"), F.lit(0)).cast("double")).alias("log_citations"),
         F.col("record_id").isNotNull().cast("double").alias("has_record"),

@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions import text, udfs
+from ..session import materialize
 from . import dims
 from .topn import first_n_per_group
 
@@ -37,16 +38,32 @@ REASONS = (
 )
 
 
-def require_targets(targets: DataFrame) -> list[tuple[str, str]]:
-    """(text, lower-cased text) of every target, size-checked before it is
-    shipped to the executors with the scoring function."""
-    rows = dims.targets_lowered(targets)
-    if rows is None:
-        raise ValueError(
-            f"more than {dims.MAX_SHIPPED_ROWS} target institutions; "
-            "split the target list and audit it in parts"
-        )
-    return rows
+def with_best_target(
+    df: DataFrame, column: str, targets: DataFrame, scorer: str, above: float = -1.0
+) -> DataFrame:
+    """``df``, which has each value of ``column`` once, with ``best_score``,
+    the highest score of the lower-cased value over the target institutions,
+    and ``best_target``, the lowest target text reaching it.
+
+    Only scores over ``above`` are sought; without one the result is 0 and
+    NULL.  Targets that cannot be the best are not scored.  A long target list
+    meets the values in blocks."""
+    short = dims.targets_lowered(targets)
+    if short is not None:
+        best = udfs.best_target_udf(short, scorer, above)(F.lower(F.col(column)))
+        return df.withColumn("_best", best).select(*df.columns, "_best.*")
+    name = F.col("target")
+    items = targets.where(name.isNotNull()).select("target", F.lower(name).alias("lowered")).distinct()
+    values = materialize(df, "best-target-values")
+    found = dims.in_blocks(
+        values.select(F.col(column).alias("value"), F.lower(F.col(column)).alias("lowered")),
+        materialize(items, "best-target-items"),
+        udfs.best_targets_of(scorer, above),
+        "value string, best_score double, best_target string",
+    )
+    highest = F.struct(-F.col("best_score"), F.col("best_target").isNull(), "best_target")
+    best = found.groupBy("value").agg(F.min_by(F.struct("best_score", "best_target"), highest).alias("_best"))
+    return values.join(best.withColumnRenamed("value", column), column).select(*df.columns, "_best.*")
 
 
 def match_affiliation(
@@ -57,33 +74,31 @@ def match_affiliation(
     """Score every distinct affiliation (NULL as ``''``) against all targets.
 
     Columns: affiliation, best_score, best_target, passes, n_profiles."""
-    tl = require_targets(targets)
     per_value = current_profiles.groupBy(
         F.coalesce(F.col("affiliation"), F.lit("")).alias("affiliation")
     ).agg(F.count("*").alias("n_profiles"))
-    best = udfs.best_target_udf(tl, "token_sort")(F.lower(F.col("affiliation")))
-    return per_value.select(
-        "affiliation",
-        best.alias("b"),
-        "n_profiles",
-    ).select(
+    return with_best_target(per_value, "affiliation", targets, "token_sort").select(
         "affiliation",
-        F.col("b.best_score").alias("best_score"),
-        F.col("b.best_target").alias("best_target"),
-        (F.col("b.best_score") >= F.lit(threshold)).alias("passes"),
+        "best_score",
+        "best_target",
+        (F.col("best_score") >= F.lit(threshold)).alias("passes"),
         "n_profiles",
     )
 
 
+def hits_of_targets(hits: DataFrame, targets: DataFrame) -> DataFrame:
+    """The hits whose query is a target's text.  A short target list becomes a
+    literal that the scan can filter by, a long one a semi join."""
+    short = dims.targets_lowered(targets)
+    if short is not None:
+        return hits.where(F.col("query").isin([t for t, _ in short]))
+    return hits.join(targets.select(F.col("target").alias("query")).distinct(), "query", "left_semi")
+
+
 def searched_hits(hits: DataFrame, targets: DataFrame, limit: int | None) -> DataFrame:
     """The first ``limit`` hits (by hit_rank) of the query of each target,
-    or all of them without a limit.
-
-    Queries that are not a target text are ignored.  Targets are a short,
-    size-checked list, so the filter is an ``isin`` on a literal list."""
-    tl = require_targets(targets)
-    queries = [t for t, _ in tl]
-    wanted = hits.where(F.col("query").isin(queries)).select("query", "hit_rank", "scholar_id")
+    or all of them without a limit.  Other queries are ignored."""
+    wanted = hits_of_targets(hits, targets).select("query", "hit_rank", "scholar_id")
     if limit is None:
         return wanted
     return first_n_per_group(wanted, ["query"], [F.col("hit_rank")], limit)

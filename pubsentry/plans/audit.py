@@ -271,21 +271,13 @@ def attach_papers(listed: DataFrame, papers: DataFrame, opts: AuditOptions) -> D
     return rows.withColumn("year", year)
 
 
-# Largest id list shipped whole to every executor for a semi join.
-MAX_BROADCAST_IDS = 1_000_000
-
-
 def papers_of(inp: AuditInputs, pub_ids: DataFrame) -> DataFrame:
     """Current papers of the given pub_ids only.
 
     The raw publications are cut to those ids before the latest-fetch merge,
-    so only their rows are shuffled.  The id list is broadcast when it is
-    provably small (the flagship audit reads at most 100 papers of each
-    candidate); otherwise the semi join is a shuffle on pub_id, which the
-    merge that follows reuses."""
-    ids = pub_ids.select("pub_id").distinct()
-    ids = dims.broadcast_if_bounded(ids, dims.bounded_count(ids, MAX_BROADCAST_IDS), MAX_BROADCAST_IDS)
-    rows = inp.publications.join(ids, "pub_id", "left_semi")
+    so only their rows are shuffled (the flagship audit reads at most 100
+    papers of each candidate)."""
+    rows = dims.rows_with_ids(inp.publications, pub_ids, "pub_id")
     return current.current_papers(
         rows, ("scholar_id", "pub_id", "bib", "num_citations"), bib_fields=AUDIT_BIB_FIELDS
     )
@@ -401,8 +393,9 @@ def audit_rejects(inp: AuditInputs, opts: AuditOptions = FLAGSHIP) -> DataFrame:
         "query", "hit_rank", "scholar_id", F.lit(None).cast("string").alias("pub_id"), "reason"
     )
     population = inp.profiles.join(screening.passing_ids(screened), "scholar_id", "left_semi")
-    stubs = listed_stubs(population, inp.pub_stubs, opts.pub_cap)
-    fetched = inp.publications.select("pub_id").distinct()
+    stubs = materialize(listed_stubs(population, inp.pub_stubs, opts.pub_cap), "audit-listed")
+    # Of all fetched papers only the listed ones are looked at.
+    fetched = dims.rows_with_ids(inp.publications.select("pub_id"), stubs, "pub_id").distinct()
     missing = stubs.join(fetched, "pub_id", "left_anti").select(
         F.lit(None).cast("string").alias("query"),
         F.lit(None).cast("int").alias("hit_rank"),

@@ -93,8 +93,11 @@ def resume_audit(
         sinks.publish(spark, dealt, profiles_root)
         rows = audit_plan.papers_to_judge(inp, population, opts).withColumn("batch", batch)
         staged = f"{staged_root}/rows-{uuid.uuid4().hex}"
+        # Without any row there is no file to read the columns from.
+        rows.limit(0).write.parquet(f"{staged}-columns")
         rows.write.partitionBy("batch").parquet(staged)
         sinks.switch_to(spark, staged_root, staged)
+    to_judge = spark.read.schema(spark.read.parquet(f"{staged}-columns").schema).parquet(staged)
     profiles = sinks.read_current(spark, profiles_root)
     first = profiles.select("n_batches").first()
     n_batches = first.n_batches if first else 0
@@ -105,7 +108,7 @@ def resume_audit(
             continue
         if stop_after is not None and done >= stop_after:
             raise AuditStopped(f"stopped after {done} batches")
-        rows = spark.read.parquet(staged).where(F.col("batch") == b).drop("batch")
+        rows = to_judge.where(F.col("batch") == b).drop("batch")
         # Each attempt writes its own folder; the record names the one that
         # finished, so an interrupted attempt is simply never read.
         part = f"{work_dir}/parts/batch={b}-{uuid.uuid4().hex}"

@@ -4,8 +4,8 @@ Development Goal?
 A paper qualifies when its ``pub_year`` (stripped: an optional sign and
 ASCII digits) equals the year asked for, or lies in a range, and its
 lower-cased title contains one of the keyword phrases as a plain substring.
-Everything is native Spark: a short keyword list is a size-checked literal,
-a long one is joined; no Python runs on the executors.
+A short keyword list is a size-checked literal in native expressions; a long
+one is an automaton that reads each title once.
 
 Join order follows the data sizes: the roster (a faculty list) restricts
 profiles, profiles restrict stubs, and only then are the stubs joined to
@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..functions import text
+from ..functions import text, udfs
 from ..operators import current, dims
 from ..session import materialize
 from ..sources.lists import load_roster
@@ -26,8 +26,6 @@ from ..sources.tables import Tables
 SDG_YEAR = 2024
 NO_AFFILIATION = "Tidak tersedia"
 SDG_BIB_FIELDS = ("title", "pub_year")
-# Largest id list shipped whole to every executor for a semi join.
-MAX_BROADCAST_IDS = 1_000_000
 
 # Report headings of the SDG workbook, in column order.
 SDG_HEADINGS = {
@@ -39,6 +37,9 @@ SDG_HEADINGS = {
     "scholar_url": "Scholar URL",
 }
 
+# Keywords that one automaton holds (some hundred bytes each).
+KEYWORDS_PER_AUTOMATON = 1_000_000
+
 FOUND_TYPE = "array<struct<keyword:string,lang:string>>"
 
 
@@ -54,27 +55,24 @@ def with_keywords(papers: DataFrame, title: str, keywords: list | DataFrame) ->
     """``papers`` and ``found``: the (keyword, lang) pairs that the lower-cased
     title contains, none for a NULL title.
 
-    A short list is tested as a literal.  A long one is joined to the pieces
-    of each distinct title that are as long as some keyword."""
+    A short list is tested as a literal.  A long one becomes an automaton that
+    reads each distinct title once."""
     none = F.array().cast(FOUND_TYPE)
     lowered = F.lower(F.col(title))
     if isinstance(keywords, list):
         pairs = [F.struct(F.lit(r.keyword).alias("keyword"), F.lit(r.lang).alias("lang")) for r in keywords]
         found = F.filter(F.array(*pairs).cast(FOUND_TYPE), lambda k: F.instr(lowered, k["keyword"]) > 0)
         return papers.withColumn("found", F.when(lowered.isNotNull(), found).otherwise(none))
-    # As many lengths as the longest keyword has characters, at most.
-    lengths = [r.n for r in keywords.select(F.length("keyword").alias("n")).distinct().collect()]
-    titles = papers.select(lowered.alias("_title")).where(F.col("_title").isNotNull()).distinct()
-    pieces = (
-        titles.withColumn("n", F.explode(F.array(*[F.lit(n) for n in lengths])))
-        .where(F.col("n") <= F.length("_title"))
-        .withColumn("at", F.explode(F.sequence(F.lit(1), F.length("_title") - F.col("n") + 1)))
-        .select("_title", F.substring(F.col("_title"), F.col("at"), F.col("n")).alias("keyword"))
-        .distinct()
-    )
+    titles = papers.select(lowered.alias("title")).where(F.col("title").isNotNull()).distinct()
     found = (
-        pieces.join(keywords.hint("merge"), "keyword")
-        .groupBy("_title")
+        dims.in_blocks(
+            materialize(titles, "keyword-titles"),
+            keywords.select("keyword", "lang"),
+            udfs.keywords_in_titles,
+            "title string, keyword string, lang string",
+            items_per_part=KEYWORDS_PER_AUTOMATON,
+        )
+        .groupBy(F.col("title").alias("_title"))
         .agg(F.collect_list(F.struct("keyword", "lang")).alias("found"))
     )
     return (
@@ -119,10 +117,8 @@ def sdg_report(
     )
     # Only the roster's listed papers are merged: cut the raw rows first.
     stubs = materialize(stubs, "sdg-stubs")
-    ids = stubs.select("pub_id").distinct()
-    ids = dims.broadcast_if_bounded(ids, dims.bounded_count(ids, MAX_BROADCAST_IDS), MAX_BROADCAST_IDS)
     papers = current.current_papers(
-        t.publications.join(ids, "pub_id", "left_semi"),
+        dims.rows_with_ids(t.publications, stubs, "pub_id"),
         ("pub_id", "bib", "num_citations"),
         bib_fields=SDG_BIB_FIELDS,
     )
@@ -162,7 +158,10 @@ def sdg_rejects(t: Tables) -> DataFrame:
     stubs = t.pub_stubs.select("scholar_id", "pub_id").join(
         found.select("scholar_id").distinct(), "scholar_id", "left_semi"
     )
-    papers = current.current_papers(t.publications, ("pub_id", "bib"), bib_fields=("pub_year",))
+    stubs = materialize(stubs, "sdg-stubs")
+    papers = current.current_papers(
+        dims.rows_with_ids(t.publications, stubs, "pub_id"), ("pub_id", "bib"), bib_fields=("pub_year",)
+    )
     py = F.col("bib.pub_year")
     paper_reason = (
         F.when(F.col("_fetched").isNull(), F.lit("publication_not_found"))

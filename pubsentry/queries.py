@@ -650,8 +650,7 @@ def exclude_names(spark: SparkSession, base_dir: str) -> DataFrame:
 def union_candidates(spark: SparkSession, base_dir: str) -> DataFrame:
     """Hits of every target's query, all of them (UNION ALL), before caps."""
     inp = _inputs(spark, base_dir)
-    queries_ = [t for t, _ in screening.require_targets(inp.targets)]
-    return inp.search_hits.where(F.col("query").isin(queries_)).select("query", "hit_rank", "scholar_id")
+    return screening.hits_of_targets(inp.search_hits, inp.targets).select("query", "hit_rank", "scholar_id")
 
 
 def cap_candidates(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -13,7 +13,7 @@ from datetime import datetime
 
 from pubsentry.sources.tables import SCHEMAS, Tables
 
-T = "Universitas Islam Negeri Sunan Kalitaga"
+T = "Universitas Islam Negeri Tirta Kencana"
 STUDENT_MARKER = "student.uin-tirta.example"
 TS = datetime(2025, 1, 1)
 
@@ -24,9 +24,9 @@ def _bib(title, author, journal, year):
 
 PROFILES = [
     ("u1", "Andi Budi", T, "@uin-tirta.example", None, 10, TS),
-    ("u2", "Siti Aminah", f"Fakultas Sains {T} Yogyakarta", None, None, 5, TS),
+    ("u2", "Siti Aminah", f"Fakultas {T} Yogyakarta", None, None, 5, TS),
     ("u3", "Dewi Lestari", T, "@Student.UIN-Tirta.example", None, 1, TS),
-    ("u4", "Rahmat Hidayat", "UIN Sunan Kalitaga", "@uin-tirta.example", None, 1, TS),
+    ("u4", "Rahmat Hidayat", "UIN Tirta Kencana", "@uin-tirta.example", None, 1, TS),
     ("u5", "Nur Hasanah", T, "@uin-tirta.example", None, 1, TS),
     ("u6", None, T, "@uin-tirta.example", None, 1, TS),
 ]
@@ -38,14 +38,14 @@ STUBS = {
 }
 
 PAPERS = [
-    ("u1", "a1", _bib("Climate Change & Poverty", "Andi Budi and Siti Aminah", "Jurnal Sunan Kalitaga", "2024"), 12),
+    ("u1", "a1", _bib("Climate Change & Poverty", "Andi Budi and Siti Aminah", "Jurnal Tirta Kencana", "2024"), 12),
     ("u1", "a2", _bib("Graph Colouring", "A Budi, John Smith", "Nature", "2022"), 3),
     ("u1", "a3", _bib("Iklim Organisasi Sekolah", "A. Budi & John Smith", "Islam", "2024"), None),
-    ("u1", "a4", _bib("Poverty Lines", "John Smith", "Bali", "2021"), 0),
+    ("u1", "a4", _bib("Poverty Lines", "John Smith", "Tita", "2021"), 0),
     ("u1", "a5", None, None),
-    ("u2", "b1", _bib("Air Bersih Desa", "Aminah, Siti", "Jurnal Sunan Kalitaga", "n.d."), 1),
+    ("u2", "b1", _bib("Air Bersih Desa", "Aminah, Siti", "Jurnal Tirta Kencana", "n.d."), 1),
     ("u2", "b2", _bib("A Partnership Model", "S Aminah", "IEEE Access", "2024"), 7),
-    ("u2", "b3", _bib("Clean Energy", "Siti Aminah", "Sunan Kalitaga", "2026"), 0),
+    ("u2", "b3", _bib("Clean Energy", "Siti Aminah", "Tirta Kencana", "2026"), 0),
     ("u5", "c1", _bib("Ekonomi Hijau", "Nur Hasanah", None, "2025"), 2),
 ]
 

@@ -122,3 +122,15 @@ def test_sdg_report_and_rejects(t):
         ("u2", "b1", "invalid_year"),
         ("u2", "b4", "publication_not_found"),
     }
+
+
+def test_batched_audit_without_fetched_papers(spark, t, tmp_path):
+    """Nothing to judge gives an empty report, also when a run goes on."""
+    from pubsentry.plans import maintenance
+    from pubsentry.sources.tables import empty_table
+
+    inp = dataclasses.replace(_inputs(t), publications=empty_table(spark, "publications"))
+    with pytest.raises(maintenance.AuditStopped):
+        maintenance.resume_audit(spark, inp, str(tmp_path), _opts(A.FLAGSHIP), n_batches=2, stop_after=1)
+    done = maintenance.resume_audit(spark, inp, str(tmp_path), _opts(A.FLAGSHIP), n_batches=2)
+    assert done.count() == 0 and done.columns == list(A.REPORT_COLUMNS)

@@ -7,9 +7,9 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from pubsentry.functions import fuzzy
+from pubsentry.functions import fuzzy, nearest
 
-T = "universitas islam negeri sunan kalitaga"
+T = "universitas islam negeri tirta kencana"
 
 
 def naive_lcs(a: str, b: str) -> int:
@@ -47,12 +47,12 @@ def naive_partial(a: str, b: str) -> float:
 @pytest.mark.parametrize(
     "scorer,a,b,value",
     [
-        ("token_sort", T, "sunan kalitaga universitas islam negeri", 100.0),
-        ("token_sort", T, T + " yogyakarta", 87.64),
-        ("token_sort", T, "universitas islam negeri sunan ampel", 80.0),
-        ("token_sort", T, "fakultas sains " + T + " yogyakarta", 75.0),
-        ("token_sort", T, "dosen fakultas sains dan teknologi " + T, 69.03),
-        ("token_sort", T, "uin sunan kalitaga", 59.65),
+        ("token_sort", T, "tirta kencana universitas islam negeri", 100.0),
+        ("token_sort", T, T + " yogyakarta", 87.36),
+        ("token_sort", T, "universitas islam negeri laut selatan", 77.33),
+        ("token_sort", "abc", "abcde", 75.0),
+        ("token_sort", T, "dosen fakultas sains dan teknologi " + T, 68.47),
+        ("token_sort", T, "uin tirta kencana", 58.18),
         ("token_sort", T, "", 0.0),
         ("token_set", "andi budi", "budi andi", 100.0),
         ("token_set", "andi budi", "budi", 100.0),
@@ -64,9 +64,9 @@ def naive_partial(a: str, b: str) -> float:
         ("token_set", "", "", 0.0),
         ("partial", T, "jurnal " + T, 100.0),
         ("partial", T, "islam", 100.0),
-        ("partial", T, "jurnal sunan kalitaga", 84.21),
-        ("partial", T, "bali", 75.0),
-        ("partial", T, "nature", 36.36),
+        ("partial", T, "jurnal tirta kencana", 83.33),
+        ("partial", T, "tita", 75.0),
+        ("partial", T, "nature", 50.0),
         ("partial", T, "", 0.0),
     ],
 )
@@ -77,8 +77,8 @@ def test_known_values(scorer, a, b, value):
 def test_threshold_values_are_exact():
     # Values on a threshold must compare exactly, not after rounding.
     assert fuzzy.token_set("andi budi", "a budi") >= 80
-    assert fuzzy.token_sort(T, "fakultas sains " + T + " yogyakarta") >= 75
-    assert not fuzzy.partial(T, "bali") > 75
+    assert fuzzy.token_sort("abc", "abcde") >= 75
+    assert not fuzzy.partial(T, "tita") > 75
 
 
 text = st.text(alphabet=st.sampled_from("ab c.é "), max_size=14)
@@ -111,3 +111,14 @@ def test_long_strings_beyond_machine_words():
     a = "x" * 150 + "y"
     b = "x" * 140 + "y"
     assert fuzzy.lcs_length(a, b) == naive_lcs(a, b) == 141
+
+
+names = st.text(alphabet=st.sampled_from("abcé  "), max_size=9)
+
+
+@settings(max_examples=300, deadline=None)
+@given(st.lists(names, max_size=40), names, st.sampled_from(["token_sort", "partial"]), st.sampled_from([-1.0, 75.0]))
+def test_search_finds_what_scoring_all_targets_finds(targets, value, scorer, above):
+    scores = sorted((-getattr(fuzzy, scorer)(t, value), t) for t in set(targets))
+    expected = (-scores[0][0], scores[0][1]) if scores and -scores[0][0] > above else (0.0, None)
+    assert nearest.Targets([(t, t) for t in targets], scorer).best(value, above) == expected
