@@ -195,6 +195,21 @@ def screen_profiles(
     ).select("scholar_id", "name", "affiliation", "email")
 
 
+def staff_profiles(
+    current_profiles: DataFrame,
+    targets: DataFrame,
+    threshold: float = AFFILIATION_THRESHOLD,
+    student_marker: str = STUDENT_MARKER,
+) -> DataFrame:
+    """Current profiles at a target institution and without a student mail,
+    with the ``institution`` their affiliation is closest to."""
+    at_target = match_affiliation(current_profiles, targets, threshold).where("passes").select(
+        F.col("affiliation").alias("_affiliation"), F.col("best_target").alias("institution")
+    )
+    staff = current_profiles.where(~F.lower(F.coalesce("email", F.lit(""))).contains(student_marker))
+    return staff.withColumn("_affiliation", F.coalesce("affiliation", F.lit(""))).join(at_target, "_affiliation").drop("_affiliation")
+
+
 def verify_email_domain(current_profiles: DataFrame, targets: DataFrame) -> DataFrame:
     """Is the profile's verified mail domain a target domain or a subdomain?
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from ..functions import text
 from ..session import materialize
 from . import authorship
+from .screening import match_affiliation, staff_profiles
 from .duplicates import paper_keys
 from .reviews import latest_reviews
 
@@ -160,3 +161,94 @@ def find_paper_owners(
             F.coalesce("held", F.lit(False)).alias("already_listed"),
         )
     )
+
+
+def institution_output(works: DataFrame, current_profiles: DataFrame, targets: DataFrame) -> DataFrame:
+    """What each institution publishes, per year and in total.
+
+    ``works`` is the register of works.  A work counts once for each
+    institution that one of its owners is closest to, and once in the row for
+    all.  The h-index is read off the number of works per citation count, so
+    no task sorts the works of a large institution."""
+    nearest = match_affiliation(current_profiles, targets).select(F.col("affiliation").alias("_affiliation"), F.col("best_target").alias("institution"))
+    homes = (
+        current_profiles.select("scholar_id", F.coalesce("affiliation", F.lit("")).alias("_affiliation"))
+        .join(nearest, "_affiliation")
+        .select("scholar_id", "institution")
+    )
+    works = materialize(
+        works.select(
+            F.struct("title_key", "year_key").alias("work"),
+            text.parse_int("year_key").alias("year"),
+            F.coalesce("citations", F.lit(0)).alias("cites"),
+            F.col("sdg").cast("long").alias("sdg"),
+            "scholar_ids",
+        ),
+        "output-works",
+    )
+    owned = materialize(
+        works.select("work", "year", "cites", "sdg", F.explode("scholar_ids").alias("scholar_id")).join(homes, "scholar_id"),
+        "output-owned",
+    )
+    none = F.lit(None)
+    levels = F.explode(
+        F.array(
+            F.struct(F.lit("year").alias("level"), "institution", "year"),
+            F.struct(F.lit("institution").alias("level"), "institution", none.cast("int").alias("year")),
+        )
+    ).alias("at")
+    overall = F.struct(F.lit("all").alias("level"), none.cast("string").alias("institution"), none.cast("int").alias("year")).alias("at")
+
+    credited = owned.select("work", "institution", "year", "cites", "sdg").distinct().select(levels, "cites", "sdg")
+    counts = credited.union(works.select(overall, "cites", "sdg")).groupBy("at", "cites").agg(
+        F.count("*").alias("works"), F.sum("sdg").alias("sdg_works")
+    )
+    cited_more = Window.partitionBy("at").orderBy(F.desc("cites"))
+    zero = F.lit(0).cast("long")
+    per_count = counts.select(
+        "at", "works", "sdg_works", zero.alias("researchers"), (F.col("works") * F.col("cites")).alias("citations"),
+        F.least("cites", F.sum("works").over(cited_more)).alias("h_index"),
+    )
+    everyone = works.select(overall, F.explode("scholar_ids").alias("scholar_id"))
+    people = owned.select(levels, "scholar_id").union(everyone).distinct().groupBy("at").agg(F.count("*").alias("researchers"))
+    people = people.select("at", zero.alias("works"), zero.alias("sdg_works"), "researchers", zero.alias("citations"), zero.alias("h_index"))
+    # The row for all is there even if no institution has a work.
+    always = works.sparkSession.range(1).select(overall, *[zero.alias(c) for c in per_count.columns[1:]])
+    sums = [F.sum(c).alias(c) for c in ("works", "sdg_works", "researchers", "citations")]
+    rows = per_count.union(people).union(always).groupBy("at").agg(*sums, F.max("h_index").alias("h_index"))
+    return rows.select("at.*", "works", "sdg_works", "researchers", "citations", "h_index")
+
+
+def unlisted_works(
+    current_profiles: DataFrame,
+    targets: DataFrame,
+    pub_stubs: DataFrame,
+    current_papers: DataFrame,
+    biblio_records: DataFrame,
+) -> DataFrame:
+    """Works that the second source credits to a staff member by name and
+    whose title their profile does not list.
+
+    Names are compared by their keys, of two words or more.  ``n_namesakes``
+    counts the profiles with the key: above 1 the credit is uncertain."""
+    named = lambda people: authorship.normalize_person_names(people).where(F.col("name_key").contains(" "))
+    staff = named(staff_profiles(current_profiles, targets)).select("scholar_id", "name_key")
+    namesakes = named(current_profiles).groupBy("name_key").agg(F.count("*").alias("n_namesakes"))
+    people = materialize(staff.join(namesakes, "name_key"), "staff-names")
+    credits = biblio_records.select(
+        text.title_key("title").alias("title_key"),
+        "year",
+        "doi",
+        F.explode(F.array_distinct(F.transform("authors", lambda a: text.person_name_key(a)))).alias("name_key"),
+    ).where("title_key <> ''")
+    credited = (
+        credits.join(people, "name_key")
+        .groupBy("scholar_id", "title_key")
+        .agg(F.min("year").alias("year"), F.min("doi").alias("doi"), F.max("n_namesakes").alias("n_namesakes"))
+    )
+    listed = (
+        pub_stubs.select("scholar_id", "pub_id")
+        .join(people.select("scholar_id"), "scholar_id", "left_semi")
+        .join(current_papers.select("pub_id", text.title_key("bib.title").alias("title_key")), "pub_id")
+    )
+    return credited.join(listed, ["scholar_id", "title_key"], "left_anti")

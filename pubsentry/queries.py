@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from .functions import text
 from .operators import authorship, current, duplicates, reviews, roster, screening, stats, venue, works
 from .plans import audit as audit_plan
-from .plans import maintenance, sdg
+from .plans import history, maintenance, sdg
 from .session import new_work_dir
 from .sources import lists, sinks
 from .sources.tables import Tables, table_path
@@ -422,6 +422,29 @@ def build_work_register(spark: SparkSession, base_dir: str) -> DataFrame:
     return works.work_register(own.withColumn("on_topic", F.size("found") > 0), t.biblio_records)
 
 
+def report_institution_output(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Works, SDG works, researchers, citations and h-index of each
+    institution, per year and in total."""
+    t = _t(spark, base_dir)
+    profiles = current.current_profiles(t.profiles, ("scholar_id", "affiliation"))
+    return works.institution_output(build_work_register(spark, base_dir), profiles, t.targets)
+
+
+def find_unlisted_works(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Works that the second source credits to staff whose profile does not
+    list them."""
+    t = _t(spark, base_dir)
+    profiles = current.current_profiles(t.profiles, ("scholar_id", "name", "affiliation", "email"))
+    papers = current.current_papers(t.publications, ("pub_id", "bib"), bib_fields=("title",))
+    return works.unlisted_works(profiles, t.targets, t.pub_stubs, papers, t.biblio_records)
+
+
+def build_audit_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """When each paper was in the report on all profiles, and with which
+    flags."""
+    return history.audit_history(_t(spark, base_dir))
+
+
 def corrected_profile_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per profile, paper count, citations and h-index before and after
     foreign papers and repeated titles are taken off."""

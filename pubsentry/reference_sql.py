@@ -639,6 +639,45 @@ SELECT title_key, year_key, title, scholar_ids, n_papers, citations, b.doi, sdg
 FROM w LEFT JOIN b ON b.tk = w.title_key AND b.yk = {_digits_int('w.year_key')}
 """
 
+REPORT_INSTITUTION_OUTPUT_SQL = f"""
+WITH w AS (SELECT title_key || chr(0) || year_key AS work, {INT_TEXT('year_key')} AS y, scholar_ids,
+                  coalesce(citations, 0) AS cites, sdg FROM ({BUILD_WORK_REGISTER_SQL})),
+home AS (SELECT c.scholar_id, m.best_target AS institution
+         FROM {_CUR_PROF} c JOIN ({MATCH_AFFILIATION_SQL}) m ON m.affiliation = coalesce(c.affiliation, '')),
+o AS (SELECT w.work, w.y, w.cites, w.sdg, u.scholar_id, home.institution
+      FROM w JOIN (SELECT work, unnest(scholar_ids) AS scholar_id FROM w) u ON u.work = w.work
+      JOIN home ON home.scholar_id = u.scholar_id),
+l AS (SELECT 'year' AS level, institution, y AS year, work, cites, sdg, scholar_id FROM o
+      UNION ALL SELECT 'institution', institution, NULL, work, cites, sdg, scholar_id FROM o
+      UNION ALL SELECT 'all', NULL, NULL, work, cites, sdg, scholar_id FROM o),
+d AS (SELECT DISTINCT level, institution, year, work, cites, sdg FROM l),
+k AS (SELECT *, row_number() OVER (PARTITION BY level, institution, year ORDER BY cites DESC) AS rn FROM d),
+s AS (SELECT level, institution, year, count(*) AS works, count(*) FILTER (WHERE sdg) AS sdg_works,
+             sum(cites)::BIGINT AS citations, count(*) FILTER (WHERE cites >= rn) AS h_index FROM k GROUP BY 1, 2, 3),
+r AS (SELECT level, institution, year, count(DISTINCT scholar_id) AS researchers FROM l GROUP BY 1, 2, 3)
+SELECT s.level, s.institution, s.year, s.works, s.sdg_works, r.researchers, s.citations, s.h_index
+FROM s JOIN r ON r.level = s.level AND r.institution IS NOT DISTINCT FROM s.institution AND r.year IS NOT DISTINCT FROM s.year
+UNION ALL SELECT 'all', NULL, NULL, 0, 0, 0, 0, 0 WHERE NOT EXISTS (SELECT 1 FROM s)
+"""
+
+FIND_UNLISTED_WORKS_SQL = f"""
+WITH n AS ({NORMALIZE_PERSON_NAMES_SQL}),
+staff AS (SELECT c.scholar_id, n.name_key FROM {_CUR_PROF} c
+          JOIN ({MATCH_AFFILIATION_SQL}) m ON m.affiliation = coalesce(c.affiliation, '')
+          JOIN n ON n.scholar_id = c.scholar_id
+          WHERE m.passes AND contains(n.name_key, ' ')
+            AND NOT contains(lower(coalesce(c.email, '')), 'student.uin-tirtakencana.ac.example')),
+a AS (SELECT {_title_key('title')} AS tk, year, doi, unnest(authors) AS author FROM biblio_records),
+b AS (SELECT tk, year, doi, {NAME_KEY('author')} AS name_key FROM a WHERE tk <> ''),
+held AS (SELECT DISTINCT s.scholar_id, {_title_key('p.bib.title')} AS tk
+         FROM pub_stubs s JOIN {_CUR_PUB} p ON p.pub_id = s.pub_id WHERE p.bib.title IS NOT NULL)
+SELECT staff.scholar_id, b.tk AS title_key, min(b.year) AS year, min(b.doi) AS doi,
+       (SELECT count(*) FROM n WHERE n.name_key = staff.name_key) AS n_namesakes
+FROM b JOIN staff ON staff.name_key = b.name_key LEFT JOIN held ON held.scholar_id = staff.scholar_id AND held.tk = b.tk
+WHERE held.tk IS NULL
+GROUP BY staff.scholar_id, b.tk, staff.name_key
+"""
+
 CORRECTED_PROFILE_METRICS_SQL = f"""
 WITH l AS (SELECT s.scholar_id, p.pub_id, lower(coalesce(c.name, '')) AS owner, {PIECES('p.bib.author')} AS pieces,
                   nullif({_title_key('p.bib.title')}, '') AS tk, coalesce(p.num_citations, 0) AS cites
@@ -920,6 +959,8 @@ ALL: dict[str, str] = {
     "merge_review_verdicts": MERGE_REVIEW_VERDICTS_SQL,
     "finalize_audit_report": FINALIZE_AUDIT_REPORT_SQL,
     "build_work_register": BUILD_WORK_REGISTER_SQL,
+    "report_institution_output": REPORT_INSTITUTION_OUTPUT_SQL,
+    "find_unlisted_works": FIND_UNLISTED_WORKS_SQL,
     "corrected_profile_metrics": CORRECTED_PROFILE_METRICS_SQL,
     "find_paper_owners": FIND_PAPER_OWNERS_SQL,
     "reconcile_roster": RECONCILE_ROSTER_SQL,
