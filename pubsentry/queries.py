@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .functions import text
-from .operators import authorship, current, duplicates, reviews, roster, screening, stats, venue, works
+from .operators import authorship, current, duplicates, namesakes, reviews, roster, screening, stats, venue, works
 from .plans import audit as audit_plan
 from .plans import history, maintenance, sdg
 from .session import new_work_dir
@@ -445,6 +445,15 @@ def build_audit_history(spark: SparkSession, base_dir: str) -> DataFrame:
     return history.audit_history(_t(spark, base_dir))
 
 
+def separate_namesakes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Papers that name their profile's owner, told apart by co-authors into
+    the owner's and namesakes'."""
+    t = _t(spark, base_dir)
+    profiles = current.current_profiles(t.profiles, ("scholar_id", "name"))
+    papers = current.current_papers(t.publications, ("scholar_id", "pub_id", "bib"), bib_fields=("title", "author", "year"))
+    return namesakes.separate_namesakes(profiles, t.pub_stubs, papers, t.biblio_records, t.reviews)
+
+
 def corrected_profile_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per profile, paper count, citations and h-index before and after
     foreign papers and repeated titles are taken off."""
