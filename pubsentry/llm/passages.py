@@ -28,6 +28,11 @@ from .rows import text_blocks, unboxed
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
+WINDOWS = pa.schema(
+    [("first", pa.uint64()), ("second", pa.uint64()), ("doc", pa.int64()), ("version", pa.int64()), ("place", pa.int64())]
+)
+
+
 def word_hashes(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all texts' words, and the number of words of each text."""
     split = [t.split() for t in texts]
@@ -128,7 +133,7 @@ def drop_repeated_passages(
             later = judge(found)
             yield repeats.sent(found.filter(pa.array(~later)), first[~later], removed(found, later), slices)
 
-    spans = repeats.settle(source, send, lambda t: removed(t, judge(t)), slices)
+    spans = repeats.settle(source, send, lambda t: removed(t, judge(t)), slices, WINDOWS)
 
     def cut(text: bytes, found: list[tuple[int, int]]) -> tuple[str, int, int]:
         words = text.split()

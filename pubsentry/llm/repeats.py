@@ -29,6 +29,7 @@ from .rows import boxed, doc_key, text_blocks, text_version
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 BLOCK_BYTES = 6 << 20
+SPANS = pa.schema([(c, pa.int64()) for c in ("doc", "version", "start", "stop")])
 SENT_TYPES = (pa.int64(), pa.binary(), pa.binary())
 
 
@@ -97,23 +98,56 @@ class HashFilter:
         return out
 
 
-def packed(table: pa.Table) -> bytes:
-    sink = pa.BufferOutputStream()
-    with pa.ipc.new_stream(sink, table.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as writer:
-        writer.write_table(table)
-    return sink.getvalue().to_pybytes()
-
-
-def unpacked(parts: Iterable[pa.BinaryScalar]) -> pa.Table:
-    return pa.concat_tables([pa.ipc.open_stream(p.as_buffer()).read_all() for p in parts])
+# Rows that a packet needs to be worth compressing.
+COMPRESSED_ROWS = 16
+
+
+def packed(columns: list[np.ndarray], strings: list[bytes] | None) -> bytes:
+    """Columns of 64-bit numbers, and one of byte strings, in one value.
+
+    A corpus cut into very many slices gives packets of a row or two, so
+    nothing but the numbers is sent: no names, no types."""
+    n = len(columns[0])
+    parts = [c.tobytes() for c in columns]
+    if strings is not None:
+        parts += [np.fromiter(map(len, strings), np.int64, n).tobytes(), *strings]
+    data = b"".join(parts)
+    if n < COMPRESSED_ROWS:
+        return n.to_bytes(4, "little") + data
+    return n.to_bytes(4, "little") + len(data).to_bytes(8, "little") + pa.compress(data, "zstd", asbytes=True)
+
+
+def unpacked(parts: Iterable[pa.BinaryScalar], schema: pa.Schema) -> pa.Table:
+    """Undo :func:`packed`; ``schema`` names and types the columns, with the
+    byte strings last."""
+    texts = pa.types.is_binary(schema.types[-1])
+    held: list[list[np.ndarray]] = [[] for _ in range(len(schema))]
+    strings: list[bytes] = []
+    for part in parts:
+        data = part.as_py()
+        n, data = int.from_bytes(data[:4], "little"), data[4:]
+        if n >= COMPRESSED_ROWS:
+            data = pa.decompress(data[8:], int.from_bytes(data[:8], "little"), "zstd", asbytes=True)
+        numbers = np.frombuffer(data, np.int64, n * len(schema)).reshape(len(schema), n)
+        for column, values in zip(held, numbers, strict=True):
+            column.append(values)
+        if texts:
+            ends = (8 * n * len(schema) + np.cumsum(numbers[-1])).tolist()
+            strings += [data[a:b] for a, b in zip([8 * n * len(schema), *ends], ends, strict=False)]
+    columns = [np.concatenate(c) if c else np.empty(0, np.int64) for c in held]
+    arrays = [pa.array(c.view(t.to_pandas_dtype()), t) for c, t in zip(columns, schema.types, strict=True) if not pa.types.is_binary(t)]
+    return pa.table([*arrays, *([pa.array(strings, pa.binary())] if texts else [])], schema=schema)
 
 
 def dealt(table: pa.Table, slice_: np.ndarray) -> pa.RecordBatch:
     """The rows of ``table`` in one packed row for each slice."""
     order = np.argsort(slice_, kind="stable")
     present, first = np.unique(slice_[order], return_index=True)
-    table, ends = table.take(pa.array(order)), np.append(first, len(order))[1:].tolist()
-    blobs = [packed(table.slice(a, b - a)) for a, b in zip(first.tolist(), ends, strict=True)]
+    ends = np.append(first, len(order))[1:].tolist()
+    table = table.take(pa.array(order))
+    texts = table.columns[-1].to_pylist() if pa.types.is_binary(table.schema.types[-1]) else None
+    columns = [c.to_numpy() for c in table.columns[: len(table.columns) - (texts is not None)]]
+    blobs = [packed([c[a:b] for c in columns], texts and texts[a:b]) for a, b in zip(first.tolist(), ends, strict=True)]
     return pa.record_batch([pa.array(present, pa.int64()), pa.array(blobs, pa.binary())], ["slice", "blob"])
 
 
@@ -199,7 +233,7 @@ def sent(entries: pa.Table, hashes: np.ndarray, local: pa.RecordBatch, slices: i
     """What a block of documents sends: its entries dealt into slices, and
     the spans it has already settled, in any slice."""
     out = dealt(entries, scaled(mix(hashes), slices))
-    settled = packed(pa.Table.from_batches([local]))
+    settled = packed([c.to_numpy() for c in local.columns], None)
     columns = {
         "slice": [*out.column("slice").to_pylist(), crc32(settled) % slices],
         "blob": [*out.column("blob").to_pylist(), None],
@@ -213,18 +247,20 @@ def settle(
     send: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]],
     judge: Callable[[pa.Table], pa.RecordBatch],
     slices: int,
+    entry: pa.Schema,
 ) -> DataFrame:
     """Spans to remove: those each block has settled, and those that
-    ``judge`` finds among the entries that all blocks sent to a slice.
+    ``judge`` finds among the entries (of schema ``entry``) that all blocks
+    sent to a slice.
 
     The spans come packed, in one row for each slice and bucket of
     documents, for :func:`cut_out`."""
 
     def gather(parts: pa.Table) -> pa.Table:
-        found = [unpacked([p]) for p in parts.column("spans") if p.is_valid]
+        found = [unpacked([p for p in parts.column("spans") if p.is_valid], SPANS)]
         entries = [p for p in parts.column("blob") if p.is_valid]
         if entries:
-            found.append(pa.Table.from_batches([judge(unpacked(entries))]))
+            found.append(pa.Table.from_batches([judge(unpacked(entries, entry))]))
         spans = pa.concat_tables(found)
         bucket = np.mod(spans.column("version").to_numpy() ^ spans.column("doc").to_numpy(), slices)
         return pa.Table.from_batches([dealt(spans, bucket).rename_columns(["bucket", "blob"])])
@@ -261,7 +297,7 @@ def cut_out(
     def run(docs: pa.Table, parts: pa.Table) -> pa.Table:
         found: dict[tuple[int, int], list[tuple[int, int]]] = {}
         if len(parts):
-            for doc, version, start, stop in zip(*(c.to_pylist() for c in unpacked(parts.column("blob")).columns), strict=True):
+            for doc, version, start, stop in zip(*(c.to_pylist() for c in unpacked(parts.column("blob"), SPANS).columns), strict=True):
                 found.setdefault((doc, version), []).append((start, stop))
         keys = zip(docs.column("doc").to_pylist(), docs.column("version").to_pylist(), strict=True)
         texts = docs.column("text").cast(pa.large_binary()).to_pylist()

@@ -33,6 +33,11 @@ BLOCK_BYTES = 2 << 20
 SORTED_BYTES = 1 << 13
 
 
+PIECES = pa.schema(
+    [("hash", pa.uint64()), *((c, pa.int64()) for c in ("doc", "version", "start", "stop")), ("piece", pa.binary())]
+)
+
+
 def least_of(values: np.ndarray, size: int) -> np.ndarray:
     """The least of every ``size`` consecutive values."""
     width = 1
@@ -183,7 +188,7 @@ def drop_repeated_substrings(
                 held, size = [], 0
         return pa.Table.from_batches(settled).combine_chunks().to_batches()[0] if any(map(len, settled)) else settled[0]
 
-    found = materialize(repeats.settle(source, send, judge, slices), "repeated-substrings")
+    found = materialize(repeats.settle(source, send, judge, slices, PIECES), "repeated-substrings")
 
     def cut(text: bytes, removed: list[tuple[int, int]]) -> tuple[bytes, int, int, int]:
         edges = [0, *(x for span in removed for x in span), len(text)]

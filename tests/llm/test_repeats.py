@@ -2,10 +2,11 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 from documents import ODD, frame, words
 
 from pubsentry.llm import repeats
-from pubsentry.llm.passages import drop_repeated_passages
+from pubsentry.llm.passages import WINDOWS, drop_repeated_passages
 from pubsentry.llm.substrings import drop_repeated_substrings
 
 SPACE = re.compile("[^\x20\x09-\x0d]+")
@@ -92,3 +93,17 @@ def test_null_and_repeated_ids_clashing_columns_and_no_rows(spark):
         assert sorted(map(tuple, got)) == [(1, "en", 0), (1, "en", 0), (2, "en", removed)]
         assert {r.doc_id: r.n_removed for r in drop(docs).collect()} == {None: 0, 1: removed, 2: removed}
         assert drop(docs.limit(0)).count() == 0
+
+
+def test_what_a_block_sends_hardly_grows_with_the_slices():
+    """A larger corpus has more slices; a block's packets only get smaller."""
+    rng = np.random.default_rng(1)
+    n = 60_000
+    columns = [rng.integers(0, 2**63, n, np.int64) for _ in range(4)] + [rng.integers(0, 500, n)]
+    table = pa.table([columns[0].view(np.uint64), columns[1].view(np.uint64), *columns[2:]], schema=WINDOWS)
+    sizes = []
+    for slices in (64, 4_000, 100_000):
+        sent = repeats.dealt(table, repeats.scaled(repeats.mix(columns[0].view(np.uint64)), slices))
+        sizes.append(sent.column("blob").nbytes)
+        assert repeats.unpacked(sent.column("blob"), WINDOWS).num_rows == n
+    assert sizes[1] < 1.15 * sizes[0] and sizes[2] < 1.4 * sizes[0]
