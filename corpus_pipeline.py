@@ -10,7 +10,7 @@ from __future__ import annotations
 import os
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pubsentry.llm.bpe import encode_texts
@@ -18,21 +18,33 @@ from pubsentry.llm.contamination import find_contamination
 from pubsentry.llm.lines import dedup_lines
 from pubsentry.llm.quality import score_quality
 from pubsentry.llm.queries import TOKENIZER
+from pubsentry.llm.rows import boxed, unboxed
 from pubsentry.llm.simhash import drop_near_duplicates
 from pubsentry.session import materialize
 from pubsentry.sources.tables import read_table
 
 
+def apart(docs: DataFrame) -> DataFrame:
+    """Ids and texts, with all other columns in one, so that what an operator
+    adds never takes the place of a column that the documents had."""
+    return docs.select(boxed(docs.drop("text")), "doc_id", "text")
+
+
+def restored(kept: DataFrame, docs: DataFrame, **new: Column) -> DataFrame:
+    """The columns of ``docs`` again, after :func:`apart`."""
+    return unboxed(kept, docs.columns, text=F.col("text"), **new)
+
+
 def good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that pass the quality rules and the classifier."""
-    judged = score_quality(docs, read_table(spark, folder, "labels"))
-    return judged.where("kept").select(docs.columns)
+    judged = score_quality(apart(docs), read_table(spark, folder, "labels"))
+    return restored(judged.where("kept"), docs)
 
 
 def without_common_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents without lines that many share; ones left blank go."""
-    kept = dedup_lines(docs).where(F.btrim("text", F.lit(" \t\n\x0b\x0c\r")) != "")
-    return kept.withColumn("n_chars", F.char_length("text").cast("long")).select(docs.columns)
+    kept = dedup_lines(apart(docs)).where(F.btrim("text", F.lit(" \t\n\x0b\x0c\r")) != "")
+    return restored(kept, docs, n_chars=F.char_length("text").cast("long"))
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -42,8 +54,8 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that hold no benchmark passage."""
-    marked = find_contamination(docs, read_table(spark, folder, "benchmark"))
-    return marked.where("not contaminated").select(docs.columns)
+    marked = find_contamination(apart(docs), read_table(spark, folder, "benchmark"))
+    return restored(marked.where("not contaminated"), docs)
 
 
 def token_ids(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
