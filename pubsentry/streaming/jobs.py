@@ -3,10 +3,9 @@ captures and fetched papers arrive, in any order and with repeats.
 
 Every job has the same shape: a stateful latest-row-per-key aggregation over
 the stream (``update`` output), then a ``foreachBatch`` that turns the
-changed keys into report rows with the batch operators and records them in
-an append-only keyed change log (:class:`~pubsentry.streaming.upsert.KeyedTable`),
-whose current rows are derived when the table is read.  The
-static side (screened population, listed stubs, roster) is computed once and
+changed keys into report rows with the batch operators and appends them to a
+Parquet folder (:class:`~pubsentry.streaming.upsert.ChangedKeys`), whose current
+rows are one aggregation when the table is read.  The static side (screened population, listed stubs, roster) is computed once and
 written to the job's folder before the stream starts, so every micro-batch
 joins against the same fixed rows and a restart reuses them.
 """
@@ -24,7 +23,7 @@ from ..plans import sdg as sdg_plan
 from ..sources import sinks
 from ..sources.lists import load_roster
 from ..sources.tables import SCHEMAS, Tables
-from .upsert import KeyedTable, latest_changes, run_upsert_stream, stream_source
+from .upsert import ChangedKeys, latest_changes, run_upsert_stream, stream_source
 
 
 def _static(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
@@ -42,10 +41,10 @@ def stream_current_profiles(spark: SparkSession, source: str, work_dir: str, max
     cols = current.PROFILE_COLUMNS
     stream = stream_source(spark, source, SCHEMAS["profiles"], max_files_per_trigger)
     changes = latest_changes(stream, "scholar_id", "captured_at", cols)
-    table = KeyedTable(spark, f"{work_dir}/table", ["scholar_id"], SCHEMAS["profiles"])
+    table = ChangedKeys(spark, f"{work_dir}/table", ["scholar_id"], SCHEMAS["profiles"])
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        table.upsert(batch_id, batch.select(*cols))
+        table.append(batch_id, batch.select(*cols))
 
     run_upsert_stream(changes, apply, f"{work_dir}/checkpoint")
     return table.read()
@@ -74,14 +73,14 @@ def stream_audit_new_papers(
     inp = audit_plan.AuditInputs.from_tables(tables)
     population = audit_plan.searched_population(inp, opts)
     listed = _static(spark, audit_plan.listed_rows(inp, population, opts), f"{work_dir}/listed")
-    table = KeyedTable(spark, f"{work_dir}/table", ["scholar_id", "pub_id"], REPORT_SCHEMA)
+    table = ChangedKeys(spark, f"{work_dir}/table", ["scholar_id", "pub_id"], REPORT_SCHEMA)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         rows = audit_plan.attach_papers(listed, batch, opts)
         rep = audit_plan.report(audit_plan.judge(inp, rows, opts))
         # A paper now outside the year range loses its row too.
         keys = listed.join(batch.select("pub_id"), "pub_id", "left_semi").select("scholar_id", "pub_id")
-        table.upsert(batch_id, rep, replaced_keys=keys)
+        table.append(batch_id, rep, changed=keys)
 
     run_upsert_stream(_paper_changes(spark, source, max_files_per_trigger), apply, f"{work_dir}/checkpoint")
     return table.read()
@@ -106,7 +105,7 @@ def stream_doubtful_by_day(
     paper_schema = T.StructType(
         [T.StructField("pub_id", T.StringType()), T.StructField("day", T.DateType()), T.StructField("status", T.StringType())]
     )
-    papers_table = KeyedTable(spark, f"{work_dir}/papers", ["pub_id"], paper_schema)
+    papers_table = ChangedKeys(spark, f"{work_dir}/papers", ["pub_id"], paper_schema)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         rows = audit_plan.attach_papers(listed, batch.select("pub_id", "bib"), opts)
@@ -114,7 +113,7 @@ def stream_doubtful_by_day(
         new = judged.join(batch.select("pub_id", text.utc_day("fetched_at").alias("day")), "pub_id").select(
             "pub_id", "day", "status"
         )
-        papers_table.upsert(batch_id, new, replaced_keys=batch.select("pub_id"))
+        papers_table.append(batch_id, new, changed=batch.select("pub_id"))
 
     run_upsert_stream(_paper_changes(spark, source, max_files_per_trigger), apply, f"{work_dir}/checkpoint")
     return (
@@ -155,7 +154,7 @@ def stream_sdg_screening(
     roster = roster.join(profiles, "scholar_id", "inner")
     listed = tables.pub_stubs.select("scholar_id", "pub_id").join(roster, "scholar_id", "inner")
     listed = _static(spark, listed, f"{work_dir}/listed")
-    table = KeyedTable(spark, f"{work_dir}/table", ["pub_id"], SDG_SCHEMA)
+    table = ChangedKeys(spark, f"{work_dir}/table", ["pub_id"], SDG_SCHEMA)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         hits = sdg_plan.sdg_papers(batch, kws, year, year).select("pub_id", "bib", "num_citations")
@@ -169,7 +168,7 @@ def stream_sdg_screening(
             F.coalesce(F.col("affiliation"), F.lit(sdg_plan.NO_AFFILIATION)).alias("affiliation"),
             text.scholar_search_url(F.col("bib.title")).alias("scholar_url"),
         )
-        table.upsert(batch_id, rows, replaced_keys=batch.select("pub_id"))
+        table.append(batch_id, rows, changed=batch.select("pub_id"))
 
     run_upsert_stream(_paper_changes(spark, source, max_files_per_trigger), apply, f"{work_dir}/checkpoint")
     return table.read()

@@ -1,140 +1,61 @@
 """Keyed upserts from a stream of snapshot rows.
 
-Two pieces:
-
-* :func:`latest_changes` -- a streaming aggregation that keeps, per key, the
-  row with the greatest order value (Spark's state store holds one row per
-  key; no watermark, so late rows of any age are still merged).  In
-  ``update`` mode each micro-batch emits only the keys whose latest row
-  could have changed.  Older and repeated rows never displace a newer one.
-* :class:`KeyedTable` -- a keyed table kept as an append-only log of
-  micro-batch changes.  Each batch writes only the rows of the keys it
-  changed, plus tombstones for keys that lost their rows, to a fresh folder
-  committed by Spark's ``_SUCCESS`` marker: the write costs the size of the
-  batch, not of the table.  The current table is derived when read: for
-  every key, the rows of the latest batch that touched it, tombstones
-  dropped.  A replayed batch (after a crash) writes the same content again;
-  readers take one committed attempt per batch, so restarts neither lose
-  nor duplicate rows, and nothing is ever deleted.  Every ``compact_every``
-  batches the current rows are written as a new base, and reads start
-  from the newest base.
-
-The stream's checkpoint (offsets and state) and the table live under the
-shared checkpoint folder, which every executor and the driver can reach.
+:func:`latest_changes` is a streaming aggregation that keeps, per key, the row
+with the greatest order value (Spark's state store holds one row per key; no
+watermark, so late rows of any age are still merged).  In ``update`` mode each
+micro-batch emits only the keys whose latest row could have changed.
+
+Each micro-batch appends the keys that it changed, with the rows they now have,
+to a Parquet folder.  The current table is one aggregation over that folder:
+of every key, the rows of its latest batch.  A batch that runs again after a
+crash appends the same content again, which changes nothing.
 """
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..operators.current import latest_per_key
 from ..session import materialize
 
-BATCH = "_batch"
-DELETED = "_deleted"
-
 
 def latest_changes(stream: DataFrame, key: str, order: str, columns: Sequence[str]) -> DataFrame:
     """Streaming latest-row-per-key aggregation (use ``update`` output)."""
     return latest_per_key(stream, key, order, list(columns))
 
 
-class KeyedTable:
-    """A keyed table under ``root``: one ``b=<batch>-<attempt>`` folder of
-    changes per committed micro-batch."""
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        root: str,
-        key_cols: Sequence[str],
-        schema: T.StructType,
-        compact_every: int | None = 50,
-    ):
-        self.spark = spark
-        self.root = root.rstrip("/")
-        self.key_cols = list(key_cols)
-        self.schema = schema
-        self.compact_every = compact_every
-
-    def _committed(self, prefix: str, after: int = -1) -> dict[int, str]:
-        """One committed attempt folder for each batch above ``after``."""
-        jvm = self.spark._jvm
-        path = jvm.org.apache.hadoop.fs.Path(self.root)
-        fs = path.getFileSystem(self.spark._jsc.hadoopConfiguration())
-        if not fs.exists(path):
-            return {}
-        chosen: dict[int, str] = {}
-        for st in fs.listStatus(path):
-            name = st.getPath().getName()
-            batch = int(name[len(prefix):].split("-", 1)[0]) if name.startswith(prefix) else -1
-            if batch > after and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
-                if batch not in chosen or name < chosen[batch].rsplit("/", 1)[1]:
-                    chosen[batch] = f"{self.root}/{name}"
-        return chosen
-
-    def _sources(self, upto: int | None = None) -> list[str]:
-        """The newest compacted base (if any) and the batches after it."""
-        bases = {b: p for b, p in self._committed("base=").items() if upto is None or b <= upto}
-        start = max(bases) if bases else -1
-        logs = {b: p for b, p in self._committed("b=", after=start).items() if upto is None or b <= upto}
-        paths = [bases[start]] if bases else []
-        return paths + [logs[b] for b in sorted(logs)]
-
-    def compact(self, batch_id: int) -> None:
-        """Write the current rows as of ``batch_id`` as a new base, so later
-        reads skip the log before it (nothing is deleted)."""
-        rows = self._current(self._sources(upto=batch_id))
-        rows.withColumn(DELETED, F.lit(False)).withColumn(BATCH, F.lit(batch_id).cast("long")).write.parquet(
-            f"{self.root}/base={batch_id:012d}-{uuid.uuid4().hex}"
-        )
-
-    def _log_schema(self) -> T.StructType:
-        return T.StructType(
-            [*self.schema.fields, T.StructField(BATCH, T.LongType()), T.StructField(DELETED, T.BooleanType())]
-        )
-
-    def upsert(self, batch_id: int, new_rows: DataFrame, replaced_keys: DataFrame | None = None) -> None:
-        """Record that the keys of ``new_rows`` (and ``replaced_keys``) now
-        hold exactly ``new_rows``; replaced keys without new rows are
-        deleted."""
-        cols = [f.name for f in self.schema.fields]
-        rows = new_rows.select(*cols).withColumn(DELETED, F.lit(False))
-        if replaced_keys is not None:
-            gone = replaced_keys.select(*self.key_cols).distinct().join(
-                new_rows.select(*self.key_cols), self.key_cols, "left_anti"
-            )
-            tombs = gone.select(
-                *[
-                    F.col(f.name) if f.name in self.key_cols else F.lit(None).cast(f.dataType).alias(f.name)
-                    for f in self.schema.fields
-                ],
-                F.lit(True).alias(DELETED),
-            )
-            rows = rows.unionByName(tombs)
-        rows.withColumn(BATCH, F.lit(batch_id).cast("long")).write.parquet(
-            f"{self.root}/b={batch_id:012d}-{uuid.uuid4().hex}"
-        )
-        if self.compact_every and (batch_id + 1) % self.compact_every == 0:
-            self.compact(batch_id)
-
-    def _current(self, paths: list[str]) -> DataFrame:
-        if not paths:
-            return self.spark.createDataFrame([], self.schema)
-        log = self.spark.read.schema(self._log_schema()).parquet(*paths)
-        latest = F.max(BATCH).over(Window.partitionBy(*self.key_cols))
-        current = log.withColumn("_latest", latest).where((F.col(BATCH) == F.col("_latest")) & ~F.col(DELETED))
-        return current.select(*[f.name for f in self.schema.fields])
+@dataclass
+class ChangedKeys:
+    """Changes of a table with columns ``schema``, by ``keys``, in ``folder``."""
+
+    spark: SparkSession
+    folder: str
+    keys: list[str]
+    schema: T.StructType
+
+    def append(self, batch_id: int, rows: DataFrame, changed: DataFrame | None = None) -> None:
+        """From this batch on, the keys of ``rows`` have exactly these rows,
+        and those of ``changed`` that are not among them have none."""
+        now = rows.groupBy(*self.keys).agg(F.collect_list(F.struct(*self.schema.names)).alias("rows"))
+        if changed is not None:
+            now = changed.select(*self.keys).distinct().join(now, self.keys, "left")
+        now.withColumn("batch", F.lit(batch_id).cast("long")).write.mode("append").parquet(self.folder)
 
     def read(self) -> DataFrame:
-        """The current table: per key, the rows of the latest batch that
-        touched it, without tombstones (from the newest base onwards)."""
-        return self._current(self._sources())
+        """The current table."""
+        fields = [self.schema[k] for k in self.keys]
+        stored = T.StructType([*fields, T.StructField("rows", T.ArrayType(self.schema)), T.StructField("batch", T.LongType())])
+        # An empty append, so that a stream without a batch has a folder too.
+        self.spark.createDataFrame([], stored).write.mode("append").parquet(self.folder)
+        changes = self.spark.read.schema(stored).parquet(self.folder)
+        # A key without rows has a NULL here, which must win over older rows.
+        latest = F.max_by(F.struct("rows"), "batch").alias("latest")
+        return changes.groupBy(*self.keys).agg(latest).select(F.explode("latest.rows").alias("row")).select("row.*")
 
 
 def run_upsert_stream(

@@ -75,13 +75,15 @@ def test_stream_sdg_and_days(spark, sf001, tables):
     assert _rows(days, None) == _rows(want.select("day", "status", "n_papers"), None)
 
 
-def test_keyed_table_compaction_keeps_current_rows(spark):
+def test_changed_keys_give_the_current_rows(spark):
+    """Also when a batch runs again after a crash."""
     from pyspark.sql import types as T
 
-    from pubsentry.streaming.upsert import KeyedTable
+    from pubsentry.streaming.upsert import ChangedKeys
 
     schema = T.StructType([T.StructField("k", T.StringType()), T.StructField("v", T.LongType())])
-    table = KeyedTable(spark, new_work_dir(spark, "keyed"), ["k"], schema, compact_every=2)
+    table = ChangedKeys(spark, new_work_dir(spark, "keyed"), ["k"], schema)
+    assert table.read().count() == 0
     want = {}
     batches = [
         ({"a": 1, "b": 1}, []),
@@ -93,7 +95,8 @@ def test_keyed_table_compaction_keeps_current_rows(spark):
     for i, (rows, deleted) in enumerate(batches):
         df = spark.createDataFrame(list(rows.items()), schema)
         keys = spark.createDataFrame([(k,) for k in list(rows) + deleted], "k string")
-        table.upsert(i, df, replaced_keys=keys)
+        for _ in range(1 + i % 2):
+            table.append(i, df, changed=keys)
         want.update(rows)
         for k in deleted:
             want.pop(k, None)
