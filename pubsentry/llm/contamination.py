@@ -18,6 +18,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..session import materialize
 from .rows import boxed, text_blocks, unboxed
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -33,6 +34,9 @@ def words_of(text: bytes) -> list[bytes]:
     return text.translate(WORD_BYTES).split()
 
 
+MATCH = pa.struct([("item", pa.string()), ("start", pa.int64()), ("words", pa.int64())])
+
+
 class Passages:
     """Benchmark texts as numbered words, with the windows to look for.
 
@@ -123,9 +127,24 @@ def search(passages: Passages, tokens: np.ndarray, longest: int) -> tuple[np.nda
     return (np.concatenate([empty, *found]), np.concatenate([empty, *starts]), matched[hit], place[hit])
 
 
-def find_passages(passages: Passages, texts: list[bytes]) -> list[tuple[int, np.ndarray, set, int]]:
+def spans(found: list[tuple[object, int, int]]) -> list[dict]:
+    """Join touching windows of an item, given as (item, start, words)."""
+    out: list[dict] = []
+    for item, start, words in sorted(found, key=lambda f: (f[0] is not None, str(f[0]), f[1])):
+        name = None if item is None else str(item)
+        if out and out[-1]["item"] == name and start <= out[-1]["start"] + out[-1]["words"]:
+            out[-1]["words"] = max(out[-1]["words"], start + words - out[-1]["start"])
+        else:
+            out.append({"item": name, "start": start, "words": words})
+    return out
+
+
+def find_passages(
+    passages: Passages, texts: list[bytes], least_match: int
+) -> list[tuple[int, np.ndarray, list[dict], int]]:
     """For each text: its number of words, which of them lie in a window,
-    the items whose windows occur, and the longest match in words."""
+    where windows of which items occur, and the longest match in words, from
+    ``least_match`` on."""
     number = passages.number.get
     split = [np.fromiter(map(number, w, repeat(0)), np.int64, len(w)) for w in map(words_of, texts)]
     lengths = np.array([len(s) for s in split], np.int64)
@@ -133,13 +152,13 @@ def find_passages(passages: Passages, texts: list[bytes]) -> list[tuple[int, np.
     tokens = np.concatenate([np.append(s, 0) for s in split] or [np.zeros(1, np.int64)])
     base = np.cumsum(lengths + 1) - lengths - 1
     hits = np.zeros(len(tokens) + 1, np.int64)
-    items: list[set] = [set() for _ in texts]
+    places: list[list] = [[] for _ in texts]
     longest = np.zeros(len(texts), np.int64)
-    # Only stretches of benchmark words as long as the shortest window can
-    # match, so the suffix array holds those alone.
+    # Only stretches of benchmark words as long as the shortest window, or the
+    # shortest match told, can match, so the suffix array holds those alone.
     zeros = np.flatnonzero(tokens == 0)
     runs = np.diff(np.concatenate(([-1], zeros))) - 1
-    able = runs >= max(1, passages.least)
+    able = runs >= max(1, min(passages.least, least_match))
     if passages.least and able.any():
         kept = np.repeat(able, runs + 1)
         where = np.flatnonzero(kept)
@@ -149,23 +168,25 @@ def find_passages(passages: Passages, texts: list[bytes]) -> list[tuple[int, np.
         np.add.at(hits, start, 1)
         np.add.at(hits, start + size, -1)
         text = np.searchsorted(base, start, "right") - 1
-        for t, w in np.unique(np.stack([text, window]), axis=1).T.tolist():
-            items[t].add(passages.items[w])
+        for t, w, at, n in zip(text.tolist(), window.tolist(), (start - base[text]).tolist(), size.tolist(), strict=True):
+            places[t].append((passages.items[w], at, n))
         np.maximum.at(longest, np.searchsorted(base, place, "right") - 1, length)
     covered = np.cumsum(hits) > 0
     return [
-        (int(n), covered[b : b + n], found, int(top))
-        for n, b, found, top in zip(lengths, base, items, longest, strict=True)
+        (int(n), covered[b : b + n], spans(found), int(top) if top >= least_match else 0)
+        for n, b, found, top in zip(lengths, base, places, longest, strict=True)
     ]
 
 
-def benchmark_parts(benchmark: DataFrame, max_bytes: int) -> list[list[tuple[object, bytes]]]:
-    """The benchmark's items in parts of about ``max_bytes`` of text each."""
+def benchmark_parts(benchmark: DataFrame, max_bytes: int) -> Iterator[list[tuple[object, bytes]]]:
+    """The benchmark's items in parts of about ``max_bytes`` of text each,
+    fetched one after another."""
     items = benchmark.select("item_id", F.coalesce("text", F.lit("")).alias("text")).distinct()
     total = items.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
     n = total // max_bytes + 1
     part = F.pmod(F.xxhash64("item_id", "text"), F.lit(n))
-    return [[(r[0], r[1].encode()) for r in items.where(part == i).collect()] for i in range(n)]
+    for i in range(n):
+        yield [(r[0], r[1].encode()) for r in items.where(part == i).collect()]
 
 
 def find_contamination(
@@ -173,6 +194,7 @@ def find_contamination(
     benchmark: DataFrame,
     *,
     window: int = 10,
+    least_match: int = 5,
     max_part_bytes: int = 16 << 20,
     text_col: str = "text",
 ) -> DataFrame:
@@ -180,32 +202,33 @@ def find_contamination(
 
     Adds to the columns of ``docs``: ``n_words``, ``n_hit`` (words inside
     any occurrence of a benchmark window), ``items`` (ids of the items whose
-    windows occur, sorted as strings), ``longest_match`` (words of the
-    longest verbatim match among stretches that can hold a window) and
-    ``contaminated`` (``n_hit`` > 0).
+    windows occur, sorted as strings), ``matches`` (where: the item, the first
+    word's place from 0 and the words of each stretch that its windows cover),
+    ``longest_match`` (words of the longest verbatim match with any item; 0 if
+    under ``least_match``) and ``contaminated`` (``n_hit`` > 0).
 
     The benchmark is sent to the tasks in parts of at most about
     ``max_part_bytes`` of text, each searched in a pass of its own over the
-    same rows.  Null texts have no words; an item with a null id marks words
+    same rows; the driver holds one part at a time.  Null texts have no words; an item with a null id marks words
     but is not listed.  An empty benchmark leaves every document clean."""
     def search_with(part: list[tuple[object, bytes]]):
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             passages = Passages(part, window)
             for block, texts in text_blocks(batches, "text", 12 << 20):
-                found = find_passages(passages, texts)
-                before = zip(block.column("hit").to_pylist(), block.column("items").to_pylist(), strict=True)
-                hit, items = [], []
-                for (_, new, names, _), (bits, known) in zip(found, before, strict=True):
+                found = find_passages(passages, texts, least_match)
+                before = zip(block.column("hit").to_pylist(), block.column("matches").to_pylist(), strict=True)
+                hit, matches = [], []
+                for (_, new, places, _), (bits, known) in zip(found, before, strict=True):
                     packed = np.packbits(new)
                     hit.append(packed | np.frombuffer(bits, np.uint8) if bits else packed)
-                    items.append(sorted({*known, *(str(n) for n in names if n is not None)}))
+                    matches.append(known + places)
                 longest = np.maximum([f[3] for f in found], block.column("longest_match").to_numpy())
                 columns = [
                     block.column("row"),
                     block.column("text"),
                     pa.array([f[0] for f in found], pa.int64()),
                     pa.array([int(np.bitwise_count(h).sum()) for h in hit], pa.int64()),
-                    pa.array(items, pa.list_(pa.string())),
+                    pa.array(matches, pa.list_(MATCH)),
                     pa.array(longest, pa.int64()),
                     pa.array([h.tobytes() for h in hit], pa.binary()),
                 ]
@@ -219,11 +242,13 @@ def find_contamination(
         F.col(text_col).alias("text"),
         none.alias("n_words"),
         none.alias("n_hit"),
-        F.array().cast("array<string>").alias("items"),
+        F.array().cast("array<struct<item:string,start:bigint,words:bigint>>").alias("matches"),
         none.alias("longest_match"),
         F.lit(b"").alias("hit"),
     )
-    for part in benchmark_parts(benchmark, max_part_bytes):
-        found = found.mapInArrow(search_with(part), found.schema)
-    new = {c: F.col(c) for c in ("n_words", "n_hit", "items", "longest_match")}
+    for i, part in enumerate(benchmark_parts(benchmark, max_part_bytes)):
+        # Written between passes, so that no pass keeps the parts before it.
+        found = (materialize(found, "contamination") if i else found).mapInArrow(search_with(part), found.schema)
+    items = F.array_sort(F.array_distinct(F.filter("matches.item", lambda i: i.isNotNull())))
+    new = {c: F.col(c) for c in ("n_words", "n_hit")} | {"items": items} | {c: F.col(c) for c in ("matches", "longest_match")}
     return unboxed(found, docs.columns, **{text_col: F.col("text")}, **new, contaminated=F.col("n_hit") > 0)

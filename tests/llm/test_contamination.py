@@ -60,3 +60,19 @@ def test_empty_tables_and_clashing_columns(spark):
     row = find_contamination(docs, none).first()
     assert (row.hit, row.n_hit, row.n_words, row.contaminated) == ("en", 0, 2, False)
     assert find_contamination(docs.limit(0), none).count() == 0
+
+
+def test_unrelated_items_change_nothing(spark):
+    """Matches and their places do not depend on what else is looked for."""
+    passage = " ".join(f"p{i}" for i in range(30))
+    items = [(1, passage)]
+    part = passage.split()
+    docs = frame(spark, ["x y " + passage + " " + " ".join(part[:12]), " ".join(part[3:11]), " ".join(part[3:7]), "q r"])
+    out = []
+    for more in ([], [(2, "q r")], [(2, "q r"), (3, "zz " * 12)]):
+        benchmark = spark.createDataFrame(items + more, "item_id long, text string")
+        for size in (1 << 20, 50):
+            rows = find_contamination(docs, benchmark, max_part_bytes=size).orderBy("doc_id").collect()
+            out.append([(r.n_hit, [tuple(m) for m in r.matches], r.longest_match) for r in rows[:3]])
+    assert out[0] == [(42, [("1", 2, 42)], 30), (0, [], 8), (0, [], 0)]
+    assert all(o == out[0] for o in out)
