@@ -102,52 +102,56 @@ class HashFilter:
 COMPRESSED_ROWS = 16
 
 
-def packed(columns: list[np.ndarray], strings: list[bytes] | None) -> bytes:
-    """Columns of 64-bit numbers, and one of byte strings, in one value.
+def packed(columns: list[np.ndarray], data: bytes = b"") -> bytes:
+    """Columns of 64-bit numbers, and the bytes of a column of strings whose
+    lengths come last among them, in one value.
 
     A corpus cut into very many slices gives packets of a row or two, so
     nothing but the numbers is sent: no names, no types."""
     n = len(columns[0])
-    parts = [c.tobytes() for c in columns]
-    if strings is not None:
-        parts += [np.fromiter(map(len, strings), np.int64, n).tobytes(), *strings]
-    data = b"".join(parts)
+    held = b"".join([*(c.tobytes() for c in columns), data])
     if n < COMPRESSED_ROWS:
-        return n.to_bytes(4, "little") + data
-    return n.to_bytes(4, "little") + len(data).to_bytes(8, "little") + pa.compress(data, "zstd", asbytes=True)
+        return n.to_bytes(4, "little") + held
+    return n.to_bytes(4, "little") + len(held).to_bytes(8, "little") + pa.compress(held, "zstd", asbytes=True)
 
 
 def unpacked(parts: Iterable[pa.BinaryScalar], schema: pa.Schema) -> pa.Table:
     """Undo :func:`packed`; ``schema`` names and types the columns, with the
     byte strings last."""
-    texts = pa.types.is_binary(schema.types[-1])
-    held: list[list[np.ndarray]] = [[] for _ in range(len(schema))]
-    strings: list[bytes] = []
+    numbers, texts = [np.empty((len(schema), 0), np.int64)], []
     for part in parts:
         data = part.as_py()
         n, data = int.from_bytes(data[:4], "little"), data[4:]
         if n >= COMPRESSED_ROWS:
             data = pa.decompress(data[8:], int.from_bytes(data[:8], "little"), "zstd", asbytes=True)
-        numbers = np.frombuffer(data, np.int64, n * len(schema)).reshape(len(schema), n)
-        for column, values in zip(held, numbers, strict=True):
-            column.append(values)
-        if texts:
-            ends = (8 * n * len(schema) + np.cumsum(numbers[-1])).tolist()
-            strings += [data[a:b] for a, b in zip([8 * n * len(schema), *ends], ends, strict=False)]
-    columns = [np.concatenate(c) if c else np.empty(0, np.int64) for c in held]
-    arrays = [pa.array(c.view(t.to_pandas_dtype()), t) for c, t in zip(columns, schema.types, strict=True) if not pa.types.is_binary(t)]
-    return pa.table([*arrays, *([pa.array(strings, pa.binary())] if texts else [])], schema=schema)
+        numbers.append(np.frombuffer(data, np.int64, n * len(schema)).reshape(len(schema), n))
+        texts.append(memoryview(data)[8 * n * len(schema) :])
+    arrays = []
+    for column, kind in zip(np.concatenate(numbers, axis=1), schema.types, strict=True):
+        if pa.types.is_large_binary(kind):
+            ends = np.concatenate(([0], np.cumsum(column)))
+            arrays.append(pa.Array.from_buffers(kind, len(column), [None, pa.py_buffer(ends), pa.py_buffer(b"".join(texts))]))
+        else:
+            arrays.append(pa.array(column.view(kind.to_pandas_dtype()), kind))
+    return pa.table(arrays, schema=schema)
 
 
 def dealt(table: pa.Table, slice_: np.ndarray) -> pa.RecordBatch:
     """The rows of ``table`` in one packed row for each slice."""
+    if not len(slice_):
+        return pa.record_batch([pa.array([], pa.int64()), pa.array([], pa.binary())], ["slice", "blob"])
     order = np.argsort(slice_, kind="stable")
     present, first = np.unique(slice_[order], return_index=True)
-    ends = np.append(first, len(order))[1:].tolist()
-    table = table.take(pa.array(order))
-    texts = table.columns[-1].to_pylist() if pa.types.is_binary(table.schema.types[-1]) else None
-    columns = [c.to_numpy() for c in table.columns[: len(table.columns) - (texts is not None)]]
-    blobs = [packed([c[a:b] for c in columns], texts and texts[a:b]) for a, b in zip(first.tolist(), ends, strict=True)]
+    bounds = np.append(first, len(order)).tolist()
+    columns = [c.combine_chunks() for c in table.take(pa.array(order)).columns]
+    if pa.types.is_large_binary(columns[-1].type):
+        _, places, text = columns[-1].buffers()
+        at = np.frombuffer(places, np.int64, len(order) + 1, 8 * columns[-1].offset)
+        numbers, text = [*(c.to_numpy() for c in columns[:-1]), np.diff(at)], memoryview(text or b"")
+        texts = [text[at[a] : at[b]] for a, b in zip(bounds, bounds[1:], strict=False)]
+    else:
+        numbers, texts = [c.to_numpy() for c in columns], [b""] * len(present)
+    blobs = [packed([c[a:b] for c in numbers], t) for a, b, t in zip(bounds, bounds[1:], texts, strict=False)]
     return pa.record_batch([pa.array(present, pa.int64()), pa.array(blobs, pa.binary())], ["slice", "blob"])
 
 
@@ -233,7 +237,7 @@ def sent(entries: pa.Table, hashes: np.ndarray, local: pa.RecordBatch, slices: i
     """What a block of documents sends: its entries dealt into slices, and
     the spans it has already settled, in any slice."""
     out = dealt(entries, scaled(mix(hashes), slices))
-    settled = packed([c.to_numpy() for c in local.columns], None)
+    settled = packed([c.to_numpy() for c in local.columns])
     columns = {
         "slice": [*out.column("slice").to_pylist(), crc32(settled) % slices],
         "blob": [*out.column("blob").to_pylist(), None],

@@ -34,7 +34,7 @@ SORTED_BYTES = 1 << 13
 
 
 PIECES = pa.schema(
-    [("hash", pa.uint64()), *((c, pa.int64()) for c in ("doc", "version", "start", "stop")), ("piece", pa.binary())]
+    [("hash", pa.uint64()), *((c, pa.int64()) for c in ("doc", "version", "start", "stop")), ("piece", pa.large_binary())]
 )
 
 
@@ -151,7 +151,7 @@ def drop_repeated_substrings(
                     "version": block.column("version").to_numpy()[text],
                     "start": first - base,
                     "stop": last + window - base,
-                    "piece": pa.array([data[a:b] for a, b in zip(first.tolist(), (last + window).tolist(), strict=True)], pa.binary()),
+                    "piece": pa.array([data[a:b] for a, b in zip(first.tolist(), (last + window).tolist(), strict=True)], pa.large_binary()),
                 }
             )
             _, doc, least = first_documents(found)
