@@ -3,7 +3,8 @@
 Rows are addressed by the bits of a hash of their key.  A directory maps
 hash prefixes to shards: it starts with one shard for everything, and only
 a shard over the byte limit is split on its next bit.  All steps are Spark
-SQL; the driver only counts how many shards are still too large.
+SQL; the directory is made from hashes and sizes alone, and the rows
+themselves are moved once, to their shards.
 """
 
 from __future__ import annotations
@@ -15,44 +16,28 @@ from pyspark.sql.types import StructType
 from ..session import materialize
 from .rows import boxed, unboxed
 
-# Bits that one look at the sizes can decide, and all bits of an address.
-STEP, BITS = 8, 128
+# Bits that one look at the sizes can decide, and the bits of one hash.
+STEP, BITS = 8, 64
+
+# Tasks that rows are sent to; with more shards, a task writes several.
+MAX_TASKS = 20_000
 
 
 def _bits(value: Column) -> Column:
-    return F.lpad(F.bin(value), 64, "0")
+    return F.lpad(F.bin(value), BITS, "0")
 
 
-def assign_shards(
-    rows: DataFrame, *, key: list[str], n_bytes: Column, max_bytes: int
-) -> DataFrame:
-    """Give every row a shard of at most ``max_bytes``.
+def _directories(cells: DataFrame, start: int, max_bytes: int) -> tuple[list[tuple[int, DataFrame]], int, DataFrame | None]:
+    """Split ``cells`` (address, size) on the bits of one hash after ``start``.
 
-    ``n_bytes`` is a row's size (null: 0).  Rows are addressed by the hash
-    of the ``key`` columns; rows that share a key also carry a number of
-    their own, whose bits separate them once a key alone overfills a shard,
-    so one key may hold any part of the rows.  A single row over the limit
-    gets a shard to itself.
-
-    Returns the columns of ``rows``, ``n_bytes``, ``shard`` (the hash prefix
-    as a string of bits; empty if everything fits one shard) and
-    ``shard_bytes``.  An empty table gives an empty result."""
-    addressed = materialize(
-        rows.select(
-            boxed(rows),
-            F.coalesce(n_bytes, F.lit(0)).cast("long").alias("size"),
-            F.xxhash64(*key).alias("hash"),
-            F.monotonically_increasing_id().alias("number"),
-        ),
-        "shard-addresses",
-    )
-    address = F.concat(_bits(F.col("hash")), _bits(F.xxhash64("number")))
-    open_rows = addressed.withColumn("address", address)
-    placed = []
-    for depth in range(STEP, BITS + 1, STEP):
+    Returns directories from prefixes to shards, each with its prefixes'
+    length, the number of shards, and the addresses that these bits left in
+    a shard over the limit (none: None)."""
+    found, shards = [], 0
+    for depth in range(start + STEP, start + BITS + 1, STEP):
         prefix = F.substring("address", 1, depth)
         sizes = materialize(
-            open_rows.groupBy(prefix.alias("prefix")).agg(F.sum("size").alias("size"), F.count("*").alias("n")),
+            cells.groupBy(prefix.alias("prefix")).agg(F.sum("size").alias("size"), F.count("*").alias("n")),
             "shard-sizes",
         )
         levels = sizes.withColumn("level", F.explode(F.sequence(F.lit(depth - STEP), F.lit(depth)))).withColumn(
@@ -68,25 +53,72 @@ def assign_shards(
             .agg(F.min_by(F.struct("shard", "shard_bytes"), F.when(F.col("n").isNotNull(), F.col("level"))).alias("found")),
             "shard-directory",
         )
-        looked_up = open_rows.withColumn("prefix", prefix).join(directory, "prefix")
-        placed.append(looked_up.where("found is not null").select("row", "size", "found.*"))
-        if directory.where("found is null").isEmpty():
-            break
-        open_rows = looked_up.where("found is null").drop("prefix", "found")
-    out = placed[0]
-    for more in placed[1:]:
-        out = out.unionAll(more)
+        found.append((depth, directory.where("found is not null")))
+        too_large = directory.where("found is null").select("prefix")
+        fit, left = directory.agg(F.count_distinct("found.shard"), F.count_if(F.col("found").isNull())).first()
+        shards += fit
+        if not left:
+            return found, shards, None
+        cells = cells.withColumn("prefix", prefix).join(too_large, "prefix", "left_semi").drop("prefix")
+    return found, shards, too_large
+
+
+def _placed(rows: DataFrame, directories: list[tuple[int, DataFrame]]) -> DataFrame:
+    """Look up the shard of every row by its ``address``.
+
+    The first two directories have at most 2^16 prefixes."""
+    rows = rows.withColumn("found", F.lit(None).cast("struct<shard:string,shard_bytes:bigint>"))
+    for depth, directory in directories:
+        rows = (
+            rows.withColumn("prefix", F.substring("address", 1, depth))
+            .join(directory.withColumnRenamed("found", "here"), "prefix", "left")
+            .withColumn("found", F.coalesce("found", "here"))
+            .drop("prefix", "here")
+        )
+    return rows.where("found is not null").select("row", "size", "found.*")
+
+
+def assign_shards(
+    rows: DataFrame, *, key: list[str], n_bytes: Column, max_bytes: int
+) -> DataFrame:
+    """Give every row a shard of at most ``max_bytes``.
+
+    ``n_bytes`` is a row's size (null: 0).  Rows are addressed by the hash
+    of the ``key`` columns.  Where one key alone overfills a shard, its rows
+    are numbered, and the bits of the numbers' hash separate them, so one key
+    may hold any part of the rows.  A single row over the limit gets a shard
+    to itself.  ``rows`` is read twice and must be the same each time.
+
+    Returns the columns of ``rows``, ``n_bytes``, ``shard`` (the hash prefix
+    as a string of bits; empty if everything fits one shard) and
+    ``shard_bytes``, with the rows of a shard in one partition.  An empty
+    table gives an empty result."""
+    size = F.coalesce(n_bytes, F.lit(0)).cast("long").alias("size")
+    hashed = rows.select(boxed(rows), size, F.xxhash64(*key).alias("hash"))
+    sizes = materialize(hashed.select("hash", "size"), "shard-addresses")
+    address = _bits(F.col("hash"))
+    found, shards, hot = _directories(sizes.select(address.alias("address"), "size"), 0, max_bytes)
+    addressed = hashed.withColumn("address", address)
+    out = _placed(addressed, found)
+    if hot is not None:
+        numbered = materialize(
+            addressed.join(hot.withColumnRenamed("prefix", "address"), "address", "left_semi").withColumn(
+                "number", F.monotonically_increasing_id()
+            ),
+            "shard-hot-keys",
+        ).withColumn("address", F.concat("address", _bits(F.xxhash64("number"))))
+        found, more, _ = _directories(numbered.select("address", "size"), BITS, max_bytes)
+        out, shards = out.unionAll(_placed(numbered, found)), shards + more
     return unboxed(
         out, rows.columns, n_bytes=F.col("size"), shard=F.col("shard"), shard_bytes=F.col("shard_bytes")
-    )
+    ).repartition(min(max(shards, 1), MAX_TASKS), "shard")
 
 
 def write_shards(sharded: DataFrame, path: str) -> None:
     """Write each shard to a folder ``shard=<bits>`` of its own under ``path``.
 
     Shards are kept and sent on, so they are packed more tightly than usual."""
-    together = sharded.drop("shard_bytes").repartition("shard")
-    together.write.partitionBy("shard").parquet(path, compression="zstd")
+    sharded.drop("shard_bytes").write.partitionBy("shard").parquet(path, compression="zstd")
 
 
 def read_shards(spark: SparkSession, path: str, schema: StructType, *, n_bytes: Column) -> DataFrame:
