@@ -19,8 +19,9 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from ..session import materialize
 from .rows import NO_ID, doc_key
@@ -178,27 +179,65 @@ def reachable(successor: np.ndarray, start: int) -> np.ndarray:
         reached, jump = more, jump[jump]
 
 
-def _records(pieces: pa.Table) -> pa.Table:
-    """Of one file's candidates, those on the chain from its first byte,
-    and the pieces that continue a record with the magic in its payload."""
-    pieces = pieces.sort_by([("block", "ascending"), ("offset", "ascending")])
-    block, offset, size = (pieces.column(c).to_numpy() for c in ("block", "offset", "size"))
-    start = np.cumsum(size) - size
-    to = pieces.column("successor").fill_null(-1).to_numpy()
-    # Offsets count from the split's first piece; make them the file's.
-    target = np.where(to >= 0, to + start - offset, -1)
-    n = len(start)
-    at = np.minimum(np.searchsorted(start, target), n - 1)
-    chain = np.append(np.where(start[at] == target, at, n), n)
+def _onward(place: np.ndarray, to: np.ndarray) -> np.ndarray:
+    """Each candidate's successor among the split's ``place``, by index; the
+    number of places stands for a chain that leaves the split or breaks off."""
+    n = len(place)
+    at = np.minimum(np.searchsorted(place, to), n - 1)
+    return np.append(np.where(place[at] == to, at, n), n)
+
+
+def _exits(pieces: pa.Table) -> pa.Table:
+    """For every candidate of a split, the last one on its chain here and
+    the offset that this one names as its successor."""
+    pieces = pieces.sort_by("place")
+    place, to = pieces.column("place").to_numpy(), pieces.column("successor").fill_null(-1).to_numpy()
+    following = _onward(place, to)
+    jump = np.where(following < len(place), following, np.arange(len(following)))
+    while not np.array_equal(jump[jump], jump):
+        jump = jump[jump]
+    end = jump[:-1]
+    found = pieces.select(["file", "block", "place"]).append_column("last", pa.array(place[end]))
+    return found.append_column("leaves", pa.array(to[end])).filter(pa.array(to >= 0))
+
+
+def _entries(doors: pa.Table, splits: pa.Table) -> pa.Table:
+    """Where the chain from a file's first byte enters each split (null: not
+    at all), and the last record before that (-1: none).
+
+    ``doors`` holds the candidates at which a chain could enter a split."""
+    doors, splits = doors.sort_by("place"), splits.sort_by("start")
+    place, leaves = doors.column("place").to_numpy(), doors.column("leaves").to_numpy()
+    real = np.zeros(len(place), bool)
     # The piece before the first magic is empty; the first record follows.
-    real = reachable(chain, min(1, n))[:n] & (to >= 0)
-    owner = np.maximum.accumulate(np.where(real, np.arange(n), -1))
-    digests = pieces.column("digest")
-    open_ = real & digests.is_null().to_numpy(zero_copy_only=False)
-    part = (owner >= 0) & open_[owner]
-    added = pieces.append_column("owner", pa.array(np.where(part, start[owner], -1)))
-    added = added.append_column("place", pa.array(start)).append_column("real", pa.array(real))
-    return added.filter(pa.array(real | part))
+    if len(place) and place[0] == len(MAGIC):
+        real = reachable(_onward(place, leaves), 0)[:-1]
+    entered = doors.filter(pa.array(real))
+    place, last = entered.column("place").to_numpy(), entered.column("last").to_numpy()
+    start = splits.column("start").to_numpy()
+    end = start + splits.column("size").to_numpy()
+    first = np.searchsorted(place, start)
+    inside = first < np.searchsorted(place, end)
+    entry = np.append(place, 0)[first]
+    before = np.append(-1, last)[first]
+    columns = [splits.column("file"), splits.column("block"), pa.array(entry, mask=~inside), pa.array(before)]
+    return pa.table(columns, ["file", "block", "entry", "before"])
+
+
+def _records(pieces: pa.Table, entries: pa.Table) -> pa.Table:
+    """Of one split's candidates, those on the file's chain of records, and
+    the pieces that may continue a record with the magic in its payload."""
+    pieces = pieces.sort_by("place")
+    place, to = pieces.column("place").to_numpy(), pieces.column("successor").fill_null(-1).to_numpy()
+    entry, before = entries.column("entry")[0].as_py(), entries.column("before")[0].as_py()
+    real = np.zeros(len(place), bool)
+    if entry is not None:
+        real = reachable(_onward(place, to), int(np.searchsorted(place, entry)))[:-1] & (to >= 0)
+    owner = np.maximum.accumulate(np.where(real, place, before))
+    added = pieces.append_column("owner", pa.array(owner)).append_column("real", pa.array(real))
+    # A record whose payload was read whole owns no other piece.
+    whole = place[real & pieces.column("digest").is_valid().to_numpy()]
+    return added.filter(pa.array(real | ((owner >= 0) & ~np.isin(owner, whole))))
 
 
 def _joined(parts: pa.Table) -> pa.Table:
@@ -217,14 +256,46 @@ def read_archive(spark: SparkSession, path: str) -> DataFrame:
     payload: computed from the bytes read for responses, and taken from the
     response with the same digest for revisits.  Text that only looks like
     a record inside a page gives no row; what follows a broken record in
-    its file is not read."""
-    found = _pieces(spark, path).mapInArrow(_candidates, PIECE)
-    # A candidate is a few numbers, and the writer bounds a file's records.
+    its file is not read, nor is a file that does not begin with a record."""
+    found = materialize(_pieces(spark, path).mapInArrow(_candidates, PIECE), "warc-candidates")
+    # Offsets count from a split's first piece; make them the file's.
+    order = Window.partitionBy("file").orderBy("block")
+    splits = materialize(
+        found.groupBy("file", "block")
+        .agg(F.sum("size").alias("size"))
+        .withColumn("start", F.sum("size").over(order) - F.col("size")),
+        "warc-splits",
+    )
+    placed = found.join(splits.select("file", "block", "start"), ["file", "block"]).select(
+        *[c for c in found.columns if c not in ("offset", "successor")],
+        "offset",
+        (F.col("offset") + F.col("start")).alias("place"),
+        (F.col("successor") + F.col("start")).alias("successor"),
+    )
+    # Each split's chains are followed on their own.  Only the candidates where
+    # one may enter a split, about one for each, are then joined by file.
+    exits = materialize(
+        placed.select("file", "block", "place", "successor")
+        .groupBy("file", "block")
+        .applyInArrow(_exits, "file string, block long, place long, last long, leaves long"),
+        "warc-exits",
+    )
+    firsts = splits.select("file", F.lit(len(MAGIC)).cast("long").alias("place"))
+    doors = exits.join(exits.select("file", F.col("leaves").alias("place")).union(firsts).distinct(), ["file", "place"])
+    entries = (
+        doors.groupBy("file")
+        .cogroup(splits.groupBy("file"))
+        .applyInArrow(_entries, "file string, block long, entry long, before long")
+    )
     chained = materialize(
-        found.groupBy("file").applyInArrow(_records, f"{PIECE}, owner long, place long, real boolean"), "warc-records"
+        placed.groupBy("file", "block")
+        .cogroup(entries.groupBy("file", "block"))
+        .applyInArrow(_records, StructType([*placed.schema]).add("owner", "long").add("real", "boolean")),
+        "warc-records",
     )
     records = chained.where("real").drop("owner")
-    cut = chained.where("owner >= 0").select("file", "block", "offset", "owner", "place")
+    unread = records.where("digest is null").select("file", F.col("place").alias("owner"), F.col("successor").alias("until"))
+    cut = chained.join(unread, ["file", "owner"]).where("place < until").select("file", "block", "offset", "owner", "place")
     if not cut.isEmpty():
 
         def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -57,5 +57,27 @@ def test_round_trip_over_many_small_splits(spark):
         spark.conf.unset("spark.sql.files.openCostInBytes")
 
 
+def test_one_long_file_is_followed_by_many_tasks(spark, tmp_path):
+    """An archive as others write it: one file, with pages longer than a split,
+    and beside it a file that ends in a broken record and one of other text."""
+    pages = [(i, f"http://a.example/{i}", f"{i} {FAKE * (i % 7)}" + "x" * (i * 37 % 3000)) for i in range(200)]
+    head = "WARC/1.1\r\nWARC-Type: response\r\nWARC-Record-ID: <urn:page:{}>\r\nContent-Length: {}\r\n\r\n{}\r\n\r\n"
+    records = [head.format(i, len(html), html) for i, _, html in pages]
+    (tmp_path / "long.warc").write_text("".join(records), newline="")
+    (tmp_path / "broken.warc").write_text(head.format(900, 2, "ab") + "WARC/1.1\r\nno length\r\n\r\n" + records[3], newline="")
+    (tmp_path / "other.warc").write_text("no record\r\n" + records[4], newline="")
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "2000")
+    spark.conf.set("spark.sql.files.openCostInBytes", "1")
+    try:
+        assert warc._pieces(spark, str(tmp_path)).rdd.getNumPartitions() > 50
+        got = warc.read_archive(spark, str(tmp_path)).select("page_id", "payload_bytes", "payload_digest").collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+        spark.conf.unset("spark.sql.files.openCostInBytes")
+    want = [(i, len(html), warc.digest(html.encode())) for i, _, html in pages]
+    assert sorted(map(tuple, got)) == [*want, (900, 2, warc.digest(b"ab"))]
+
+
 def test_no_pages(spark):
     assert round_trip(spark, []) == []
