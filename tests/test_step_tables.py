@@ -1,0 +1,35 @@
+import os
+
+from pubsentry.session import StepTables, materialize
+
+
+def tables(spark):
+    return set(os.listdir(spark.conf.get("spark.checkpoint.dir")))
+
+
+def test_only_the_blocks_own_tables_go(spark):
+    earlier = materialize(spark.range(3), "earlier")
+    before = tables(spark)
+    with StepTables(spark) as steps:
+        first = materialize(earlier, "first")
+        second = materialize(first.union(earlier), "second")
+        steps.keep_last()
+        assert {t.split("-")[0] for t in tables(spark) - before} == {"second"}
+        third = materialize(second.union(second), "third")
+        steps.keep_last()
+    later = materialize(third, "later")
+    assert {t.split("-")[0] for t in tables(spark) - before} == {"third", "later"}
+    assert before <= tables(spark)
+    assert (earlier.count(), third.count(), later.count()) == (3, 12, 12)
+
+
+def test_a_failed_job_keeps_its_tables(spark):
+    before = tables(spark)
+    try:
+        with StepTables(spark):
+            kept = materialize(spark.range(2), "one")
+            materialize(spark.range(2), "two")
+            raise ValueError
+    except ValueError:
+        materialize(kept, "three")
+    assert {t.split("-")[0] for t in tables(spark) - before} == {"one", "two", "three"}
