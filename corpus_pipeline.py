@@ -20,7 +20,7 @@ from pubsentry.llm.quality import score_quality
 from pubsentry.llm.queries import TOKENIZER
 from pubsentry.llm.rows import boxed, unboxed
 from pubsentry.llm.simhash import drop_near_duplicates
-from pubsentry.session import materialize
+from pubsentry.session import StepTables, materialize
 from pubsentry.sources.tables import read_table
 
 
@@ -73,8 +73,13 @@ STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] =
 
 
 def run(spark: SparkSession, folder: str) -> DataFrame:
-    """Apply all stages to the table ``documents`` of ``folder``."""
+    """Apply all stages to the table ``documents`` of ``folder``.
+
+    Once a stage's documents are written, what the stages before it wrote is
+    removed, so the work folder holds two versions of the corpus at most."""
     docs = read_table(spark, folder, "documents")
-    for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, folder), name.replace(" ", "-"))
+    with StepTables(spark) as tables:
+        for name, stage in STAGES:
+            docs = materialize(stage(spark, docs, folder), name.replace(" ", "-"))
+            tables.keep_last()
     return docs
