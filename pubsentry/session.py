@@ -10,7 +10,6 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
-from contextvars import ContextVar
 
 from pyspark.sql import SparkSession
 
@@ -81,34 +80,6 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(spark._jsc.hadoopConfiguration()).exists(p)
 
 
-_written: ContextVar[list[str] | None] = ContextVar("written", default=None)
-
-
-class StepTables:
-    """Remove the tables that a job of several steps leaves on its way.
-
-    Inside the ``with`` block, :meth:`keep_last` removes every table that
-    :func:`materialize` has written in the block but the last one.  Call it
-    once that table holds all that later steps read.  Nothing else is ever
-    removed, and a job that fails leaves its tables as they are."""
-
-    def __init__(self, spark: SparkSession):
-        self.spark, self.paths = spark, []
-
-    def __enter__(self) -> StepTables:
-        self.token = _written.set(self.paths)
-        return self
-
-    def __exit__(self, *error) -> None:
-        _written.reset(self.token)
-
-    def keep_last(self) -> None:
-        jvm, conf = self.spark._jvm, self.spark._jsc.hadoopConfiguration()
-        while len(self.paths) > 1:
-            path = jvm.org.apache.hadoop.fs.Path(self.paths.pop(0))
-            path.getFileSystem(conf).delete(path, True)
-
-
 def materialize(df, purpose: str):
     """Write ``df`` once to a fresh folder under the checkpoint root and
     return a DataFrame reading it back.
@@ -119,6 +90,4 @@ def materialize(df, purpose: str):
     of everything before them."""
     path = new_work_dir(df.sparkSession, purpose)
     df.write.parquet(path)
-    if (written := _written.get()) is not None:
-        written.append(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
