@@ -43,8 +43,8 @@ def separate_namesakes(
     committee called foreign; ``unclear`` for papers that nothing links.
 
     Author lists are the fuller ones of the second source where it has them.
-    Each paper is linked to its co-authors, not to other papers, so the work
-    grows with the length of the author lists."""
+    A co-author links each paper to the first one they share with the owner,
+    not to all others, so the work grows with the length of the author lists."""
     listed = pub_stubs.select("scholar_id", "pub_id").distinct().join(current_papers.drop("scholar_id"), "pub_id")
     lists = authorship.enrich_author_lists(listed, biblio_records).select("scholar_id", "pub_id", "pieces")
     papers = authorship.papers_with_owner(current_profiles, lists)
@@ -60,11 +60,12 @@ def separate_namesakes(
     )
     # The committee's word links papers like a co-author without a name does.
     confirmed = F.when(F.col("verdict") == "own", F.array(F.lit(""))).otherwise(F.array().cast("array<string>"))
-    place = lambda last: F.to_json(F.struct("scholar_id", last))
-    links = papers.select("scholar_id", "pub_id", F.explode(F.concat("others", confirmed)).alias("with")).select(
-        place("pub_id").alias("paper"), place("with").alias("link")
-    )
-    people = connected_components(links, "paper", "link")
+    place = lambda last: F.to_json(F.struct("scholar_id", F.col(last).alias("pub_id")))
+    links = papers.select("scholar_id", "pub_id", F.explode(F.concat("others", confirmed)).alias("with"))
+    # Most co-authors wrote one paper with the owner and link nothing.
+    shared = links.groupBy("scholar_id", "with").agg(F.min("pub_id").alias("first"), F.max("pub_id").alias("last"))
+    links = links.join(shared.where("first < last").drop("last"), ["scholar_id", "with"]).where("pub_id <> first")
+    people = connected_components(links.select(place("pub_id").alias("paper"), place("first").alias("link")), "paper", "link")
     found = (
         papers.withColumn("node", place("pub_id"))
         .join(people, "node", "left")

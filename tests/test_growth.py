@@ -40,3 +40,17 @@ def test_titles_compared_by_pairs_or_segments_agree(spark):
         sorted(map(tuple, duplicates.near_duplicate_titles(papers, compared_titles=n).collect())) for n in (100, 0)
     )
     assert pairs == segments and pairs
+
+
+def test_single_coauthors_make_no_links(spark, monkeypatch):
+    from pubsentry.sources.tables import empty_table
+
+    seen, connect = [], namesakes.connected_components
+    monkeypatch.setattr(namesakes, "connected_components", lambda e, a, b: (seen.append(e.count()), connect(e, a, b))[1])
+    names = {"a": "Andi Budi, Siti Aminah", "b": "Andi Budi, Priya Nair", "c": "Andi Budi, P Nair, Eka Fajar"}
+    profiles = spark.createDataFrame([("p", "Andi Budi")], "scholar_id string, name string")
+    stubs = spark.createDataFrame([("p", 1, k) for k in names], SCHEMAS["pub_stubs"])
+    papers = spark.createDataFrame([("p", k, (k, a, None)) for k, a in names.items()], "scholar_id string, pub_id string, bib struct<title: string, author: string, year: string>")
+    found = namesakes.separate_namesakes(profiles, stubs, papers, empty_table(spark, "biblio_records"), empty_table(spark, "reviews"))
+    assert {r.pub_id: r.person_id for r in found.collect()} == {"a": "a", "b": "b", "c": "b"}
+    assert seen == [1]
