@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions import text
+from . import dims
 
 PROFILE_COLUMNS = ("scholar_id", "name", "affiliation", "email", "interests", "citedby", "captured_at")
 PAPER_COLUMNS = ("scholar_id", "pub_id", "bib", "num_citations", "fetched_at")
@@ -66,19 +67,32 @@ def current_papers(
     ``bib_fields`` narrows the nested ``bib`` struct to the fields a job
     reads, so the rest is neither read nor shuffled; the struct stays NULL
     where the fetched ``bib`` was NULL."""
-    cols: dict[str, Column] = {}
-    for c in columns:
-        if c == "bib" and bib_fields is not None:
-            cols[c] = F.when(
-                F.col("bib").isNotNull(),
-                F.struct(*[F.col(f"bib.{f}").alias(f) for f in bib_fields]),
-            )
-        else:
-            cols[c] = F.col(c)
-    out = latest_per_key(publications, "pub_id", "fetched_at", cols)
+    out = latest_per_key(publications, "pub_id", "fetched_at", _paper_values(columns, bib_fields))
     return out.select(*[c for c in PAPER_COLUMNS if c in columns or c in ("pub_id", "fetched_at")])
 
 
+def _paper_values(columns: Sequence[str], bib_fields: Sequence[str] | None) -> dict[str, Column]:
+    """The wanted columns, with only the wanted fields of ``bib``."""
+    cols = {c: F.col(c) for c in columns}
+    if "bib" in cols and bib_fields is not None:
+        fields = F.struct(*[F.col(f"bib.{f}").alias(f) for f in bib_fields])
+        cols["bib"] = F.when(F.col("bib").isNotNull(), fields)
+    return cols
+
+
+def current_papers_of(
+    publications: DataFrame, listed: DataFrame, columns: Sequence[str], bib_fields: Sequence[str]
+) -> DataFrame:
+    """:func:`current_papers` of the pub_ids in the written table ``listed``.
+
+    Rows are cut to the wanted columns and ``bib`` fields before they meet the
+    ids: a long list of ids is joined by a shuffle, which would otherwise carry
+    whole ``bib`` structs, abstracts included."""
+    wanted = {**_paper_values(columns, bib_fields), "pub_id": F.col("pub_id"), "fetched_at": F.col("fetched_at")}
+    rows = publications.select(*[value.alias(name) for name, value in wanted.items()])
+    return current_papers(dims.rows_with_ids(rows, listed, "pub_id"), columns, bib_fields)
+
+
 # ---------------------------------------------------------------------------
 # Change history of the snapshots
 
@@ -119,7 +133,6 @@ def _capture_chunks(caps: DataFrame, hot_rows: int, chunks: int) -> DataFrame:
     time among approximate quantile boundaries (equal times share a chunk).
     The boundaries are written once, so a recomputed task sees the same."""
     from ..session import materialize
-    from . import dims
 
     t = F.unix_micros("captured_at")
     hot = caps.groupBy("scholar_id").agg(F.count("*").alias("n")).where(F.col("n") > hot_rows)

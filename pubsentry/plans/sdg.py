@@ -117,11 +117,7 @@ def sdg_report(
     )
     # Only the roster's listed papers are merged: cut the raw rows first.
     stubs = materialize(stubs, "sdg-stubs")
-    papers = current.current_papers(
-        dims.rows_with_ids(t.publications, stubs, "pub_id"),
-        ("pub_id", "bib", "num_citations"),
-        bib_fields=SDG_BIB_FIELDS,
-    )
+    papers = current.current_papers_of(t.publications, stubs, ("pub_id", "bib", "num_citations"), SDG_BIB_FIELDS)
     hits = sdg_papers(papers, kws, year_from, year_to).join(stubs, "pub_id", "inner")
     rows = roster.join(hits, "scholar_id", "inner")
     return rows.select(
@@ -159,9 +155,7 @@ def sdg_rejects(t: Tables) -> DataFrame:
         found.select("scholar_id").distinct(), "scholar_id", "left_semi"
     )
     stubs = materialize(stubs, "sdg-stubs")
-    papers = current.current_papers(
-        dims.rows_with_ids(t.publications, stubs, "pub_id"), ("pub_id", "bib"), bib_fields=("pub_year",)
-    )
+    papers = current.current_papers_of(t.publications, stubs, ("pub_id", "bib"), ("pub_year",))
     py = F.col("bib.pub_year")
     paper_reason = (
         F.when(F.col("_fetched").isNull(), F.lit("publication_not_found"))

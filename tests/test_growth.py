@@ -24,6 +24,11 @@ def plans(spark):
         spark.conf.set(k, v)
 
 
+def test_sdg_report_leaves_abstracts_unread(spark, sf0001, plans, monkeypatch):
+    monkeypatch.setattr(dims, "bounded_count", lambda *_: None)
+    assert "abstract" not in plans(sdg.sdg_report(Tables(spark, sf0001)))
+
+
 def test_unlike_titles_are_no_candidates(spark):
     words = ["quartz", "lemon", "fjord", "whisky", "jumbo", "vexing", "puzzle", "knight"]
     titles = [f"a study of the {a} {b}" for a, b in zip(words[::2], words[1::2], strict=True)]
