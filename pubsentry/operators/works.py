@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ..functions import text
 from ..session import materialize
-from . import authorship
+from . import authorship, dims
 from .screening import match_affiliation, staff_profiles
 from .duplicates import paper_keys
 from .reviews import latest_reviews
@@ -230,7 +230,10 @@ def unlisted_works(
     whose title their profile does not list.
 
     Names are compared by their keys, of two words or more.  ``n_namesakes``
-    counts the profiles with the key: above 1 the credit is uncertain."""
+    counts the profiles with the key: above 1 the credit is uncertain.
+
+    Records and lists meet by name and title, whoever bears the name; only what
+    is found is given to each namesake."""
     named = lambda people: authorship.normalize_person_names(people).where(F.col("name_key").contains(" "))
     staff = named(staff_profiles(current_profiles, targets)).select("scholar_id", "name_key")
     namesakes = named(current_profiles).groupBy("name_key").agg(F.count("*").alias("n_namesakes"))
@@ -241,14 +244,23 @@ def unlisted_works(
         "doi",
         F.explode(F.array_distinct(F.transform("authors", lambda a: text.person_name_key(a)))).alias("name_key"),
     ).where("title_key <> ''")
+    people = dims.broadcast_if_bounded(people, dims.bounded_count(people))
     credited = (
-        credits.join(people, "name_key")
-        .groupBy("scholar_id", "title_key")
-        .agg(F.min("year").alias("year"), F.min("doi").alias("doi"), F.max("n_namesakes").alias("n_namesakes"))
+        credits.join(people.select("name_key"), "name_key", "left_semi")
+        .groupBy("name_key", "title_key")
+        .agg(F.min("year").alias("year"), F.min("doi").alias("doi"))
     )
     listed = (
         pub_stubs.select("scholar_id", "pub_id")
-        .join(people.select("scholar_id"), "scholar_id", "left_semi")
+        .join(people.select("scholar_id", "name_key"), "scholar_id")
         .join(current_papers.select("pub_id", text.title_key("bib.title").alias("title_key")), "pub_id")
+        .groupBy("name_key", "title_key")
+        .agg(F.collect_set("scholar_id").alias("listing"))
+    )
+    has_it = F.coalesce(F.array_contains("listing", F.col("scholar_id")), F.lit(False))
+    return (
+        credited.join(listed, ["name_key", "title_key"], "left")
+        .join(people, "name_key")
+        .where(~has_it)
+        .select("scholar_id", "title_key", "year", "doi", "n_namesakes")
     )
-    return credited.join(listed, ["scholar_id", "title_key"], "left_anti")

@@ -59,3 +59,9 @@ def test_single_coauthors_make_no_links(spark, monkeypatch):
     found = namesakes.separate_namesakes(profiles, stubs, papers, empty_table(spark, "biblio_records"), empty_table(spark, "reviews"))
     assert {r.pub_id: r.person_id for r in found.collect()} == {"a": "a", "b": "b", "c": "b"}
     assert seen == [1]
+
+
+def test_credits_are_gathered_by_name(spark, sf0001, plans):
+    from pubsentry import queries
+
+    assert "hashpartitioning(scholar_id#" not in plans(queries.find_unlisted_works(spark, sf0001)).split("biblio_records")[0]
