@@ -14,6 +14,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..operators import dims
 from ..operators.reviews import upsert_verdicts
 from ..session import materialize
 from ..sources import sinks
@@ -174,11 +175,17 @@ def quarantine_orphans(
 ) -> tuple[DataFrame, DataFrame]:
     """Split fetched rows into those on some profile's list and orphans,
     publishing each under its own folder of ``out_dir`` (``listed`` and
-    ``quarantine``) so orphans never reach the paper table unnoticed."""
+    ``quarantine``) so orphans never reach the paper table unnoticed.
+
+    Only pub_ids are compared with the lists.  The few that are orphans are then
+    sent to the fetched rows, which are written where they are read."""
     out_dir = out_dir.rstrip("/")
-    ids = pub_stubs.select("pub_id").distinct()
-    listed = publications.join(ids, "pub_id", "left_semi").select(*publications.columns)
-    orphans = publications.join(ids, "pub_id", "left_anti").select(*publications.columns)
+    fetched = publications.select("pub_id").distinct()
+    found = materialize(fetched.join(pub_stubs.select("pub_id"), "pub_id", "left_anti"), "orphan-ids")
+    ids = dims.broadcast_if_bounded(found.select(F.col("pub_id").alias("_orphan")), dims.bounded_count(found))
+    # A row without a pub_id is on no list either.
+    same = F.col("pub_id").eqNullSafe(F.col("_orphan"))
+    listed, orphans = publications.join(ids, same, "left_anti"), publications.join(ids, same, "left_semi")
     sinks.publish(spark, listed, f"{out_dir}/listed")
     sinks.publish(spark, orphans, f"{out_dir}/quarantine")
     return sinks.read_current(spark, f"{out_dir}/listed"), sinks.read_current(spark, f"{out_dir}/quarantine")

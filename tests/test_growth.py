@@ -29,6 +29,18 @@ def test_sdg_report_leaves_abstracts_unread(spark, sf0001, plans, monkeypatch):
     assert "abstract" not in plans(sdg.sdg_report(Tables(spark, sf0001)))
 
 
+def test_fetched_rows_stay_where_they_are_read(spark, plans, monkeypatch, tmp_path):
+    rows = [("s", k, None, 1, None) for k in ("listed", "orphan", None)]
+    publications = spark.createDataFrame(rows, SCHEMAS["publications"])
+    stubs = spark.createDataFrame([("s", 1, "listed"), ("s", 2, None)], SCHEMAS["pub_stubs"])
+    seen, publish = [], sinks.publish
+    monkeypatch.setattr(sinks, "publish", lambda s, df, root: (seen.append(plans(df)), publish(s, df, root)))
+    listed, orphans = maintenance.quarantine_orphans(spark, publications, stubs, str(tmp_path))
+    assert [r.pub_id for r in listed.collect()] == ["listed"]
+    assert {r.pub_id for r in orphans.collect()} == {"orphan", None}
+    assert len(seen) == 2 and not any("hashpartitioning" in p for p in seen)
+
+
 def test_unlike_titles_are_no_candidates(spark):
     words = ["quartz", "lemon", "fjord", "whisky", "jumbo", "vexing", "puzzle", "knight"]
     titles = [f"a study of the {a} {b}" for a, b in zip(words[::2], words[1::2], strict=True)]
