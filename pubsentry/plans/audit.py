@@ -277,9 +277,8 @@ def papers_of(inp: AuditInputs, pub_ids: DataFrame) -> DataFrame:
     The raw publications are cut to those ids before the latest-fetch merge,
     so only their rows are shuffled (the flagship audit reads at most 100
     papers of each candidate)."""
-    rows = dims.rows_with_ids(inp.publications, pub_ids, "pub_id")
-    return current.current_papers(
-        rows, ("scholar_id", "pub_id", "bib", "num_citations"), bib_fields=AUDIT_BIB_FIELDS
+    return current.current_papers_of(
+        inp.publications, pub_ids, ("pub_id", "bib", "num_citations"), AUDIT_BIB_FIELDS
     )
 
 

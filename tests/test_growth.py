@@ -29,6 +29,12 @@ def test_sdg_report_leaves_abstracts_unread(spark, sf0001, plans, monkeypatch):
     assert "abstract" not in plans(sdg.sdg_report(Tables(spark, sf0001)))
 
 
+def test_audit_leaves_abstracts_unread(spark, sf0001, plans, monkeypatch):
+    monkeypatch.setattr(dims, "bounded_count", lambda *_: None)
+    inp = audit.AuditInputs.from_tables(Tables(spark, sf0001))
+    assert "abstract" not in plans(audit.audit_all(inp))
+
+
 def test_fetched_rows_stay_where_they_are_read(spark, plans, monkeypatch, tmp_path):
     rows = [("s", k, None, 1, None) for k in ("listed", "orphan", None)]
     publications = spark.createDataFrame(rows, SCHEMAS["publications"])
