@@ -22,6 +22,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..session import materialize
 from . import authorship, current
 from .reviews import latest_reviews
 
@@ -45,6 +46,8 @@ def paper_features(profiles: DataFrame, publications: DataFrame, biblio_records:
         ("scholar_id", "pub_id", "bib", "num_citations"),
         bib_fields=("title", "author", "year"),
     )
+    # Three steps read the papers; they are merged once.
+    papers = materialize(papers, "classifier-papers")
     enriched = authorship.enrich_author_lists(papers, biblio_records).select(
         "pub_id", "record_id", F.col("pieces").alias("record_pieces")
     )
@@ -56,19 +59,23 @@ def paper_features(profiles: DataFrame, publications: DataFrame, biblio_records:
     owner = F.coalesce(F.col("owner_name"), F.lit(""))
     similar = authorship.match_names_by_embedding(prof, papers).select("pub_id", "best_similarity")
     rows = authorship.with_name_keys(rows, "owner_name", "pieces").join(similar, "pub_id", "left")
-    rec_scores = F.when(
-        F.col("record_id").isNotNull(), authorship.score_authors(owner, F.col("record_pieces"))
-    )
+    # The authors are scored again only where a record lists others.
+    has_record = F.col("record_id").isNotNull()
+    others = F.when(has_record & (F.col("record_pieces") != F.col("pieces")), F.col("record_pieces"))
+    rows = rows.withColumn("_best", authorship.best_of(authorship.score_authors(owner, F.col("pieces"))))
+    rows = rows.withColumn("_others", F.coalesce(others, F.array().cast("array<string>")))
+    rec_best = authorship.best_of(authorship.score_authors(owner, F.col("_others")))
+    record_score = F.when(others.isNotNull(), rec_best).when(has_record, F.col("_best")).otherwise(0.0)
     return rows.select(
         "scholar_id",
         "pub_id",
-        (authorship.best_of(authorship.score_authors(owner, F.col("pieces"))) / 100.0).alias("author_score"),
+        (F.col("_best") / 100.0).alias("author_score"),
         authorship.variant_match_of_keys("owner_name").cast("double").alias("variant"),
         F.col("best_similarity").alias("trigram"),
         F.log1p(F.size("pieces").cast("double")).alias("log_authors"),
         F.log1p(F.coalesce(F.col("num_citations"), F.lit(0)).cast("double")).alias("log_citations"),
-        F.col("record_id").isNotNull().cast("double").alias("has_record"),
-        (F.coalesce(authorship.best_of(rec_scores), F.lit(0.0)) / 100.0).alias("record_score"),
+        has_record.cast("double").alias("has_record"),
+        (record_score / 100.0).alias("record_score"),
     )
 
 
@@ -108,8 +115,6 @@ def score_unreviewed(
 
     The feature table feeds both training and scoring, so it is written once
     to the checkpoint folder (the UDF scores are not computed twice)."""
-    from ..session import materialize
-
     feats = materialize(paper_features(profiles, publications, biblio_records), "classifier-features")
     train = labelled(feats, reviews)
     assembler, model = fit(train)

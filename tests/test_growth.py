@@ -83,3 +83,10 @@ def test_credits_are_gathered_by_name(spark, sf0001, plans):
     from pubsentry import queries
 
     assert "hashpartitioning(scholar_id#" not in plans(queries.find_unlisted_works(spark, sf0001)).split("biblio_records")[0]
+
+
+def test_classifier_merges_papers_once(spark, sf0001):
+    t = Tables(spark, sf0001)
+    features = classifier.paper_features(t.profiles, t.publications, t.biblio_records)
+    assert not [f for f in features.inputFiles() if "publications.parquet" in f]
+    assert features.where(F.col("has_record") == 1).count() > 0
