@@ -79,10 +79,36 @@ def first_documents(found: pa.Table) -> tuple[list[bytes], np.ndarray, np.ndarra
     return texts, doc, np.fromiter(map(least.__getitem__, texts), np.int64, len(texts))
 
 
+def shared_parts(texts: list[bytes], doc: np.ndarray, window: int) -> tuple[list[bytes], np.ndarray, np.ndarray]:
+    """The parts of texts whose windows may stand in several documents, by
+    their hashes; each part's text, and where it starts there."""
+    data = np.frombuffer(b"".join(texts), np.uint8)
+    ends = np.cumsum([len(t) for t in texts])
+    text = np.repeat(np.arange(len(texts)), np.diff(ends, prepend=0))
+    at = np.flatnonzero(np.arange(len(data)) + window <= ends[text])
+    hashes = repeats.window_hashes(data.astype(np.uint64), window)[at]
+    order = np.argsort(hashes, kind="stable")
+    first = np.flatnonzero(np.diff(hashes[order], prepend=~hashes[order[:1]]) != 0)
+    owner = doc[text[at[order]]]
+    several = np.minimum.reduceat(owner, first) < np.maximum.reduceat(owner, first) if len(first) else first > 0
+    at = np.sort(at[order[np.repeat(several, np.diff(np.append(first, len(order))))]])
+    new = np.diff(at, prepend=-2) != 1
+    new[1:] |= text[at[1:]] != text[at[:-1]]
+    start, stop = at[new], at[np.append(new[1:], True)[: len(at)]] + window
+    whole = data.tobytes()
+    parts = [whole[a:b] for a, b in zip(start.tolist(), stop.tolist(), strict=True)]
+    return parts, text[start], start - np.append(0, ends)[text[start]]
+
+
 def earlier_windows(texts: list[bytes], doc: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray]:
     """Windows that a text of a smaller document also holds.
 
-    Returns the text's number and the window's start for each."""
+    Returns the text's number and the window's start for each.  Only parts
+    that may repeat are sorted."""
+    texts, source, offset = shared_parts(texts, doc, window)
+    if not texts:
+        return source, offset
+    doc = doc[source]
     lengths = np.array([len(t) for t in texts], np.int64)
     data = np.frombuffer(b"\0".join(texts) + b"\0", np.uint8).astype(np.int16) + 1
     ends = np.cumsum(lengths + 1) - 1
@@ -101,7 +127,8 @@ def earlier_windows(texts: list[bytes], doc: np.ndarray, window: int) -> tuple[n
     owner = doc[text[order]]
     least = np.minimum.reduceat(owner, first) if len(first) else owner
     order = order[owner > np.repeat(least, np.diff(np.append(first, len(order))))]
-    return text[order], order - (ends - lengths)[text[order]]
+    part = text[order]
+    return source[part], order - (ends - lengths)[part] + offset[part]
 
 
 def drop_repeated_substrings(
